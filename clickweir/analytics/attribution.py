@@ -151,7 +151,9 @@ def markov_attribution(clicks: DataFrame) -> DataFrame:
     moves = (
         legs.where(F.col("leaves") & ~ends_here)
         .groupBy(F.col("referrer").alias("src"), F.col("next_referrer").alias("dst"))
-        .agg(F.count("*").alias("moves"))
+        .count()
+        .join(states.withColumnRenamed("node", "src"), "src")
+        .withColumn("chance", F.col("count") / F.col("departures"))
     )
     base, lost = F.col("base_probability"), F.least("lost", "base_probability")
     return states.join(removal_losses(states, moves), "node").select(

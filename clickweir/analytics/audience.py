@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.measures import percent, revenue, sum_where
 from clickweir.functions.times import EVENT_TIME, MINUTE, period_start, shift_time, timed, utc_date, week_start
-from clickweir.operators.components import connected_components, relabel
+from clickweir.operators.components import connected_components
+from clickweir.operators.edges import relabel
 from clickweir.operators.ordering import OrderedGroups, Running
 from clickweir.operators.ranking import takes_position, with_positions
 from clickweir.storage import checkpointed, stored
@@ -143,7 +144,7 @@ def linked_visitors(clicks: DataFrame) -> DataFrame:
     groups = stored(labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size")))
     users = known.select("user_id").distinct().withColumn("label", F.col("user_id"))
     return (
-        relabel(users, "label", labels)
+        relabel(users, labels, "label")
         .join(groups, "label", "left")
         .select(
             "user_id",

@@ -1,6 +1,8 @@
 """The site as a graph whose links are the moves that visitors really made."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.analytics.journeys import ordered_journeys
@@ -8,20 +10,27 @@ from clickweir.functions.measures import is_conversion, sum_where
 from clickweir.functions.pages import HOME_PAGE, page_path
 from clickweir.operators.absorption import success_probabilities
 from clickweir.operators.communities import communities
-from clickweir.operators.components import both_directions
+from clickweir.operators.edges import both_directions
 from clickweir.operators.ordering import Reach, Running, Shift
 from clickweir.operators.propagation import accumulate, hop_distances
 from clickweir.storage import checkpointed
 
 
-def page_steps(clicks: DataFrame) -> DataFrame:
-    """How many `moves` lead from page `src` to another page `dst`.
+class PageGraph(NamedTuple):
+    """The site with its pages numbered, as numbers are much cheaper than addresses to shuffle many times.
 
-    Reloads and session ends have a null `dst`, so every page of any journey occurs as `src`.
+    Attributes:
+        pages: Each `page_url` with its `node` number and its `departures`.
+        moves: The `count` of moves from `src` to another `dst`, and their share of departures as `chance`.
     """
-    steps = ordered_journeys(clicks).shifted(next_page=Shift("page_url", 1))
-    ends = F.col("page_url").alias("src"), F.nullif("next_page", "page_url").alias("dst")
-    return checkpointed(steps.groupBy(*ends).agg(F.count("*").alias("moves")))
+
+    pages: DataFrame
+    moves: DataFrame
+
+
+def page_graph(clicks: DataFrame) -> PageGraph:
+    """The graph of all journeys. Only moves to another page count as departures."""
+    return _number_pages(_page_steps(clicks), departs=F.col("page_url") != F.col("next_page"))
 
 
 def page_rank(clicks: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -30,27 +39,24 @@ def page_rank(clicks: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     Jumps, also those from dead ends, land on all pages alike. They only scale the scores, so it is enough
     to follow one unit from every page and normalise at the end.
     """
-    steps = page_steps(clicks)
-    moves = steps.where(F.col("dst").isNotNull())
-    pages = checkpointed(steps.groupBy("src").agg(sum_where(F.col("dst").isNotNull(), "moves").alias("out")))
-    links = moves.join(pages, "src").withColumn("weight", damping * F.col("moves") / F.col("out"))
-    units = pages.select(F.col("src").alias("node"), F.lit(1.0).alias("amount"))
+    pages, moves = page_graph(clicks)
+    links = moves.withColumn("weight", damping * F.col("chance"))
     # Normalising can add the error of the sum to that of a page.
-    totals = accumulate(links, units, tolerance / (2 + tolerance))
-    arrivals = moves.groupBy(F.col("dst").alias("node")).agg(F.sum("moves").alias("moves_in"))
-    return totals.join(arrivals, "node", "left").select(
-        F.col("node").alias("page_url"),
-        (F.col("total") / totals.agg(F.sum("total")).scalar()).alias("score"),
-        F.coalesce("moves_in", F.lit(0)).alias("moves_in"),
+    totals = accumulate(links, pages.withColumn("amount", F.lit(1.0)), tolerance / (2 + tolerance))
+    arrivals = moves.groupBy(F.col("dst").alias("node")).agg(F.sum("count").alias("moves_in"))
+    score = F.col("total") / totals.agg(F.sum("total")).scalar()
+    return (
+        pages.join(totals, "node")
+        .join(arrivals, "node", "left")
+        .select("page_url", score.alias("score"), F.coalesce("moves_in", F.lit(0)).alias("moves_in"))
     )
 
 
 def click_depth(clicks: DataFrame, home: str = HOME_PAGE) -> DataFrame:
     """The fewest clicks from `home` to each page; null for pages that can't be reached from it."""
-    steps = page_steps(clicks)
-    pages = steps.select(F.col("src").alias("node")).distinct()
-    depths = hop_distances(steps.where(F.col("dst").isNotNull()), pages.where(F.col("node") == home))
-    return pages.join(depths, "node", "left").toDF("page_url", "depth")
+    pages, moves = page_graph(clicks)
+    depths = hop_distances(moves, pages, is_origin=F.col("page_url") == home)
+    return pages.join(depths, "node", "left").select("page_url", F.col("hops").alias("depth"))
 
 
 def page_conversion_probability(clicks: DataFrame, tolerance: float = 1e-2) -> DataFrame:
@@ -63,22 +69,16 @@ def page_conversion_probability(clicks: DataFrame, tolerance: float = 1e-2) -> D
         ordered_journeys(clicks.withColumn("converts", is_conversion()), then_by=["converts"])
         .running(converted=Running(F.max, "converts", Reach.BEFORE))
         .where(~F.col("converted").eqNullSafe(True))
-        .shifted(dst=Shift("page_url", 1))
-    )
-    outcomes = checkpointed(
-        kept.groupBy(F.col("page_url").alias("src"), "dst", "converts").agg(F.count("*").alias("moves"))
+        .shifted(next_page=Shift("page_url", 1))
     )
-    pages = checkpointed(
-        outcomes.groupBy(F.col("src").alias("node")).agg(
-            F.sum("moves").alias("views"),
-            sum_where(F.col("converts"), "moves").alias("successes"),
-            sum_where(~F.col("src").eqNullSafe(F.col("dst")), "moves").alias("departures"),
-        )
-    )
-    chances = success_probabilities(pages, outcomes.where("src != dst"), tolerance)
-    return pages.join(chances, "node").select(
-        F.col("node").alias("page_url"), "views", F.least("probability", F.lit(1.0)).alias("probability")
+    pages, moves = _number_pages(
+        kept.groupBy("page_url", "next_page", "converts").count(),
+        F.sum("count").alias("views"),
+        sum_where(F.col("converts"), "count").alias("successes"),
+        departs=~F.col("page_url").eqNullSafe(F.col("next_page")),
     )
+    chances = success_probabilities(pages, moves, tolerance)
+    return pages.join(chances, "node").select("page_url", "views", "probability")
 
 
 def page_communities(clicks: DataFrame) -> DataFrame:
@@ -88,26 +88,43 @@ def page_communities(clicks: DataFrame) -> DataFrame:
     A `community` is named after its busiest page. `inside_share` is the part of the page's `moves` that
     stay in the community, so pages with a low share are the bridges between communities.
     """
-    paths = page_steps(clicks).select(
-        page_path("src").alias("src"), page_path("dst").alias("dst"), F.col("moves").alias("weight")
-    )
-    edges = paths.where("src != dst")
-    labels = checkpointed(communities(edges))
+    paths = _page_steps(clicks).select(page_path().alias("src"), page_path("next_page").alias("dst"), "count")
+    moves = checkpointed(paths.where("src != dst"))
+    # Hashes, unlike running numbers, make the same clicks give the same communities however they are stored.
+    source, target = F.xxhash64("src"), F.xxhash64("dst")
+    labels = checkpointed(communities(moves.select(source, target, "count").toDF("src", "dst", "weight")))
     pages = checkpointed(
-        both_directions(edges)
-        .join(labels.toDF("dst", "other_label"), "dst")
-        .join(labels.toDF("src", "label"), "src")
+        both_directions(moves)
+        .join(labels.toDF("other_node", "other_label"), target == F.col("other_node"))
+        .join(labels, source == F.col("node"))
         .groupBy(F.col("src").alias("page_path"), "label")
         .agg(
-            F.sum("weight").alias("moves"),
-            sum_where(F.col("label") == F.col("other_label"), "weight").alias("inside"),
+            F.sum("count").alias("moves"),
+            (sum_where(F.col("label") == F.col("other_label"), "count") / F.sum("count")).alias("inside_share"),
         )
     )
-    groups = checkpointed(
-        pages.groupBy("label").agg(
-            F.min_by("page_path", F.struct(-F.col("moves"), "page_path")).alias("community"),
-            F.count("*").alias("community_pages"),
-        )
+    groups = pages.groupBy("label").agg(
+        F.min_by("page_path", F.struct(-F.col("moves"), "page_path")).alias("community"),
+        F.count("*").alias("community_pages"),
+    )
+    named = pages.join(checkpointed(groups), "label")
+    return named.select("page_path", "community", "community_pages", "moves", "inside_share")
+
+
+def _page_steps(clicks: DataFrame) -> DataFrame:
+    """How often each page is followed by each `next_page`, which is null at the end of a session."""
+    steps = ordered_journeys(clicks).shifted(next_page=Shift("page_url", 1))
+    return steps.groupBy("page_url", "next_page").count()
+
+
+def _number_pages(steps: DataFrame, *page_totals: Column, departs: Column) -> PageGraph:
+    steps = checkpointed(steps)
+    totals = steps.groupBy("page_url").agg(sum_where(departs, "count").alias("departures"), *page_totals)
+    pages = checkpointed(totals.withColumn("node", F.monotonically_increasing_id()))
+    moves = (
+        steps.where("page_url != next_page")
+        .join(pages.select("page_url", F.col("node").alias("src"), "departures"), "page_url")
+        .join(pages.select(F.col("page_url").alias("next_page"), F.col("node").alias("dst")), "next_page")
+        .select("src", "dst", "count", (F.col("count") / F.col("departures")).alias("chance"))
     )
-    inside_share = (F.col("inside") / F.col("moves")).alias("inside_share")
-    return pages.join(groups, "label").select("page_path", "community", "community_pages", "moves", inside_share)
+    return PageGraph(pages, checkpointed(moves))

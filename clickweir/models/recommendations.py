@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.pages import is_item_page
 from clickweir.functions.times import EVENT_TIME, timed
-from clickweir.operators.components import both_directions
+from clickweir.operators.edges import both_directions
 from clickweir.operators.ordering import OrderedGroups, Running, Shift
 from clickweir.operators.ranking import top_per_group
 from clickweir.operators.skew import count_up, hot_keys

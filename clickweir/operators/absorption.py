@@ -1,7 +1,7 @@
 """Random walks that end in success or failure, described by counts of observed steps.
 
 `states` has one row per `node` with its `departures`, of which `successes` ended the walk well. `moves`
-counts the departures from `src` to another node `dst`. All other departures are failures.
+gives the `chance` that a departure from `src` leads to another node `dst`. All others are failures.
 """
 
 import numpy as np
@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from clickweir.operators.propagation import accumulate
 from clickweir.storage import checkpointed, stored
 
-# The transition matrix of this many states takes 32 MB and is inverted in about a second.
-MAX_DENSE_STATES = 2_000
+# The transition matrix of this many states takes 8 MB and is inverted in a fraction of a second.
+MAX_DENSE_STATES = 1_000
 SPARSE_TOLERANCE = 1e-9
 
 
 def success_probabilities(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
     """Each `node` with the `probability` that a walk from there succeeds, within a relative `tolerance`."""
-    backwards = _step_chances(states, moves).select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"
-    )
+    backwards = moves.select("dst", "src", "chance").toDF("src", "dst", "weight")
     direct = states.select("node", (F.col("successes") / F.col("departures")).alias("amount"))
-    return accumulate(backwards, direct, tolerance).withColumnRenamed("total", "probability")
+    totals = accumulate(backwards, direct, tolerance)
+    return totals.select("node", F.least("total", F.lit(1.0)).alias("probability"))
 
 
 def removal_losses(states: DataFrame, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -40,8 +39,8 @@ def removal_losses(states: DataFrame, moves: DataFrame, max_dense_states: int =
     index = {state.node: position for position, state in enumerate(few)}
     starts, successes, departures = np.array([state[1:] for state in few], dtype=float).reshape(-1, 3).T
     chances = np.zeros((len(few), len(few)))
-    for src, dst, count in moves.select("src", "dst", "moves").collect():
-        chances[index[src], index[dst]] = count / departures[index[src]]
+    for src, dst, chance in moves.select("src", "dst", "chance").collect():
+        chances[index[src], index[dst]] = chance
 
     visits = np.linalg.inv(np.eye(len(few)) - chances)
     success = np.where(_can_reach(chances > 0, successes > 0), visits @ (successes / departures), 0.0)
@@ -62,7 +61,7 @@ def _can_reach(linked: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _removal_losses_by_propagation(states: DataFrame, moves: DataFrame) -> DataFrame:
-    chances = stored(_step_chances(states, moves))
+    chances = stored(moves.select("src", "dst", F.col("chance").alias("weight")))
     first_step = F.col("starts") / states.agg(F.sum("starts")).scalar()
     arrivals = checkpointed(states.select("node", first_step.alias("amount")))
     nodes = (
@@ -87,10 +86,3 @@ def _return_chances(chances: DataFrame) -> DataFrame:
         advanced = away.join(chances, "src").select("node", "dst", F.col("mass") * F.col("weight"))
         merged = walks.where(is_home).union(advanced).groupBy("node", "src")
         walks = checkpointed(merged.agg(F.sum("mass").alias("mass")))
-
-
-def _step_chances(states: DataFrame, moves: DataFrame) -> DataFrame:
-    departures = stored(states.select(F.col("node").alias("src"), "departures"))
-    return moves.join(departures, "src").select(
-        "src", "dst", (F.col("moves") / F.col("departures")).alias("weight")
-    )

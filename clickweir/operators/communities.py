@@ -6,60 +6,57 @@ would explain, so hubs that link to everything don't pull the graph into one lum
 become the nodes of a smaller graph, and the moving starts again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.components import both_directions, relabel
+from clickweir.operators.edges import both_directions, relabel
 from clickweir.operators.propagation import Links
 from clickweir.storage import checkpointed
 
 
 def communities(edges: DataFrame, levels: int = 2, sweeps: int = 5) -> DataFrame:
     """Each `node` of the edges (`src`, `dst`, `weight`) with the `label` of its community."""
-    ties = checkpointed(_merge_parallel(both_directions(edges)))
+    ties = _merge_parallel(both_directions(edges))
     moved = labels = _move_nodes(ties, sweeps)
     for _ in range(levels - 1):
-        ties = checkpointed(_merge_parallel(relabel(relabel(ties, "src", moved), "dst", moved)))
+        ties = _merge_parallel(relabel(ties, moved, "src", "dst"))
         moved = _move_nodes(ties, sweeps)
-        labels = relabel(labels, "label", moved)
+        labels = relabel(labels, moved, "label")
     return labels
 
 
 def _merge_parallel(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    return checkpointed(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _move_nodes(ties: DataFrame, sweeps: int) -> DataFrame:
+    """Nodes that all move at once could swap places for ever, so each sweep lets a different half move."""
     degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = checkpointed(degrees.withColumn("label", F.col("node")))
-    total_degree = state.agg(F.sum("degree")).first()[0] or 1
-    # A link of weight 0 from each node to itself makes its own community one of its choices.
+    options = _options(total_degree=state.agg(F.sum("degree")).first()[0] or 1)
+    volume = F.sum("degree").alias("volume")
+    offer = [F.sum("weight").alias("tie"), F.max(F.col("src") == F.col("dst")).alias("is_own")]
+    # A link of weight 0 from each node to itself puts its own community among its offers.
     links = ties.where("src != dst").union(state.select("node", "node", F.lit(0)))
-    with Links(links) as graph:
+    with Links(links.join(state.select(F.col("node").alias("dst"), "degree"), "dst")) as graph:
         for sweep in range(sweeps):
-            state = checkpointed(_sweep(graph, state, total_degree, sweep))
+            members = state.drop("degree").join(checkpointed(state.groupBy("label").agg(volume)), "label")
+            offers = graph.leaving(members).groupBy("dst", "degree", "label", "volume").agg(*offer)
+            nodes = offers.groupBy(F.col("dst").alias("node"), "degree").agg(*options)
+            label = F.coalesce("if_alone", F.when(F.xxhash64("node", F.lit(sweep)) > 0, F.col("best")), "own")
+            state = checkpointed(nodes.select("node", "degree", label.alias("label")))
     return state.select("node", "label")
 
 
-def _sweep(graph: Links, state: DataFrame, total_degree: int, seed: int) -> DataFrame:
-    """Nodes that all move at once could swap places for ever. So a node on its own only joins something
-    larger than itself, and of the other nodes a different half may move in each sweep."""
-    volumes = checkpointed(state.groupBy("label").agg(F.sum("degree").alias("volume")))
-    own = state.select("node", "degree", F.col("label").alias("own_label"))
-    choices = (
-        graph.leaving(state)
-        .groupBy(F.col("dst").alias("node"), "label")
-        .agg(F.sum("weight").alias("tie"))
-        .join(volumes, "label")
-        .join(own, "node")
-    )
-    is_own, degree = F.col("label") == F.col("own_label"), F.col("degree")
+def _options(total_degree: int) -> list[Column]:
+    """A node's `own` community and its `best` one. A node on its own may always join something larger."""
+    is_own, degree = F.col("is_own"), F.col("degree")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
     merit = F.struct(F.col("tie") - others / total_degree * degree, is_own, "label")
-    is_larger = (others > degree) | ((others == degree) & (F.col("label") > F.col("own_label")))
-    choice = (
-        F.when(F.max(is_own & (others == 0)), F.max(F.when(is_own | is_larger, merit))["label"])
-        .when(F.xxhash64("node", F.lit(seed)) > 0, F.max(merit)["label"])
-        .otherwise(F.col("own_label"))
-    )
-    return choices.groupBy(*own.columns).agg(choice.alias("label")).drop("own_label")
+    is_larger = (others > degree) | ((others == degree) & (F.col("label") > F.col("dst")))
+    best_larger = F.max(F.when(is_own | is_larger, merit))["label"]
+    return [
+        F.max_by("label", is_own).alias("own"),
+        F.max(merit)["label"].alias("best"),
+        F.when(F.max(is_own & (others == 0)), best_larger).alias("if_alone"),
+    ]

@@ -8,36 +8,23 @@ even a long chain needs only a logarithmic number of passes, and each pass is ch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.edges import both_directions, relabel
 from clickweir.storage import stored
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each undirected edge of `src` and `dst` as two directed rows, with its other columns."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), *others)
-
-
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each value of `column` that is a `node` of `labels` by its `label`."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = rows.join(lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `label` that exactly its component shares."""
     edges = stored(edges.where("src != dst").select("src", "dst").distinct())
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(stored(_choose_representatives(edges, seed=len(merges))))
-        contracted = relabel(relabel(edges, "src", merges[-1]), "dst", merges[-1]).where("src != dst")
+        contracted = relabel(edges, merges[-1], "src", "dst").where("src != dst")
         ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         edges = stored(contracted.select(*ends).distinct())
 
     labels = merges.pop()
     while merges:
-        labels = relabel(merges.pop(), "label", labels)
+        labels = relabel(merges.pop(), labels, "label")
     return labels
 
 

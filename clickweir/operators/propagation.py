@@ -7,7 +7,7 @@ and the state is checkpointed every few steps.
 from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.operators.skew import hot_keys, is_among, shuffle_partitions
@@ -48,19 +48,16 @@ class Links:
         return self._links.join(sources.hint("merge"), self._keys)
 
 
-def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """The fewest `hops` from any `node` in `origins` to each node that can be reached, however far."""
-    state = checkpointed(origins.select("node", F.lit(0).alias("hops")))
-    nodes = links.select(F.col("dst").alias("node")).union(state.select("node")).distinct()
-    moves = links.select("src", "dst", F.lit(1).alias("length"))
+def hop_distances(links: DataFrame, nodes: DataFrame, is_origin: Column) -> DataFrame:
+    """The fewest `hops` from an origin to each `node` of `nodes` that can be reached, however far."""
     # A link of length 0 from each node to itself carries its distance on, without a second join.
+    moves = links.select("src", "dst", F.lit(1).alias("length"))
     stays = nodes.select("node", "node", F.lit(0))
+    state = nodes.where(is_origin).select("node", F.lit(0).alias("hops"))
+    target, fewest = F.col("dst").alias("node"), F.min(F.col("hops") + F.col("length")).alias("hops")
     with Links(moves.union(stays)) as graph:
         for depth in count(1):
-            reached = graph.leaving(state).where((F.col("length") == 0) | (F.col("hops") == depth - 1))
-            state = reached.groupBy(F.col("dst").alias("node")).agg(
-                F.min(F.col("hops") + F.col("length")).alias("hops")
-            )
+            state = graph.leaving(state).where(f"length = 0 or hops = {depth - 1}").groupBy(target).agg(fewest)
             if depth % STEPS_PER_CHECKPOINT == 0:
                 state = checkpointed(state)
                 if state.where(F.col("hops") == depth).isEmpty():
@@ -80,30 +77,28 @@ def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFr
     state = sources.select(
         "node", "amount", F.col("amount").alias("total"), F.lit(None).cast("double").alias("gain")
     )
+    target, arrivals = F.col("dst").alias("node"), _arrivals()
     with Links(moves.union(stays)) as graph:
         for block in count(1):
             state = state.withColumns({"last_gain": F.col("gain"), "gain": F.lit(0.0)})
             for _ in range(STEPS_PER_CHECKPOINT):
-                state = _pass_on(graph, state)
+                state = graph.leaving(state).groupBy(target).agg(*arrivals)
             state = checkpointed(state)
-            remainder = _remainder_factor(state, block, tolerance)
+            remainder = _remainder_factor(state, block, tolerance) if block > 1 else None
             if remainder is not None:
                 return state.select("node", (F.col("total") + remainder * F.col("gain")).alias("total"))
 
 
-def _pass_on(graph: Links, state: DataFrame) -> DataFrame:
+def _arrivals() -> list[Column]:
+    """A node's state after a step. `gain` is what its total has gained in the current block of steps."""
     arriving = F.sum(F.col("amount") * F.col("weight"))
     total, gain, last_gain = (F.sum(F.when(F.col("stays"), F.col(c))) for c in ("total", "gain", "last_gain"))
-    return (
-        graph.leaving(state)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            arriving.alias("amount"),
-            (total + arriving).alias("total"),
-            (gain + arriving).alias("gain"),
-            last_gain.alias("last_gain"),
-        )
-    )
+    return [
+        arriving.alias("amount"),
+        (total + arriving).alias("total"),
+        (gain + arriving).alias("gain"),
+        last_gain.alias("last_gain"),
+    ]
 
 
 def _remainder_factor(state: DataFrame, blocks: int, tolerance: float) -> float | None:
@@ -116,6 +111,6 @@ def _remainder_factor(state: DataFrame, blocks: int, tolerance: float) -> float
     ratio = state.agg(F.try_divide(F.sum("gain"), F.sum("last_gain"))).first()[0] or 0.0
     if ratio >= 1:
         return None
-    deviation = F.abs(F.col("gain") - ratio * F.coalesce("last_gain", F.lit(0.0)))
+    deviation = F.abs(F.col("gain") - ratio * F.col("last_gain"))
     drift = state.agg(F.max(F.try_divide(deviation, "total"))).first()[0] or 0.0
     return ratio / (1 - ratio) if (blocks + 1) * drift <= tolerance * (1 - ratio) else None

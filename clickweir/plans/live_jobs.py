@@ -235,7 +235,7 @@ STREAM_USER_VISITS_SQL = f"WITH {TOPIC} SELECT * EXCLUDE (visit_number) FROM ({s
 def stream_score_conversion(spark: SparkSession, data_dir: str, cutoff: date = SCORING_START) -> DataFrame:
     """The chance to convert of live sessions from `cutoff` on, by a model saved from the clicks before it."""
     consumer = _replay(spark, data_dir)
-    first_click.train(click_events(spark, data_dir), "converted", cutoff).save(consumer.path("model"))
+    first_click.train(click_events(spark, data_dir), "converted", cutoff, consumer.path("model"))
     scores = sessions.start_conversion_scores(consumer, consumer.path("model")).result()
     return scores.where(F.col("first_time") >= midnight(cutoff))
 

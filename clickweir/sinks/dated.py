@@ -3,8 +3,10 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from clickweir.functions.times import distinct_dates
+from clickweir.storage import checkpointed
 
 EVENT_DATE = "event_date"
 
@@ -18,13 +20,13 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date] = ()) -> N
 
     Days named in `dates` are replaced even if they no longer have any rows.
     """
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(F.col(EVENT_DATE).cast("string")).alias("dates"))
-    writer = _writer(observed if dates else rows)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    for day in dates:
-        if day.isoformat() not in written.get["dates"]:
-            rows.drop(EVENT_DATE).limit(0).write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day}")
+    emptied = set(dates)
+    if dates:
+        rows = checkpointed(rows)
+        emptied -= set(distinct_dates(rows))
+    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    for day in emptied:
+        rows.drop(EVENT_DATE).limit(0).write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day}")
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

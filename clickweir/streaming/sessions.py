@@ -1,6 +1,5 @@
 """Live tables with one row per session or visit. A late click corrects the row that it belongs to."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from clickweir.analytics.journeys import JOURNEY_ORDER
@@ -47,6 +46,5 @@ def start_conversion_scores(consumer: Consumer, model_path: str) -> LiveOutput:
     sessions = first_click.landings(
         timed_clicks(consumer.messages(), first_click.LANDING_FIELDS, required=["session_id"])
     )
-    scores = first_click.score(sessions, PipelineModel.load(model_path))
-    result = scores.select("session_id", "first_time", "probability")
-    return consumer.maintain("conversion_scores", result, ["session_id"])
+    scores = first_click.score(sessions, model_path).select("session_id", "first_time", "probability")
+    return consumer.maintain("conversion_scores", scores, ["session_id"])
