@@ -9,9 +9,9 @@ from clickweir.functions.measures import is_conversion, sum_where
 from clickweir.functions.times import EVENT_TIME, HOUR, period_start, seconds_between, shift_time, timed
 from clickweir.operators.absorption import removal_losses
 from clickweir.operators.ordering import OrderedGroups, Reach, Running, Shift
-from clickweir.operators.ranking import medians
+from clickweir.operators.ranking import medians, numbered
 from clickweir.operators.skew import hot_keys
-from clickweir.storage import checkpointed
+from clickweir.storage import checkpointed, stored
 
 CREDIT_RULES = ("first_touch", "last_touch", "linear_touch")
 
@@ -139,25 +139,26 @@ def markov_attribution(clicks: DataFrame) -> DataFrame:
     referrers as often as the journeys do, and a source's `removal_effect` is the share of the walk's
     successes that pass through it.
     """
-    legs = checkpointed(_journey_legs(clicks))
     ends_here = F.col("next_referrer").isNull()
-    states = legs.groupBy(F.col("referrer").alias("node")).agg(
+    legs = checkpointed(_journey_legs(clicks))
+    sources = legs.groupBy("referrer").agg(
         F.count_distinct("user_id").alias("users"),
         F.count_if("is_first").alias("starts"),
         F.count_if(ends_here & F.col("converted")).alias("successes"),
         F.count_if("leaves").alias("departures"),
     )
-    states = checkpointed(states)
+    states = stored(numbered(sources, ["departures", "referrer"], "node"))
     moves = (
         legs.where(F.col("leaves") & ~ends_here)
-        .groupBy(F.col("referrer").alias("src"), F.col("next_referrer").alias("dst"))
+        .groupBy("referrer", "next_referrer")
         .count()
-        .join(states.withColumnRenamed("node", "src"), "src")
+        .join(states.select("referrer", F.col("node").alias("src"), "departures"), "referrer")
+        .join(states.select("referrer", "node").toDF("next_referrer", "dst"), "next_referrer")
         .withColumn("chance", F.col("count") / F.col("departures"))
     )
     base, lost = F.col("base_probability"), F.least("lost", "base_probability")
     return states.join(removal_losses(states, moves), "node").select(
-        F.col("node").alias("referrer"),
+        "referrer",
         "users",
         base,
         (base - lost).alias("probability_without"),

@@ -1,19 +1,24 @@
 """Random walks that end in success or failure, described by counts of observed steps.
 
-`states` has one row per `node` with its `departures`, of which `successes` ended the walk well. `moves`
-gives the `chance` that a departure from `src` leads to another node `dst`. All others are failures.
+`states` has one row per numbered `node` with its `departures`, of which `successes` ended the walk well.
+`moves` gives the `chance` that a departure from `src` leads to another node `dst`. All others are failures.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from clickweir.functions.measures import sum_where
 from clickweir.operators.propagation import accumulate
-from clickweir.storage import checkpointed, stored
+from clickweir.storage import checkpointed
 
-# The transition matrix of this many states takes 8 MB and is inverted in a fraction of a second.
-MAX_DENSE_STATES = 1_000
-SPARSE_TOLERANCE = 1e-9
+# A task holds three matrices of this many rows and columns, 2 MB each.
+STATES_PER_BLOCK = 512
+# Where walks come from, as a `src`, and where successful ones go, as a `dst`. It is alone in block 0.
+OUTSIDE = 0
 
 
 def success_probabilities(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
@@ -24,65 +29,81 @@ def success_probabilities(states: DataFrame, moves: DataFrame, tolerance: float)
     return totals.select("node", F.least("total", F.lit(1.0)).alias("probability"))
 
 
-def removal_losses(states: DataFrame, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_losses(states: DataFrame, moves: DataFrame, block_size: int = STATES_PER_BLOCK) -> DataFrame:
     """For walks that begin on nodes in proportion to their `starts`: how much success needs each `node`.
 
     `base_probability` is the chance of success, and `lost` the chance of visiting the node and succeeding
     afterwards. The chance of a visit is the expected number of visits from the start, divided by that from
-    the node itself. Few states are solved directly from their matrix, more by propagation on the cluster.
+    the node itself, so one solution serves all nodes.
+
+    States are eliminated block by block, which is exact however long a walk may circle. Nodes must be
+    numbered from 1, and the work stays sparse if the busiest come last.
     """
-    few = states.select("node", "starts", "successes", "departures").limit(max_dense_states + 1).collect()
-    if len(few) > max_dense_states:
-        return _removal_losses_by_propagation(states, moves)
-
-    few.sort()
-    index = {state.node: position for position, state in enumerate(few)}
-    starts, successes, departures = np.array([state[1:] for state in few], dtype=float).reshape(-1, 3).T
-    chances = np.zeros((len(few), len(few)))
-    for src, dst, chance in moves.select("src", "dst", "chance").collect():
-        chances[index[src], index[dst]] = chance
-
-    visits = np.linalg.inv(np.eye(len(few)) - chances)
-    success = np.where(_can_reach(chances > 0, successes > 0), visits @ (successes / departures), 0.0)
-    first_step = starts / max(starts.sum(), 1)
-    lost = (first_step @ visits) / visits.diagonal() * success
-    base = float(first_step @ success)
-    rows = [(node, base, float(lost[position])) for node, position in index.items()]
-    return states.sparkSession.createDataFrame(rows, "node string, base_probability double, lost double")
-
-
-def _can_reach(linked: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Decided on the links alone, because rounding in the inverse can blur an exact 0."""
-    reached, frontier = targets.copy(), targets
-    while frontier.any():
-        frontier = linked[:, frontier].any(axis=1) & ~reached
-        reached |= frontier
-    return reached
-
-
-def _removal_losses_by_propagation(states: DataFrame, moves: DataFrame) -> DataFrame:
-    chances = stored(moves.select("src", "dst", F.col("chance").alias("weight")))
-    first_step = F.col("starts") / states.agg(F.sum("starts")).scalar()
-    arrivals = checkpointed(states.select("node", first_step.alias("amount")))
-    nodes = (
-        arrivals.join(accumulate(chances, arrivals, SPARSE_TOLERANCE), "node")
-        .join(success_probabilities(states, moves, SPARSE_TOLERANCE), "node")
-        .join(_return_chances(chances), "node", "left")
+    last_node, all_starts = states.agg(F.max("node"), F.sum("starts")).fillna(1).first()
+    paths = (
+        moves.select("src", "dst", F.col("chance").alias("weight"))
+        .union(states.select(F.lit(OUTSIDE), "node", F.col("starts") / all_starts))
+        .union(states.select("node", F.lit(OUTSIDE), F.col("successes") / F.col("departures")))
     )
-    base = nodes.agg(F.sum(F.col("amount") * F.col("probability"))).scalar()
-    visited = F.col("total") * (1 - F.coalesce("returns", F.lit(0.0)))
-    return nodes.select("node", base.alias("base_probability"), (visited * F.col("probability")).alias("lost"))
-
-
-def _return_chances(chances: DataFrame) -> DataFrame:
-    """Each `node` with the chance that a walk from it `returns`. Walks from all nodes advance together."""
-    walks = chances.select(F.col("src").alias("node"), F.col("dst").alias("src"), F.col("weight").alias("mass"))
-    is_home = F.col("node") == F.col("src")
-    while True:
-        away = walks.where(~is_home)
-        undecided = away.groupBy("node").agg(F.sum("mass").alias("mass"))
-        if undecided.where(F.col("mass") > SPARSE_TOLERANCE).isEmpty():
-            return walks.where(is_home).select("node", F.col("mass").alias("returns"))
-        advanced = away.join(chances, "src").select("node", "dst", F.col("mass") * F.col("weight"))
-        merged = walks.where(is_home).union(advanced).groupBy("node", "src")
-        walks = checkpointed(merged.agg(F.sum("mass").alias("mass")))
+    blocks = math.ceil(last_node / block_size)
+    for block in range(1, blocks + 1):
+        both = paths.union(_detours(_tiles(paths, block, blocks, block_size), block))
+        paths = checkpointed(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+    starts, succeeds = F.col("src") == OUTSIDE, F.col("dst") == OUTSIDE
+    visits, success = sum_where(starts, "weight"), sum_where(succeeds, "weight")
+    returns = sum_where(F.col("src") == F.col("dst"), "weight")
+    return (
+        paths.where(~(starts & succeeds))
+        .groupBy(F.greatest("src", "dst").alias("node"))
+        .agg((visits / (1 + returns) * success).alias("lost"))
+        .withColumn("base_probability", paths.agg(sum_where(starts & succeeds, "weight")).scalar())
+    )
+
+
+def _tiles(paths: DataFrame, block: int, blocks: int, block_size: int) -> GroupedData:
+    """The paths into, within and out of `block`, grouped for each two blocks that it can connect.
+
+    Between states that are all eliminated by now, only each state's way back to itself still matters.
+    """
+
+    def copies(end: str) -> Column:
+        every_block = F.sequence(F.lit(OUTSIDE), F.lit(blocks))
+        return F.explode(F.when(F.col(end) == block, every_block).otherwise(F.array(end)))
+
+    row, column = F.col("row"), F.col("column")
+    return (
+        paths.withColumns({f"{end}_block": F.ceil(F.col(end) / block_size) for end in ("src", "dst")})
+        .where((F.col("src_block") == block) | (F.col("dst_block") == block))
+        .withColumn("row", copies("src_block"))
+        .withColumn("column", copies("dst_block"))
+        .where((F.greatest(row, column) > block) | (row == column) | (F.least(row, column) == OUTSIDE))
+        .groupBy(row, column)
+    )
+
+
+def _detours(tiles: GroupedData, block: int) -> DataFrame:
+    """The weight of all paths that enter `block`, stay for any number of steps and leave it again."""
+
+    def pass_through(tile: tuple[int, int], cells: pd.DataFrame) -> pd.DataFrame:
+        members = np.union1d(cells.src[cells.src_block == block], cells.dst[cells.dst_block == block])
+
+        def matrix(src_block: int, dst_block: int) -> pd.DataFrame:
+            part = cells[(cells.src_block == src_block) & (cells.dst_block == dst_block)]
+            return part.pivot(index="src", columns="dst", values="weight").fillna(0.0)
+
+        entering = matrix(tile[0], block).reindex(columns=members, fill_value=0.0)
+        leaving = matrix(block, tile[1]).reindex(index=members, fill_value=0.0)
+        staying = np.array(matrix(block, block).reindex(index=members, columns=members, fill_value=0.0))
+        # Unlike a general matrix inverse, this only ever adds, so where there is no path the weight stays 0.
+        for via in range(len(members)):
+            staying += np.outer(staying[:, via], staying[via]) / (1 - staying[via, via])
+        weights = entering.to_numpy() @ (np.eye(len(members)) + staying) @ leaving.to_numpy()
+        if OUTSIDE < tile[0] == tile[1] <= block:
+            weights *= np.equal.outer(entering.index.to_numpy(), leaving.columns.to_numpy())
+        rows, columns = weights.nonzero()
+        return pd.DataFrame(
+            {"src": entering.index[rows], "dst": leaving.columns[columns], "weight": weights[rows, columns]}
+        )
+
+    return tiles.applyInPandas(pass_through, "src bigint, dst bigint, weight double")

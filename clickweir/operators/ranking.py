@@ -28,6 +28,11 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> D
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """All rows numbered from 1 in column `name`, without sorting them in one task."""
+    return OrderedGroups.all_hot(rows, [], order).running(**{name: Running(F.sum, F.lit(1))}).to_frame()
+
+
 def with_positions(histogram: OrderedGroups) -> DataFrame:
     """For value counts in column `count`: the `last_position` that each value takes among `total` rows."""
     return histogram.running(
