@@ -140,7 +140,7 @@ def linked_visitors(clicks: DataFrame) -> DataFrame:
     A device is a pair of address and browser. `visitor_id` is the smallest user id of the visitor.
     """
     known = clicks.where(F.col("user_id") != "")
-    labels = stored(connected_components(_identity_links(known)))
+    labels = connected_components(_identity_links(known))
     groups = stored(labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size")))
     users = known.select("user_id").distinct().withColumn("label", F.col("user_id"))
     return (

@@ -1,9 +1,8 @@
 """Estimates from summaries of bounded size, for questions whose exact answer needs a large shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.columns import all_present
@@ -16,6 +15,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 4_000
 
 HEAVY_HITTER_FIELDS = ("page_url", "user_id", "ip_address")
+COUNTERS_PER_SHARE = 25
 
 
 def duration_percentiles(clicks: DataFrame) -> DataFrame:
@@ -29,41 +29,32 @@ def duration_percentiles(clicks: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(clicks: DataFrame, fields: Sequence[str] = HEAVY_HITTER_FIELDS, one_in: int = 200) -> DataFrame:
-    """The values that fill at least one in `one_in` non-null rows of each field.
+    """The values that fill at least one in `one_in` non-null rows of each field, from one pass and no long tail.
 
-    A frequent-items summary of `one_in` counters can't miss such a value. A second pass counts just those
-    candidates, so the counts are exact and the long tail is never shuffled.
+    A frequent-items sketch never counts too low, so no such value is missed. It can count too high by a seventh
+    of that share at most, so a value just below may be listed too.
     """
-    return reduce(DataFrame.union, (_heavy_values(clicks, field, one_in) for field in fields))
 
+    def summary(field: str) -> Column:
+        leaders = F.expr(f"approx_top_k(`{field}`, {2 * one_in}, {COUNTERS_PER_SHARE * one_in})")
+        return F.struct(F.lit(field).alias("field"), leaders.alias("leaders"), F.count(field).alias("field_rows"))
 
-def _heavy_values(clicks: DataFrame, field: str, one_in: int) -> DataFrame:
-    values = clicks.select(F.col(field).alias("item")).where(F.col("item").isNotNull())
-    candidates = values.freqItems(["item"], support=1 / (one_in + 1)).first()[0]
-    counts = (
-        values.groupBy(F.when(F.col("item").isin(candidates), F.col("item")).alias("item"))
-        .agg(F.count("*").alias("clicks"))
-        .withColumn("field_rows", F.sum("clicks").over(Window.partitionBy()))
-    )
-    is_heavy = F.col("item").isNotNull() & (F.col("clicks") * one_in >= F.col("field_rows"))
-    return counts.where(is_heavy).select(F.lit(field).alias("field"), "*")
+    summaries = clicks.agg(F.array(*map(summary, fields)).alias("all")).select(F.inline("all"))
+    counts = summaries.select("field", F.inline("leaders").alias("item", "clicks"), "field_rows")
+    return counts.where(F.col("item").isNotNull() & (F.col("clicks") * one_in >= F.col("field_rows")))
 
 
 def audience_overlap(clicks: DataFrame, one_in: int = 200) -> DataFrame:
     """How many users each two main traffic sources have together and in common.
 
-    A main source has at least one in `one_in` of the clicks, so there are at most that many, each with
-    one Theta sketch of its users. Only those sketches are compared.
+    A main source has at least one in `one_in` of the clicks, so there are at most that many. Each gets one
+    Theta sketch of its users, of 256 KB at most, and only those sketches are compared.
     """
     rows = clicks.where(all_present(["user_id", "referrer"]))
-    sources = checkpointed(
-        rows.groupBy("referrer").agg(
-            F.count("*").alias("clicks"),
-            F.theta_sketch_agg(sketch_key("user_id"), SKETCH_LG_SLOTS).alias("users"),
-        )
-    )
-    main = sources.where(F.col("clicks") * one_in >= sources.agg(F.sum("clicks")).scalar())
-    names = sorted(row.referrer for row in main.select("referrer").collect())
+    largest = rows.rollup("referrer").count().orderBy(F.desc("count"), "referrer").limit(one_in + 1).collect()
+    names = [row.referrer for row in largest[1:] if row["count"] * one_in >= largest[0]["count"]]
+    audiences = rows.where(F.col("referrer").isin(names)).groupBy("referrer")
+    main = checkpointed(audiences.agg(F.theta_sketch_agg(sketch_key("user_id"), SKETCH_LG_SLOTS).alias("users")))
     later_names = F.filter(F.lit(names).cast("array<string>"), lambda name: name > F.col("referrer_a"))
     first = main.select(F.col("referrer").alias("referrer_a"), F.col("users").alias("users_a"))
     second = main.select(F.col("referrer").alias("referrer_b"), F.col("users").alias("users_b"))

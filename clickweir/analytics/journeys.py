@@ -51,12 +51,12 @@ def page_sequences(clicks: DataFrame) -> DataFrame:
 
 def entry_pages(clicks: DataFrame) -> DataFrame:
     """How many sessions start on each page, most first."""
-    return _sessions_per_page(session_ends(clicks), "entry_page")
+    return sessions_per_page(session_ends(clicks), "entry_page")
 
 
 def exit_pages(clicks: DataFrame) -> DataFrame:
     """How many sessions end on each page, most first."""
-    return _sessions_per_page(session_ends(clicks), "exit_page")
+    return sessions_per_page(session_ends(clicks), "exit_page")
 
 
 def top_entry_exit_pages(clicks: DataFrame, count: int = 10) -> DataFrame:
@@ -81,6 +81,11 @@ def session_ends(clicks: DataFrame) -> DataFrame:
     )
 
 
+def sessions_per_page(ends: DataFrame, page: str) -> DataFrame:
+    """The rows of `session_ends` counted by one of their two pages, most first."""
+    return ends.groupBy(page).count().orderBy(F.desc("count"), page)
+
+
 def page_transitions(clicks: DataFrame) -> DataFrame:
     """Where visitors go next from each page, with each target's share and the mean time to get there."""
     steps = ordered_journeys(clicks).shifted(to_page=Shift("page_url", 1), arrival=Shift(EVENT_TIME, 1))
@@ -153,9 +158,5 @@ def paths_to_conversion(clicks: DataFrame, length: int = 3) -> DataFrame:
     )
 
 
-def _sessions_per_page(ends: DataFrame, page: str) -> DataFrame:
-    return ends.groupBy(page).count().orderBy(F.desc("count"), page)
-
-
 def _journey_position(time: Column) -> Column:
     return F.struct(time.alias("time"), "page_url")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.click_json import json_kind, utf8_text, with_json_members
+from clickweir.functions.click_json import json_objects, utf8_text
 from clickweir.functions.measures import sum_where
 from clickweir.functions.times import (
     EVENT_TIME,
@@ -18,14 +18,24 @@ from clickweir.operators.ordering import OrderedGroups, Reach, Running
 from clickweir.operators.ranking import top_per_group
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID
 from clickweir.sources.messages import parse_messages, timed_clicks, validate_messages
-from clickweir.storage import stored
+from clickweir.storage import checkpointed, stored
 
 # The values that a healthy tracker sends.
 DEVICE_TYPES = ("desktop", "mobile", "tablet")
 DURATION_RANGE = (5, 300)
 AMOUNT_RANGE = (0, 500)
 
-OFFSETS_PER_SLICE = 4096
+# How the name of a variant's type begins, and the kind of JSON value that this stands for.
+KIND_BY_TYPE_PREFIX = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "OBJ": "struct",
+    "ARR": "array",
+    "VOI": None,
+}
 
 
 def click_field_profile(clicks: DataFrame) -> DataFrame:
@@ -66,22 +76,21 @@ def infer_history_schema(lines: DataFrame) -> DataFrame:
 
     Unlike Spark's own inference, the answer stays a table however many names there are.
     """
-    objects = with_json_members(lines, F.col("line_text"), "members")
-    names, kinds = F.map_keys("members"), F.transform(F.map_values("members"), json_kind)
-    layouts = objects.groupBy(names.alias("names"), kinds.alias("kinds")).count()
-    members = layouts.select("*", F.posexplode("names").alias("index", "field"))
+    prefixes = F.transform(F.map_values("members"), lambda value: F.left(F.schema_of_variant(value), F.lit(3)))
+    objects = json_objects(lines, F.col("line_text"))
+    layouts = objects.groupBy(F.map_keys("members").alias("names"), prefixes.alias("prefixes")).count()
     is_last_use = F.array_position(F.reverse("names"), F.col("field")) == F.size("names") - F.col("index")
-    kind = F.get("kinds", "index")
-    seen = F.sort_array(F.collect_set(kind))
-    inferred = (
-        F.when(F.size(seen) == 1, seen[0])
-        .when(seen == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
+    members = (
+        layouts.select("*", F.posexplode("names").alias("index", "field"))
+        .where(is_last_use)
+        .withColumn("kind", F.get("prefixes", "index"))
+        .replace(KIND_BY_TYPE_PREFIX, subset=["kind"])
     )
-    return (
-        members.where(is_last_use)
-        .groupBy("field")
-        .agg(inferred.alias("inferred_type"), sum_where(kind.isNotNull(), "count").alias("filled_lines"))
+    kinds = F.sort_array(F.collect_set("kind"))
+    inferred = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
+    return members.groupBy("field").agg(
+        inferred.otherwise("string").alias("inferred_type"),
+        sum_where(F.col("kind").isNotNull(), "count").alias("filled_lines"),
     )
 
 
@@ -118,9 +127,8 @@ def topic_delivery_audit(messages: DataFrame, late_after_seconds: float = 300) -
     arrivals = with_event_time(parse_messages(messages, ["timestamp"])).select(
         *MESSAGE_ID, EVENT_TIME, seconds_between(EVENT_TIME, "msg_timestamp").alias("delay")
     )
-    # Offsets are unique within a partition, so a fixed range of them is a slice of bounded size.
-    offset_range = F.expr(f"msg_offset div {OFFSETS_PER_SLICE}")
-    partitions = OrderedGroups.all_hot(arrivals, ["msg_partition"], ["msg_offset"], offset_range)
+    # Slicing reads its input twice, and the checkpoint spares it a second parse.
+    partitions = OrderedGroups.all_hot(checkpointed(arrivals), ["msg_partition"], ["msg_offset"])
     compared = partitions.running(
         last_offset=Running(F.max, "msg_offset", Reach.BEFORE),
         latest_time=Running(F.max, EVENT_TIME, Reach.BEFORE),

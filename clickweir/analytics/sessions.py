@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.measures import bounces, is_conversion, revenue
+from clickweir.functions.columns import ColumnOrName, as_column
+from clickweir.functions.measures import is_conversion, revenue
 from clickweir.functions.times import (
     EVENT_TIME,
     HOUR,
@@ -22,32 +23,35 @@ VISIT_GAP_MINUTES = 30
 def session_summary(clicks: DataFrame) -> DataFrame:
     """One record per session with its span, depth, revenue and bounce flag.
 
-    A session has few users and revisits its pages, so its clicks are totalled per user and page before the
-    two distinct counts multiply the rows.
+    A session's clicks are totalled per user and, in the same shuffle, reduced to its different pages. Both
+    distinct counts then become plain counts, and the many rows for pages carry nothing else.
     """
-    stays = (
-        with_event_time(clicks.where(F.col("session_id").isNotNull()))
-        .groupBy("session_id", "user_id", "page_url")
-        .agg(
-            F.min(EVENT_TIME).alias("first_time"),
-            F.max(EVENT_TIME).alias("last_time"),
-            F.count("*").alias("clicks"),
-            F.sum("duration_seconds").alias("total_duration"),
-            F.sum("conversion_value").alias("revenue"),
-            F.max(is_conversion()).alias("converted"),
-            (bounces() > 0).alias("bounced"),
-        )
-    )
-    return stays.groupBy("session_id").agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("clicks").alias("clicks"),
-        F.count_distinct("page_url").alias("distinct_pages"),
-        F.count_distinct("user_id").alias("distinct_users"),
-        F.sum("total_duration").alias("total_duration"),
-        F.sum("revenue").alias("revenue"),
-        F.max("converted").alias("converted"),
-        F.max("bounced").alias("bounced"),
+    rows = with_event_time(clicks.where(F.col("session_id").isNotNull()))
+    by_user = F.col("facet") == "user_id"
+
+    def own(column: ColumnOrName) -> Column:
+        return F.when(by_user, as_column(column))
+
+    kept = ["session_id", EVENT_TIME, "duration_seconds", "conversion_value", "is_bounce"]
+    figures = {
+        "first_time": (F.min, EVENT_TIME),
+        "last_time": (F.max, EVENT_TIME),
+        "clicks": (F.sum, F.lit(1)),
+        "total_duration": (F.sum, "duration_seconds"),
+        "revenue": (F.sum, "conversion_value"),
+        "converted": (F.max, is_conversion()),
+        "bounced": (F.max, F.col("is_bounce").eqNullSafe(True)),
+    }
+    facets = rows.unpivot(kept, ["user_id", "page_url"], "facet", "value").groupBy("session_id", "facet", "value")
+    parts = facets.agg(*(total(own(column)).alias(name) for name, (total, column) in figures.items()))
+    first_time, last_time, click_count, *outcome = (total(name).alias(name) for name, (total, _) in figures.items())
+    return parts.groupBy("session_id").agg(
+        first_time,
+        last_time,
+        click_count,
+        F.count(F.when(~by_user, F.col("value"))).alias("distinct_pages"),
+        F.count(own("value")).alias("distinct_users"),
+        *outcome,
     )
 
 

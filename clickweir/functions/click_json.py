@@ -1,23 +1,23 @@
-"""Clicks to and from JSON. No input, however broken, makes these expressions fail."""
+"""Clicks to and from JSON. No input, however broken, makes these expressions fail.
+
+`from_json` stops at the first closing brace and ignores whatever follows. A text is therefore read as the
+first element of an array, and counts as an object only if the second element is our own end mark.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from clickweir.functions.columns import ColumnOrName, as_column, evaluated_once
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 END_MARK = "clickweir_end_of_text"
+MEMBER_TYPES = {field.name: field.dataType.simpleString() for field in CLICK_SCHEMA} | {END_MARK: "string"}
 
-# The JSON kinds that each non-text field accepts.
-ACCEPTED_KINDS = {
-    "duration_seconds": ["bigint"],
-    "is_bounce": ["boolean"],
-    "conversion_value": ["bigint", "double"],
-}
+# The JSON values that each non-text field accepts, by the names of their types as variants.
+ACCEPTED_TYPES = {"duration_seconds": "BIGINT", "is_bounce": "BOOLEAN", "conversion_value": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -30,61 +30,53 @@ def encode_click() -> Column:
     return F.to_json(F.struct(*CLICK_FIELDS), {"ignoreNullFields": "false"})
 
 
-def json_kind(value: Column) -> Column:
-    """The kind of a variant: bigint, double, boolean, string, struct or array; null for JSON null."""
-    kinds = {
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "BOO": "boolean",
-        "STR": "string",
-        "OBJ": "struct",
-        "ARR": "array",
-    }
-    by_type_prefix = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    return F.try_element_at(by_type_prefix, F.left(F.schema_of_variant(value), F.lit(3)))
+def json_objects(rows: DataFrame, text: Column) -> DataFrame:
+    """For each `text` that is a JSON object, its `members`: a map from top-level names to variants."""
+    readings = rows.select(_read(_wrap(text), "map<string, variant>").alias("reading"))
+    members = F.expr(f"CASE WHEN {_is_object('reading')} THEN reading.parts[0] END")
+    return readings.select(evaluated_once(members).alias("members")).where("members IS NOT NULL")
+
 
+def with_click_fields(rows: DataFrame, text: Column, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
+    """Add the click `fields` found in the JSON `text`, and `is_object`.
 
-def with_json_object(rows: DataFrame, text: Column, layout: DataType, name: str) -> DataFrame:
-    """Add column `name`: `text` read as a struct or map, or null unless all of it is one JSON object.
+    A missing or mistyped field is null and the others stay. Text that isn't a JSON object gives nulls
+    throughout. Fields that aren't asked for are skipped without being decoded.
 
-    `from_json` stops at the first closing brace and ignores whatever follows. The text is therefore read
-    as the first element of an array, and counts only if the second element is our own end mark.
+    Nearly every text fits the click's types. Only the others are read a second time, in the slower way that
+    takes values of any type and checks them afterwards.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
-    elements = F.col(name)
-    is_whole = F.get(elements, 1)[END_MARK].isNotNull()
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, ArrayType(layout), STANDARD_JSON)))
-    return parsed.withColumn(name, F.when(is_whole, F.get(elements, 0)))
+    members = [*fields, END_MARK]
+    readings = rows.withColumn("_typed", _read(_wrap(text), _layout(members)))
+    cases = f"WHEN {_is_object('_typed')} THEN _typed.parts[0]"
+    if non_text := [field for field in fields if field in ACCEPTED_TYPES]:
+        readings = readings.withColumn("_loose", _read("_typed.misfit", _layout(members, as_variants=non_text)))
+        checked = ", ".join(f"{_checked(f'_loose.parts[0].{member}', member)} AS {member}" for member in members)
+        cases += f" WHEN {_is_object('_loose')} THEN struct({checked})"
+    clicks = readings.withColumn("_click", evaluated_once(F.expr(f"CASE {cases} END")))
+    return clicks.selectExpr(*rows.columns, *(f"_click.{field}" for field in fields), "_click IS NOT NULL AS is_object")
 
 
-def with_json_members(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add column `name`: a map from each top-level name of a JSON object to its value, as a variant."""
-    return with_json_object(rows, text, MapType(StringType(), VariantType()), name)
+def _wrap(text: Column) -> Column:
+    return F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
 
 
-def with_click_fields(rows: DataFrame, text: Column, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
-    """Add the click `fields` found in the JSON `text`, and `is_object`.
+def _read(wrapped: ColumnOrName, layout: str) -> Column:
+    """The `parts` of a wrapped text. If anything in it doesn't fit the layout, `misfit` holds the text."""
+    return F.from_json(wrapped, f"parts array<{layout}>, misfit string", READ_OPTIONS)
 
-    A missing or mistyped field is null and the others stay. Text that isn't a JSON object gives nulls
-    throughout. Fields that aren't asked for are skipped without being decoded.
-    """
-    layout = StructType(
-        [
-            StructField(field, VariantType() if field in ACCEPTED_KINDS else StringType())
-            for field in (*fields, END_MARK)
-        ]
-    )
-    click = F.col("_click")
-    columns = {field: _typed_field(click[field], field) for field in fields}
-    return (
-        with_json_object(rows, text, layout, "_click")
-        .withColumns(columns | {"is_object": click.isNotNull()})
-        .drop("_click")
-    )
-
-
-def _typed_field(value: Column, field: str) -> Column:
-    if field not in ACCEPTED_KINDS:
+
+def _is_object(reading: str) -> str:
+    return f"{reading}.misfit IS NULL AND get({reading}.parts, 1)['{END_MARK}'] IS NOT NULL"
+
+
+def _layout(members: Sequence[str], as_variants: Sequence[str] = ()) -> str:
+    types = MEMBER_TYPES | dict.fromkeys(as_variants, "variant")
+    return f"struct<{', '.join(f'{member}: {types[member]}' for member in members)}>"
+
+
+def _checked(value: str, member: str) -> str:
+    if member not in ACCEPTED_TYPES:
         return value
-    return F.when(json_kind(value).isin(ACCEPTED_KINDS[field]), value.try_cast(CLICK_SCHEMA[field].dataType))
+    is_accepted = f"schema_of_variant({value}) RLIKE '^({ACCEPTED_TYPES[member]})'"
+    return f"CASE WHEN {is_accepted} THEN try_cast({value} AS {MEMBER_TYPES[member]}) END"

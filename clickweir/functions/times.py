@@ -14,7 +14,6 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # Spark's own cast accepts far more, such as bare years, zones and surrounding blanks.
 CLICK_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"

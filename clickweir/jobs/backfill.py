@@ -12,15 +12,15 @@ from clickweir.functions.times import utc_date
 from clickweir.sinks.dated import EVENT_DATE, replace_dates
 
 
-def backfill_window_metrics(clicks: DataFrame, path: str, dates: Collection[date] = ()) -> DataFrame:
-    """Recompute the three live metrics for `dates`, or for all dates, and return the whole table."""
+def backfill_window_metrics(clicks: DataFrame, output_folder: str, dates: Collection[date] = ()) -> DataFrame:
+    """Recompute `<output_folder>/window_metrics` for `dates`, or for all dates, and return the whole table."""
     metrics = all_window_metrics(_on_dates(clicks, dates)).withColumn(EVENT_DATE, utc_date("window_start"))
-    return _refresh(metrics, path, dates).drop(EVENT_DATE)
+    return _refresh(metrics, f"{output_folder}/window_metrics", dates).drop(EVENT_DATE)
 
 
-def backfill_page_summaries(clicks: DataFrame, path: str, dates: Collection[date] = ()) -> DataFrame:
-    """Store each page's visitor summary for `dates`, or for all dates, and return the whole table."""
-    return _refresh(daily_page_summaries(_on_dates(clicks, dates)), path, dates)
+def backfill_page_summaries(clicks: DataFrame, output_folder: str, dates: Collection[date] = ()) -> DataFrame:
+    """Recompute `<output_folder>/page_summaries` for `dates`, or for all dates, and return the whole table."""
+    return _refresh(daily_page_summaries(_on_dates(clicks, dates)), f"{output_folder}/page_summaries", dates)
 
 
 def _refresh(rows: DataFrame, path: str, dates: Collection[date]) -> DataFrame:

@@ -1,9 +1,9 @@
 """The whole batch analysis: seven journey, conversion and time reports from one read of the clicks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from clickweir.analytics import conversion, journeys, traffic
 from clickweir.functions.times import with_event_time
 from clickweir.schema import CORE_FIELDS
 from clickweir.sources.history import read_history
+from clickweir.storage import cached
 
 OVERVIEW_TYPES = {
     "item": "string",
@@ -25,34 +26,26 @@ OVERVIEW_TYPES = {
 }
 
 
-@dataclass(frozen=True)
-class Report:
-    """How a report is computed, how many of its rows are printed, and what it adds to the overview."""
+class Layout(NamedTuple):
+    """How many rows of a report are printed, and which of its columns fill those of the overview."""
 
-    compute: Callable[[DataFrame], DataFrame]
     shown_rows: int
     overview: Mapping[str, str]
 
 
+_JOURNEY = {"n": "page_count", "total": "total_duration", "pages": "page_sequence"}
 _MONEY = {"n": "total_visits", "total": "total_revenue", "average": "avg_conversion"}
+_RATE = {"conversions": "conversions", "rate": "conversion_rate"}
 _TRAFFIC = {"n": "total_clicks", "average": "avg_duration"}
 
-REPORTS = {
-    "page_sequences": Report(
-        journeys.page_sequences,
-        0,
-        {"item": "session_id", "n": "page_count", "total": "total_duration", "pages": "page_sequence"},
-    ),
-    "entry_pages": Report(journeys.entry_pages, 10, {"item": "entry_page", "n": "count"}),
-    "exit_pages": Report(journeys.exit_pages, 10, {"item": "exit_page", "n": "count"}),
-    "conversion_by_referrer": Report(
-        conversion.conversion_by_referrer,
-        20,
-        {"item": "referrer", **_MONEY, "conversions": "conversions", "rate": "conversion_rate"},
-    ),
-    "conversion_by_device": Report(conversion.conversion_by_device, 20, {"item": "device_type", **_MONEY}),
-    "hourly_traffic": Report(traffic.hourly_traffic, 24, {"item": "hour", **_TRAFFIC}),
-    "daily_traffic": Report(traffic.daily_traffic, 20, {"item": "day_of_week", **_TRAFFIC}),
+LAYOUTS = {
+    "page_sequences": Layout(0, {"item": "session_id", **_JOURNEY}),
+    "entry_pages": Layout(10, {"item": "entry_page", "n": "count"}),
+    "exit_pages": Layout(10, {"item": "exit_page", "n": "count"}),
+    "conversion_by_referrer": Layout(20, {"item": "referrer", **_MONEY, **_RATE}),
+    "conversion_by_device": Layout(20, {"item": "device_type", **_MONEY}),
+    "hourly_traffic": Layout(24, {"item": "hour", **_TRAFFIC}),
+    "daily_traffic": Layout(20, {"item": "day_of_week", **_TRAFFIC}),
 }
 
 
@@ -66,40 +59,47 @@ def run_batch_analysis(spark: SparkSession, input_folder: str, output_folder: st
 def write_reports(clicks: DataFrame, output_folder: str) -> dict[str, DataFrame]:
     """Write each report as `<output_folder>/<name>`, replacing that of an earlier run, and read it back.
 
-    The clicks are parsed once. The reports run side by side, so the small last stages of one don't leave
-    the cluster idle.
+    The clicks are parsed once, and the ends of sessions are found once. The reports run side by side, so the
+    small last stages of one don't leave the cluster idle.
     """
     spark = clicks.sparkSession
-    parsed = with_event_time(clicks.select(*CORE_FIELDS)).drop("timestamp").persist()
 
-    def write(name: str) -> DataFrame:
-        report, path = REPORTS[name].compute(parsed), f"{output_folder}/{name}"
-        report.write.mode("overwrite").parquet(path)
-        return spark.read.schema(report.schema).parquet(path)
-
-    try:
-        parsed.count()
-        with ThreadPoolExecutor(len(REPORTS)) as pool:
-            runs = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in REPORTS}
-            return {name: run.result() for name, run in runs.items()}
-    finally:
-        parsed.unpersist()
+    def write(name: str, report: DataFrame) -> DataFrame:
+        report.write.mode("overwrite").parquet(f"{output_folder}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{output_folder}/{name}")
+
+    with (
+        cached(with_event_time(clicks.select(*CORE_FIELDS)).drop("timestamp", "user_id")) as parsed,
+        cached(journeys.session_ends(parsed).drop("session_id")) as ends,
+        ThreadPoolExecutor(len(LAYOUTS)) as pool,
+    ):
+        reports = {
+            "page_sequences": journeys.page_sequences(parsed),
+            "entry_pages": journeys.sessions_per_page(ends, "entry_page"),
+            "exit_pages": journeys.sessions_per_page(ends, "exit_page"),
+            "conversion_by_referrer": conversion.conversion_by_referrer(parsed),
+            "conversion_by_device": conversion.conversion_by_device(parsed),
+            "hourly_traffic": traffic.hourly_traffic(parsed),
+            "daily_traffic": traffic.daily_traffic(parsed),
+        }
+        runs = {name: pool.submit(inheritable_thread_target(spark)(write), name, reports[name]) for name in reports}
+        return {name: run.result() for name, run in runs.items()}
 
 
 def show_reports(reports: Mapping[str, DataFrame]) -> None:
     """Print the leading rows of reports from `write_reports`, in the order in which they were written."""
     for name, table in reports.items():
-        if REPORTS[name].shown_rows:
+        if LAYOUTS[name].shown_rows:
             print(name)
             in_order = table.orderBy("_metadata.file_name", "_metadata.row_index")
-            in_order.show(REPORTS[name].shown_rows, truncate=60)
+            in_order.show(LAYOUTS[name].shown_rows, truncate=60)
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all reports in one table. Columns that a report doesn't have are null."""
 
     def in_overview(name: str) -> DataFrame:
-        own = REPORTS[name].overview
+        own = LAYOUTS[name].overview
         columns = [
             (F.col(own[column]) if column in own else F.lit(None)).cast(kind).alias(column)
             for column, kind in OVERVIEW_TYPES.items()

@@ -61,13 +61,13 @@ class ClickStore:
         )
 
 
-def unify_clicks(sources: Mapping[str, DataFrame], path: str) -> DataFrame:
-    """Write every timed click once, from the first of `sources` that has it, replacing the table at `path`.
+def unify_clicks(sources: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
+    """Write every timed click once, from the first of `sources` that has it, as `<output_folder>/unified_clicks`.
 
     Sources may lack all but the eight core fields. The result tells, per date and source, how many clicks
     were kept and dropped, and what the kept ones earned.
     """
-    names = list(sources)
+    names, path = list(sources), f"{output_folder}/unified_clicks"
     offered = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (timed(clicks).withColumn("priority", F.lit(rank)) for rank, clicks in enumerate(sources.values())),

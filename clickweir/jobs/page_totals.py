@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.measures import conversions, revenue
 from clickweir.functions.times import timed, utc_date
+from clickweir.session import session_defaults
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.history import parse_history, stream_history_lines
-from clickweir.streaming.consumer import supervise
+from clickweir.streaming.consumer import STATE_DEFAULTS
+from clickweir.streaming.supervision import supervise
 
 KEY = ("event_date", "page_url")
 FIELDS = ("timestamp", "page_url", "duration_seconds", "conversion_value")
@@ -28,12 +30,13 @@ def update_daily_page_totals(spark: SparkSession, history_folder: str, output_fo
         revenue().alias("revenue"),
     )
     table = VersionedTable(spark, f"{output_folder}/daily_page_totals", KEY, totals.schema)
-    query = (
+    writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_folder}/_progress/daily_page_totals")
         .foreachBatch(table.upsert)
         .trigger(availableNow=True)
-        .start()
     )
+    with session_defaults(spark, STATE_DEFAULTS):
+        query = writer.start()
     supervise([query])
     return table.read()

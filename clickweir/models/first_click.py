@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.measures import is_conversion
 from clickweir.functions.pages import page_section
 from clickweir.functions.times import EVENT_TIME, midnight, timed, timed_before
-from clickweir.storage import checkpointed, scratch_folder
+from clickweir.storage import checkpointed
 
 # Amount, duration and the bounce flag are only known afterwards, so they are never features.
 LANDING_FIELDS = ("referrer", "device_type", "page_url", "user_agent")
@@ -45,8 +45,8 @@ def landings(clicks: DataFrame, *outcomes: str) -> DataFrame:
     return firsts.select("session_id", "first.*", *outcomes)
 
 
-def train(clicks: DataFrame, target: str, before: date, model_path: str) -> None:
-    """Fit a logistic regression for the outcome `target` to the clicks before a date, and save it.
+def train(clicks: DataFrame, target: str, before: date) -> LogisticRegressionModel:
+    """Fit a logistic regression for the outcome `target` to the clicks before a date.
 
     Sessions that look alike become one weighted row, so the fit doesn't grow with the traffic. One blank
     session per outcome is added as a prior, which keeps the model defined if an outcome never occurred.
@@ -59,21 +59,19 @@ def train(clicks: DataFrame, target: str, before: date, model_path: str) -> None
     examples = checkpointed(counted.unionByName(prior, allowMissingColumns=True))
     penalty = PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
-    regression.fit(_hash_features(examples)).save(model_path)
+    return regression.fit(_hash_features(examples))
 
 
-def score(sessions: DataFrame, model_path: str) -> DataFrame:
-    """Add the `probability` that a saved model gives to rows of `landings`; works on streams."""
-    predictions = LogisticRegressionModel.load(model_path).transform(_hash_features(sessions))
+def score(sessions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add the `probability` that a model from `train` gives to rows of `landings`; works on streams."""
+    predictions = model.transform(_hash_features(sessions))
     return predictions.select(*sessions.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
 def backtest(clicks: DataFrame, target: str, cutoff: date) -> DataFrame:
     """Learn before `cutoff`, and score every session that starts later beside its real outcome."""
-    model_path = f"{scratch_folder(clicks.sparkSession, 'first-click')}/model"
-    train(clicks, target, cutoff, model_path)
     later = landings(clicks, target).where(F.col("first_time") >= midnight(cutoff))
-    return score(later, model_path).select("session_id", "probability", target)
+    return score(later, train(clicks, target, cutoff)).select("session_id", "probability", target)
 
 
 def _hash_features(sessions: DataFrame) -> DataFrame:

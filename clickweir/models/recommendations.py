@@ -1,7 +1,9 @@
 """Item recommendations from what users view close together.
 
-Two items are related when users discover them within a few items of each other. That takes a fixed number
-of steps per view, where comparing all of a user's items would be quadratic for a crawler.
+Items are sorted onto shelves by first-neighbour clustering, after Sarfraz, Sharma and Stiefelhagen, "Efficient
+parameter-free clustering using first neighbor relations" (2019): each item shares a shelf with the one it is
+most closely tied to. Users are offered the most viewed items of the shelves they have browsed. No step compares
+all of a user's items with each other, which would be quadratic for a crawler.
 """
 
 from pyspark.sql import DataFrame
@@ -9,67 +11,87 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.pages import is_item_page
 from clickweir.functions.times import EVENT_TIME, timed
-from clickweir.operators.edges import both_directions
-from clickweir.operators.ordering import OrderedGroups, Running, Shift
-from clickweir.operators.ranking import top_per_group
+from clickweir.operators.components import connected_components
+from clickweir.operators.edges import both_directions, relabel
+from clickweir.operators.ordering import OrderedGroups, Reach, Running, Shift
+from clickweir.operators.ranking import numbered, top_per_group
 from clickweir.operators.skew import count_up, hot_keys
 from clickweir.storage import checkpointed, stored
 
-# The model: how many steps apart related items may be, and how many nearest neighbours describe an item.
+# Two items meet when a user discovers them at most this many items apart.
 CONTEXT_STEPS = 3
-NEAREST_NEIGHBOURS = 20
-# Added to an item's audience, so that an item with one viewer doesn't speak with full confidence.
-AUDIENCE_PRIOR = 2
+# Added to a shelf's audience, so that a shelf with a few viewers doesn't speak with full confidence.
+AUDIENCE_PRIOR = 50
 
 
 def recommend_item_pages(clicks: DataFrame, count: int = 10) -> DataFrame:
     """For each user who viewed items, the `count` best item pages they haven't seen.
 
-    Every unseen item is ranked: by its `score`, its affinity to what the user viewed, and then by its
-    number of viewers. So a user gets fewer than `count` only if fewer unseen items exist.
+    An item's `score` is the user's interest in its shelf times its share of that shelf's audience. Ties, and so
+    all items on shelves that are new to the user, go by number of viewers. A shelf has the same order for every
+    user, so the exact top list is found among each shelf's first `count` items plus as many as the user has seen.
     """
     views = checkpointed(
         timed(clicks.where(is_item_page()), "user_id")
         .groupBy("user_id", "page_url")
-        .agg(F.min(EVENT_TIME).alias("discovered"), F.count("*").alias("views"))
+        .agg(F.min(EVENT_TIME).alias("discovered"), (1 + F.log(F.count("*"))).alias("interest"))
     )
-    catalogue = stored(_number_by_popularity(views))
+    audiences = views.groupBy("page_url").agg(F.count("*").alias("viewers"), (-F.count("*")).alias("rarity"))
+    catalogue = stored(numbered(audiences, ["rarity", "page_url"], "item").drop("rarity"))
     seen = checkpointed(views.join(catalogue, "page_url").drop("page_url"))
+    shelves = stored(_shelve(catalogue, connected_components(_closest_ties(seen))))
 
-    interest = (1 + F.log("views")) / (F.col("viewers") + AUDIENCE_PRIOR)
-    related = seen.join(stored(_neighbours(seen)), "item").select(
-        "user_id", F.col("neighbour").alias("item"), (interest * F.col("count")).alias("score")
-    )
-    candidates = related.unionByName(_popular_items(seen, count)).withColumn("is_seen", F.lit(False))
-    scores = (
-        candidates.union(seen.select("user_id", "item", F.lit(0.0), F.lit(True)))
+    candidates = _best_of_browsed_shelves(seen, shelves, count).union(_most_viewed(seen, count))
+    unseen = (
+        candidates.withColumn("is_seen", F.lit(False))
+        .union(seen.select("user_id", "item", F.lit(0.0), F.lit(True)))
         .groupBy("user_id", "item")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.max("is_seen").alias("is_seen"))
+        .agg(F.round(F.max("score"), 9).alias("score"), F.max("is_seen").alias("is_seen"))
         .where(~F.col("is_seen"))
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "item"], count)
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "item"], count)
     return best.join(catalogue, "item").select("user_id", "rank", "page_url", "score")
 
 
-def _number_by_popularity(views: DataFrame) -> DataFrame:
-    """Each page with its `viewers` and an `item` number, from 1 for the most viewed."""
-    pages = views.groupBy("page_url").agg(F.count("*").alias("viewers")).withColumn("rarity", -F.col("viewers"))
-    ranked = OrderedGroups.all_hot(pages, [], ["rarity", "page_url"])
-    return ranked.running(item=Running(F.sum, F.lit(1))).to_frame().drop("rarity")
+def _closest_ties(seen: DataFrame) -> DataFrame:
+    """An edge from each item to the one that it meets most often beyond what their audiences would explain."""
+    finds = seen.select("user_id", "discovered", F.struct("item", "viewers").alias("src"))
+    histories = OrderedGroups.of(finds, ["user_id"], ["discovered", "src"], hot_keys(seen, "user_id"))
+    earlier = {f"back_{steps}": Shift("src", -steps) for steps in range(1, CONTEXT_STEPS + 1)}
+    meetings = histories.shifted(**earlier).select("src", F.explode(F.array(*earlier)).alias("dst")).dropna()
+    audiences = (F.col("src.viewers").cast("double") * F.col("dst.viewers")).alias("audiences")
+    edges = meetings.select(F.col("src.item").alias("src"), F.col("dst.item").alias("dst"), audiences)
+    by_chance = 2 * CONTEXT_STEPS * F.col("audiences") / seen.agg(F.count("*")).scalar()
+    return (
+        both_directions(edges)
+        .groupBy("src", "dst", "audiences")
+        .count()
+        .withColumn("surplus", F.col("count") - by_chance)
+        .groupBy("src")
+        .agg(F.max_by("dst", F.struct("surplus", -F.col("dst"))).alias("dst"))
+    )
 
 
-def _neighbours(seen: DataFrame) -> DataFrame:
-    """Each `item` with its nearest `neighbour` items and the `count` of users who met them close together."""
-    histories = OrderedGroups.of(seen, ["user_id"], ["discovered", "item"], hot_keys(seen, "user_id"))
-    earlier = {f"back_{steps}": Shift("item", -steps) for steps in range(1, CONTEXT_STEPS + 1)}
-    pairs = histories.shifted(**earlier).select(
-        F.col("item").alias("src"), F.explode(F.array(*earlier)).alias("dst")
+def _shelve(catalogue: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `item` with its `shelf`, that shelf's `size`, and its `place` and `share` there."""
+    items = relabel(catalogue.select("item", "viewers", F.col("item").alias("shelf")), labels, "shelf")
+    placed = OrderedGroups.of(items, ["shelf"], ["item"], hot_keys(items, "shelf")).running(
+        place=Running(F.sum, F.lit(1)),
+        size=Running(F.sum, F.lit(1), Reach.WHOLE),
+        audience=Running(F.sum, "viewers", Reach.WHOLE),
     )
-    together = both_directions(pairs.dropna()).toDF("item", "neighbour").groupBy("item", "neighbour").count()
-    return top_per_group(together, ["item"], [F.desc("count"), "neighbour"], NEAREST_NEIGHBOURS).drop("rank")
+    share = F.col("viewers") / (F.col("audience") + AUDIENCE_PRIOR)
+    return placed.to_frame().select("item", "shelf", "size", "place", share.alias("share"))
+
+
+def _best_of_browsed_shelves(seen: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    browsed = seen.join(shelves, "item").groupBy("user_id", "shelf", "size")
+    interests = browsed.agg(F.sum("interest").alias("interest"), F.least(F.count("*") + count, "size").alias("enough"))
+    offers = count_up(interests.drop("size"), "enough", "place").join(shelves, ["shelf", "place"])
+    return offers.select("user_id", "item", (F.col("interest") * F.col("share")).alias("score"))
 
 
-def _popular_items(seen: DataFrame, count: int) -> DataFrame:
-    """Enough of the most viewed items for each user that `count` of them must be new to that user."""
+def _most_viewed(seen: DataFrame, count: int) -> DataFrame:
+    """Enough of the shop's most viewed items for each user that `count` of them must be new to that user."""
     users = seen.groupBy("user_id").agg((F.count("*") + count).alias("enough"))
     return count_up(users, "enough", "item").select("user_id", "item", F.lit(0.0).alias("score"))

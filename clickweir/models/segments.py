@@ -31,7 +31,8 @@ def segment_visitors(clicks: DataFrame, segments: int = 5, seed: int = 1) -> Dat
         return profiles.withColumn("segment", F.lit(0))
     measures = [F.log1p("clicks"), F.log1p("sessions"), F.col("bounce_share"), F.col("conversion_share")]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized(profiles, measures))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(points)
 
     activity = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(activity).index(centre) for centre in activity])

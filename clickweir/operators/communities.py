@@ -6,12 +6,12 @@ would explain, so hubs that link to everything don't pull the graph into one lum
 become the nodes of a smaller graph, and the moving starts again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.operators.edges import both_directions, relabel
 from clickweir.operators.propagation import Links
-from clickweir.storage import checkpointed
+from clickweir.storage import checkpointed, stored
 
 
 def communities(edges: DataFrame, levels: int = 2, sweeps: int = 5) -> DataFrame:
@@ -34,20 +34,27 @@ def _move_nodes(ties: DataFrame, sweeps: int) -> DataFrame:
     degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = checkpointed(degrees.withColumn("label", F.col("node")))
     options = _options(total_degree=state.agg(F.sum("degree")).first()[0] or 1)
-    volume = F.sum("degree").alias("volume")
     offer = [F.sum("weight").alias("tie"), F.max(F.col("src") == F.col("dst")).alias("is_own")]
     # A link of weight 0 from each node to itself puts its own community among its offers.
     links = ties.where("src != dst").union(state.select("node", "node", F.lit(0)))
     with Links(links.join(state.select(F.col("node").alias("dst"), "degree"), "dst")) as graph:
         for sweep in range(sweeps):
-            members = state.drop("degree").join(checkpointed(state.groupBy("label").agg(volume)), "label")
+            members = _with_volumes(state, graph.lanes)
             offers = graph.leaving(members).groupBy("dst", "degree", "label", "volume").agg(*offer)
             nodes = offers.groupBy(F.col("dst").alias("node"), "degree").agg(*options)
             label = F.coalesce("if_alone", F.when(F.xxhash64("node", F.lit(sweep)) > 0, F.col("best")), "own")
-            state = checkpointed(nodes.select("node", "degree", label.alias("label")))
+            state = stored(nodes.select("node", "degree", label.alias("label")), ties.sparkSession)
     return state.select("node", "label")
 
 
+def _with_volumes(state: DataFrame, lanes: int) -> DataFrame:
+    """Each node with the summed degrees of its community, whose members are spread over `lanes`."""
+    members = state.withColumn("part", F.pmod(F.hash("node"), F.lit(lanes)))
+    volume = F.sum(F.sum("degree")).over(Window.partitionBy("label"))
+    volumes = members.groupBy("label", "part").agg(volume.alias("volume"))
+    return members.join(volumes, ["label", "part"]).select("node", "label", "volume")
+
+
 def _options(total_degree: int) -> list[Column]:
     """A node's `own` community and its `best` one. A node on its own may always join something larger."""
     is_own, degree = F.col("is_own"), F.col("degree")

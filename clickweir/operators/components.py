@@ -25,12 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = relabel(merges.pop(), labels, "label")
-    return labels
+    return stored(labels)
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in ("src", "dst")
-    ]
-    neighbourhoods = both_directions(edges).groupBy(F.col("src").alias("node"))
-    return neighbourhoods.agg(F.min(F.least(*ranked))["node"].alias("label"))
+    """Every other pass, a node can't choose itself. All leaves of a hub then merge at once, however many."""
+    own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("src", "dst"))
+    choice = F.least(own, neighbour) if seed % 2 else neighbour
+    return both_directions(edges).groupBy(F.col("src").alias("node")).agg(F.min(choice)["node"].alias("label"))

@@ -64,21 +64,16 @@ class OrderedGroups:
         return replace(cls.all_hot(rows.where(is_hot), keys, order), ordinary=rows.where(~is_hot))
 
     @classmethod
-    def all_hot(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_number: Column | None = None
-    ) -> "OrderedGroups":
+    def all_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Slice every group. Without `keys`, all rows form one group.
 
-        By default slices are ranges of equal size, however the rows are spread, and rows that tie are
-        divided by the partition they came from. A given `slice_number` must never fall along `order`.
+        Slices are ranges of equal size, however the rows are spread. Rows that tie are divided by the partition
+        they came from.
         """
-        if slice_number is None:
-            tagged = rows.withColumn("_origin", F.spark_partition_id())
-            rows = tagged.repartitionByRange(*keys, *order, "_origin").drop("_origin")
-            slice_number = F.spark_partition_id()
+        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+        slices = ranges.drop("_origin").withColumn(SLICE, F.struct(*keys, F.spark_partition_id().alias("_number")))
         # The checkpoint fixes the slices, so that every later use and every retry sees the same ones.
-        sliced = checkpointed(rows.withColumn(SLICE, F.struct(*keys, slice_number.alias("_number"))))
-        return cls(keys, order, None, sliced)
+        return cls(keys, order, None, checkpointed(slices))
 
     def to_frame(self) -> DataFrame:
         parts = [part.drop(SLICE) for part in (self.ordinary, self.sliced) if part is not None]

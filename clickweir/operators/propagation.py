@@ -11,29 +11,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.operators.skew import hot_keys, is_among, shuffle_partitions
-from clickweir.storage import checkpointed
+from clickweir.session import side_session
+from clickweir.storage import checkpointed, stored
 
 # A multiple of two and three, so that short cycles look alike from one checkpoint to the next.
 STEPS_PER_CHECKPOINT = 6
+# With fewer links than this, a task spends more time on starting than on working.
+MIN_LINKS_PER_TASK = 100_000
+# Every step has the same plan over the same partitions. There is nothing to adapt, to broadcast or to infer, and
+# all steps can run the same compiled code.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 class Links:
     """Links partitioned and cached once, so that a step shuffles only the values it sends.
 
-    The links of a hub are dealt out over lanes, and the hub's state is copied to each lane.
+    A graph is far smaller than the clicks behind it, so steps run in a session of their own with partitions to
+    match. The links of a hub are dealt out over `lanes`, and the hub's state is copied to each lane.
     """
 
     def __init__(self, links: DataFrame):
+        spark = side_session(links.sparkSession, STEP_SETTINGS)
+        links = stored(links, spark)
+        self.lanes = min(2 + links.count() // MIN_LINKS_PER_TASK, shuffle_partitions(spark))
+        spark.conf.set("spark.sql.shuffle.partitions", self.lanes)
         self._hubs = hot_keys(links, "src")
-        self._lanes = shuffle_partitions(links.sparkSession)
         self._keys = ["src", "lane"] if self._hubs else ["src"]
         if self._hubs:
-            lane = F.pmod(F.hash("dst"), F.lit(self._lanes))
+            lane = F.pmod(F.hash("dst"), F.lit(self.lanes))
             links = links.withColumn("lane", F.when(is_among("src", self._hubs), lane).otherwise(0))
-        self._links = links.repartition(self._lanes, *self._keys).sortWithinPartitions(*self._keys)
+        self._links = links.repartition(*self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Self:
-        self._links.persist().count()
+        self._links.persist()
         return self
 
     def __exit__(self, *error) -> None:
@@ -43,9 +58,9 @@ class Links:
         """Every link that leaves a `node` of `state`, with that node's columns."""
         sources = state.withColumnRenamed("node", "src")
         if self._hubs:
-            last_lane = F.when(is_among("src", self._hubs), self._lanes - 1).otherwise(0)
+            last_lane = F.when(is_among("src", self._hubs), self.lanes - 1).otherwise(0)
             sources = sources.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        return self._links.join(sources.hint("merge"), self._keys)
+        return self._links.join(sources, self._keys)
 
 
 def hop_distances(links: DataFrame, nodes: DataFrame, is_origin: Column) -> DataFrame:
@@ -61,7 +76,7 @@ def hop_distances(links: DataFrame, nodes: DataFrame, is_origin: Column) -> Data
             if depth % STEPS_PER_CHECKPOINT == 0:
                 state = checkpointed(state)
                 if state.where(F.col("hops") == depth).isEmpty():
-                    return state
+                    return stored(state, nodes.sparkSession)
 
 
 def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
@@ -86,7 +101,8 @@ def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFr
             state = checkpointed(state)
             remainder = _remainder_factor(state, block, tolerance) if block > 1 else None
             if remainder is not None:
-                return state.select("node", (F.col("total") + remainder * F.col("gain")).alias("total"))
+                totals = state.select("node", (F.col("total") + remainder * F.col("gain")).alias("total"))
+                return stored(totals, sources.sparkSession)
 
 
 def _arrivals() -> list[Column]:

@@ -92,8 +92,7 @@ FROM history WHERE t IS NOT NULL GROUP BY ALL
 
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three live metrics recomputed in batch over the stored clicks and written by date."""
-    path = f"{scratch_folder(spark, 'backfill')}/window_metrics"
-    return backfill.backfill_window_metrics(click_events(spark, data_dir), path)
+    return backfill.backfill_window_metrics(click_events(spark, data_dir), scratch_folder(spark, "backfill"))
 
 
 BACKFILL_WINDOW_METRICS_SQL = f"WITH {CLICKS} {window_metrics('clicks')}"
@@ -123,7 +122,7 @@ def unify_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "history_lines": parse_history(history_lines(spark, data_dir)),
         "legacy_clicks": legacy_clicks(spark, data_dir),
     }
-    return unify_clicks(sources, f"{scratch_folder(spark, 'unified')}/clicks")
+    return unify_clicks(sources, scratch_folder(spark, "unified"))
 
 
 UNIFY_CLICK_HISTORY_SQL = f"""

@@ -10,8 +10,8 @@ from clickweir.storage import scratch_folder
 
 def approx_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique users per page for each week and overall, from stored daily summaries alone."""
-    path = f"{scratch_folder(spark, 'page-visitors')}/summaries"
-    return estimates.page_visitors(backfill_page_summaries(click_events(spark, data_dir), path))
+    folder = scratch_folder(spark, "page-visitors")
+    return estimates.page_visitors(backfill_page_summaries(click_events(spark, data_dir), folder))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

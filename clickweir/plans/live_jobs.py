@@ -12,12 +12,13 @@ from clickweir.functions.measures import revenue
 from clickweir.functions.times import midnight
 from clickweir.models import first_click
 from clickweir.plans import sql
-from clickweir.plans.sql import CLICKS, FIELD_LIST, TOPIC
+from clickweir.plans.sql import ACCEPTED, CLICKS, FIELD_LIST, TOPIC
 from clickweir.sources.tables import click_events, recorded_topic
 from clickweir.sources.topic import FolderTopic, Start, publish_clicks
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
-from clickweir.streaming.consumer import Consumer, final_results, running
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.supervision import final_results, running
 
 SALE_START = datetime(2025, 4, 7, 17, tzinfo=UTC)
 UPTIME_BEFORE_STOP = timedelta(hours=2)
@@ -87,7 +88,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
-WITH {TOPIC}, accepted AS (FROM topic WHERE abs(epoch_us(t) - epoch_us(received)) <= 300000000)
+WITH {ACCEPTED}
 FROM ({sql.bounce_rates("accepted")}) WHERE window_end + INTERVAL 10 MINUTES <= (SELECT max(t) FROM accepted)
 """
 
@@ -232,10 +233,22 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_USER_VISITS_SQL = f"WITH {TOPIC} SELECT * EXCLUDE (visit_number) FROM ({sql.visits('topic')})"
 
 
+def stream_closed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, made of timely clicks and written once, when no such click can extend them."""
+    return sessions.start_closed_visits(_replay(spark, data_dir)).result()
+
+
+STREAM_CLOSED_VISITS_SQL = f"""
+WITH {ACCEPTED}
+SELECT * EXCLUDE (visit_number) FROM ({sql.visits("accepted")})
+WHERE last_time + INTERVAL 40 MINUTES <= (SELECT date_trunc('millisecond', max(t)) FROM accepted WHERE user_id NOTNULL)
+"""
+
+
 def stream_score_conversion(spark: SparkSession, data_dir: str, cutoff: date = SCORING_START) -> DataFrame:
     """The chance to convert of live sessions from `cutoff` on, by a model saved from the clicks before it."""
     consumer = _replay(spark, data_dir)
-    first_click.train(click_events(spark, data_dir), "converted", cutoff, consumer.path("model"))
+    first_click.train(click_events(spark, data_dir), "converted", cutoff).save(consumer.path("model"))
     scores = sessions.start_conversion_scores(consumer, consumer.path("model")).result()
     return scores.where(F.col("first_time") >= midnight(cutoff))
 

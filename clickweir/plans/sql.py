@@ -8,6 +8,12 @@ CLICK_TIME = r"""
     CASE WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
         AND "timestamp" >= '0001' THEN try_cast("timestamp" AS TIMESTAMP) END"""
 
+# Spark spells a fractional count of epoch seconds with an exponent.
+_TIMESTAMP_TEXT = r"""
+    CASE WHEN json_type(doc, 'timestamp') = 'DOUBLE'
+        THEN regexp_replace(regexp_replace(doc ->> 'timestamp', '^(\d)(\d{9})\.(\d+)$', '\1.\2\3E9'), '0+E', 'E')
+        ELSE doc ->> 'timestamp' END"""
+
 _TYPED_FIELDS = {
     "duration_seconds": ("'BIGINT', 'UBIGINT'", "INTEGER"),
     "is_bounce": ("'BOOLEAN'", "BOOLEAN"),
@@ -16,6 +22,8 @@ _TYPED_FIELDS = {
 
 
 def _json_field(field: str) -> str:
+    if field == "timestamp":
+        return f'{_TIMESTAMP_TEXT} AS "timestamp"'
     if field not in _TYPED_FIELDS:
         return f"(doc ->> '{field}') AS \"{field}\""
     kinds, sql_type = _TYPED_FIELDS[field]
@@ -90,6 +98,7 @@ CLICKS = f"clicks AS (SELECT *, {CLICK_TIME} AS t FROM click_events)"
 TOPIC = f"""topic AS (
     SELECT *, make_timestamp(epoch_us(msg_timestamp)) AS received
     FROM ({_parsed("topic_messages", as_text("msg_value"))}))"""
+ACCEPTED = f"{TOPIC}, accepted AS (FROM topic WHERE abs(epoch_us(t) - epoch_us(received)) <= 300000000)"
 HISTORY = f"""history AS (
     SELECT * FROM ({_parsed("history_lines", "line_text")}) WHERE regexp_matches(line_text, '[^ \\t]'))"""
 

@@ -3,43 +3,29 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Live jobs keep state per session, user or click. RocksDB holds it on disk instead of on the heap, and
-# change logs make each micro-batch save only what it changed.
-STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# Results don't depend on the session's time zone; this only makes printed times read as UTC.
-DISPLAY_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
-
-
-def build_session(app_name: str = "clickweir", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library's defaults yield to `settings` and to the cluster's own."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in (STREAMING_DEFAULTS | DISPLAY_DEFAULTS).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. A stream that starts inside it keeps them while it runs."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in the settings that the session leaves open.
+
+    A stream that starts inside the block keeps them while it runs.
+    """
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in open_keys:
+            spark.conf.set(key, defaults[key])
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, so that tuning one computation affects no other query."""
+    side = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
+        side.conf.set(key, value)
+    return side

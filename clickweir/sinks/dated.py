@@ -3,16 +3,16 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from clickweir.functions.times import distinct_dates
-from clickweir.storage import checkpointed
+from clickweir.storage import appending, checkpointed
 
 EVENT_DATE = "event_date"
 
 
 def append_by_date(rows: DataFrame, path: str) -> None:
-    _writer(rows).mode("append").parquet(path)
+    appending(_by_date(rows)).parquet(path, partitionBy=EVENT_DATE)
 
 
 def replace_dates(rows: DataFrame, path: str, dates: Collection[date] = ()) -> None:
@@ -24,11 +24,11 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date] = ()) -> N
     if dates:
         rows = checkpointed(rows)
         emptied -= set(distinct_dates(rows))
-    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _by_date(rows).write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", EVENT_DATE)
     for day in emptied:
         rows.drop(EVENT_DATE).limit(0).write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day}")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _by_date(rows: DataFrame) -> DataFrame:
     """Rebalancing splits a busy day over many tasks and spares a quiet one from many tiny files."""
-    return rows.hint("rebalance", EVENT_DATE).write.partitionBy(EVENT_DATE)
+    return rows.hint("rebalance", EVENT_DATE)

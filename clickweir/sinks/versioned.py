@@ -1,8 +1,8 @@
-"""A Parquet table that a stream keeps current, one version per micro-batch.
+"""A Parquet table that a stream keeps current, for clusters without a table format that can merge rows.
 
-Each micro-batch writes a folder of its own: a full snapshot, or only the rows that changed. A version
-counts once Spark has marked its folder `_SUCCESS`. So readers never see half a batch, an interrupted
-batch is simply written again, and a batch that is delivered twice changes nothing.
+Each micro-batch writes a folder of its own, which counts once Spark has marked it `_SUCCESS`. So readers
+never see half a batch, an interrupted batch is simply written again, and one that is delivered twice changes
+nothing.
 """
 
 import re
@@ -16,100 +16,101 @@ from pyspark.sql.types import StructType
 from clickweir.operators.ranking import top_per_group
 from clickweir.storage import SharedPath
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-VERSION_FOLDER = rf"/batch-(\d+)-({SNAPSHOT}|{CHANGES})/[^/]+$"
+VERSION_FOLDER = r"/batches-(\d+)-(\d+)/[^/]+$"
 
 
 class Version(NamedTuple):
-    batch_id: int
-    kind: str
+    """A folder with the outcome of the batches from `first` to `last`. From batch 0 on, that is the table."""
+
+    first: int
+    last: int
 
 
 class VersionedTable:
     """The table under `path`, whose rows `key` identifies. It takes one writer at a time.
 
-    Changes are folded into a new snapshot every `compact_every` batches, which bounds the cost of a read.
-    `schema` is only needed to read a table that has no version yet.
+    Every `fold_every` versions are folded into one, every `fold_every` of those again, and so on. Both the
+    folders that a read opens and the times that a row is rewritten grow only with the logarithm of the job's
+    age. `schema` is only needed to read a table that has no version yet.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-        compact_every: int = 16,
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, fold_every: int = 8
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
-        self.compact_every = compact_every
-        self._written: list[Version] = []
+        self.fold_every = fold_every
+        self._written: set[Version] = set()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = [self._folder(version) for version in _since_last_snapshot(self._versions())]
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"No version of {self.path} has been written yet.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(*folders)
-        if len(folders) == 1:
-            return rows
-        batch_id = F.regexp_extract("_metadata.file_path", VERSION_FOLDER, 1).cast("bigint")
-        newest = top_per_group(rows.withColumn("_batch", batch_id), self.key, [F.desc("_batch")], 1, "_age")
-        return newest.drop("_batch", "_age")
+        if versions := self._versions():
+            return self._rows(versions)
+        if self.schema is None:
+            raise FileNotFoundError(f"No version of {self.path} has been written yet.")
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, Version(batch_id, SNAPSHOT), self._versions())
+        self._commit(rows, Version(0, batch_id), self._versions())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Update the rows whose key exists and insert the others. `rows` holds each key once."""
-        versions = self._versions()
-        if not versions:
-            self._commit(rows, Version(batch_id, SNAPSHOT), versions)
-        elif len(_since_last_snapshot(versions)) < self.compact_every:
-            self._commit(rows, Version(batch_id, CHANGES), versions)
-        else:
-            old = self.read().withColumn("_new", F.lit(False))
-            both = old.unionByName(rows.withColumn("_new", F.lit(True)))
-            merged = top_per_group(both, self.key, [F.desc("_new")], 1, "_age").drop("_new", "_age")
-            self._commit(merged, Version(batch_id, SNAPSHOT), versions)
+        versions, span = self._versions(), 1
+        while (batch_id + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        folded = [version for version in versions if batch_id - span < version.first <= version.last < batch_id]
+        if folded:
+            rows = self._newest(self._with_batch(folded).unionByName(rows.withColumn("_batch", F.lit(batch_id))))
+        self._commit(rows, Version(folded[0].first if folded else batch_id, batch_id), versions)
 
     def _commit(self, rows: DataFrame, version: Version, earlier: list[Version]) -> None:
-        last_batch = earlier[-1].batch_id if earlier else -1
-        if version.batch_id < last_batch:
+        last_batch = earlier[-1].last if earlier else -1
+        if version.last < last_batch:
             raise ValueError(
-                f"{self.path} already holds batch {last_batch}, but batch {version.batch_id} was delivered. "
+                f"{self.path} already holds batch {last_batch}, but batch {version.last} was delivered. "
                 "The table and the stream's saved progress don't belong together."
             )
-        if version.batch_id == last_batch:
+        if version.last == last_batch:
             # A stream saves its state only as the batch is consumed, so a repeated batch must still run.
             rows.write.format("noop").mode("overwrite").save()
             return
         rows.write.mode("overwrite").parquet(self._folder(version))
-        self._written.append(version)
-        if version.kind == SNAPSHOT and earlier:
-            self._expire(before=_since_last_snapshot(earlier)[0])
-
-    def _expire(self, before: Version) -> None:
-        """Remove superseded versions that this writer made. The previous snapshot stays for its readers."""
-        while self._written[0] < before:
-            SharedPath(self.spark, self._folder(self._written.pop(0))).remove()
+        # Only folders that this writer made are removed, and those of the previous state stay for its readers.
+        for superseded in self._written.difference(earlier):
+            SharedPath(self.spark, self._folder(superseded)).remove()
+        self._written = self._written.intersection(earlier) | {version}
 
     def _versions(self) -> list[Version]:
-        markers = SharedPath(self.spark, f"{self.path}/batch-*/_SUCCESS").glob()
-        matches = (re.search(VERSION_FOLDER, marker) for marker in markers)
-        return sorted(Version(int(match[1]), match[2]) for match in matches if match)
+        """The complete versions that no later one covers, oldest first."""
+        markers = SharedPath(self.spark, f"{self.path}/batches-*/_SUCCESS").glob()
+        found = [Version(*map(int, re.search(VERSION_FOLDER, marker).groups())) for marker in markers]
+        current: list[Version] = []
+        for version in sorted(found, key=lambda version: version.last):
+            current = [older for older in current if older.last < version.first] + [version]
+        return current
+
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        """The oldest version holds most rows, so it is only filtered by the keys that changed since."""
+        oldest = self._scan(versions[:1])
+        if len(versions) == 1:
+            return oldest
+        changes = self._newest(self._with_batch(versions[1:]))
+        is_same_row = [oldest[column].eqNullSafe(changes[column]) for column in self.key]
+        return oldest.join(changes, is_same_row, "left_anti").unionByName(changes)
+
+    def _with_batch(self, versions: Sequence[Version]) -> DataFrame:
+        batch_id = F.regexp_extract("_metadata.file_path", VERSION_FOLDER, 2).cast("bigint")
+        return self._scan(versions).withColumn("_batch", batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.key, [F.desc("_batch")], 1, "_age").drop("_batch", "_age")
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*map(self._folder, versions))
 
     def _folder(self, version: Version) -> str:
-        return f"{self.path}/batch-{version.batch_id:010d}-{version.kind}"
-
-
-def _since_last_snapshot(versions: list[Version]) -> list[Version]:
-    starts = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-    return versions[starts[-1] :] if starts else versions
+        return f"{self.path}/batches-{version.first:010d}-{version.last:010d}"

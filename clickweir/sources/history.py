@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import utf8_text, with_click_fields
 from clickweir.schema import CLICK_FIELDS
+from clickweir.storage import appending
 
 # Spark's file source forgets files after a week by default, and would then skip a late one or take one twice.
 REMEMBER_FILES_FOR = "36500d"
@@ -29,8 +30,9 @@ def parse_history(lines: DataFrame, fields: Sequence[str] = CLICK_FIELDS) -> Dat
     A line that isn't a JSON object becomes a click of nulls and keeps its text in `corrupt_line`.
     """
     line = F.col("line_text")
-    clicks = with_click_fields(lines.where(line.rlike(r"[^ \t]")), line, fields)
-    return clicks.select(*fields, F.when(~F.col("is_object"), line).alias("corrupt_line"))
+    # The first test settles nearly every line without decoding it.
+    clicks = with_click_fields(lines.where(line.startswith("{") | line.rlike(r"[^ \t]")), line, fields)
+    return clicks.select(*fields, F.when(~F.col("is_object"), utf8_text(line)).alias("corrupt_line"))
 
 
 def read_history(spark: SparkSession, folder: str, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
@@ -40,8 +42,8 @@ def read_history(spark: SparkSession, folder: str, fields: Sequence[str] = CLICK
 
 def restore_history(lines: DataFrame, folder: str) -> None:
     """Add archived lines, unchanged, to a history folder."""
-    lines.select("line_text").write.mode("append").text(folder)
+    appending(lines.select("line_text")).text(folder)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(utf8_text("value").alias("line_text"))
+    return text.withColumnRenamed("value", "line_text")

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import utf8_text, with_click_fields
-from clickweir.functions.times import EVENT_TIME, timed, with_event_time
+from clickweir.functions.times import EVENT_TIME, MINUTE, micros_between, timed, with_event_time
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
     """Every message with the click `fields` of its value, which are null where it has none."""
-    return with_click_fields(messages, utf8_text("msg_value"), list(dict.fromkeys(fields)))
+    return with_click_fields(messages, F.col("msg_value").cast("string"), list(dict.fromkeys(fields)))
 
 
 def timed_clicks(messages: DataFrame, fields: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
@@ -20,6 +20,11 @@ def timed_clicks(messages: DataFrame, fields: Sequence[str] = (), required: Sequ
     return timed(parse_messages(messages, ["timestamp", *required, *fields]), *required)
 
 
+def is_timely(tolerance_minutes: int | Column) -> Column:
+    """Whether a click's time is within the tolerance of the broker's, either way; null for an untimed click."""
+    return F.abs(micros_between(EVENT_TIME, "msg_timestamp")) <= tolerance_minutes * MINUTE
+
+
 def typed_clicks(messages: DataFrame) -> DataFrame:
     """One full click per message, with its event time and the time at which it was processed."""
     return with_event_time(parse_messages(messages)).select(

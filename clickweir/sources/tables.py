@@ -11,12 +11,17 @@ def read_clicks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLICK_SCHEMA).parquet(path)
 
 
+def read_legacy_clicks(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of the older 8-field clicks."""
+    return spark.read.schema(LEGACY_CLICK_SCHEMA).parquet(path)
+
+
 def click_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clicks(spark, f"{data_dir}/click_events.parquet")
 
 
 def legacy_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LEGACY_CLICK_SCHEMA).parquet(f"{data_dir}/legacy_clicks.parquet")
+    return read_legacy_clicks(spark, f"{data_dir}/legacy_clicks.parquet")
 
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import encode_click
 from clickweir.schema import MESSAGE_SCHEMA
-from clickweir.storage import SharedPath
+from clickweir.storage import SharedPath, appending
 
 DEFAULT_TOPIC = "clickstream"
 BROKER_TIMESTAMP = 1
+# Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
+ROW_GROUP_BYTES = 4 << 20
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the lowest 33 bits.
 ROW_POSITION_MASK = (1 << 33) - 1
@@ -121,7 +123,8 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add recorded messages, keeping their partitions, offsets and broker times."""
-        messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
+        writer = appending(messages.select(*MESSAGE_SCHEMA.fieldNames()))
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(self.path)
 
     def _stream_path(self, spark: SparkSession) -> str:
         """Spark streams folders and patterns only, so a single file is named by a pattern."""

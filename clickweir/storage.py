@@ -1,10 +1,13 @@
 """Intermediate results on storage that all executors share, so that losing an executor loses nothing."""
 
+import random
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -61,14 +64,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table and read that back.
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch Parquet table and read that back, in their own session or in `reader`.
 
     Use it for the lookup side of a join. Spark then knows the table's real size and broadcasts it only if
     it is small. Otherwise both sides are plain shuffles, whose hot partitions adaptive execution can
@@ -76,4 +88,14 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds `rows` to a folder, and nothing else.
+
+    Hadoop stages all writes to a folder in the same place and commits whatever it finds there, also the files of
+    a job that was killed. An attempt number of its own keeps this write apart from those.
+    """
+    attempt = random.SystemRandom().randrange(1, 2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

@@ -1,37 +1,37 @@
-"""What all live jobs share: reading the topic, delivering results exactly once, and stopping cleanly."""
+"""What all live jobs share: reading the topic and delivering results exactly once."""
 
-import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from threading import Event
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickweir.functions.times import EVENT_TIME
+from clickweir.session import session_defaults
 from clickweir.sinks.versioned import VersionedTable
+from clickweir.sources.messages import is_timely, timed_clicks
 from clickweir.sources.topic import Start, Topic
+from clickweir.streaming.supervision import LiveOutput
 
-POLL_SECONDS = 0.02
 CONSOLE_ROWS = 20
+DEFAULT_TOLERANCE_MINUTES = 5
+
+# Live jobs keep state per session, user or click. RocksDB holds it on disk instead of on the heap, and change
+# logs make each micro-batch save only what it changed. Visits are merged in every task before the shuffle, so a
+# crawler sends only a few rows.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-@dataclass(frozen=True)
-class LiveOutput:
-    """A running query and the way to `read` what it has delivered so far."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def result(self) -> DataFrame:
-        """Wait until the query ends, as it does when catching up, and read its output."""
-        return final_results([self])[0]
-
-
 @dataclass(frozen=True)
 class Consumer:
     """How a live job is deployed.
@@ -43,6 +43,9 @@ class Consumer:
         start: Where the job joins the topic on its first start.
         catch_up: Process what the topic holds now and then end, instead of running until stopped.
         refresh_seconds: Overrides how often each output is refreshed; 0 means as fast as possible.
+        tolerance_minutes: Leave out clicks whose time is further than this from the broker's. That lets a job
+            forget what it has kept about older times. By default every click counts, however late.
+        rewrite: Write each maintained table anew at every refresh, instead of only its changed rows.
         console: Also print the leading rows of each maintained table after every refresh.
     """
 
@@ -52,38 +55,53 @@ class Consumer:
     start: Start = Start.LATEST
     catch_up: bool = False
     refresh_seconds: int | None = None
+    tolerance_minutes: int | None = None
+    rewrite: bool = False
     console: bool = False
 
+    def bounded(self) -> "Consumer":
+        """This deployment for a job that needs a tolerance: with the default one unless it has its own."""
+        is_bounded = self.tolerance_minutes is not None
+        return self if is_bounded else replace(self, tolerance_minutes=DEFAULT_TOLERANCE_MINUTES)
+
     def messages(self) -> DataFrame:
         return self.topic.stream(self.spark, self.path("_progress"), self.start)
 
+    def clicks(self, fields: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
+        """The topic's timed clicks that have all `required` fields, parsed for those and `fields`.
+
+        With a tolerance, a fast clock can't move the watermark. As long as messages are consumed in broker
+        order, no accepted click is more than twice the tolerance behind another, so none is lost to it.
+        """
+        clicks = timed_clicks(self.messages(), fields, required)
+        if self.tolerance_minutes is None:
+            return clicks
+        accepted = clicks.where(is_timely(self.tolerance_minutes))
+        return accepted.withWatermark(EVENT_TIME, f"{2 * self.tolerance_minutes} minutes")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, key: Sequence[str], schema: StructType) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key, schema)
 
+    def show(self, name: str, rows: DataFrame, every: int = 0) -> StreamingQuery:
+        """Print the leading rows of each micro-batch in full."""
+        writer = self._writer(name, rows, "append", every).format("console")
+        return self._start(writer.options(truncate=False, numRows=CONSOLE_ROWS))
+
     def append(self, name: str, rows: DataFrame, every: int = 0, partition_by: Sequence[str] = ()) -> LiveOutput:
         """Add each row once to a Parquet table."""
-        writer = self.writer(name, rows, "append", every).format("parquet")
-        query = writer.partitionBy(*partition_by).start(self.path(name))
+        writer = self._writer(name, rows, "append", every).format("parquet").option("path", self.path(name))
+        query = self._start(writer.partitionBy(*partition_by))
         return LiveOutput(query, lambda: self.spark.read.schema(rows.schema).parquet(self.path(name)))
 
     def maintain(
-        self,
-        name: str,
-        result: DataFrame,
-        key: Sequence[str],
-        every: int = 0,
-        complete: bool = False,
-        view: Transform = lambda rows: rows,
+        self, name: str, result: DataFrame, key: Sequence[str], every: int = 0, view: Transform = lambda rows: rows
     ) -> LiveOutput:
-        """Keep a table equal to a streaming aggregation, which readers get through `view`.
-
-        Each refresh upserts the changed rows or, if `complete`, writes the whole result anew.
-        """
+        """Keep the complete result of a streaming aggregation in a table, which readers get through `view`."""
         table = self.table(name, key, result.schema)
-        mode, handler = ("complete", table.replace) if complete else ("update", table.upsert)
+        mode, handler = ("complete", table.replace) if self.rewrite else ("update", table.upsert)
         return self.handle(name, result, mode, handler, lambda: view(table.read()), every)
 
     def handle(
@@ -103,60 +121,17 @@ class Consumer:
                 print(f"{name}, batch {batch_id}")
                 read().show(CONSOLE_ROWS, truncate=False)
 
-        return LiveOutput(self.writer(name, rows, mode, every).foreachBatch(deliver).start(), read)
+        return LiveOutput(self._start(self._writer(name, rows, mode, every).foreachBatch(deliver)), read)
 
-    def writer(self, name: str, rows: DataFrame, mode: str, every: int) -> DataStreamWriter:
+    def _writer(self, name: str, rows: DataFrame, mode: str, every: int) -> DataStreamWriter:
         """A named, checkpointed writer that fires `every` so many seconds unless the deployment says not."""
-        writer = rows.writeStream.queryName(name).outputMode(mode)
+        writer = rows.writeStream.queryName(self.path(name)).outputMode(mode)
         writer = writer.option("checkpointLocation", self.path(f"_progress/{name}"))
         if self.catch_up:
             return writer.trigger(availableNow=True)
         seconds = every if self.refresh_seconds is None else self.refresh_seconds
         return writer.trigger(processingTime=f"{seconds} seconds")
 
-
-def start_together(starts: Iterable[Callable[[], LiveOutput]]) -> list[LiveOutput]:
-    """Start several outputs. If one can't start, those already running are stopped."""
-    outputs = []
-    with ExitStack() as on_failure:
-        for start in starts:
-            outputs.append(start())
-            on_failure.callback(outputs[-1].query.stop)
-        on_failure.pop_all()
-    return outputs
-
-
-def supervise(queries: Sequence[StreamingQuery], seconds: float | None = None, stop: Event | None = None) -> None:
-    """Wait until all queries have ended, `seconds` have passed or `stop` is set.
-
-    The failure of any query is raised at once. However the wait ends, also by an interrupt, every query is
-    stopped.
-    """
-    stop = stop or Event()
-    deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
-    with ExitStack() as at_end:
-        for query in queries:
-            at_end.callback(query.stop)
-        while True:
-            ended = [query for query in queries if not query.isActive]
-            for query in ended:
-                query.awaitTermination()
-            if len(ended) == len(queries) or stop.is_set() or time.monotonic() >= deadline:
-                return
-            time.sleep(POLL_SECONDS)
-
-
-def final_results(outputs: Sequence[LiveOutput]) -> list[DataFrame]:
-    """Wait until all queries end, as they do when catching up, and read their outputs."""
-    supervise([output.query for output in outputs])
-    return [output.read() for output in outputs]
-
-
-@contextmanager
-def running(output: LiveOutput) -> Iterator[LiveOutput]:
-    """Keep a query running during a block. Then let it finish what has arrived, and stop it."""
-    try:
-        yield output
-        output.query.processAllAvailable()
-    finally:
-        output.query.stop()
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with session_defaults(self.spark, STATE_DEFAULTS):
+            return writer.start()

@@ -1,35 +1,40 @@
 """Getting messages off the topic: as text, as clicks, without repeats, or into an archive."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.click_json import encode_click
 from clickweir.functions.times import EVENT_TIME, utc_date
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from clickweir.sinks.dated import EVENT_DATE
-from clickweir.sources.messages import parse_messages, raw_messages, timed_clicks, typed_clicks, validate_messages
-from clickweir.streaming.consumer import Consumer, LiveOutput, start_together, supervise
+from clickweir.sources.messages import parse_messages, raw_messages, typed_clicks, validate_messages
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.supervision import LiveOutput, start_together
 
 VALUE_VIEW_REFRESH_SECONDS = 10
-TAIL_SECONDS = 30
-# Part of the saved state: it can't be changed for a job that has already run.
-DEDUPLICATION_LANES = 1024
 
 
 def start_tail(consumer: Consumer, values_only: bool = False) -> LiveOutput:
-    """Pass on every message as text as it arrives, or only the values, every ten seconds."""
-    texts = raw_messages(consumer.messages())
-    if values_only:
-        return consumer.append("message_values", texts.select("value_text"), VALUE_VIEW_REFRESH_SECONDS)
-    return consumer.append("raw_messages", texts)
+    """Append every message as text as it arrives, or only the values, every ten seconds."""
+    return consumer.append(*_tail(consumer, values_only))
+
 
+def show_tail(consumer: Consumer, values_only: bool = False) -> StreamingQuery:
+    """Like `start_tail`, but on the console."""
+    return consumer.show(*_tail(consumer, values_only))
 
-def tail_for(consumer: Consumer, seconds: float = TAIL_SECONDS, values_only: bool = False) -> LiveOutput:
-    """Tail the topic for a set time and stop cleanly."""
-    output = start_tail(consumer, values_only)
-    supervise([output.query], seconds)
-    return output
+
+def _tail(consumer: Consumer, values_only: bool) -> tuple[str, DataFrame, int]:
+    texts = raw_messages(consumer.messages())
+    if values_only:
+        return "message_values", texts.select("value_text"), VALUE_VIEW_REFRESH_SECONDS
+    return "raw_messages", texts, 0
 
 
 def start_parsing(consumer: Consumer) -> LiveOutput:
@@ -61,20 +66,34 @@ def start_archiving(consumer: Consumer) -> list[LiveOutput]:
 def start_deduplicating(consumer: Consumer) -> LiveOutput:
     """Append each distinct timed click of a user once, however far apart its copies arrive.
 
-    The state holds a SHA-256 digest per click instead of its 13 fields. A stream doesn't collapse copies
-    before its shuffle, so they are first thinned out in lanes; a storm of retries then can't flood one task.
+    The state holds a SHA-256 digest per click instead of its 13 fields. It is filed under the click's minute,
+    so a consumer with a tolerance forgets it in due course.
     """
-    clicks = timed_clicks(consumer.messages(), CLICK_FIELDS, required=["user_id"])
     # Adding 0.0 turns -0.0 into 0.0, so that equal amounts have equal digests.
-    marked = clicks.withColumn("conversion_value", F.col("conversion_value") + 0.0).select(
+    amount = F.col("conversion_value") + 0.0
+    clicks = consumer.clicks(CLICK_FIELDS, required=["user_id"]).withColumn("conversion_value", amount)
+    marked = clicks.select(
         *CLICK_FIELDS,
+        F.window(EVENT_TIME, "1 minute").alias("minute"),
         F.unhex(F.sha2(encode_click(), 256)).alias("digest"),
-        F.pmod(F.hash(*MESSAGE_ID), F.lit(DEDUPLICATION_LANES)).alias("lane"),
     )
-    distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+    distinct = _thin_out(marked, "digest").dropDuplicates(["minute", "digest"])
     return consumer.append("distinct_clicks", distinct.select(*CLICK_FIELDS))
 
 
+def _thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that lie close together, so that a storm of retries can't flood the task that owns its key.
+
+    Unlike an aggregation, a stream's `dropDuplicates` collapses nothing before its shuffle.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def start_consumption_report(consumer: Consumer) -> LiveOutput:
     """Keep account, per topic partition, of the messages consumed since the job first joined the topic."""
     partitions = parse_messages(consumer.messages(), ["user_id"]).groupBy("msg_partition")
@@ -84,4 +103,4 @@ def start_consumption_report(consumer: Consumer) -> LiveOutput:
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )
-    return consumer.maintain("consumption", consumed, ["msg_partition"], complete=True)
+    return consumer.maintain("consumption", consumed, ["msg_partition"])

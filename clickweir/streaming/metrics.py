@@ -8,60 +8,49 @@ from pyspark.sql import functions as F
 from clickweir.analytics.windows import BOUNCE_RATE, LIVE_METRICS, WINDOW_COLUMNS, WindowMetric, flatten_window
 from clickweir.functions.measures import bounces, percent
 from clickweir.functions.sketches import distinct_sketch
-from clickweir.functions.times import EVENT_TIME, MINUTE, micros_between
+from clickweir.functions.times import EVENT_TIME
 from clickweir.operators.ranking import top_per_group
 from clickweir.schema import CLICK_FIELDS, CORE_FIELDS, MESSAGE_ID
-from clickweir.sources.messages import parse_messages, timed_clicks
-from clickweir.storage import stored
-from clickweir.streaming.consumer import Consumer, LiveOutput, start_together
+from clickweir.sources.messages import is_timely, parse_messages, timed_clicks
+from clickweir.storage import cached, stored
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.supervision import LiveOutput, start_together
 
 PAGE_COUNTS_REFRESH_SECONDS = 15
 
 
-def start_window_metric(consumer: Consumer, metric: WindowMetric, incremental: bool = False) -> LiveOutput:
-    """Keep one metric's complete result up to date, counting clicks however late they come.
+def start_window_metric(consumer: Consumer, metric: WindowMetric) -> LiveOutput:
+    """Keep one metric's complete result up to date, at the metric's own pace."""
+    result = metric.compute(consumer.clicks(metric.fields))
+    return consumer.maintain(metric.name, result, metric.key, metric.refresh_seconds, view=metric.ranked)
 
-    With `incremental`, a refresh writes only the windows that changed; the table reads the same.
-    """
-    result = metric.compute(timed_clicks(consumer.messages(), metric.fields))
-    return consumer.maintain(
-        metric.name, result, metric.key, metric.refresh_seconds, complete=not incremental, view=metric.ranked
-    )
 
-
-def start_live_analysis(consumer: Consumer, incremental: bool = False) -> list[LiveOutput]:
+def start_live_analysis(consumer: Consumer) -> list[LiveOutput]:
     """Start page views, device statistics and bounce rates side by side, each with its own output."""
-    return start_together(partial(start_window_metric, consumer, metric, incremental) for metric in LIVE_METRICS)
+    return start_together(partial(start_window_metric, consumer, metric) for metric in LIVE_METRICS)
 
 
 def start_page_counts(consumer: Consumer) -> LiveOutput:
     """Keep a running count per page of the messages that name a user, whatever their time."""
     clicks = parse_messages(consumer.messages(), CORE_FIELDS).where(F.col("user_id").isNotNull())
     counts = clicks.groupBy("page_url").count()
-    return consumer.maintain("page_counts", counts, ["page_url"], PAGE_COUNTS_REFRESH_SECONDS, complete=True)
+    return consumer.maintain("page_counts", counts, ["page_url"], PAGE_COUNTS_REFRESH_SECONDS)
 
 
-def start_closed_windows(
-    consumer: Consumer, metric: WindowMetric = BOUNCE_RATE, clock_tolerance_minutes: int = 5
-) -> list[LiveOutput]:
+def start_closed_windows(consumer: Consumer, metric: WindowMetric = BOUNCE_RATE) -> list[LiveOutput]:
     """Append each window of a metric once it is final, and forget it, so that the job can run for ever.
 
-    Only clicks whose time is within the tolerance of the broker's count; the second output gets the other
-    timed clicks. A fast clock therefore can't close windows early. As long as messages are consumed in
-    broker order, no accepted click is more than twice the tolerance behind another, which is the watermark.
+    Only timely clicks count. The second output gets the other timed clicks.
     """
-    messages = consumer.messages()
-    is_accepted = F.abs(micros_between(EVENT_TIME, "msg_timestamp")) <= clock_tolerance_minutes * MINUTE
-    accepted = timed_clicks(messages, metric.fields).where(is_accepted)
-    final = metric.compute(accepted.withWatermark(EVENT_TIME, f"{2 * clock_tolerance_minutes} minutes"))
+    consumer = consumer.bounded()
     set_aside = (
-        timed_clicks(messages, CLICK_FIELDS)
-        .where(~is_accepted)
+        timed_clicks(consumer.messages(), CLICK_FIELDS)
+        .where(~is_timely(consumer.tolerance_minutes))
         .select(*MESSAGE_ID, "msg_timestamp", *CLICK_FIELDS, EVENT_TIME)
     )
     return start_together(
         [
-            partial(consumer.append, f"closed_{metric.name}", final),
+            partial(consumer.append, f"closed_{metric.name}", metric.compute(consumer.clicks(metric.fields))),
             partial(consumer.append, "untimely_clicks", set_aside),
         ]
     )
@@ -69,9 +58,7 @@ def start_closed_windows(
 
 def start_unique_visitors(consumer: Consumer, minutes: int = 5) -> LiveOutput:
     """Estimate users and sessions per window from two sketches, instead of remembering every id."""
-    windows = timed_clicks(consumer.messages(), ["user_id", "session_id"]).groupBy(
-        F.window(EVENT_TIME, f"{minutes} minutes")
-    )
+    windows = consumer.clicks(["user_id", "session_id"]).groupBy(F.window(EVENT_TIME, f"{minutes} minutes"))
     estimates = windows.agg(
         F.count("*").alias("clicks"),
         F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users"),
@@ -89,7 +76,7 @@ def start_trending_pages(
     No other page is ranked again.
     """
     views = flatten_window(
-        timed_clicks(consumer.messages(), required=["page_url"])
+        consumer.clicks(required=["page_url"])
         .groupBy(F.window(EVENT_TIME, f"{window_minutes} minutes", f"{slide_minutes} minutes"), "page_url")
         .agg(F.count("*").alias("views"))
     )
@@ -101,13 +88,10 @@ def start_trending_pages(
     table = consumer.table("trending_pages", ["window_start", "rank"], leaders(views).schema)
 
     def rank_again(changed: DataFrame, batch_id: int) -> None:
-        challengers = leaders(changed).persist()
-        try:
+        with cached(leaders(changed)) as challengers:
             holders = table.read().join(challengers, "window_start", "left_semi")
             field = challengers.unionByName(holders).groupBy(*WINDOW_COLUMNS, "page_url")
             table.upsert(leaders(field.agg(F.max("views").alias("views"))), batch_id)
-        finally:
-            challengers.unpersist()
 
     return consumer.handle("trending_pages", views, "update", rank_again, table.read)
 
@@ -130,7 +114,7 @@ def start_bounce_alerts(
         return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
     is_high = product("bounces", "usual_visits") > factor * product("usual_bounces", "total_visits")
-    live = BOUNCE_RATE.compute(timed_clicks(consumer.messages(), BOUNCE_RATE.fields))
+    live = BOUNCE_RATE.compute(consumer.clicks(BOUNCE_RATE.fields))
     compared = live.join(usual, F.col("referrer").eqNullSafe(F.col("source")), "left").select(
         *BOUNCE_RATE.key,
         "total_visits",

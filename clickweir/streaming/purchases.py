@@ -19,8 +19,9 @@ from clickweir.functions.times import (
 from clickweir.operators.ordering import OrderedGroups, Reach, Running
 from clickweir.operators.skew import hot_keys
 from clickweir.sinks.dated import EVENT_DATE, append_by_date
-from clickweir.sources.messages import timed_clicks
-from clickweir.streaming.consumer import Consumer, LiveOutput
+from clickweir.storage import cached
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.supervision import LiveOutput
 
 BASKET_SCHEMA = "session_id string, basket_time timestamp, conversion_time timestamp"
 CLOCK_SCHEMA = "latest_time timestamp"
@@ -34,7 +35,7 @@ def start_assisted_conversions(consumer: Consumer, lookback_minutes: int = 30, l
     can be changed for a job that has already run.
     """
     lookback = lookback_minutes * MINUTE
-    clicks = timed_clicks(consumer.messages(), ["page_url", "conversion_value"], required=["user_id"])
+    clicks = consumer.clicks(["page_url", "conversion_value"], required=["user_id"])
     views = clicks.where(is_item_page()).select(
         *_identified_as("view"),
         "page_url",
@@ -46,8 +47,11 @@ def start_assisted_conversions(consumer: Consumer, lookback_minutes: int = 30, l
         .select(*_identified_as("conversion"), "conversion_value", _own_and_previous_period(lookback))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
+    # Bounds in this form tell Spark when it may forget a row, if the consumer has a tolerance.
+    deadline = F.col("view_time") + F.expr(f"INTERVAL {lookback_minutes} MINUTES")
+    assisted = (F.col("view_time") < F.col("conversion_time")) & (F.col("conversion_time") <= deadline)
     pairs = conversions.join(views, ["user_id", "period", "lane"])
-    assists = pairs.where(micros_between("view_time", "conversion_time").between(1, lookback)).select(
+    assists = pairs.where(assisted).select(
         "conversion_partition",
         "conversion_offset",
         "view_partition",
@@ -65,7 +69,7 @@ def start_abandoned_baskets(consumer: Consumer, patience_minutes: int = 30) -> L
 
     A basket is `converted`, `abandoned` once click time has passed its deadline, or still `open`.
     """
-    clicks = timed_clicks(consumer.messages(), ["page_url", "conversion_value"], required=["session_id"])
+    clicks = consumer.clicks(["page_url", "conversion_value"], required=["session_id"])
     signals = clicks.select(
         "session_id",
         EVENT_TIME,
@@ -91,16 +95,13 @@ class _BasketWatch:
         self.clock = consumer.table("basket_clock", [], StructType.fromDDL(CLOCK_SCHEMA))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             fresh = batch.where("is_basket or converts")
             # The log is read as a set, so a batch that is logged twice does no harm.
             append_by_date(fresh, self.log_path)
             self.baskets.upsert(self._baskets_near(fresh), batch_id)
             times = self.clock.read().union(batch.select(EVENT_TIME))
             self.clock.replace(times.agg(F.max("latest_time").alias("latest_time")), batch_id)
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         is_overdue = shift_time("basket_time", self.patience) < self.clock.read().scalar()

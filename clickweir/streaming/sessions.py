@@ -1,22 +1,22 @@
 """Live tables with one row per session or visit. A late click corrects the row that it belongs to."""
 
+from dataclasses import replace
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.analytics.journeys import JOURNEY_ORDER
 from clickweir.analytics.sessions import VISIT_GAP_MINUTES, visit_figures
 from clickweir.functions.times import EVENT_TIME
 from clickweir.models import first_click
-from clickweir.session import session_settings
-from clickweir.sources.messages import timed_clicks
-from clickweir.streaming.consumer import Consumer, LiveOutput
-
-# Merges a user's clicks into visits in every task before the shuffle, so a crawler sends only a few rows.
-MERGE_VISITS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.supervision import LiveOutput
 
 
 def start_session_table(consumer: Consumer) -> LiveOutput:
     """Keep each session's entry page, exit page, click count and duration."""
-    clicks = timed_clicks(consumer.messages(), ["duration_seconds"], required=["session_id", "page_url"])
+    clicks = consumer.clicks(["duration_seconds"], required=["session_id", "page_url"])
     first, last = F.min(F.struct(*JOURNEY_ORDER)), F.max(F.struct(*JOURNEY_ORDER))
     sessions = clicks.groupBy("session_id").agg(
         first["page_url"].alias("entry_page"),
@@ -32,19 +32,26 @@ def start_session_table(consumer: Consumer) -> LiveOutput:
 def start_user_visits(consumer: Consumer, gap_minutes: int = VISIT_GAP_MINUTES) -> LiveOutput:
     """Keep each user's visits, open ones too. A pause of more than `gap_minutes` ends a visit.
 
-    A late click can join two visits into one, so every refresh delivers the complete table.
+    A late click can join two visits into one, so every refresh writes the table anew. Where that grows too
+    large, use `start_closed_visits`.
     """
-    clicks = timed_clicks(consumer.messages(), ["conversion_value"], required=["user_id"])
+    visits = _visits(consumer, gap_minutes)
+    return replace(consumer, rewrite=True).maintain("user_visits", visits, ["user_id", "first_time"])
+
+
+def start_closed_visits(consumer: Consumer, gap_minutes: int = VISIT_GAP_MINUTES) -> LiveOutput:
+    """Append each visit once no timely click can extend it, and forget it, so that the job can run for ever."""
+    return consumer.append("closed_visits", _visits(consumer.bounded(), gap_minutes))
+
+
+def _visits(consumer: Consumer, gap_minutes: int) -> DataFrame:
+    clicks = consumer.clicks(["conversion_value"], required=["user_id"])
     visits = clicks.groupBy("user_id", F.session_window(EVENT_TIME, f"{gap_minutes} minutes"))
-    result = visits.agg(*visit_figures()).drop("session_window")
-    with session_settings(consumer.spark, MERGE_VISITS_EARLY):
-        return consumer.maintain("user_visits", result, ["user_id", "first_time"], complete=True)
+    return visits.agg(*visit_figures()).drop("session_window")
 
 
 def start_conversion_scores(consumer: Consumer, model_path: str) -> LiveOutput:
     """Score each session on its earliest click so far, with a saved model from `first_click.train`."""
-    sessions = first_click.landings(
-        timed_clicks(consumer.messages(), first_click.LANDING_FIELDS, required=["session_id"])
-    )
-    scores = first_click.score(sessions, model_path).select("session_id", "first_time", "probability")
-    return consumer.maintain("conversion_scores", scores, ["session_id"])
+    sessions = first_click.landings(consumer.clicks(first_click.LANDING_FIELDS, required=["session_id"]))
+    scores = first_click.score(sessions, LogisticRegressionModel.load(model_path))
+    return consumer.maintain("conversion_scores", scores.drop(*first_click.FEATURES), ["session_id"])
