@@ -126,9 +126,10 @@ def automated_visitors(clicks: DataFrame, min_peak_clicks: int = 20) -> DataFram
 
 def _peak_clicks_per_minute(clicks: DataFrame) -> DataFrame:
     """A click counts from its own time until just over a minute later; the peak is the highest balance."""
-    enters = F.struct(F.col(EVENT_TIME).alias("time"), F.lit(1).alias("change"))
-    leaves = F.struct(shift_time(EVENT_TIME, MINUTE + 1).alias("time"), F.lit(-1).alias("change"))
-    changes = clicks.select("user_id", F.inline(F.array(enters, leaves)))
+    instants = clicks.groupBy("user_id", EVENT_TIME).count()
+    enters = F.struct(F.col(EVENT_TIME).alias("time"), F.col("count").alias("change"))
+    leaves = F.struct(shift_time(EVENT_TIME, MINUTE + 1).alias("time"), (-F.col("count")).alias("change"))
+    changes = instants.select("user_id", F.inline(F.array(enters, leaves)))
     sweep = OrderedGroups.all_hot(changes, ["user_id"], ["time", "change"])
     balances = sweep.running(recent=Running(F.sum, "change")).to_frame()
     return balances.groupBy("user_id").agg(F.max("recent").alias("peak_clicks"))

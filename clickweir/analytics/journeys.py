@@ -15,6 +15,7 @@ from clickweir.functions.times import EVENT_TIME, seconds_between, timed, with_e
 from clickweir.operators.ordering import OrderedGroups, Reach, Running, Shift
 from clickweir.operators.ranking import medians, top_per_group
 from clickweir.operators.skew import hot_keys
+from clickweir.storage import checkpointed
 
 JOURNEY_ORDER = (EVENT_TIME, "page_url")
 
@@ -89,7 +90,7 @@ def sessions_per_page(ends: DataFrame, page: str) -> DataFrame:
 def page_transitions(clicks: DataFrame) -> DataFrame:
     """Where visitors go next from each page, with each target's share and the mean time to get there."""
     steps = ordered_journeys(clicks).shifted(to_page=Shift("page_url", 1), arrival=Shift(EVENT_TIME, 1))
-    pairs = (
+    pairs = checkpointed(
         steps.where(F.col("to_page").isNotNull())
         .groupBy(F.col("page_url").alias("from_page"), "to_page")
         .agg(
@@ -97,7 +98,7 @@ def page_transitions(clicks: DataFrame) -> DataFrame:
             F.avg(seconds_between(EVENT_TIME, "arrival")).alias("avg_seconds"),
         )
     )
-    by_origin = OrderedGroups.of(pairs, ["from_page"], ["to_page"], hot_keys(clicks, "page_url"))
+    by_origin = OrderedGroups.of(pairs, ["from_page"], ["to_page"], hot_keys(pairs, "from_page"))
     totalled = by_origin.running(departures=Running(F.sum, "transitions", Reach.WHOLE)).to_frame()
     share = F.col("transitions") / F.col("departures")
     return totalled.select("from_page", "to_page", "transitions", share.alias("share"), "avg_seconds")

@@ -22,44 +22,32 @@ HASHED_FEATURES = 1 << 14
 PRIOR_STRENGTH = 3.0
 
 
-def outcome(name: str) -> Column:
-    """What can be predicted of a session: that it `converted`, or that it `bounced` on landing."""
-    stayed = ~F.col("is_bounce").eqNullSafe(True)
+def outcome_time(target: str) -> Column:
+    """When a session `converted`, or when it `bounced` on landing; null if it never did."""
+    first_bounce = F.min(F.when(F.col("is_bounce"), F.col(EVENT_TIME)))
     return {
-        "converted": F.max(is_conversion()),
-        "bounced": ~F.min_by(stayed, F.struct(EVENT_TIME, stayed)),
-    }[name].alias(name)
+        "converted": F.min(F.when(is_conversion(), F.col(EVENT_TIME))),
+        "bounced": F.when(first_bounce == F.min(EVENT_TIME), first_bounce),
+    }[target].alias("outcome_time")
 
 
-def landings(clicks: DataFrame, *outcomes: str) -> DataFrame:
-    """Each session's `first_time`, the features of its first click and its `outcomes`; works on streams."""
-    features = [
-        F.lower(F.trim("referrer")),
-        F.lower(F.trim("device_type")),
-        F.lower(page_section()),
-        F.substring_index("user_agent", "/", 1),
-    ]
-    click = F.struct(F.col(EVENT_TIME).alias("first_time"), *(f.alias(n) for f, n in zip(features, FEATURES)))
-    sessions = timed(clicks, "session_id").groupBy("session_id")
-    firsts = sessions.agg(F.min(click).alias("first"), *map(outcome, outcomes))
-    return firsts.select("session_id", "first.*", *outcomes)
+def landings(clicks: DataFrame, *figures: Column) -> DataFrame:
+    """Each session's `first_time`, the features of its first click and any other `figures`; works on streams."""
+    browser = F.substring_index("user_agent", "/", 1).alias("browser")
+    click = F.struct(F.col(EVENT_TIME).alias("time"), "referrer", "device_type", "page_url", browser)
+    sessions = timed(clicks, "session_id").groupBy("session_id").agg(F.min(click).alias("first"), *figures)
+    features = {
+        "source": F.lower(F.trim("first.referrer")),
+        "device": F.lower(F.trim("first.device_type")),
+        "section": F.lower(page_section("first.page_url")),
+        "browser": F.col("first.browser"),
+    }
+    return sessions.withColumns({"first_time": F.col("first.time"), **features}).drop("first")
 
 
 def train(clicks: DataFrame, target: str, before: date) -> LogisticRegressionModel:
-    """Fit a logistic regression for the outcome `target` to the clicks before a date.
-
-    Sessions that look alike become one weighted row, so the fit doesn't grow with the traffic. One blank
-    session per outcome is added as a prior, which keeps the model defined if an outcome never occurred.
-    """
-    sessions = landings(timed_before(clicks, before), target)
-    counted = sessions.groupBy(*FEATURES, F.col(target).cast("double").alias("label")).count()
-    prior = clicks.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
-    )
-    examples = checkpointed(counted.unionByName(prior, allowMissingColumns=True))
-    penalty = PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
-    return regression.fit(_hash_features(examples))
+    """Fit a logistic regression for the outcome `target` to the clicks before a date."""
+    return _fit(landings(timed_before(clicks, before), outcome_time(target)), before)
 
 
 def score(sessions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -70,8 +58,24 @@ def score(sessions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 def backtest(clicks: DataFrame, target: str, cutoff: date) -> DataFrame:
     """Learn before `cutoff`, and score every session that starts later beside its real outcome."""
-    later = landings(clicks, target).where(F.col("first_time") >= midnight(cutoff))
-    return score(later, train(clicks, target, cutoff)).select("session_id", "probability", target)
+    sessions = checkpointed(landings(clicks, outcome_time(target)))
+    scored = score(sessions.where(F.col("first_time") >= midnight(cutoff)), _fit(sessions, cutoff))
+    return scored.select("session_id", "probability", F.col("outcome_time").isNotNull().alias(target))
+
+
+def _fit(sessions: DataFrame, before: date) -> LogisticRegressionModel:
+    """Learn from the sessions as they stood when a date began.
+
+    Sessions that look alike become one weighted row, so the fit doesn't grow with the traffic. One blank
+    session per outcome is added as a prior, which keeps the model defined if an outcome never occurred.
+    """
+    label = F.when(F.col("outcome_time") < midnight(before), 1.0).otherwise(0.0)
+    known = sessions.where(F.col("first_time") < midnight(before)).select(*FEATURES, label.alias("label"))
+    prior = sessions.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    examples = checkpointed(known.unionByName(prior, allowMissingColumns=True).groupBy(*FEATURES, "label").count())
+    penalty = PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
+    return regression.fit(_hash_features(examples))
 
 
 def _hash_features(sessions: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.analytics.journeys import ordered_journeys
 from clickweir.functions.pages import page_section
-from clickweir.functions.times import EVENT_TIME, midnight, timed_before
+from clickweir.functions.times import EVENT_TIME, midnight
 from clickweir.operators.ordering import Running, Shift
 from clickweir.operators.ranking import top_per_group
-from clickweir.storage import stored
+from clickweir.storage import checkpointed, stored
 
 GUESSES = 3
 # A move seen only once says less than what the page's whole section does.
@@ -29,9 +30,9 @@ class NextPageModel:
     favourites: DataFrame
 
     @classmethod
-    def learn(cls, clicks: DataFrame) -> "NextPageModel":
-        steps = ordered_journeys(clicks).shifted(previous_page=Shift("page_url", -1))
-        moves = _with_contexts(steps.groupBy("previous_page", "page_url").count())
+    def learn(cls, steps: DataFrame) -> Self:
+        """Learn from rows of `journey_steps`."""
+        moves = _with_section(steps.groupBy("previous_page", "page_url").count()).withColumn("anywhere", F.lit(""))
         counts = (
             moves.unpivot(["page_url", "count"], list(LEVELS), "level", "context")
             .where(F.col("context").isNotNull())
@@ -45,27 +46,30 @@ class NextPageModel:
 
     def guess(self, rows: DataFrame) -> DataFrame:
         """Add `guesses`, best first, to rows that have a `previous_page`."""
-        joined = _with_contexts(rows)
-        for level in LEVELS:
-            known = self.favourites.where(F.col("level") == level).select("context", "pages")
-            joined = joined.join(known.toDF(level, f"after_{level}"), level, "left")
+        joined = _with_section(rows)
+        for level in ("previous_page", "previous_section"):
+            joined = joined.join(self._at(level).toDF(level, f"after_{level}"), level, "left")
+        joined = joined.withColumn("after_anywhere", self._at("anywhere").select("pages").scalar())
         candidates = F.concat(*(F.coalesce(f"after_{level}", F.array()) for level in LEVELS))
         return joined.select(*rows.columns, F.slice(F.array_distinct(candidates), 1, GUESSES).alias("guesses"))
 
+    def _at(self, level: str) -> DataFrame:
+        return self.favourites.where(F.col("level") == level).select("context", "pages")
+
+
+def journey_steps(clicks: DataFrame) -> DataFrame:
+    """Each click of a journey with its `position`, its `previous_page` and the time its session `started`."""
+    placed = ordered_journeys(clicks).running(position=Running(F.sum, F.lit(1)), started=Running(F.min, EVENT_TIME))
+    return placed.then_by("position").shifted(previous_page=Shift("page_url", -1))
+
 
 def backtest(clicks: DataFrame, cutoff: date) -> DataFrame:
     """Learn before `cutoff`, and guess every click but the first of the sessions that start later."""
-    model = NextPageModel.learn(timed_before(clicks, cutoff))
-    steps = (
-        ordered_journeys(clicks)
-        .running(position=Running(F.sum, F.lit(1)), started=Running(F.min, EVENT_TIME))
-        .where(F.col("started") >= midnight(cutoff))
-        .then_by("position")
-        .shifted(previous_page=Shift("page_url", -1))
-        .where(F.col("position") > 1)
-    )
-    return model.guess(steps).select("session_id", F.col("position").cast("int"), "page_url", "guesses")
-
-
-def _with_contexts(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"previous_section": page_section("previous_page"), "anywhere": F.lit("")})
+    steps = checkpointed(journey_steps(clicks))
+    model = NextPageModel.learn(steps.where(F.col(EVENT_TIME) < midnight(cutoff)))
+    later = steps.where((F.col("started") >= midnight(cutoff)) & (F.col("position") > 1))
+    return model.guess(later).select("session_id", F.col("position").cast("int"), "page_url", "guesses")
+
+
+def _with_section(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("previous_section", page_section("previous_page"))

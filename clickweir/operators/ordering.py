@@ -5,21 +5,20 @@ all clicks. `OrderedGroups` gives ordinary groups a plain window. Hot groups are
 slices that are processed side by side, and only a few rows per slice meet to carry results across.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickweir.functions.columns import ColumnOrName, as_column
-from clickweir.operators.skew import is_among
+from clickweir.operators.skew import is_among, shuffle_partitions
 from clickweir.storage import checkpointed
 
 SLICE = "_slice"
-SLICE_NUMBER = f"{SLICE}._number"
 
 
 class Reach(Enum):
@@ -28,6 +27,7 @@ class Reach(Enum):
     BEFORE = auto()
     UP_TO = auto()
     ONWARDS = auto()
+    AFTER = auto()
     WHOLE = auto()
 
 
@@ -38,13 +38,24 @@ class Running(NamedTuple):
     value: ColumnOrName
     reach: Reach = Reach.UP_TO
 
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """Frames always grow from the start, if need be of the reversed order: a shrinking one is quadratic."""
+        direction = F.desc if self.reach in (Reach.ONWARDS, Reach.AFTER) else F.asc
+        ends = {Reach.BEFORE: -1, Reach.AFTER: -1, Reach.WHOLE: Window.unboundedFollowing}
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, ends.get(self.reach, Window.currentRow))
+        return self.function(self.value).over(frame)
+
 
 class Shift(NamedTuple):
     """A column's value `offset` rows further on in the group, or back if negative; null past either end."""
 
-    column: str
+    column: ColumnOrName
     offset: int
 
+    def over(self, window: WindowSpec) -> Column:
+        return (F.lead if self.offset > 0 else F.lag)(self.column, abs(self.offset)).over(window)
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -52,53 +63,57 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame | None
-    sliced: DataFrame | None
+    ordinary: DataFrame | None = None
+    sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Sequence) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Sequence) -> Self:
         """Slice only the groups whose first key is in `hot`, as found by `hot_keys`."""
         if not hot:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, ordinary=rows)
         is_hot = is_among(keys[0], hot)
-        return replace(cls.all_hot(rows.where(is_hot), keys, order), ordinary=rows.where(~is_hot))
+        # Copies of one click compress so well that Spark, going by bytes, would cut far too few slices.
+        groups = cls.all_hot(rows.where(is_hot), keys, order, shuffle_partitions(rows.sparkSession))
+        return replace(groups, ordinary=rows.where(~is_hot))
 
     @classmethod
-    def all_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Slice every group. Without `keys`, all rows form one group.
+    def all_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> Self:
+        """Slice every group, by default as finely as the size of `rows` calls for. No `keys` mean one group.
 
         Slices are ranges of equal size, however the rows are spread. Rows that tie are divided by the partition
         they came from.
         """
-        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
-        slices = ranges.drop("_origin").withColumn(SLICE, F.struct(*keys, F.spark_partition_id().alias("_number")))
+        tagged, bounds = rows.withColumn("_origin", F.spark_partition_id()), [*keys, *order, "_origin"]
+        ranges = tagged.repartitionByRange(slices, *bounds) if slices else tagged.repartitionByRange(*bounds)
         # The checkpoint fixes the slices, so that every later use and every retry sees the same ones.
-        return cls(keys, order, None, checkpointed(slices))
+        sliced = checkpointed(ranges.drop("_origin").withColumn(SLICE, F.spark_partition_id()))
+        return cls(keys, order, sliced=sliced, slices=sliced.rdd.getNumPartitions())
 
     def to_frame(self) -> DataFrame:
         parts = [part.drop(SLICE) for part in (self.ordinary, self.sliced) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         return self._map(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
-    def then_by(self, column: str) -> "OrderedGroups":
+    def then_by(self, column: str) -> Self:
         """Break the remaining ties by a running figure, such as a position."""
         return replace(self, order=[*self.order, column])
 
-    def running(self, **figures: Running) -> "OrderedGroups":
+    def running(self, **figures: Running) -> Self:
         """Add one column per running figure."""
         return self._map(
-            lambda rows: rows.withColumns(self._running_within(self.keys, figures)),
+            lambda rows: rows.withColumns({name: f.over(self.keys, self.order) for name, f in figures.items()}),
             lambda rows: self._running_across_slices(rows, figures),
         )
 
     def shifted(self, **shifts: Shift) -> DataFrame:
         """The rows with one more column per shift."""
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        plain = {name: _neighbour(shift.column, shift.offset, group) for name, shift in shifts.items()}
         return self._map(
-            lambda rows: rows.withColumns(plain), lambda rows: self._shifted_across_slices(rows, shifts)
+            lambda rows: rows.withColumns({name: shift.over(group) for name, shift in shifts.items()}),
+            lambda rows: self._shifted_across_slices(rows, shifts),
         ).to_frame()
 
     def listed(self, column: str, name: str, **totals: Running) -> DataFrame:
@@ -109,81 +124,55 @@ class OrderedGroups:
         entry = F.when(F.col(column).isNotNull(), F.struct(*self.order))
         pieces = [F.sort_array(F.collect_list(entry))[column].alias(name)]
         pieces += [total.function(total.value).alias(label) for label, total in totals.items()]
-        joined = [F.flatten(F.sort_array(F.collect_list(F.struct(SLICE_NUMBER, name)))[name]).alias(name)]
+        joined = [F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, name)))[name]).alias(name)]
         joined += [total.function(label).alias(label) for label, total in totals.items()]
         return self._map(
             lambda rows: rows.groupBy(*self.keys).agg(*pieces),
             lambda rows: rows.groupBy(*self.keys, SLICE).agg(*pieces).groupBy(*self.keys).agg(*joined),
         ).to_frame()
 
-    def _map(
-        self, ordinary: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]
-    ) -> "OrderedGroups":
+    def _map(self, ordinary: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(
             self,
             ordinary=None if self.ordinary is None else ordinary(self.ordinary),
             sliced=None if self.sliced is None else sliced(self.sliced),
         )
 
-    def _running_within(self, partition: Sequence[str], figures: dict[str, Running]) -> dict[str, Column]:
-        return {
-            name: figure.function(figure.value).over(_frame(partition, self.order, figure.reach))
-            for name, figure in figures.items()
-        }
-
-    def _running_across_slices(self, rows: DataFrame, figures: dict[str, Running]) -> DataFrame:
-        """Each slice's own figures, merged with what the other slices in reach contribute."""
-        group = [f"{SLICE}.{key}" for key in self.keys]
-        own = self._running_within([SLICE], figures)
-        totals, carries, merged = [], [], {}
-        for name, figure in figures.items():
-            carry = f"_carry_{name}"
-            others = _frame(group, [SLICE_NUMBER], figure.reach, skip_current=True)
-            totals.append(figure.function(figure.value).alias(carry))
-            carries.append(figure.function(carry).over(others).alias(carry))
-            is_whole = figure.reach is Reach.WHOLE
-            merged[name] = F.col(carry) if is_whole else _merge(figure.function, own[name], F.col(carry))
-        carried = rows.groupBy(SLICE).agg(*totals).select(SLICE, *carries)
-        return rows.join(carried, SLICE).withColumns(merged).drop(*carried.columns[1:])
-
-    def _shifted_across_slices(self, rows: DataFrame, shifts: dict[str, Shift]) -> DataFrame:
+    def _one_slice_per_task(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, a window would hash the slices, and several could meet in one task again."""
+        return rows.repartitionById(max(self.slices, 1), SLICE)
+
+    def _running_across_slices(self, rows: DataFrame, figures: Mapping[str, Running]) -> DataFrame:
+        """Each slice gets a first and a last row that stand in for all slices before it and after it."""
+        piece = [SLICE, *self.keys]
+        values = rows.withColumns({name: as_column(f.value) for name, f in figures.items()} | {"_side": F.lit(0)})
+        if self.slices > 1:
+            values = values.unionByName(self._stand_ins(values, figures), allowMissingColumns=True)
+        results = {name: f._replace(value=name).over(piece, ["_side", *self.order]) for name, f in figures.items()}
+        return self._one_slice_per_task(values).withColumns(results).where("_side = 0").drop("_side")
+
+    def _stand_ins(self, values: DataFrame, figures: Mapping[str, Running]) -> DataFrame:
+        def summary(side: int, reach: Reach) -> Column:
+            others = (Running(f.function, name, reach).over(self.keys, [SLICE]).alias(name) for name, f in figures.items())
+            return F.struct(F.lit(side).alias("_side"), *others)
+
+        totals = values.groupBy(SLICE, *self.keys).agg(*(f.function(name).alias(name) for name, f in figures.items()))
+        sides = totals.withColumn("_sides", F.array(summary(-1, Reach.BEFORE), summary(1, Reach.AFTER)))
+        return sides.select(SLICE, *self.keys, F.inline("_sides"))
+
+    def _shifted_across_slices(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
         """Only the rows at the ends of a slice can lack a neighbour, and they find it among each other."""
-        within = Window.partitionBy(SLICE).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(SLICE_NUMBER, "_position")
+        within = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(SLICE, "_position")
         margin = max(abs(shift.offset) for shift in shifts.values())
         at_end = (F.row_number().over(within) <= margin) | F.lead(F.lit(1), margin).over(within).isNull()
+        # In a struct, a missing neighbour differs from one whose value is null.
+        boxed = {name: Shift(F.struct(as_column(s.column).alias("value")), s.offset) for name, s in shifts.items()}
 
-        def boxed(shift: Shift, window: WindowSpec) -> Column:
-            """In a struct, so that a missing neighbour differs from one whose value is null."""
-            return _neighbour(F.struct(F.col(shift.column).alias("value")), shift.offset, window)
-
-        local = rows.withColumns(
-            {name: boxed(shift, within) for name, shift in shifts.items()}
+        local = self._one_slice_per_task(rows).withColumns(
+            {name: shift.over(within) for name, shift in boxed.items()}
             | {"_position": F.row_number().over(within), "_at_end": at_end}
         )
-        ends = local.where("_at_end").withColumns(
-            {name: F.coalesce(name, boxed(shift, across)) for name, shift in shifts.items()}
-        )
+        ends = local.where("_at_end").withColumns({name: F.coalesce(name, s.over(across)) for name, s in boxed.items()})
         whole = local.where(~F.col("_at_end")).unionByName(ends).drop("_position", "_at_end")
         return whole.withColumns({name: F.col(name)["value"] for name in shifts})
-
-
-def _frame(
-    partition: Sequence[str], order: Sequence[str], reach: Reach, skip_current: bool = False
-) -> WindowSpec:
-    """Frames always grow from the start, if need be of the reversed order: a shrinking one is quadratic."""
-    window = Window.partitionBy(*partition).orderBy(*map(F.desc if reach is Reach.ONWARDS else F.asc, order))
-    if reach is Reach.WHOLE:
-        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last = -1 if skip_current or reach is Reach.BEFORE else Window.currentRow
-    return window.rowsBetween(Window.unboundedPreceding, last)
-
-
-def _neighbour(value: ColumnOrName, offset: int, window: WindowSpec) -> Column:
-    return (F.lead if offset > 0 else F.lag)(as_column(value), abs(offset)).over(window)
-
-
-def _merge(function: Callable, left: Column, right: Column) -> Column:
-    if function is F.sum:
-        return F.coalesce(left + right, left, right)
-    return {F.min: F.least, F.max: F.greatest}[function](left, right)

@@ -43,11 +43,9 @@ def start_closed_windows(consumer: Consumer, metric: WindowMetric = BOUNCE_RATE)
     Only timely clicks count. The second output gets the other timed clicks.
     """
     consumer = consumer.bounded()
-    set_aside = (
-        timed_clicks(consumer.messages(), CLICK_FIELDS)
-        .where(~is_timely(consumer.tolerance_minutes))
-        .select(*MESSAGE_ID, "msg_timestamp", *CLICK_FIELDS, EVENT_TIME)
-    )
+    # Only the few untimely messages are parsed in full.
+    untimely = timed_clicks(consumer.messages()).where(~is_timely(consumer.tolerance_minutes)).drop("timestamp")
+    set_aside = parse_messages(untimely).select(*MESSAGE_ID, "msg_timestamp", *CLICK_FIELDS, EVENT_TIME)
     return start_together(
         [
             partial(consumer.append, f"closed_{metric.name}", metric.compute(consumer.clicks(metric.fields))),

@@ -64,6 +64,8 @@ def test_live_scores_rank_sessions(spark, large_shop_data):
 def test_scores_ignore_what_is_only_known_afterwards(spark):
     unseen = dict.fromkeys(("referrer", "device_type", "user_agent"), "never seen")
     clicks = awkward_clicks() + [
+        click(21 * DAY - 1, session_id="overnight"),
+        click(21 * DAY, session_id="overnight"),
         click(25 * DAY, "/new", session_id="unseen", **unseen),
         click(25 * DAY, None, session_id="blank", **dict.fromkeys(unseen)),
     ]

@@ -43,11 +43,12 @@ def groups(request, rows):
 
 def test_running_figures_cover_their_reach(groups):
     functions = {F.sum: sum, F.min: min, F.max: max}
-    figures = {f"{plain.__name__}_{reach.name}": Running(f, "value", reach) for f, plain in functions.items() for reach in Reach}
+    figures = {f"{f.__name__}_{reach.name}": Running(f, "value", reach) for f in functions for reach in Reach}
 
     def expected(figure: Running, values: list, step: int):
-        spans = {Reach.BEFORE: (0, step), Reach.UP_TO: (0, step + 1), Reach.ONWARDS: (step, None), Reach.WHOLE: (0, None)}
-        covered = [value for value in values[slice(*spans[figure.reach])] if value is not None]
+        first = {Reach.ONWARDS: step, Reach.AFTER: step + 1}.get(figure.reach)
+        end = {Reach.BEFORE: step, Reach.UP_TO: step + 1}.get(figure.reach)
+        covered = [value for value in values[first:end] if value is not None]
         return functions[figure.function](covered) if covered else None
 
     values = values_by_key()

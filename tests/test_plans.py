@@ -1,5 +1,7 @@
 """Every plan whose result can be stated exactly, against DuckDB."""
 
+import re
+
 import pytest
 
 from clickweir.plans.catalog import PLANS, statement_of
@@ -20,8 +22,11 @@ SORTED_BY = {
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_shop_traffic(spark, shop_data, name):
-    assert_matches_sql(PLANS[name](spark, shop_data), shop_data, statement_of(name))
+def test_shop_traffic(spark, shop_data, capsys, name):
+    result = PLANS[name](spark, shop_data)
+    assert_matches_sql(result, shop_data, statement_of(name))
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT if not name.startswith("stream_")])
