@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.columns import all_present
-from clickweir.functions.sketches import SKETCH_LG_SLOTS, distinct_sketch, sketch_key
+from clickweir.functions.sketches import SKETCH_LG_SLOTS, distinct_sketch, set_sketch
 from clickweir.functions.times import timed, utc_date, week_start
 from clickweir.storage import checkpointed
 
@@ -54,7 +54,7 @@ def audience_overlap(clicks: DataFrame, one_in: int = 200) -> DataFrame:
     largest = rows.rollup("referrer").count().orderBy(F.desc("count"), "referrer").limit(one_in + 1).collect()
     names = [row.referrer for row in largest[1:] if row["count"] * one_in >= largest[0]["count"]]
     audiences = rows.where(F.col("referrer").isin(names)).groupBy("referrer")
-    main = checkpointed(audiences.agg(F.theta_sketch_agg(sketch_key("user_id"), SKETCH_LG_SLOTS).alias("users")))
+    main = checkpointed(audiences.agg(set_sketch("user_id").alias("users")))
     later_names = F.filter(F.lit(names).cast("array<string>"), lambda name: name > F.col("referrer_a"))
     first = main.select(F.col("referrer").alias("referrer_a"), F.col("users").alias("users_a"))
     second = main.select(F.col("referrer").alias("referrer_b"), F.col("users").alias("users_b"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import is_conversion, percent, revenue
-from clickweir.functions.pages import page_path
+from clickweir.functions.pages import is_item_page, page_path, search_term
 from clickweir.functions.times import EVENT_TIME, seconds_between, timed, with_event_time
 from clickweir.operators.ordering import OrderedGroups, Reach, Running, Shift
 from clickweir.operators.ranking import medians, top_per_group
@@ -159,5 +159,21 @@ def paths_to_conversion(clicks: DataFrame, length: int = 3) -> DataFrame:
     )
 
 
+def search_performance(clicks: DataFrame) -> DataFrame:
+    """What follows a search for each term: an item page, another search or the end of the session.
+
+    A frequent term that seldom leads to an item points to a gap in the catalogue or in the search itself.
+    """
+    steps = ordered_journeys(clicks).shifted(next_page=Shift("page_url", 1))
+    searches = steps.withColumn("term", search_term()).where(F.col("term").isNotNull())
+    outcomes = searches.groupBy("term").agg(
+        F.count("*").alias("searches"),
+        F.count_if(is_item_page("next_page")).alias("item_views"),
+        F.count(search_term("next_page")).alias("further_searches"),
+        F.count_if(F.col("next_page").isNull()).alias("exits"),
+    )
+    return outcomes.withColumn("success_rate", percent("item_views", "searches"))
+
+
 def _journey_position(time: Column) -> Column:
     return F.struct(time.alias("time"), "page_url")

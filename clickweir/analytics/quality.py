@@ -1,10 +1,12 @@
 """Checks on the data itself: what the fields hold, what the topic delivers and whether the two agree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import json_objects, utf8_text
-from clickweir.functions.measures import sum_where
+from clickweir.functions.measures import percent, sum_where
 from clickweir.functions.times import (
     EVENT_TIME,
     distinct_dates,
@@ -25,6 +27,8 @@ DEVICE_TYPES = ("desktop", "mobile", "tablet")
 DURATION_RANGE = (5, 300)
 AMOUNT_RANGE = (0, 500)
 
+TOLERANCES_MINUTES = (1, 5, 15, 60, 6 * 60, 24 * 60)
+
 # How the name of a variant's type begins, and the kind of JSON value that this stands for.
 KIND_BY_TYPE_PREFIX = {
     "BIG": "bigint",
@@ -106,13 +110,10 @@ def peek_topic(messages: DataFrame, count: int = 5) -> DataFrame:
         is_it = (F.col("msg_partition") == row.msg_partition) & (F.col("msg_offset") == row.msg_offset)
         position = F.when(is_it, row.position).otherwise(position)
     found = messages.where(F.col("msg_offset").isin([row.msg_offset for row in picked]) & position.isNotNull())
-    return parse_messages(found, ["user_id", "page_url"]).select(
-        *MESSAGE_ID,
-        position.alias("position"),
-        utf8_text("msg_value").alias("value_text"),
-        "user_id",
-        "page_url",
-    ).orderBy("position", "msg_partition").limit(count)
+    shown = parse_messages(found, ["user_id", "page_url"]).select(
+        *MESSAGE_ID, position.alias("position"), utf8_text("msg_value").alias("value_text"), "user_id", "page_url"
+    )
+    return shown.orderBy("position", "msg_partition").limit(count)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -144,6 +145,22 @@ def topic_delivery_audit(messages: DataFrame, late_after_seconds: float = 300) -
     )
 
 
+def lateness_tolerances(messages: DataFrame, tolerances_minutes: Sequence[int] = TOLERANCES_MINUTES) -> DataFrame:
+    """How many timed clicks each tolerance would leave out of a live job, as too late or as from the future."""
+    delays = timed_clicks(messages).select(seconds_between(EVENT_TIME, "msg_timestamp").alias("delay"))
+
+    def outcome(minutes: int) -> Column:
+        return F.struct(
+            F.lit(minutes).alias("tolerance_minutes"),
+            F.count("*").alias("clicks"),
+            F.count_if(F.col("delay") > 60 * minutes).alias("too_late"),
+            F.count_if(F.col("delay") < -60 * minutes).alias("too_early"),
+        )
+
+    outcomes = delays.agg(F.array(*map(outcome, tolerances_minutes)).alias("all")).select(F.inline("all"))
+    return outcomes.withColumn("left_out_rate", percent(F.col("too_late") + F.col("too_early"), "clicks"))
+
+
 def reconcile_topic_with_clicks(messages: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per date, how many clicks the topic and the store share and how many only one of them has.
 

@@ -1,18 +1,16 @@
 """Batch and streaming clickstream analytics on Apache Spark."""
 
-import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from datetime import date
-from threading import Event
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.analytics.quality import peek_topic
+from clickweir.analytics.windows import BOUNCE_RATE, DEVICE_STATS, PAGE_VIEWS
 from clickweir.jobs.backfill import backfill_page_summaries, backfill_window_metrics
-from clickweir.jobs.batch_analysis import run_batch_analysis
+from clickweir.jobs.batch_analysis import run_batch_analysis, show_reports, write_reports
 from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.models import first_click
@@ -24,13 +22,15 @@ from clickweir.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Star
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.supervision import LiveOutput, supervise
+from clickweir.streaming.supervision import LiveOutput, run_until_stopped
 
 SHOWN_ROWS = 50
-TAIL_SECONDS = 30
 
 LIVE_JOBS: dict[str, Callable[[Consumer], LiveOutput | list[LiveOutput]]] = {
     "analysis": metrics.start_live_analysis,
+    "page-views": partial(metrics.start_window_metric, metric=PAGE_VIEWS),
+    "device-stats": partial(metrics.start_window_metric, metric=DEVICE_STATS),
+    "bounce-rate": partial(metrics.start_window_metric, metric=BOUNCE_RATE),
     "page-counts": metrics.start_page_counts,
     "closed-windows": metrics.start_closed_windows,
     "unique-visitors": metrics.start_unique_visitors,
@@ -51,7 +51,10 @@ BACKFILLS = {"window-metrics": backfill_window_metrics, "page-summaries": backfi
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Write and print the seven journey, conversion and time reports of a JSON-lines history."""
-    run_batch_analysis(spark, args.history, args.output)
+    if args.parquet:
+        show_reports(write_reports(spark.read.parquet(args.history), args.output))
+    else:
+        run_batch_analysis(spark, args.history, args.output)
 
 
 def page_totals(spark: SparkSession, args: Namespace) -> None:
@@ -100,29 +103,29 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def peek(spark: SparkSession, args: Namespace) -> None:
     """Print the first messages of the topic."""
-    peek_topic(_topic(args).read(spark), args.count).show(args.count, truncate=False)
+    peek_topic(_topic(args).read_start(spark, args.count), args.count).show(args.count, truncate=False)
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:
     """Print messages as they arrive, for a set time."""
     consumer = Consumer(spark, _topic(args), scratch_folder(spark, "tail"), args.start, args.catch_up)
-    _run_until_stopped([ingest.show_tail(consumer, args.values_only)], args.seconds)
+    ingest.show_tail(consumer, args.seconds, args.values_only)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run a live job over the topic until it is interrupted. Started again, it resumes where it stopped."""
     started = LIVE_JOBS[args.job](_consumer(spark, args))
-    _run_until_stopped([output.query for output in (started if isinstance(started, list) else [started])])
+    run_until_stopped([output.query for output in (started if isinstance(started, list) else [started])])
 
 
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Watch for referrers whose live bounce rate is far above their rate in the stored clicks."""
-    _run_until_stopped([metrics.start_bounce_alerts(_consumer(spark, args), read_clicks(spark, args.clicks)).query])
+    run_until_stopped([metrics.start_bounce_alerts(_consumer(spark, args), read_clicks(spark, args.clicks)).query])
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score live sessions for their chance to convert, with a model saved by `train`."""
-    _run_until_stopped([sessions.start_conversion_scores(_consumer(spark, args), args.model).query])
+    run_until_stopped([sessions.start_conversion_scores(_consumer(spark, args), args.model).query])
 
 
 def build_parser() -> ArgumentParser:
@@ -132,6 +135,7 @@ def build_parser() -> ArgumentParser:
     place.add_argument("--topic-folder", help="a folder of messages that stands in for Kafka")
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name (default: %(default)s)")
     topic.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    topic.add_argument("--max-bytes-per-batch", type=int, help="how much of a topic folder a stream takes at once")
 
     stream = ArgumentParser(add_help=False, parents=[topic])
     stream.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST, help="for the first start")
@@ -163,7 +167,8 @@ def build_parser() -> ArgumentParser:
             added.add_argument(path, help=paths[path])
         return added
 
-    command(analyze, "history", "output")
+    analyzing = command(analyze, "history", "output")
+    analyzing.add_argument("--parquet", action="store_true", help="read a Parquet table of clicks instead")
     command(page_totals, "history", "output")
     backfilling = command(backfill, "clicks", "output")
     backfilling.add_argument("--table", choices=BACKFILLS, default="window-metrics")
@@ -178,7 +183,7 @@ def build_parser() -> ArgumentParser:
     command(publish, "clicks", options=[topic])
     command(peek, options=[topic]).add_argument("--count", type=int, default=5)
     tailing = command(tail, options=[stream])
-    tailing.add_argument("--seconds", type=float, default=TAIL_SECONDS, help="default: %(default)s; inf for no end")
+    tailing.add_argument("--seconds", type=float, default=ingest.TAIL_SECONDS, help="default: %(default)s; may be inf")
     tailing.add_argument("--values-only", action="store_true", help="print only the values, every ten seconds")
     command(live, options=[job]).add_argument("job", choices=LIVE_JOBS)
     command(alerts, "clicks", options=[job])
@@ -197,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option))
-    return FolderTopic(args.topic_folder, args.topic)
+    return FolderTopic(args.topic_folder, args.topic, args.max_bytes_per_batch)
 
 
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
@@ -214,14 +219,5 @@ def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
     )
 
 
-def _run_until_stopped(queries: Sequence[StreamingQuery], seconds: float | None = None) -> None:
-    """PySpark answers an interrupt by cancelling all work, which fails the queries. This stops them instead."""
-    stop = Event()
-    with ExitStack() as at_end:
-        for number in (signal.SIGINT, signal.SIGTERM):
-            at_end.callback(signal.signal, number, signal.signal(number, lambda *_: stop.set()))
-        supervise(queries, seconds, stop)
-
-
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=60)

@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickweir.functions.columns import ColumnOrName
+from clickweir.functions.columns import ColumnOrName, as_column
 
 HOME_PAGE = "/"
 BASKET_PAGE = "/basket"
 PAYMENT_PAGE = "/pay"
 ORDER_DONE_PAGE = "/pay/done"
+SEARCH_PAGE = "/find"
 ITEM_PREFIX = "/item/"
 
 
-def is_item_page() -> Column:
-    return F.col("page_url").startswith(ITEM_PREFIX)
+def is_item_page(url: ColumnOrName = "page_url") -> Column:
+    return as_column(url).startswith(ITEM_PREFIX)
 
 
 def page_path(url: ColumnOrName = "page_url") -> Column:
@@ -24,3 +25,8 @@ def page_path(url: ColumnOrName = "page_url") -> Column:
 def page_section(url: ColumnOrName = "page_url") -> Column:
     """The first step of the path: `/item/7?tag=a` gives `/item`."""
     return F.substring_index(page_path(url), "/", 2)
+
+
+def search_term(url: ColumnOrName = "page_url") -> Column:
+    """What was searched for, as it stands in the address: `/find?q=red+hat` gives `red+hat`. Null on other pages."""
+    return F.when(page_path(url) == SEARCH_PAGE, F.regexp_extract(url, "^[^#]*?[?&]q=([^&#]*)", 1))

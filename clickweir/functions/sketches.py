@@ -16,3 +16,11 @@ def sketch_key(column: str) -> Column:
 def distinct_sketch(column: str) -> Column:
     """A mergeable HyperLogLog summary of the column's non-null values."""
     return F.hll_sketch_agg(sketch_key(column), SKETCH_LG_SLOTS)
+
+
+def set_sketch(column: str) -> Column:
+    """A Theta summary of the column's non-null values, of 256 KB at most.
+
+    It can be intersected with another, and it depends only on the set of values, not on their order or repeats.
+    """
+    return F.theta_sketch_agg(sketch_key(column), SKETCH_LG_SLOTS)

@@ -22,7 +22,10 @@ CLICK_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 def parse_time(text: ColumnOrName) -> Column:
     """The instant that `YYYY-MM-DDTHH:MM:SS[.ffffff]` names in UTC; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(CLICK_TIME_LAYOUT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Reading a zone from every row is slow, and a session in UTC needs none. Spark decides this while planning.
+    session_is_utc = F.expr("date_format(timestamp_micros(0), 'VV') IN ('UTC', 'Etc/UTC')")
+    in_utc = F.when(session_is_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(CLICK_TIME_LAYOUT), in_utc.try_cast("timestamp"))
 
 
 def with_event_time(clicks: DataFrame) -> DataFrame:

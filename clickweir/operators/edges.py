@@ -1,8 +1,13 @@
 """Graphs as tables: edges are rows of `src` and `dst`, and anything said about a node is keyed by `node`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.storage import stored
+
+# Enough for a corridor of four billion nodes. Only a closed circle, which has no beginning, takes them all.
+MAX_DOUBLINGS = 32
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge as two directed rows, with its other columns."""
@@ -18,3 +23,21 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
         joined = rows.join(labels.select("node", "label").toDF(column, "_label"), column, "left")
         rows = joined.withColumn(column, F.coalesce("_label", column)).select(*names)
     return rows
+
+
+def shorten_corridors(links: DataFrame, **extended: Column) -> DataFrame:
+    """Where nodes with only one way in follow each other, link each straight from where that corridor begins.
+
+    A link doubles its reach in every pass by taking over the link `before` it. `extended` gives its new columns
+    from its own and those in the struct `before`.
+    """
+    links = stored(links)
+    entered_once = stored(links.groupBy("dst").count().where("count = 1"))
+    corridors = stored(links.join(entered_once, "dst", "left_semi"))
+    for _ in range(MAX_DOUBLINGS):
+        before = corridors.select(F.col("dst").alias("src"), F.struct("*").alias("before"))
+        longer = corridors.join(before, "src").withColumns({"src": F.col("before.src"), **extended}).drop("before")
+        if longer.isEmpty():
+            break
+        corridors = stored(corridors.join(before, "src", "left_anti").unionByName(longer))
+    return links.join(entered_once, "dst", "left_anti").unionByName(corridors)

@@ -153,8 +153,8 @@ class OrderedGroups:
 
     def _stand_ins(self, values: DataFrame, figures: Mapping[str, Running]) -> DataFrame:
         def summary(side: int, reach: Reach) -> Column:
-            others = (Running(f.function, name, reach).over(self.keys, [SLICE]).alias(name) for name, f in figures.items())
-            return F.struct(F.lit(side).alias("_side"), *others)
+            others = [Running(f.function, name, reach) for name, f in figures.items()]
+            return F.struct(F.lit(side).alias("_side"), *(f.over(self.keys, [SLICE]).alias(f.value) for f in others))
 
         totals = values.groupBy(SLICE, *self.keys).agg(*(f.function(name).alias(name) for name, f in figures.items()))
         sides = totals.withColumn("_sides", F.array(summary(-1, Reach.BEFORE), summary(1, Reach.AFTER)))

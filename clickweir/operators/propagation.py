@@ -1,21 +1,29 @@
 """Passing values along the links of a directed graph until they settle.
 
 Links are rows of `src` and `dst`. Nothing is gathered in one place: a step is a join and an aggregation,
-and the state is checkpointed every few steps.
+and the state is checkpointed after every block of steps.
+
+A value moves one link per step, and a crawler that pages through a long list leaves a corridor of as many
+links. So where values haven't settled after the usual number of steps, corridors are shortened and the
+steps begin again, this time without a limit.
 """
 
+from collections.abc import Iterable
 from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.edges import shorten_corridors
 from clickweir.operators.skew import hot_keys, is_among, shuffle_partitions
 from clickweir.session import side_session
 from clickweir.storage import checkpointed, stored
 
-# A multiple of two and three, so that short cycles look alike from one checkpoint to the next.
-STEPS_PER_CHECKPOINT = 6
+# A multiple of two and three, so that short cycles look alike from one block to the next.
+STEPS_PER_BLOCK = 6
+USUAL_BLOCKS_FOR_DISTANCES = 4
+USUAL_BLOCKS_FOR_TOTALS = 12
 # With fewer links than this, a task spends more time on starting than on working.
 MIN_LINKS_PER_TASK = 100_000
 # Every step has the same plan over the same partitions. There is nothing to adapt, to broadcast or to infer, and
@@ -65,18 +73,30 @@ class Links:
 
 def hop_distances(links: DataFrame, nodes: DataFrame, is_origin: Column) -> DataFrame:
     """The fewest `hops` from an origin to each `node` of `nodes` that can be reached, however far."""
+    origins = nodes.where(is_origin).select("node")
+    links = links.select("src", "dst", F.lit(1).cast("bigint").alias("length"))
+    distances = _distances(links, nodes, origins, range(USUAL_BLOCKS_FOR_DISTANCES))
+    if distances is None:
+        outbound = links.join(origins.toDF("dst"), "dst", "left_anti")
+        shortcuts = shorten_corridors(outbound, length=F.expr("length + before.length"))
+        distances = _distances(shortcuts, nodes, origins, count())
+    return stored(distances, nodes.sparkSession)
+
+
+def _distances(links: DataFrame, nodes: DataFrame, origins: DataFrame, blocks: Iterable[int]) -> DataFrame | None:
     # A link of length 0 from each node to itself carries its distance on, without a second join.
-    moves = links.select("src", "dst", F.lit(1).alias("length"))
-    stays = nodes.select("node", "node", F.lit(0))
-    state = nodes.where(is_origin).select("node", F.lit(0).alias("hops"))
-    target, fewest = F.col("dst").alias("node"), F.min(F.col("hops") + F.col("length")).alias("hops")
+    moves, stays = links.select("src", "dst", "length"), nodes.select("node", "node", F.lit(0))
+    state = origins.selectExpr("node", "0L AS hops", "true AS improved")
+    fewest, so_far = F.expr("min(hops + length)"), F.expr("min(hops) FILTER (WHERE length = 0)")
+    target, outcome = F.col("dst").alias("node"), [fewest.alias("hops"), (~fewest.eqNullSafe(so_far)).alias("improved")]
     with Links(moves.union(stays)) as graph:
-        for depth in count(1):
-            state = graph.leaving(state).where(f"length = 0 or hops = {depth - 1}").groupBy(target).agg(fewest)
-            if depth % STEPS_PER_CHECKPOINT == 0:
-                state = checkpointed(state)
-                if state.where(F.col("hops") == depth).isEmpty():
-                    return stored(state, nodes.sparkSession)
+        for _ in blocks:
+            for _ in range(STEPS_PER_BLOCK):
+                state = graph.leaving(state).where("length = 0 OR improved").groupBy(target).agg(*outcome)
+            state = checkpointed(state)
+            if state.where("improved").isEmpty():
+                return state.select("node", F.col("hops").cast("int"))
+    return None
 
 
 def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
@@ -86,23 +106,35 @@ def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFr
     every node. Amounts and weights mustn't be negative, and must fade out along every cycle. Each total is
     within the relative `tolerance` of its limit, and exactly 0 where no amount can arrive.
     """
+    links, sources = links.select("src", "dst", "weight"), sources.select("node", "amount")
+    totals = _totals(links, sources, tolerance, range(1, USUAL_BLOCKS_FOR_TOTALS + 1))
+    if totals is None:
+        shortcuts = shorten_corridors(
+            links.join(sources.toDF("dst", "amount"), "dst"),
+            weight=F.expr("weight * before.weight"),
+            amount=F.expr("amount + weight * before.amount"),
+        )
+        amounts = sources.union(shortcuts.select("dst", "amount")).groupBy("node").agg(F.max("amount").alias("amount"))
+        totals = _totals(shortcuts, stored(amounts), tolerance, count(1))
+    return stored(totals, sources.sparkSession)
+
+
+def _totals(links: DataFrame, sources: DataFrame, tolerance: float, blocks: Iterable[int]) -> DataFrame | None:
     # A link of weight 0 from each node to itself carries its total on, without a second join.
     moves = links.select("src", "dst", "weight", F.lit(False).alias("stays"))
     stays = sources.select("node", "node", F.lit(0.0), F.lit(True))
-    state = sources.select(
-        "node", "amount", F.col("amount").alias("total"), F.lit(None).cast("double").alias("gain")
-    )
+    state = sources.selectExpr("node", "amount", "amount AS total", "0D AS gain")
     target, arrivals = F.col("dst").alias("node"), _arrivals()
     with Links(moves.union(stays)) as graph:
-        for block in count(1):
+        for block in blocks:
             state = state.withColumns({"last_gain": F.col("gain"), "gain": F.lit(0.0)})
-            for _ in range(STEPS_PER_CHECKPOINT):
+            for _ in range(STEPS_PER_BLOCK):
                 state = graph.leaving(state).groupBy(target).agg(*arrivals)
             state = checkpointed(state)
             remainder = _remainder_factor(state, block, tolerance) if block > 1 else None
             if remainder is not None:
-                totals = state.select("node", (F.col("total") + remainder * F.col("gain")).alias("total"))
-                return stored(totals, sources.sparkSession)
+                return state.select("node", (F.col("total") + remainder * F.col("gain")).alias("total"))
+    return None
 
 
 def _arrivals() -> list[Column]:

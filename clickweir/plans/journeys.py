@@ -127,3 +127,18 @@ paths AS (
 SELECT back_3, back_2, back_1, count(*) AS conversions, sum(conversion_value) AS revenue
 FROM paths WHERE conversion_value > 0 GROUP BY ALL
 """
+
+
+def search_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term typed into the site's search, with how often it leads to an item."""
+    return journeys.search_performance(click_events(spark, data_dir))
+
+
+SEARCH_PERFORMANCE_SQL = f"""
+WITH {STEPS}
+SELECT regexp_extract(split_part(page_url, '#', 1), '[?&]q=([^&]*)', 1) AS term, count(*) AS searches,
+    count(*) FILTER (starts_with(next_page, '/item/')) AS item_views,
+    count(*) FILTER (regexp_matches(next_page, '^/find($|[?#])')) AS further_searches,
+    count(*) FILTER (next_page IS NULL) AS exits, 100 * item_views / searches AS success_rate
+FROM steps WHERE regexp_matches(page_url, '^/find($|[?#])') GROUP BY term
+"""

@@ -20,6 +20,7 @@ from clickweir.streaming import ingest, metrics, purchases, sessions
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import final_results, running
 
+# Defaults that suit the shop's recording: its last day, and the sale on that evening.
 SALE_START = datetime(2025, 4, 7, 17, tzinfo=UTC)
 UPTIME_BEFORE_STOP = timedelta(hours=2)
 SCORING_START = date(2025, 4, 7)

@@ -1,6 +1,6 @@
 """Plans that learn from the stored clicks.
 
-Those that predict learn only from clicks before a `cutoff` date, so they can be judged on what came after.
+Those that predict learn only from clicks before a `cutoff` date, so they can be evaluated on what came after.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from clickweir.functions.times import timed_before
 from clickweir.models import first_click, forecast, next_page, outliers, recommendations, segments
 from clickweir.sources.tables import click_events
 
+# By default, the last week of the shop's stored clicks is held out.
 HOLDOUT_START = date(2025, 3, 31)
 
 

@@ -101,6 +101,22 @@ FROM compared GROUP BY msg_partition
 """
 
 
+def lateness_tolerances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks a live job would leave out with each tolerance, from a minute to a day."""
+    return quality.lateness_tolerances(recorded_topic(data_dir).read(spark))
+
+
+LATENESS_TOLERANCES_SQL = f"""
+WITH {TOPIC}
+SELECT tolerance_minutes, count(t) AS clicks,
+    count(*) FILTER (t < received - to_minutes(tolerance_minutes)) AS too_late,
+    count(*) FILTER (t > received + to_minutes(tolerance_minutes)) AS too_early,
+    100 * (too_late + too_early) / nullif(clicks, 0) AS left_out_rate
+FROM (SELECT unnest([1, 5, 15, 60, 360, 1440]) AS tolerance_minutes) LEFT JOIN topic ON t IS NOT NULL
+GROUP BY tolerance_minutes
+"""
+
+
 def reconcile_topic_with_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the stored clicks and the topic agree."""
     messages = recorded_topic(data_dir).read(spark)

@@ -25,7 +25,7 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with some other settings, so that tuning one computation affects no other query."""
     side = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - side.conf.getAll.items())
-    for key, value in {**changed_since_start, **settings}.items():
-        side.conf.set(key, value)
+    for key, value in [*(spark.conf.getAll.items() - side.conf.getAll.items()), *settings.items()]:
+        if side.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
     return side

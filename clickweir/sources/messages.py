@@ -20,7 +20,7 @@ def timed_clicks(messages: DataFrame, fields: Sequence[str] = (), required: Sequ
     return timed(parse_messages(messages, ["timestamp", *required, *fields]), *required)
 
 
-def is_timely(tolerance_minutes: int | Column) -> Column:
+def is_timely(tolerance_minutes: int) -> Column:
     """Whether a click's time is within the tolerance of the broker's, either way; null for an untimed click."""
     return F.abs(micros_between(EVENT_TIME, "msg_timestamp")) <= tolerance_minutes * MINUTE
 

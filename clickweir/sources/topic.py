@@ -1,11 +1,12 @@
 """The click topic, on a Kafka cluster or in a folder. Both give rows of `MESSAGE_SCHEMA`."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ DEFAULT_TOPIC = "clickstream"
 BROKER_TIMESTAMP = 1
 # Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
 ROW_GROUP_BYTES = 4 << 20
+MIN_BYTES_PER_TASK = 512 << 10
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the lowest 33 bits.
 ROW_POSITION_MASK = (1 << 33) - 1
@@ -33,6 +35,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+        """At least the first `count` messages of each partition."""
+
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         """The messages as a stream, for the consumer that saves its progress in `progress_folder`."""
 
@@ -56,6 +61,19 @@ class KafkaTopic:
         options = self.consumer_options(spark, Start.EARLIEST) | {"endingOffsets": "latest"}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+        """A task reads one range of one partition in order, so it can stop early however large the topic is."""
+
+        def leading_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            missing = count
+            for batch in batches:
+                yield batch.slice(0, missing)
+                missing -= batch.num_rows
+                if missing <= 0:
+                    return
+
+        return self.read(spark).mapInArrow(leading_rows, MESSAGE_SCHEMA)
+
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         options = self.consumer_options(spark, start)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
@@ -96,13 +114,17 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+        """Files keep no order, so the first messages could be in any of them."""
+        return self.read(spark)
+
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         messages = reader.parquet(self._stream_path(spark))
         backlog = self._backlog(spark, progress_folder, Start(start))
-        return messages.where(~F.col("_metadata.file_name").isin(backlog)) if backlog else messages
+        return self._spread(messages.where(~F.col("_metadata.file_name").isin(backlog)) if backlog else messages)
 
     def publish(self, values: DataFrame) -> None:
         """Each task writes one topic partition, so offsets need no shuffle."""
@@ -133,6 +155,13 @@ class FolderTopic:
         folder, name = posixpath.split(self.path)
         return posixpath.join(folder, f"{{{name}}}")
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """A recording in one small file would be parsed by a task or two, so it is dealt out over more."""
+        recording = SharedPath(messages.sparkSession, self.path)
+        size = recording.size() if recording.is_file() else 0
+        tasks = min(size // MIN_BYTES_PER_TASK, messages.sparkSession.sparkContext.defaultParallelism)
+        return messages.repartition(tasks, "msg_offset") if tasks > 2 * (1 + size // ROW_GROUP_BYTES) else messages
+
     def _backlog(self, spark: SparkSession, progress_folder: str, start: Start) -> list[str]:
         """The files that this consumer skips. Its first start decides that once and for all."""
         record = f"{progress_folder}/backlog"

@@ -25,6 +25,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def glob(self) -> list[str]:
         """The paths that match this one, read as a pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]

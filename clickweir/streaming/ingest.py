@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.functions.click_json import encode_click
 from clickweir.functions.times import EVENT_TIME, utc_date
@@ -15,9 +14,10 @@ from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
 from clickweir.sinks.dated import EVENT_DATE
 from clickweir.sources.messages import parse_messages, raw_messages, typed_clicks, validate_messages
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.supervision import LiveOutput, start_together
+from clickweir.streaming.supervision import LiveOutput, run_until_stopped, start_together
 
 VALUE_VIEW_REFRESH_SECONDS = 10
+TAIL_SECONDS = 30
 
 
 def start_tail(consumer: Consumer, values_only: bool = False) -> LiveOutput:
@@ -25,9 +25,9 @@ def start_tail(consumer: Consumer, values_only: bool = False) -> LiveOutput:
     return consumer.append(*_tail(consumer, values_only))
 
 
-def show_tail(consumer: Consumer, values_only: bool = False) -> StreamingQuery:
-    """Like `start_tail`, but on the console."""
-    return consumer.show(*_tail(consumer, values_only))
+def show_tail(consumer: Consumer, seconds: float = TAIL_SECONDS, values_only: bool = False) -> None:
+    """Print the rows of `start_tail` on the console instead, and stop cleanly after a set time."""
+    run_until_stopped([consumer.show(*_tail(consumer, values_only))], seconds)
 
 
 def _tail(consumer: Consumer, values_only: bool) -> tuple[str, DataFrame, int]:

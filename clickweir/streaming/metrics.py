@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.analytics.windows import BOUNCE_RATE, LIVE_METRICS, WINDOW_COLUMNS, WindowMetric, flatten_window
 from clickweir.functions.measures import bounces, percent
-from clickweir.functions.sketches import distinct_sketch
+from clickweir.functions.sketches import set_sketch
 from clickweir.functions.times import EVENT_TIME
 from clickweir.operators.ranking import top_per_group
 from clickweir.schema import CLICK_FIELDS, CORE_FIELDS, MESSAGE_ID
@@ -59,8 +59,8 @@ def start_unique_visitors(consumer: Consumer, minutes: int = 5) -> LiveOutput:
     windows = consumer.clicks(["user_id", "session_id"]).groupBy(F.window(EVENT_TIME, f"{minutes} minutes"))
     estimates = windows.agg(
         F.count("*").alias("clicks"),
-        F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users"),
-        F.hll_sketch_estimate(distinct_sketch("session_id")).alias("sessions"),
+        F.theta_sketch_estimate(set_sketch("user_id")).alias("users"),
+        F.theta_sketch_estimate(set_sketch("session_id")).alias("sessions"),
     )
     return consumer.maintain("unique_visitors", flatten_window(estimates), ["window_start"])
 

@@ -19,7 +19,7 @@ from clickweir.functions.times import (
 from clickweir.operators.ordering import OrderedGroups, Reach, Running
 from clickweir.operators.skew import hot_keys
 from clickweir.sinks.dated import EVENT_DATE, append_by_date
-from clickweir.storage import cached
+from clickweir.storage import cached, checkpointed
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import LiveOutput
 
@@ -96,8 +96,8 @@ class _BasketWatch:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            fresh = batch.where("is_basket or converts")
-            # The log is read as a set, so a batch that is logged twice does no harm.
+            fresh = checkpointed(batch.where("is_basket or converts").distinct())
+            # Repeated signals change no basket, so a batch that is logged twice does no harm.
             append_by_date(fresh, self.log_path)
             self.baskets.upsert(self._baskets_near(fresh), batch_id)
             times = self.clock.read().union(batch.select(EVENT_TIME))
@@ -114,7 +114,7 @@ class _BasketWatch:
         reach = F.sequence(utc_date("period"), utc_date(shift_time("period", 2 * self.patience)))
         days = distinct_dates(touched.select(F.explode(reach).alias(EVENT_DATE)))
         log = self.spark.read.schema(fresh.schema).parquet(self.log_path).where(F.col(EVENT_DATE).isin(days))
-        nearby = self._in_periods(log.distinct()).join(touched, touched.columns, "left_semi")
+        nearby = self._in_periods(log).join(touched, touched.columns, "left_semi")
 
         periods = OrderedGroups.of(nearby, touched.columns, [EVENT_TIME, "converts"], hot_keys(fresh, "session_id"))
         upcoming = Running(F.min, F.when(F.col("converts"), F.col(EVENT_TIME)), Reach.ONWARDS)

@@ -1,5 +1,6 @@
 """Starting, watching and stopping running queries, so that none fails unseen and none is left behind."""
 
+import signal
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -55,6 +56,19 @@ def supervise(queries: Sequence[StreamingQuery], seconds: float | None = None, s
             time.sleep(POLL_SECONDS)
 
 
+def run_until_stopped(queries: Sequence[StreamingQuery], seconds: float | None = None) -> None:
+    """Like `supervise`, for a program's main thread: Ctrl-C and SIGTERM stop the queries cleanly.
+
+    PySpark's own answer to an interrupt is to cancel all work, which would make them fail.
+    """
+    stop = Event()
+    with ExitStack() as at_end:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            usual_handler = signal.signal(number, lambda *_: stop.set())
+            at_end.callback(signal.signal, number, usual_handler)
+        supervise(queries, seconds, stop)
+
+
 def final_results(outputs: Sequence[LiveOutput]) -> list[DataFrame]:
     """Wait until all queries end, as they do when catching up, and read their outputs."""
     supervise([output.query for output in outputs])

@@ -9,6 +9,9 @@ from clickweir.operators import skew
 from clickweir.session import session_defaults
 from tests.samples import write_awkward_folder, write_data_folder
 
+# The tests run many short queries, which never repay the time of the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
@@ -38,7 +41,7 @@ def shop_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop_data() -> str:
-    """Ten times as much, which is enough to judge a model."""
+    """Ten times as much, which is enough to evaluate a model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -18,7 +18,8 @@ from clickweir.schema import CLICK_SCHEMA, CORE_FIELDS, HISTORY_LINE_SCHEMA, LEG
 START = datetime(2025, 3, 8)
 
 PAGES = ["/", "/basket", "/pay", "/pay/done", "/item/1", "/item/2", "/item/3?tag=a#top", "/find?q=ü", "/Basket"]
-ODD_PAGES = ["", None, "/\U0001f6d2", "/～", '/"quoted"\\\n']
+ODD_PAGES = ["", None, "/\N{SHOPPING TROLLEY}", "/\N{FULLWIDTH TILDE}", '/"quoted"\\\n']
+CITIES = ["Northtown", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}", "Southtown", " Southtown", "", None]
 REFERRERS = ["direct", "direct", "newsletter", "a.example", "b.example", "Direct", "", None]
 UNREADABLE_TIMES = [None, "", "yesterday", "2025-02-30T10:00:00", "2025-03-08 10:00:00", "2025-03-08T10:00:00Z"]
 BROKEN_TEXTS = ["", "  \t", "# comment", "<html>", "[1, 2]", "null", "7", '{"user_id": "cut', '{"id": 1} and more']
@@ -142,7 +143,7 @@ def _awkward_timeline() -> list[tuple[float, dict]]:
                 user_agent=rng.choice([f"Browser/{len(user)}"] * 5 + ["", None]),
                 ip_address=rng.choice([address] * 9 + ["", None]),
                 country=rng.choice(["XA", "XB", "xa", None]),
-                city=rng.choice(["Northtown", "Café", "Café", "Southtown", " Southtown", "", None]),
+                city=rng.choice(CITIES),
                 device_type=rng.choice(["desktop", "mobile", "tablet", "TV", "", None]),
                 duration_seconds=rng.choice([rng.randint(5, 300)] * 6 + [0, -1, 2**31 - 1, None]),
                 is_bounce=rng.choice([True, False, False, None]),

@@ -42,7 +42,7 @@ def test_an_interrupt_stops_the_live_analysis_cleanly(run, monkeypatch):
         supervise(queries, *limits)
 
     watched, handler = [], signal.getsignal(signal.SIGINT)
-    monkeypatch.setattr(cli, "supervise", supervise_until_interrupted)
+    monkeypatch.setattr("clickweir.streaming.supervision.supervise", supervise_until_interrupted)
     run("live analysis --topic-folder ~/topic --output ~/job")
     assert [query.exception() for query in watched] == [None] * 3
     assert signal.getsignal(signal.SIGINT) is handler
@@ -52,13 +52,15 @@ def test_batch_commands_write_their_tables(spark, run, tmp_path):
     (tmp_path / "history").mkdir()
     (tmp_path / "history" / "a.json").write_text('{"timestamp": "2025-03-01T10:00:00", "page_url": "/old"}\n')
     write_table(tmp_path / "legacy", [click(0, "/a")], LEGACY_CLICK_SCHEMA)
+    assert "/a" in run("analyze ~/legacy ~/out --parquet")
     assert "/old" in run("analyze ~/history ~/out")
     run("page-totals ~/history ~/out")
     run("backfill ~/click_events.parquet ~/out --table page-summaries --dates 2025-03-08")
     run("merge ~/out/store --topic-folder ~/topic")
     run("unify ~/click_events.parquet ~/history ~/legacy ~/out")
     run("query page_transitions ~ --output ~/out/moves")
-    sizes = {"entry_pages": 1, "daily_page_totals/*": 1, "page_summaries": 2, "store": 3, "unified_clicks": 4, "moves": 2}
+    sizes = {"entry_pages": 1, "daily_page_totals/*": 1, "page_summaries": 2}
+    sizes |= {"store": 3, "unified_clicks": 4, "moves": 2}
     assert {table: spark.read.parquet(f"{tmp_path}/out/{table}").count() for table in sizes} == sizes
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from clickweir.plans import estimates
 from clickweir.plans.live_jobs import stream_unique_visitors
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import UNREADABLE_TIMES, awkward_clicks, click, message, write_data_folder
 
 
@@ -105,3 +105,8 @@ def test_live_unique_visitors(spark, clicks, data):
     for start, rows in windows.items():
         users, sessions = (about_distinct(row[field] for row in rows) for field in ("user_id", "session_id"))
         assert found[start] == (start + length, len(rows), users, sessions)
+
+
+def test_order_and_repeats_do_not_move_live_estimates(spark, clicks, data, tmp_path):
+    again = write_data_folder(tmp_path, messages=[message(*pair) for pair in enumerate(clicks[::-7] + clicks[::-1])])
+    assert_same_rows(*(stream_unique_visitors(spark, folder).drop("clicks") for folder in (data, again)))

@@ -63,7 +63,8 @@ def success_chances(counts: dict, without: str | None = None) -> dict:
 
 
 def test_page_rank_is_the_long_run_share_of_a_random_walk(spark, small_keys_are_hot):
-    walks = [[page for page, _ in groupby(c["page_url"] for c in rows)] for rows in journeys(hard_site(), "session_id", "page_url")]
+    sessions = journeys(hard_site(), "session_id", "page_url")
+    walks = [[page for page, _ in groupby(row["page_url"] for row in rows)] for rows in sessions]
     moves, pages = step_counts(walks), {page for walk in walks for page in walk}
     scores = dict.fromkeys(pages, 1 / len(pages))
     for _ in range(300):
@@ -112,16 +113,26 @@ def test_removal_effects_equal_walks_without_each_source(spark, small_keys_are_h
 def test_attribution_copes_with_more_sources_than_one_block_holds(spark):
     clicks = []
     for n in range(700):
-        clicks += [click(0, user_id=f"u{n}", referrer=f"{n}.example"), click(1, user_id=f"u{n}", conversion_value=n % 2)]
+        clicks.append(click(0, user_id=f"u{n}", referrer=f"{n}.example"))
+        clicks.append(click(1, user_id=f"u{n}", conversion_value=n % 2))
     effects = attribution.markov_attribution(frame(spark, clicks)).select("referrer", "removal_effect")
     assert_same_rows(effects, [("direct", 1.0)] + [(f"{n}.example", 1 / 700) for n in range(700)])
 
 
 def test_click_depth_has_no_limit_and_links_chain_across_sessions(spark):
-    pages = ["/"] + [f"/{depth}" for depth in range(1, 20)]
-    clicks = [row for here, there in pairwise(pages) for row in session(here, [here, there])]
-    depths = click_depth(frame(spark, clicks + session("one way", ["/outside", "/"])))
-    assert_same_rows(depths, [(page, depth) for depth, page in enumerate(pages)] + [("/outside", None)])
+    pages = ["/"] + [f"/list?page={number}" for number in range(1, 3000)]
+    clicks = [row for here, there in pairwise([*pages, "/"]) for row in session(here, [here, there])]
+    clicks += session("skips ten", [pages[1000], pages[1011]]) + session("one way", ["/outside", "/"])
+    expected = [(page, number - 10 * (number > 1010)) for number, page in enumerate(pages)]
+    assert_same_rows(click_depth(frame(spark, clicks)), [*expected, ("/outside", None)])
+
+
+def test_conversion_probability_reaches_back_through_a_very_long_corridor(spark):
+    pages = [f"/list?page={number}" for number in range(1000)]
+    clicks = session("crawl", pages, converts=True) + session("leaves", [pages[700]])
+    clicks += session("buys", [pages[300]], converts=True)
+    chances = page_conversion_probability(frame(spark, clicks)).select("page_url", "probability")
+    assert_same_rows(chances, zip(pages, [0.75] * 301 + [0.5] * 400 + [1.0] * 299), tolerance=1e-2)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

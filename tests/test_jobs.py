@@ -42,9 +42,9 @@ def first_cells(printed: str) -> dict[str, list[str]]:
 
 def test_the_analysis_prints_each_report_in_order_and_a_rerun_replaces_it(spark, tmp_path, deliver, capsys):
     clicks = [
-        click(n * 3600, f"/{n}", session_id=f"{n}-{copy}", referrer=f"r{n}", device_type=f"d{n}", conversion_value=value)
+        click(n * 3600, f"/{n}", session_id=f"{n}-{k}", referrer=f"r{n}", device_type=f"d{n}", conversion_value=value)
         for n in range(30)
-        for copy, value in enumerate([n + 1] + [0] * n)
+        for k, value in enumerate([n + 1] + [0] * n)
     ]
     run_batch_analysis(spark, deliver("a.json", clicks), str(tmp_path / "reports"))
     assert first_cells(capsys.readouterr().out) == {
@@ -106,4 +106,5 @@ def test_unified_clicks_keep_their_first_source_and_long_durations(spark, tmp_pa
     assert_same_rows(unify_clicks(sources, str(tmp_path)), [(DATES[0], "new", 1, 1, 0.0), (DATES[0], "old", 1, 1, 0.0)])
     table = spark.read.parquet(str(tmp_path / "unified_clicks"))
     assert table.columns == [*CLICK_FIELDS, "source"]
-    assert_same_rows(table.select("source", "city", "duration_seconds"), [("new", "Northtown", 10), ("old", None, 2**40)])
+    kept = table.select("source", "city", "duration_seconds")
+    assert_same_rows(kept, [("new", "Northtown", 10), ("old", None, 2**40)])

@@ -46,13 +46,18 @@ def test_the_start_position_applies_only_to_the_first_start(consumer, send, star
 def test_a_late_joiner_accounts_for_everything_after_its_start(spark, tmp_path):
     arrivals = [(-1, click()), (0, click()), (60, "cut {"), (7200, click()), (9000, click())]
     messages = [message(offset, value, received) for offset, (received, value) in enumerate(arrivals)]
-    report = stream_start_from_latest(spark, write_data_folder(tmp_path, messages=messages), messages[1]["msg_timestamp"])
+    data = write_data_folder(tmp_path, messages=messages)
+    report = stream_start_from_latest(spark, data, joins_at=messages[1]["msg_timestamp"])
     assert rows_of(report) == [(0, 4, 3, 1, 4)]
 
 
 def test_each_output_has_its_own_default_pace(consumer, monkeypatch):
+    def note_pace(writer, **pace):
+        paces.append(pace)
+        return trigger(writer, **pace)
+
     paces, trigger = [], DataStreamWriter.trigger
-    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **when: paces.append(when) or trigger(writer, **when))
+    monkeypatch.setattr(DataStreamWriter, "trigger", note_pace)
     outputs = [*metrics.start_live_analysis(consumer), metrics.start_page_counts(consumer)]
     outputs += [ingest.start_tail(consumer, values_only=True), ingest.start_tail(consumer)]
     assert all(output.query.isActive for output in outputs)

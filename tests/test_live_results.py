@@ -83,7 +83,8 @@ def test_closed_windows_are_written_once_and_forgotten(run, awkward_data):
     closed, set_aside = run(metrics.start_closed_windows)
     assert_matches_sql(closed.read(), awkward_data, statement_of("stream_closed_windows"))
     assert rows_in_state(closed) < 20
-    untimely = f"WITH {TOPIC} SELECT msg_partition, msg_offset, received, {FIELD_LIST}, t FROM topic WHERE NOT {IS_TIMELY}"
+    untimely = f"""WITH {TOPIC} SELECT msg_partition, msg_offset, received, {FIELD_LIST}, t FROM topic
+        WHERE NOT {IS_TIMELY}"""
     assert_same_rows(set_aside.read(), sql_rows(awkward_data, untimely))
 
 
@@ -99,7 +100,8 @@ def test_every_message_is_archived_by_date_or_quarantined_as_it_came(run, awkwar
         WHERE t NOTNULL AND user_id NOTNULL"""
     others = f"WITH {TOPIC} SELECT msg_partition, msg_offset, msg_value FROM topic WHERE t ISNULL OR user_id ISNULL"
     assert_same_rows(archive.read(), sql_rows(awkward_data, usable))
-    assert_same_rows(quarantine.read().select("msg_partition", "msg_offset", "msg_value"), sql_rows(awkward_data, others))
+    quarantined = quarantine.read().select("msg_partition", "msg_offset", "msg_value")
+    assert_same_rows(quarantined, sql_rows(awkward_data, others))
     assert (tmp_path / "job" / "click_archive" / f"event_date={START.date()}").is_dir()
 
 
@@ -118,7 +120,8 @@ def test_an_alert_needs_enough_visits_and_more_than_twice_the_usual_rate(spark,
 
 
 def test_a_late_click_joins_two_visits(run):
-    [visits] = run(sessions.start_user_visits, [[message(0, click(0)), message(1, click(3600))], [message(2, click(1800))]])
+    apart, between = [message(0, click(0)), message(1, click(3600))], [message(2, click(1800))]
+    [visits] = run(sessions.start_user_visits, [apart, between])
     assert rows_of(visits.read()) == [("ann", at(0), at(3600), 3, 0.0)]
 
 

@@ -71,7 +71,8 @@ def test_scores_ignore_what_is_only_known_afterwards(spark):
     ]
     hindsight = {"conversion_value": 99.0, "is_bounce": True, "duration_seconds": 1}
     altered = [row | hindsight if is_later(row) else row for row in clicks]
-    first, second = (rows_of(first_click.backtest(frame(spark, rows), "converted", CUTOFF)) for rows in (clicks, altered))
+    first = rows_of(first_click.backtest(frame(spark, clicks), "converted", CUTOFF))
+    second = rows_of(first_click.backtest(frame(spark, altered), "converted", CUTOFF))
     assert_same_rows([row[:2] for row in first], [row[:2] for row in second], tolerance=1e-6)
     assert {"unseen", "blank"} <= {session for session, score, _ in first if 0 < score < 1}
 
@@ -128,14 +129,15 @@ def test_recommendations_beat_the_most_viewed_items(spark, large_shop_data):
 def test_recommendations_follow_taste_and_run_out_only_with_the_catalogue(spark, small_keys_are_hot):
     histories = {f"cook{n}": "abc" for n in range(9)} | {f"rider{n}": "xyz" for n in range(4)}
     histories |= {"new rider": "x", "nearly all": "abcxy", "crawler": "abcxyz" * 5, None: "q"}
-    clicks = [click(n, f"/item/{item}", user_id=user) for user, items in histories.items() for n, item in enumerate(items)]
+    clicks = [click(n, f"/item/{item}", user_id=user) for user in histories for n, item in enumerate(histories[user])]
     offered = recommendations_by_user(recommend_item_pages(frame(spark, clicks + [click(None, "/item/u")]), 3))
     assert offered["new rider"] == ["/item/y", "/item/z", "/item/a"]
     assert offered["nearly all"] == ["/item/z"] and "crawler" not in offered
 
 
 def test_the_forecast_beats_last_week_and_the_mean(spark, large_shop_data):
-    counts = Counter(dict(sql_rows(large_shop_data, f"WITH {CLICKS} SELECT date_trunc('hour', t), count(*) FROM clicks GROUP BY 1")))
+    by_hour = f"WITH {CLICKS} SELECT date_trunc('hour', t), count(*) FROM clicks GROUP BY 1"
+    counts = Counter(dict(sql_rows(large_shop_data, by_hour)))
     hours, real, forecast = zip(*sorted(rows_of(predictions.forecast_hourly_traffic(spark, large_shop_data))))
     assert len(hours) == 168 and list(real) == [counts[hour] for hour in hours] and min(forecast) >= 0
 
@@ -170,14 +172,15 @@ def test_segments_are_compact_and_all_used(spark, shop_data):
 
 def test_equal_visitors_share_a_segment(spark):
     clicks = [click(user_id=user, session_id=None, is_bounce=None) for user in ("ann", "bo", "cy", None)]
-    assert_same_rows(segment_visitors(frame(spark, clicks)), [(user, 1, 0, 0.0, 0.0, 0) for user in ("ann", "bo", "cy")])
+    expected = [(user, 1, 0, 0.0, 0.0, 0) for user in ("ann", "bo", "cy")]
+    assert_same_rows(segment_visitors(frame(spark, clicks)), expected)
 
 
 def test_planted_oddities_are_the_most_unusual_sessions(spark):
     clicks = [
-        click(step * (20 + n % 40), f"/{step}", session_id=f"s{n}", duration_seconds=20 + n % 37, conversion_value=n % 3)
+        click(k * (20 + n % 40), f"/{k}", session_id=f"s{n}", duration_seconds=20 + n % 37, conversion_value=n % 3)
         for n in range(400)
-        for step in range(1 + n % 7)
+        for k in range(1 + n % 7)
     ]
     clicks += [click(step / 10, f"/{step}", session_id="scraper", duration_seconds=30) for step in range(900)]
     clicks += [click(session_id="refund", duration_seconds=30, conversion_value=-1e7), click(None, session_id=None)]

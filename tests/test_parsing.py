@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickweir.analytics.quality import infer_history_schema, rejected_messages
 from clickweir.functions.times import parse_time, utc_date, utc_hour, utc_weekday, with_event_time
 from clickweir.schema import CLICK_FIELDS, CORE_FIELDS, MESSAGE_SCHEMA
+from clickweir.session import side_session
 from clickweir.sources.history import read_history
 from clickweir.sources.messages import parse_messages, raw_messages
 from tests.compare import assert_same_rows, rows_of
@@ -78,7 +79,8 @@ def test_fields_agree_with_a_plain_json_parser(spark, fields):
 
 
 def test_invalid_bytes_become_replacement_characters(spark):
-    values = [b'{"city": "%s"}' % city for city in (b"Caf\xe9", b"\xff\xfe", b"\xe2\x82", b"\xf0\x9f\x9b x", b"\xc0\xaf")]
+    cities = [b"Caf\xe9", b"\xff\xfe", b"\xe2\x82", b"\xf0\x9f\x9b x", b"\xc0\xaf"]
+    values = [b'{"city": "%s"}' % city for city in cities]
     messages = as_messages(spark, values)
     texts = [value.decode(errors="replace") for value in values]
     assert_same_rows(raw_messages(messages).select("value_text"), [(text,) for text in texts])
@@ -91,8 +93,10 @@ def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
     assert_same_rows(rejected_messages(as_messages(spark, values)).select("msg_offset", "reason"), expected)
 
 
-def test_only_real_times_in_the_exact_layout_are_read(spark):
-    days = ["2025-03-09", "2024-02-29", "2025-02-29", "1969-12-31", "0000-01-01", "2025-13-01", "2025-3-9", "+2025-03-09"]
+@pytest.mark.parametrize("zone", ["UTC", "America/St_Johns", "Europe/Lisbon"])
+def test_only_real_times_in_the_exact_layout_are_read(spark, zone):
+    days = ["2025-03-09", "2024-02-29", "2025-02-29", "2025-07-01", "1969-12-31", "0000-01-01", "2025-13-01"]
+    days += ["2025-3-9", "+2025-03-09"]
     times = ["T02:30:00", "T23:59:59.999999", "T00:00:00.5", "T24:00:00", "T10:60:00", "T10:00:60", "T10:00", ""]
     times += ["T10:00:00.", "T10:00:00.1234567", "T10:00:00Z", "T10:00:00\n", " 10:00:00", "T10:00:0٣"]
 
@@ -104,7 +108,8 @@ def test_only_real_times_in_the_exact_layout_are_read(spark):
             return None
 
     texts = [day + time for day in days for time in times]
-    clicks = frame(spark, (click(timestamp=text) for text in texts))
+    session = side_session(spark, {"spark.sql.session.timeZone": zone})
+    clicks = frame(session, (click(timestamp=text) for text in texts))
     assert_same_rows(clicks.select("timestamp", parse_time("timestamp")), [(text, read(text)) for text in texts])
 
 

@@ -6,9 +6,10 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from clickweir.analytics.quality import peek_topic
 from clickweir.plans.batch_jobs import publish_click_messages
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
-from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, publish_clicks
+from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, from_kafka_records, publish_clicks
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.samples import START, awkward_clicks, click, frame, write_data_folder
 
@@ -42,8 +43,8 @@ def test_messages_have_no_key_and_never_reuse_an_offset(spark, tmp_path):
     ("reader", "read", "offsets"),
     [
         ("read", KAFKA.read, {"startingOffsets": "earliest", "endingOffsets": "latest"}),
-        ("readStream", lambda session: KAFKA.stream(session, "unused"), {"startingOffsets": "latest"}),
-        ("readStream", lambda session: KAFKA.stream(session, "unused", Start.EARLIEST), {"startingOffsets": "earliest"}),
+        ("readStream", lambda spark: KAFKA.stream(spark, "unused"), {"startingOffsets": "latest"}),
+        ("readStream", lambda spark: KAFKA.stream(spark, "unused", Start.EARLIEST), {"startingOffsets": "earliest"}),
     ],
 )
 def test_kafka_is_asked_for_the_topic_and_its_records_become_messages(spark, reader, read, offsets):
@@ -63,6 +64,21 @@ def test_kafka_is_asked_for_the_topic_and_its_records_become_messages(spark, rea
     connector.return_value.options.assert_called_once_with(**expected, **offsets, **KAFKA.options)
 
 
+def test_a_peek_at_kafka_ends_however_long_the_topic_is(spark, monkeypatch):
+    endless = spark.range(0, 10**15, 10, numPartitions=2).selectExpr(
+        "id AS offset",
+        "spark_partition_id() AS partition",
+        "'clickstream' AS topic",
+        "binary(NULL) AS key",
+        "binary('{}') AS value",
+        "now() AS timestamp",
+        "1 AS timestampType",
+    )
+    monkeypatch.setattr(KafkaTopic, "read", lambda topic, spark: from_kafka_records(endless))
+    peeked = peek_topic(KAFKA.read_start(spark, 3), 3).select(*MESSAGE_ID, "position")
+    assert rows_of(peeked) == [(0, 0, 1), (1, 10**15 // 2, 1), (0, 10, 2)]
+
+
 def test_kafka_is_sent_the_values_alone():
     values = MagicMock()
     KAFKA.publish(values)
