@@ -103,7 +103,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def peek(spark: SparkSession, args: Namespace) -> None:
     """Print the first messages of the topic."""
-    peek_topic(_topic(args).read_start(spark, args.count), args.count).show(args.count, truncate=False)
+    peek_topic(_topic(args).read_start(spark), args.count).show(args.count, truncate=False)
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:

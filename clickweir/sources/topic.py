@@ -1,21 +1,21 @@
 """The click topic, on a Kafka cluster or in a folder. Both give rows of `MESSAGE_SCHEMA`."""
 
 import posixpath
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import encode_click
 from clickweir.schema import MESSAGE_SCHEMA
-from clickweir.storage import SharedPath, appending
+from clickweir.storage import SharedPath, appending, scratch_folder
 
 DEFAULT_TOPIC = "clickstream"
 BROKER_TIMESTAMP = 1
+OFFSETS_PER_PEEK = 100_000
 # Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
 ROW_GROUP_BYTES = 4 << 20
 MIN_BYTES_PER_TASK = 512 << 10
@@ -35,8 +35,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
-        """At least the first `count` messages of each partition."""
+    def read_start(self, spark: SparkSession) -> DataFrame:
+        """At least the earliest messages of each partition."""
 
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         """The messages as a stream, for the consumer that saves its progress in `progress_folder`."""
@@ -61,18 +61,18 @@ class KafkaTopic:
         options = self.consumer_options(spark, Start.EARLIEST) | {"endingOffsets": "latest"}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
-    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
-        """A task reads one range of one partition in order, so it can stop early however large the topic is."""
-
-        def leading_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            missing = count
-            for batch in batches:
-                yield batch.slice(0, missing)
-                missing -= batch.num_rows
-                if missing <= 0:
-                    return
-
-        return self.read(spark).mapInArrow(leading_rows, MESSAGE_SCHEMA)
+    def read_start(self, spark: SparkSession) -> DataFrame:
+        """Takes one micro-batch, which the connector shares out over all partitions, however large the topic is."""
+        folder = scratch_folder(spark, "peek")
+        limited = replace(self, options={**self.options, "maxOffsetsPerTrigger": str(OFFSETS_PER_PEEK)})
+        writer = limited.stream(spark, folder, Start.EARLIEST).writeStream.trigger(availableNow=True)
+        query = writer.start(f"{folder}/messages", "parquet", checkpointLocation=f"{folder}/progress")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(1):
+                pass
+        finally:
+            query.stop()
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/messages")
 
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         options = self.consumer_options(spark, start)
@@ -114,7 +114,7 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+    def read_start(self, spark: SparkSession) -> DataFrame:
         """Files keep no order, so the first messages could be in any of them."""
         return self.read(spark)
 

@@ -9,9 +9,9 @@ import pytest
 from clickweir.analytics.quality import peek_topic
 from clickweir.plans.batch_jobs import publish_click_messages
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
-from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, from_kafka_records, publish_clicks
+from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, publish_clicks
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.samples import START, awkward_clicks, click, frame, write_data_folder
+from tests.samples import START, awkward_clicks, click, frame, message, write_data_folder, write_table
 
 # A made-up broker; nothing connects to it.
 KAFKA = KafkaTopic("broker.example:9092", options={"kafka.security.protocol": "SSL"})
@@ -64,19 +64,17 @@ def test_kafka_is_asked_for_the_topic_and_its_records_become_messages(spark, rea
     connector.return_value.options.assert_called_once_with(**expected, **offsets, **KAFKA.options)
 
 
-def test_a_peek_at_kafka_ends_however_long_the_topic_is(spark, monkeypatch):
-    endless = spark.range(0, 10**15, 10, numPartitions=2).selectExpr(
-        "id AS offset",
-        "spark_partition_id() AS partition",
-        "'clickstream' AS topic",
-        "binary(NULL) AS key",
-        "binary('{}') AS value",
-        "now() AS timestamp",
-        "1 AS timestampType",
-    )
-    monkeypatch.setattr(KafkaTopic, "read", lambda topic, spark: from_kafka_records(endless))
-    peeked = peek_topic(KAFKA.read_start(spark, 3), 3).select(*MESSAGE_ID, "position")
-    assert rows_of(peeked) == [(0, 0, 1), (1, 10**15 // 2, 1), (0, 10, 2)]
+@pytest.mark.parametrize(("length", "offsets"), [(0, []), (300, [0])])
+def test_a_peek_at_kafka_ends_without_reading_the_whole_topic(spark, tmp_path, monkeypatch, length, offsets):
+    def stream_from_folder(topic, *position):
+        assert "maxOffsetsPerTrigger" in topic.options
+        return FolderTopic(str(tmp_path), max_bytes_per_batch=1).stream(*position)
+
+    write_table(tmp_path, [message(offset, click()) for offset in range(length)], MESSAGE_SCHEMA, files=length)
+    monkeypatch.setattr(KafkaTopic, "stream", stream_from_folder)
+    start = KAFKA.read_start(spark)
+    assert start.count() < 150
+    assert [row.msg_offset for row in peek_topic(start, 1).collect()] == offsets
 
 
 def test_kafka_is_sent_the_values_alone():
