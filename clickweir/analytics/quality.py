@@ -9,7 +9,7 @@ from clickweir.functions.click_json import json_objects, utf8_text
 from clickweir.functions.measures import percent, sum_where
 from clickweir.functions.times import (
     EVENT_TIME,
-    distinct_dates,
+    on_dates_of,
     parse_time,
     seconds_between,
     timed,
@@ -169,7 +169,7 @@ def reconcile_topic_with_clicks(messages: DataFrame, clicks: DataFrame) -> DataF
     """
     day = utc_date().alias("event_date")
     on_topic = stored(timed_clicks(messages, CLICK_FIELDS).select(day, *CLICK_FIELDS))
-    covered = F.col("event_date").isin(distinct_dates(on_topic))
+    covered = on_dates_of(on_topic)
     in_store = (
         timed(clicks)
         .withColumn("event_date", day)

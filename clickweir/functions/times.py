@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.columns import ColumnOrName, all_present, as_column, evaluated_once
 
 EVENT_TIME = "event_timestamp"
+EVENT_DATE = "event_date"
 
 # Lengths of time in microseconds, the resolution of a Spark timestamp.
 SECOND = 1_000_000
@@ -87,6 +88,10 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / SECOND
 
 
-def distinct_dates(rows: DataFrame, day: ColumnOrName = "event_date") -> list[date]:
-    """The dates that occur in `rows`, for pruning another table. The calendar bounds the list."""
-    return sorted(row[0] for row in rows.select(day).distinct().dropna().collect())
+def on_dates_of(rows: DataFrame) -> Column:
+    """True where `event_date` is one that occurs in `rows`, for pruning another table.
+
+    The calendar bounds the list. It holds day numbers, because a broken clock can name a date that Python can't.
+    """
+    day = F.unix_date(EVENT_DATE)
+    return day.isin(sorted(number for (number,) in rows.select(day).distinct().dropna().collect()))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from clickweir.analytics.estimates import daily_page_summaries
 from clickweir.analytics.windows import all_window_metrics
-from clickweir.functions.times import utc_date
-from clickweir.sinks.dated import EVENT_DATE, replace_dates
+from clickweir.functions.times import EVENT_DATE, utc_date
+from clickweir.sinks.dated import replace_dates
 
 
 def backfill_window_metrics(clicks: DataFrame, output_folder: str, dates: Collection[date] = ()) -> DataFrame:

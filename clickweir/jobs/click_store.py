@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from clickweir.functions.measures import revenue
-from clickweir.functions.times import EVENT_TIME, distinct_dates, timed, utc_date, with_event_time
+from clickweir.functions.times import EVENT_DATE, EVENT_TIME, on_dates_of, timed, utc_date, with_event_time
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, CORE_FIELDS
-from clickweir.sinks.dated import EVENT_DATE, append_by_date
+from clickweir.sinks.dated import append_by_date
 from clickweir.sources.messages import timed_clicks
 from clickweir.storage import SharedPath, stored
 
@@ -44,7 +44,7 @@ class ClickStore:
         """
         before = self.read()
         offered = stored(_dated(timed_clicks(messages, CLICK_FIELDS, required=["user_id"])))
-        held = before.where(F.col(EVENT_DATE).isin(distinct_dates(offered)))
+        held = before.where(on_dates_of(offered))
         # Grouping, unlike an anti join, collapses copies of a click before they are shuffled.
         both = offered.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
         distinct = both.groupBy(*offered.columns).agg(F.max("held").alias("held"))

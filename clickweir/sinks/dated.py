@@ -5,11 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from clickweir.functions.times import distinct_dates
+from clickweir.functions.times import EVENT_DATE
 from clickweir.storage import appending, checkpointed
 
-EVENT_DATE = "event_date"
-
 
 def append_by_date(rows: DataFrame, path: str) -> None:
     appending(_by_date(rows)).parquet(path, partitionBy=EVENT_DATE)
@@ -23,7 +21,7 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date] = ()) -> N
     emptied = set(dates)
     if dates:
         rows = checkpointed(rows)
-        emptied -= set(distinct_dates(rows))
+        emptied -= {day for (day,) in rows.select(EVENT_DATE).distinct().collect()}
     _by_date(rows).write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", EVENT_DATE)
     for day in emptied:
         rows.drop(EVENT_DATE).limit(0).write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day}")

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import encode_click
-from clickweir.functions.times import EVENT_TIME, utc_date
+from clickweir.functions.times import EVENT_DATE, EVENT_TIME, utc_date
 from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
-from clickweir.sinks.dated import EVENT_DATE
 from clickweir.sources.messages import parse_messages, raw_messages, typed_clicks, validate_messages
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import LiveOutput, run_until_stopped, start_together

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from clickweir.functions.measures import is_conversion
 from clickweir.functions.pages import BASKET_PAGE, is_item_page
 from clickweir.functions.times import (
+    EVENT_DATE,
     EVENT_TIME,
     MINUTE,
-    distinct_dates,
     micros_between,
+    on_dates_of,
     period_start,
     seconds_between,
     shift_time,
@@ -18,7 +19,7 @@ from clickweir.functions.times import (
 )
 from clickweir.operators.ordering import OrderedGroups, Reach, Running
 from clickweir.operators.skew import hot_keys
-from clickweir.sinks.dated import EVENT_DATE, append_by_date
+from clickweir.sinks.dated import append_by_date
 from clickweir.storage import cached, checkpointed
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import LiveOutput
@@ -112,8 +113,8 @@ class _BasketWatch:
         """Match again the baskets of every session and period that the fresh signals can affect."""
         touched = self._in_periods(fresh).select("session_id", "period").distinct()
         reach = F.sequence(utc_date("period"), utc_date(shift_time("period", 2 * self.patience)))
-        days = distinct_dates(touched.select(F.explode(reach).alias(EVENT_DATE)))
-        log = self.spark.read.schema(fresh.schema).parquet(self.log_path).where(F.col(EVENT_DATE).isin(days))
+        days = touched.select(F.explode(reach).alias(EVENT_DATE))
+        log = self.spark.read.schema(fresh.schema).parquet(self.log_path).where(on_dates_of(days))
         nearby = self._in_periods(log).join(touched, touched.columns, "left_semi")
 
         periods = OrderedGroups.of(nearby, touched.columns, [EVENT_TIME, "converts"], hot_keys(fresh, "session_id"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 POLL_SECONDS = 0.02
+# A batch that takes longer than this after a stop request is abandoned, and done again at the next start.
+GRACE_SECONDS = 20
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,18 @@ def supervise(queries: Sequence[StreamingQuery], seconds: float | None = None, s
             for query in ended:
                 query.awaitTermination()
             if len(ended) == len(queries) or stop.is_set() or time.monotonic() >= deadline:
-                return
+                break
             time.sleep(POLL_SECONDS)
+        _stop_between_batches(queries)
+
+
+def _stop_between_batches(queries: Sequence[StreamingQuery]) -> None:
+    deadline = time.monotonic() + GRACE_SECONDS
+    while (active := [query for query in queries if query.isActive]) and time.monotonic() < deadline:
+        for query in active:
+            if not query.status["isTriggerActive"]:
+                query.stop()
+        time.sleep(POLL_SECONDS)
 
 
 def run_until_stopped(queries: Sequence[StreamingQuery], seconds: float | None = None) -> None:

@@ -90,6 +90,19 @@ def test_a_stop_request_ends_all_queries_without_an_error(consumer):
     assert [query.exception() for query in queries] == [None] * 3
 
 
+def test_a_stop_request_lets_the_running_batch_finish(consumer, send):
+    def ask_to_stop_then_work(batch, batch_id):
+        stop.set()
+        time.sleep(1)
+        sizes.append(batch.count())
+
+    stop, sizes = Event(), []
+    send("/a", "/b")
+    output = consumer.handle("slow", consumer.messages(), "append", ask_to_stop_then_work, consumer.messages, every=60)
+    supervise([output.query], stop=stop)
+    assert sizes == [2] and output.query.lastProgress["batchId"] == 0
+
+
 @pytest.mark.parametrize(
     ("start", "expected"),
     [

@@ -6,6 +6,7 @@ import pytest
 
 from clickweir.plans.catalog import PLANS, statement_of
 from tests.compare import assert_matches_sql, rows_of, sql_rows
+from tests.samples import click, message, write_data_folder
 
 EXACT = [name for name in PLANS if statement_of(name)]
 OPEN = [name for name in PLANS if not statement_of(name)]
@@ -46,6 +47,14 @@ def test_estimates_and_models_accept_empty_tables(spark, empty_data, name):
     assert len(PLANS[name](spark, empty_data).collect()) == (168 if name == "forecast_hourly_traffic" else 0)
 
 
+@pytest.mark.parametrize("name", ["merge_topic_into_clicks", "reconcile_topic_with_clicks", "stream_abandoned_baskets"])
+def test_jobs_that_prune_by_date_accept_the_ends_of_the_calendar(spark, tmp_path, name):
+    times = ["0001-01-01T00:00:00", "1582-10-10T12:00:00", "1969-12-31T23:59:59.5", "9999-12-31T23:59:59.999999"]
+    clicks = [click(page_url="/basket", timestamp=time, conversion_value=1.0) for time in times]
+    data = write_data_folder(tmp_path, clicks, [message(*pair) for pair in enumerate(clicks)])
+    assert PLANS[name](spark, data).count() == len(times)
+
+
 @pytest.mark.parametrize(("name", "column"), SORTED_BY.items())
 def test_reports_come_in_their_order(spark, awkward_data, name, column):
     result = PLANS[name](spark, awkward_data)
