@@ -16,12 +16,14 @@ from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.models import first_click
 from clickweir.plans.catalog import PLANS
 from clickweir.session import session_defaults
+from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.history import read_history
 from clickweir.sources.tables import read_clicks, read_legacy_clicks
 from clickweir.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic, publish_clicks
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
 from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.publisher import start_publishing
 from clickweir.streaming.supervision import LiveOutput, run_until_stopped
 
 SHOWN_ROWS = 50
@@ -47,6 +49,14 @@ LIVE_JOBS: dict[str, Callable[[Consumer], LiveOutput | list[LiveOutput]]] = {
     "abandoned-baskets": purchases.start_abandoned_baskets,
 }
 BACKFILLS = {"window-metrics": backfill_window_metrics, "page-summaries": backfill_page_summaries}
+PATH_HELP = {
+    "clicks": "Parquet table of 13-field clicks",
+    "legacy": "Parquet table of 8-field clicks",
+    "history": "folder of JSON-lines files",
+    "store": "Parquet table of clicks laid out by event_date",
+    "model": "folder of the saved model",
+    "output": "folder for the results",
+}
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +108,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish stored clicks to the topic as JSON messages."""
-    publish_clicks(read_clicks(spark, args.clicks), _topic(args))
+    if args.follow:
+        run_until_stopped([start_publishing(spark, args.clicks, _topic(args), args.follow)])
+    else:
+        publish_clicks(read_clicks(spark, args.clicks), _topic(args))
 
 
 def peek(spark: SparkSession, args: Namespace) -> None:
@@ -128,34 +141,13 @@ def score(spark: SparkSession, args: Namespace) -> None:
     run_until_stopped([sessions.start_conversion_scores(_consumer(spark, args), args.model).query])
 
 
-def build_parser() -> ArgumentParser:
-    topic = ArgumentParser(add_help=False)
-    place = topic.add_mutually_exclusive_group(required=True)
-    place.add_argument("--brokers", help="Kafka bootstrap servers, as host:port")
-    place.add_argument("--topic-folder", help="a folder of messages that stands in for Kafka")
-    topic.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name (default: %(default)s)")
-    topic.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    topic.add_argument("--max-bytes-per-batch", type=int, help="how much of a topic folder a stream takes at once")
-
-    stream = ArgumentParser(add_help=False, parents=[topic])
-    stream.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST, help="for the first start")
-    stream.add_argument("--catch-up", action="store_true", help="process what the topic holds now, then end")
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print the leading rows of a table that a live job keeps current."""
+    _show(VersionedTable.open(spark, args.table).read())
 
-    job = ArgumentParser(add_help=False, parents=[stream])
-    job.add_argument("--output", required=True, help="folder for the job's tables and its saved progress")
-    job.add_argument("--refresh-seconds", type=int, help="overrides each output's own pace")
-    job.add_argument("--tolerance-minutes", type=int, help="leave out clicks this far off the broker's clock")
-    job.add_argument("--rewrite", action="store_true", help="write whole tables instead of their changed rows")
-    job.add_argument("--console", action="store_true", help="also print each maintained table after a refresh")
 
-    paths = {
-        "clicks": "Parquet table of 13-field clicks",
-        "legacy": "Parquet table of 8-field clicks",
-        "history": "folder of JSON-lines files",
-        "store": "Parquet table of clicks laid out by event_date",
-        "model": "folder of the saved model",
-        "output": "folder for the results",
-    }
+def build_parser() -> ArgumentParser:
+    topic, stream, job = _topic_options(), _stream_options(), _job_options()
     parser = ArgumentParser(prog="clickweir", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -164,7 +156,7 @@ def build_parser() -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
         added.set_defaults(run=run)
         for path in path_names:
-            added.add_argument(path, help=paths[path])
+            added.add_argument(path, help=PATH_HELP[path])
         return added
 
     analyzing = command(analyze, "history", "output")
@@ -180,7 +172,8 @@ def build_parser() -> ArgumentParser:
     querying.add_argument("name", choices=PLANS, metavar="name", help="one of: %(choices)s")
     querying.add_argument("data", help="folder that holds the tables, each as <table>.parquet")
     querying.add_argument("--output", help="write a new Parquet table instead of printing the leading rows")
-    command(publish, "clicks", options=[topic])
+    publishing = command(publish, "clicks", options=[topic])
+    publishing.add_argument("--follow", metavar="PROGRESS", help="keep publishing new files, saving progress here")
     command(peek, options=[topic]).add_argument("--count", type=int, default=5)
     tailing = command(tail, options=[stream])
     tailing.add_argument("--seconds", type=float, default=ingest.TAIL_SECONDS, help="default: %(default)s; may be inf")
@@ -188,6 +181,7 @@ def build_parser() -> ArgumentParser:
     command(live, options=[job]).add_argument("job", choices=LIVE_JOBS)
     command(alerts, "clicks", options=[job])
     command(score, "model", options=[job])
+    command(show).add_argument("table", help="the table's folder under the job's output")
     return parser
 
 
@@ -199,6 +193,34 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
 
 
+def _topic_options() -> ArgumentParser:
+    topic = ArgumentParser(add_help=False)
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", help="Kafka bootstrap servers, as host:port")
+    place.add_argument("--topic-folder", help="a folder of messages that stands in for Kafka")
+    topic.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name (default: %(default)s)")
+    topic.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    topic.add_argument("--max-bytes-per-batch", type=int, help="how much of a topic folder a stream takes at once")
+    return topic
+
+
+def _stream_options() -> ArgumentParser:
+    stream = ArgumentParser(add_help=False, parents=[_topic_options()])
+    stream.add_argument("--start", type=Start, choices=list(Start), default=Start.LATEST, help="for the first start")
+    stream.add_argument("--catch-up", action="store_true", help="process what the topic holds now, then end")
+    return stream
+
+
+def _job_options() -> ArgumentParser:
+    job = ArgumentParser(add_help=False, parents=[_stream_options()])
+    job.add_argument("--output", required=True, help="folder for the job's tables and its saved progress")
+    job.add_argument("--refresh-seconds", type=int, help="overrides each output's own pace")
+    job.add_argument("--tolerance-minutes", type=int, help="leave out clicks this far off the broker's clock")
+    job.add_argument("--rewrite", action="store_true", help="write whole tables instead of their changed rows")
+    job.add_argument("--console", action="store_true", help="also print each maintained table after a refresh")
+    return job
+
+
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option))

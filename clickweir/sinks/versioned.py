@@ -7,7 +7,7 @@ nothing.
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from clickweir.operators.ranking import top_per_group
 from clickweir.storage import SharedPath
 
 VERSION_FOLDER = r"/batches-(\d+)-(\d+)/[^/]+$"
+KEY_MARK = {"is_key": True}
 
 
 class Version(NamedTuple):
@@ -30,13 +31,10 @@ class VersionedTable:
     """The table under `path`, whose rows `key` identifies. It takes one writer at a time.
 
     Every `fold_every` versions are folded into one, every `fold_every` of those again, and so on. Both the
-    folders that a read opens and the times that a row is rewritten grow only with the logarithm of the job's
-    age. `schema` is only needed to read a table that has no version yet.
+    folders that a read opens and the times that a row is rewritten grow only with the logarithm of the job's age.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None, fold_every: int = 8
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, fold_every: int = 8):
         self.spark = spark
         self.path = path
         self.key = list(key)
@@ -44,12 +42,19 @@ class VersionedTable:
         self.fold_every = fold_every
         self._written: set[Version] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A table that has been written to. Its files tell its columns and which of them are the key."""
+        table = cls(spark, path, [], StructType())
+        if not (versions := table._versions()):
+            raise FileNotFoundError(f"No version of {path} has been written yet.")
+        schema = spark.read.parquet(table._folder(versions[-1])).schema
+        return cls(spark, path, [column.name for column in schema if column.metadata == KEY_MARK], schema)
+
     def read(self) -> DataFrame:
         """The current rows."""
         if versions := self._versions():
             return self._rows(versions)
-        if self.schema is None:
-            raise FileNotFoundError(f"No version of {self.path} has been written yet.")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
@@ -77,6 +82,8 @@ class VersionedTable:
             # A stream saves its state only as the batch is consumed, so a repeated batch must still run.
             rows.write.format("noop").mode("overwrite").save()
             return
+        for column in self.key:
+            rows = rows.withMetadata(column, KEY_MARK)
         rows.write.mode("overwrite").parquet(self._folder(version))
         # Only folders that this writer made are removed, and those of the previous state stay for its readers.
         for superseded in self._written.difference(earlier):
@@ -109,8 +116,7 @@ class VersionedTable:
         return top_per_group(rows, self.key, [F.desc("_batch")], 1, "_age").drop("_batch", "_age")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*map(self._folder, versions))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
     def _folder(self, version: Version) -> str:
         return f"{self.path}/batches-{version.first:010d}-{version.last:010d}"

@@ -61,5 +61,5 @@ def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-11)
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=min(tolerance, 1e-11))
     return left == right

@@ -32,7 +32,8 @@ def test_published_clicks_can_be_peeked_at_tailed_and_counted(spark, run, tmp_pa
     assert run("peek --topic-folder ~/topic --count 2").count('"page_url"') == 2
     run("tail --topic-folder ~/topic --start earliest --seconds 1 --values-only")
     assert "/b" in run("live page-counts --topic-folder ~/topic --output ~/job --start earliest --catch-up --console")
-    assert_same_rows(VersionedTable(spark, f"{tmp_path}/job/page_counts", ["page_url"]).read(), [("/a", 2), ("/b", 1)])
+    assert_same_rows(VersionedTable.open(spark, f"{tmp_path}/job/page_counts").read(), [("/a", 2), ("/b", 1)])
+    assert "/b" in run("show ~/job/page_counts")
 
 
 def test_an_interrupt_stops_the_live_analysis_cleanly(run, monkeypatch):

@@ -1,6 +1,7 @@
 """Reading click JSON and click times. The damaged texts here are made up for the tests."""
 
 import json
+import random
 import re
 from datetime import datetime
 
@@ -78,6 +79,20 @@ def test_fields_agree_with_a_plain_json_parser(spark, fields):
     assert_same_rows(actual, [(text, *read_plainly(text, fields)) for text in TEXTS], tolerance=0)
 
 
+def test_randomly_damaged_texts_agree_with_a_plain_json_parser(spark):
+    rng, fields = random.Random(0), ("city", "duration_seconds", "is_bounce", "conversion_value")
+    texts = []
+    for _ in range(30_000):
+        text = '{"city":"a\\n","x":[{},"b"],"duration_seconds":10,"is_bounce":true,"conversion_value":1.5,"y":"z"}'
+        for _ in range(rng.randint(1, 3)):
+            start, patch = rng.randrange(len(text) + 1), rng.choice(["", "'", *'{}[]",:\\ \t\x00-+.0eN/'])
+            text = text[:start] + patch + text[start + rng.choice([0, 1, 2, 9]) :]
+        texts.append(text)
+    parsed = parse_messages(as_messages(spark, texts), fields).select("msg_offset", *fields, "is_object")
+    actual = [(texts[offset], *values) for offset, *values in rows_of(parsed)]
+    assert_same_rows(actual, [(text, *read_plainly(text, fields)) for text in texts], tolerance=0)
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     cities = [b"Caf\xe9", b"\xff\xfe", b"\xe2\x82", b"\xf0\x9f\x9b x", b"\xc0\xaf"]
     values = [b'{"city": "%s"}' % city for city in cities]

@@ -27,6 +27,8 @@ def table_at(spark, folder: Path, **settings) -> VersionedTable:
 def test_upserts_read_like_a_dictionary_while_versions_are_folded(spark, tmp_path):
     rng, expected, table = random.Random(0), {}, table_at(spark, tmp_path, fold_every=2)
     assert table.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.open(spark, str(tmp_path))
     for batch_id in range(11):
         changes = dict.fromkeys(rng.sample([None, "", "a", "b", "c", "d", "e"], rng.randrange(4)), batch_id)
         earlier_read, earlier_rows = table.read(), list(expected.items())
@@ -38,10 +40,10 @@ def test_upserts_read_like_a_dictionary_while_versions_are_folded(spark, tmp_pat
 
 
 def test_a_batch_delivered_again_changes_nothing(spark, tmp_path):
-    table_at(spark, tmp_path).upsert(counts(spark, {"a": 1}), 0)
+    table_at(spark, tmp_path).upsert(counts(spark, {"a": 1, "b": 1}), 0)
     table_at(spark, tmp_path).upsert(counts(spark, {"b": 2}), 1)
     table_at(spark, tmp_path).upsert(counts(spark, {"b": 99}), 1)
-    assert_same_rows(VersionedTable(spark, str(tmp_path), ["page"]).read(), [("a", 1), ("b", 2)])
+    assert_same_rows(VersionedTable.open(spark, str(tmp_path)).read(), [("a", 1), ("b", 2)])
     with pytest.raises(ValueError, match="don't belong together"):
         table_at(spark, tmp_path).upsert(counts(spark, {}), 0)
 

@@ -8,8 +8,10 @@ import pytest
 
 from clickweir.analytics.quality import peek_topic
 from clickweir.plans.batch_jobs import publish_click_messages
-from clickweir.schema import CLICK_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA
+from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA
+from clickweir.sources.messages import parse_messages
 from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, publish_clicks
+from clickweir.streaming.publisher import start_publishing
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.samples import START, awkward_clicks, click, frame, message, write_data_folder, write_table
 
@@ -39,6 +41,17 @@ def test_messages_have_no_key_and_never_reuse_an_offset(spark, tmp_path):
     assert topic.read(spark).where("msg_key IS NULL").select(*MESSAGE_ID).distinct().count() == 40
 
 
+def test_a_restarted_publisher_sends_only_new_files(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for page in ("/first", "/second"):
+        write_table(tmp_path / "clicks", [click(0, page)], CLICK_SCHEMA, files=1)
+        query = start_publishing(spark, str(tmp_path / "clicks"), topic, str(tmp_path / "progress"))
+        query.processAllAvailable()
+        query.stop()
+    published = parse_messages(topic.read(spark)).select("msg_offset", "page_url")
+    assert_same_rows(published, [(0, "/first"), (1, "/second")])
+
+
 @pytest.mark.parametrize(
     ("reader", "read", "offsets"),
     [
