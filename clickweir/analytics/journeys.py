@@ -33,21 +33,34 @@ def ordered_journeys(clicks: DataFrame, then_by: Sequence[str] = ()) -> OrderedG
 
 
 def page_sequences(clicks: DataFrame) -> DataFrame:
-    """All pages of every session with more than one click, in order, untimed clicks last."""
-    order = ["untimed", *JOURNEY_ORDER]
-    rows = with_event_time(clicks).withColumn("untimed", F.col(EVENT_TIME).isNull())
-    sessions = OrderedGroups.of(
-        rows.select("session_id", *order, "duration_seconds"),
-        ["session_id"],
-        order,
-        hot_keys(clicks, "session_id"),
+    """All pages of every session with more than one click, in order, untimed clicks last.
+
+    Clicks without a session id count as one session. Where that, or a crawler's, is too long for a single row,
+    use `page_sequence_parts`.
+    """
+    totals = {"page_count": Running(F.sum, F.lit(1)), "total_duration": Running(F.sum, "duration_seconds")}
+    return _whole_sessions(clicks).listed("page_url", "page_sequence", **totals).where(F.col("page_count") > 1)
+
+
+def page_sequence_parts(clicks: DataFrame, clicks_per_row: int) -> DataFrame:
+    """The rows of `page_sequences`, but a long session continues in further rows, numbered from 1 in `part`.
+
+    Nothing is left out, and no row or task ever holds a whole long session. Each row has its own totals.
+    """
+    placed = _whole_sessions(clicks, then_by=["duration_seconds"]).running(
+        position=Running(F.sum, F.lit(1)), length=Running(F.sum, F.lit(1), Reach.WHOLE)
+    )
+    page = F.when(F.col("page_url").isNotNull(), F.struct("position", "page_url"))
+    return (
+        placed.to_frame()
+        .where(F.col("length") > 1)
+        .groupBy("session_id", F.ceil(F.col("position") / clicks_per_row).alias("part"))
+        .agg(
+            F.sort_array(F.collect_list(page))["page_url"].alias("page_sequence"),
+            F.count("*").alias("page_count"),
+            F.sum("duration_seconds").alias("total_duration"),
+        )
     )
-    return sessions.listed(
-        "page_url",
-        "page_sequence",
-        page_count=Running(F.sum, F.lit(1)),
-        total_duration=Running(F.sum, "duration_seconds"),
-    ).where(F.col("page_count") > 1)
 
 
 def entry_pages(clicks: DataFrame) -> DataFrame:
@@ -175,5 +188,13 @@ def search_performance(clicks: DataFrame) -> DataFrame:
     return outcomes.withColumn("success_rate", percent("item_views", "searches"))
 
 
+def _whole_sessions(clicks: DataFrame, then_by: Sequence[str] = ()) -> OrderedGroups:
+    """Every click in its session's order, also those without a session, a page or a time."""
+    order = ["untimed", *JOURNEY_ORDER]
+    marked = with_event_time(clicks).withColumn("untimed", F.col(EVENT_TIME).isNull())
+    rows = marked.select("session_id", *order, "duration_seconds")
+    return OrderedGroups.of(rows, ["session_id"], [*order, *then_by], hot_keys(clicks, "session_id"))
+
+
 def _journey_position(time: Column) -> Column:
     return F.struct(time.alias("time"), "page_url")

@@ -62,9 +62,9 @@ PATH_HELP = {
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Write and print the seven journey, conversion and time reports of a JSON-lines history."""
     if args.parquet:
-        show_reports(write_reports(spark.read.parquet(args.history), args.output))
+        show_reports(write_reports(spark.read.parquet(args.history), args.output, args.clicks_per_row))
     else:
-        run_batch_analysis(spark, args.history, args.output)
+        run_batch_analysis(spark, args.history, args.output, args.clicks_per_row)
 
 
 def page_totals(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +161,7 @@ def build_parser() -> ArgumentParser:
 
     analyzing = command(analyze, "history", "output")
     analyzing.add_argument("--parquet", action="store_true", help="read a Parquet table of clicks instead")
+    analyzing.add_argument("--clicks-per-row", type=int, help="continue longer page sequences in further rows")
     command(page_totals, "history", "output")
     backfilling = command(backfill, "clicks", "output")
     backfilling.add_argument("--table", choices=BACKFILLS, default="window-metrics")

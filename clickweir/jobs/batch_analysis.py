@@ -49,21 +49,27 @@ LAYOUTS = {
 }
 
 
-def run_batch_analysis(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, DataFrame]:
+def run_batch_analysis(
+    spark: SparkSession, input_folder: str, output_folder: str, clicks_per_row: int | None = None
+) -> dict[str, DataFrame]:
     """Analyse a folder of JSON-lines files, write the reports and print their leading rows."""
-    reports = write_reports(read_history(spark, input_folder, CORE_FIELDS), output_folder)
+    reports = write_reports(read_history(spark, input_folder, CORE_FIELDS), output_folder, clicks_per_row)
     show_reports(reports)
     return reports
 
 
-def write_reports(clicks: DataFrame, output_folder: str) -> dict[str, DataFrame]:
+def write_reports(clicks: DataFrame, output_folder: str, clicks_per_row: int | None = None) -> dict[str, DataFrame]:
     """Write each report as `<output_folder>/<name>`, replacing that of an earlier run, and read it back.
 
     The clicks are parsed once, and the ends of sessions are found once. The reports run side by side, so the
-    small last stages of one don't leave the cluster idle.
+    small last stages of one don't leave the cluster idle. With `clicks_per_row`, a longer session's page
+    sequence continues in further rows.
     """
     spark = clicks.sparkSession
 
+    def sequences(rows: DataFrame) -> DataFrame:
+        return journeys.page_sequence_parts(rows, clicks_per_row) if clicks_per_row else journeys.page_sequences(rows)
+
     def write(name: str, report: DataFrame) -> DataFrame:
         report.write.mode("overwrite").parquet(f"{output_folder}/{name}")
         return spark.read.schema(report.schema).parquet(f"{output_folder}/{name}")
@@ -74,7 +80,7 @@ def write_reports(clicks: DataFrame, output_folder: str) -> dict[str, DataFrame]
         ThreadPoolExecutor(len(LAYOUTS)) as pool,
     ):
         reports = {
-            "page_sequences": journeys.page_sequences(parsed),
+            "page_sequences": sequences(parsed),
             "entry_pages": journeys.sessions_per_page(ends, "entry_page"),
             "exit_pages": journeys.sessions_per_page(ends, "exit_page"),
             "conversion_by_referrer": conversion.conversion_by_referrer(parsed),

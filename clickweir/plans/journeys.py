@@ -21,6 +21,23 @@ FROM clicks GROUP BY session_id HAVING count(*) > 1
 PAGE_SEQUENCES_SQL = f"WITH {CLICKS} {PAGE_SEQUENCES_SELECT}"
 
 
+def page_sequence_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sequences in rows of up to a hundred clicks, for sessions too long for one row."""
+    return journeys.page_sequence_parts(click_events(spark, data_dir), clicks_per_row=100)
+
+
+PAGE_SEQUENCE_PARTS_SQL = f"""
+WITH {CLICKS},
+placed AS (
+    SELECT *, row_number() OVER (whole ORDER BY t, page_url NULLS FIRST, duration_seconds NULLS FIRST) AS place
+    FROM clicks WINDOW whole AS (PARTITION BY session_id) QUALIFY count(*) OVER whole > 1)
+SELECT session_id, (place + 99) // 100 AS part,
+    coalesce(list(page_url ORDER BY place) FILTER (page_url NOTNULL), []) AS page_sequence,
+    count(*) AS page_count, sum(duration_seconds)::BIGINT AS total_duration
+FROM placed GROUP BY 1, 2
+"""
+
+
 def entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sessions that start on each page."""
     return journeys.entry_pages(click_events(spark, data_dir))

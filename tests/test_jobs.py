@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweir.jobs.backfill import backfill_window_metrics
-from clickweir.jobs.batch_analysis import LAYOUTS, run_batch_analysis
+from clickweir.jobs.batch_analysis import LAYOUTS, run_batch_analysis, write_reports
 from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
@@ -60,6 +60,12 @@ def test_the_analysis_prints_each_report_in_order_and_a_rerun_replaces_it(spark,
     assert [spark.read.parquet(str(tmp_path / "reports" / name)).count() for name in LAYOUTS] == [1] * 7
 
 
+def test_long_sequences_continue_in_further_rows(spark, tmp_path):
+    clicks = [click(second, page) for second, page in enumerate("abcde")] + [click(session_id="short")]
+    sequences = write_reports(frame(spark, clicks), str(tmp_path), clicks_per_row=2)["page_sequences"]
+    assert_same_rows(sequences, [("s1", 1, ["a", "b"], 2, 20), ("s1", 2, ["c", "d"], 2, 20), ("s1", 3, ["e"], 1, 10)])
+
+
 def test_page_totals_take_each_file_once_even_after_an_interruption(spark, tmp_path, deliver, monkeypatch):
     def crash(table, rows, batch_id):
         raise OSError("power cut")
