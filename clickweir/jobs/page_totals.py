@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.measures import conversions, revenue
 from clickweir.functions.times import timed, utc_date
-from clickweir.session import session_defaults
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.history import parse_history, stream_history_lines
-from clickweir.streaming.consumer import STATE_DEFAULTS
+from clickweir.streaming.state import start_with_state
 from clickweir.streaming.supervision import supervise
 
 KEY = ("event_date", "page_url")
 FIELDS = ("timestamp", "page_url", "duration_seconds", "conversion_value")
 
 
-def update_daily_page_totals(spark: SparkSession, history_folder: str, output_folder: str) -> DataFrame:
+def update_daily_page_totals(
+    spark: SparkSession, history_folder: str, output_folder: str, state_on_disk: bool = True
+) -> DataFrame:
     """Apply the history files that no earlier run has taken, and return the whole table of totals.
 
     A click counts on its own date, whichever file brings it, and only the changed rows are written. Spark
@@ -36,7 +37,5 @@ def update_daily_page_totals(spark: SparkSession, history_folder: str, output_fo
         .foreachBatch(table.upsert)
         .trigger(availableNow=True)
     )
-    with session_defaults(spark, STATE_DEFAULTS):
-        query = writer.start()
-    supervise([query])
+    supervise([start_with_state(spark, writer, state_on_disk)])
     return table.read()

@@ -15,7 +15,7 @@ from clickweir.plans.traffic import DAILY_TRAFFIC_SELECT, HOURLY_TRAFFIC_SELECT
 from clickweir.schema import CLICK_FIELDS
 from clickweir.sources.history import parse_history, read_history, restore_history
 from clickweir.sources.messages import parse_messages
-from clickweir.sources.tables import click_events, history_lines, legacy_clicks, recorded_topic
+from clickweir.sources.tables import click_events, history_lines, is_large, legacy_clicks, recorded_topic
 from clickweir.sources.topic import FolderTopic, publish_clicks
 from clickweir.storage import scratch_folder
 
@@ -75,10 +75,11 @@ def upsert_daily_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "page-totals")
     lines = history_lines(spark, data_dir)
     is_newest = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
-    restore_history(lines.where(~is_newest), f"{folder}/history")
-    update_daily_page_totals(spark, f"{folder}/history", folder)
-    restore_history(lines.where(is_newest), f"{folder}/history")
-    return update_daily_page_totals(spark, f"{folder}/history", folder)
+    history, on_disk = f"{folder}/history", is_large(spark, data_dir, "history_lines")
+    restore_history(lines.where(~is_newest), history)
+    update_daily_page_totals(spark, history, folder, on_disk)
+    restore_history(lines.where(is_newest), history)
+    return update_daily_page_totals(spark, history, folder, on_disk)
 
 
 UPSERT_DAILY_PAGE_TOTALS_SQL = f"""

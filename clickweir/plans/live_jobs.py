@@ -13,7 +13,7 @@ from clickweir.functions.times import midnight
 from clickweir.models import first_click
 from clickweir.plans import sql
 from clickweir.plans.sql import ACCEPTED, CLICKS, FIELD_LIST, TOPIC
-from clickweir.sources.tables import click_events, recorded_topic
+from clickweir.sources.tables import click_events, is_large, recorded_topic
 from clickweir.sources.topic import FolderTopic, Start, publish_clicks
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
@@ -28,8 +28,8 @@ SCORING_START = date(2025, 4, 7)
 
 def _replay(spark: SparkSession, data_dir: str) -> Consumer:
     """A consumer that takes the recorded topic from its first message and ends after its last."""
-    folder = scratch_folder(spark, "replay")
-    return Consumer(spark, recorded_topic(data_dir), folder, Start.EARLIEST, catch_up=True)
+    folder, on_disk = scratch_folder(spark, "replay"), is_large(spark, data_dir, "topic_messages")
+    return Consumer(spark, recorded_topic(data_dir), folder, Start.EARLIEST, catch_up=True, state_on_disk=on_disk)
 
 
 def stream_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def stream_start_from_latest(spark: SparkSession, data_dir: str, joins_at: datet
     """What a job consumes that joins the topic at its end at `joins_at`, is stopped, and resumes later."""
     folder = scratch_folder(spark, "late-joiner")
     recording, topic = recorded_topic(data_dir).read(spark), FolderTopic(f"{folder}/topic")
-    consumer = Consumer(spark, topic, folder, Start.LATEST)
+    consumer = Consumer(spark, topic, folder, Start.LATEST, state_on_disk=is_large(spark, data_dir, "topic_messages"))
     received, stops_at = F.col("msg_timestamp"), joins_at + UPTIME_BEFORE_STOP
 
     topic.append(recording.where(received < joins_at))
@@ -203,7 +203,8 @@ def publish_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device statistics of a consumer that is already running when the stored clicks are published."""
     folder = scratch_folder(spark, "publish-consume")
     topic = FolderTopic(f"{folder}/topic").create(spark)
-    consumer = Consumer(spark, topic, folder, Start.EARLIEST, refresh_seconds=0)
+    on_disk = is_large(spark, data_dir, "click_events")
+    consumer = Consumer(spark, topic, folder, Start.EARLIEST, refresh_seconds=0, state_on_disk=on_disk)
     with running(metrics.start_window_metric(consumer, DEVICE_STATS)) as statistics:
         publish_clicks(click_events(spark, data_dir), topic)
     return statistics.read()

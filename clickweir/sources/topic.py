@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     max_bytes_per_batch: int | None = None
 
-    def create(self, spark: SparkSession) -> "FolderTopic":
+    def create(self, spark: SparkSession) -> Self:
         """Make the folder, so that consumers can start before anything is published."""
         SharedPath(spark, self.path).make_folder()
         return self

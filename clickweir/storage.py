@@ -1,7 +1,6 @@
 """Intermediate results on storage that all executors share, so that losing an executor loses nothing."""
 
 import random
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from clickweir.session import is_single_machine
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +27,8 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def glob(self) -> list[str]:
         """The paths that match this one, read as a pattern."""
@@ -50,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="clickweir-")
     if spark.sparkContext.getCheckpointDir() is None:

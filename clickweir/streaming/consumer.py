@@ -2,32 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickweir.functions.times import EVENT_TIME
-from clickweir.session import session_defaults
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.messages import is_timely, timed_clicks
 from clickweir.sources.topic import Start, Topic
+from clickweir.streaming.state import start_with_state
 from clickweir.streaming.supervision import LiveOutput
 
 CONSOLE_ROWS = 20
 DEFAULT_TOLERANCE_MINUTES = 5
 
-# Live jobs keep state per session, user or click. RocksDB holds it on disk instead of on the heap, and change
-# logs make each micro-batch save only what it changed. Visits are merged in every task before the shuffle, so a
-# crawler sends only a few rows.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 Transform = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -45,6 +35,7 @@ class Consumer:
         refresh_seconds: Overrides how often each output is refreshed; 0 means as fast as possible.
         tolerance_minutes: Leave out clicks whose time is further than this from the broker's. That lets a job
             forget what it has kept about older times. By default every click counts, however late.
+        state_on_disk: Keep state in RocksDB. Only state that is known to stay small belongs on the heap.
         rewrite: Write each maintained table anew at every refresh, instead of only its changed rows.
         console: Also print the leading rows of each maintained table after every refresh.
     """
@@ -56,10 +47,11 @@ class Consumer:
     catch_up: bool = False
     refresh_seconds: int | None = None
     tolerance_minutes: int | None = None
+    state_on_disk: bool = True
     rewrite: bool = False
     console: bool = False
 
-    def bounded(self) -> "Consumer":
+    def bounded(self) -> Self:
         """This deployment for a job that needs a tolerance: with the default one unless it has its own."""
         is_bounded = self.tolerance_minutes is not None
         return self if is_bounded else replace(self, tolerance_minutes=DEFAULT_TOLERANCE_MINUTES)
@@ -133,5 +125,4 @@ class Consumer:
         return writer.trigger(processingTime=f"{seconds} seconds")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with session_defaults(self.spark, STATE_DEFAULTS):
-            return writer.start()
+        return start_with_state(self.spark, writer, self.state_on_disk)

@@ -13,7 +13,8 @@ from clickweir.schema import MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.topic import FolderTopic, Start
 from clickweir.streaming import ingest, metrics, purchases
-from clickweir.streaming.consumer import STATE_DEFAULTS, Consumer
+from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.state import ON_DISK
 from clickweir.streaming.supervision import running, start_together, supervise
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, click, message, write_data_folder, write_table
@@ -133,9 +134,20 @@ def test_a_long_replay_is_cut_into_batches(consumer, send):
     assert counts.query.lastProgress["batchId"] == 2
 
 
-def test_state_goes_to_disk_without_changing_the_session(spark, consumer, send):
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_state_is_placed_without_changing_the_session(spark, consumer, send, on_disk):
     send("/")
-    counts = metrics.start_page_counts(replace(consumer, catch_up=True))
+    counts = metrics.start_page_counts(replace(consumer, catch_up=True, state_on_disk=on_disk))
     counts.result()
-    assert "rocksdb" in counts.query.lastProgress.json
-    assert [spark.conf.get(key, None) for key in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
+    assert consumer.state_on_disk and ("rocksdb" in counts.query.lastProgress.json) == on_disk
+    assert [spark.conf.get(key, None) for key in ON_DISK] == [None] * len(ON_DISK)
+
+
+def test_on_one_machine_state_has_a_part_per_core_by_default(spark, consumer, send):
+    send("/")
+    unconfigured = spark.newSession()
+    unconfigured.conf.unset("spark.sql.shuffle.partitions")
+    counts = metrics.start_page_counts(replace(consumer, spark=unconfigured, catch_up=True))
+    counts.result()
+    [state] = counts.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
