@@ -1 +1 @@
-"""Batch and streaming clickstream analytics on Apache Spark."""
+"""Analysis of web clicks on Apache Spark, in batch and live."""

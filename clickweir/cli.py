@@ -1,4 +1,4 @@
-"""Batch and streaming clickstream analytics on Apache Spark."""
+"""Analysis of web clicks on Apache Spark, in batch and live."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence

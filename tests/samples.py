@@ -22,7 +22,9 @@ ODD_PAGES = ["", None, "/\N{SHOPPING TROLLEY}", "/\N{FULLWIDTH TILDE}", '/"quote
 CITIES = ["Northtown", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}", "Southtown", " Southtown", "", None]
 REFERRERS = ["direct", "direct", "newsletter", "a.example", "b.example", "Direct", "", None]
 UNREADABLE_TIMES = [None, "", "yesterday", "2025-02-30T10:00:00", "2025-03-08 10:00:00", "2025-03-08T10:00:00Z"]
-BROKEN_TEXTS = ["", "  \t", "# comment", "<html>", "[1, 2]", "null", "7", '{"user_id": "cut', '{"id": 1} and more']
+# Made up for the tests: what a failing sender or collector might leave behind.
+CUT_OFF_TEXT = '{"user_id": "cut'
+BROKEN_TEXTS = ["", "  \t", "# comment", "<html>", "[1, 2]", "null", "7", CUT_OFF_TEXT, '{"id": 1} and more']
 
 # Pauses in seconds that land exactly on, and just beside, the limits that the analyses draw.
 PAUSES = [0, 0, 0.000001, 1, 30, 60, 60, 120, 300, 1800, 1800.000001]

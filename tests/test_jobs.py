@@ -13,7 +13,7 @@ from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import START, at, click, frame, message, write_table
+from tests.samples import CUT_OFF_TEXT, START, at, click, frame, message, write_table
 
 DAY = 86400
 DATES = [START.date() + timedelta(days=days) for days in range(3)]
@@ -93,7 +93,7 @@ def test_a_backfill_replaces_the_named_dates_and_keeps_the_others(spark, tmp_pat
 
 def test_a_repeated_or_interrupted_merge_ends_in_the_same_table(spark, tmp_path):
     held, new, newer = click(0, None), click(1), click(DAY, conversion_value=4.0)
-    offered = [held, new, new, newer, click(None), click(2, user_id=None), "cut {"]
+    offered = [held, new, new, newer, click(None), click(2, user_id=None), CUT_OFF_TEXT]
     messages = frame(spark, (message(*pair) for pair in enumerate(offered)), MESSAGE_SCHEMA)
     store = ClickStore(spark, str(tmp_path))
     store.add(frame(spark, [held, held, click(None)]))

@@ -17,7 +17,7 @@ from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.state import ON_DISK
 from clickweir.streaming.supervision import running, start_together, supervise
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import at, click, message, write_data_folder, write_table
+from tests.samples import CUT_OFF_TEXT, at, click, message, write_data_folder, write_table
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_the_start_position_applies_only_to_the_first_start(consumer, send, star
 
 
 def test_a_late_joiner_accounts_for_everything_after_its_start(spark, tmp_path):
-    arrivals = [(-1, click()), (0, click()), (60, "cut {"), (7200, click()), (9000, click())]
+    arrivals = [(-1, click()), (0, click()), (60, CUT_OFF_TEXT), (7200, click()), (9000, click())]
     messages = [message(offset, value, received) for offset, (received, value) in enumerate(arrivals)]
     data = write_data_folder(tmp_path, messages=messages)
     report = stream_start_from_latest(spark, data, joins_at=messages[1]["msg_timestamp"])
