@@ -34,6 +34,14 @@ class SharedPath:
         """The paths that match this one, read as a pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. It must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
