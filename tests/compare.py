@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("click_events", "topic_messages", "history_lines", "legacy_clicks")
+# DuckDB's types by their names in Spark.
+SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "BLOB": "binary"}
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -19,16 +20,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     ]
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the tables of a data folder."""
+def run_sql(data_dir: str, statement: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, with their Spark types, and the rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        columns = {name: SPARK_TYPES.get(str(kind), str(kind).lower()) for name, kind, *_ in result.description}
+        return columns, result.fetchall()
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
@@ -37,7 +37,7 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
-    assert frame.columns == columns
+    assert frame.dtypes == list(columns.items()), f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(frame, expected)
 
 
