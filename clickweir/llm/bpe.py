@@ -10,29 +10,53 @@ import codecs
 import heapq
 import json
 import os
+import re
+import sys
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import Ragged
 from clickweir.llm.tasks import prepare_executors
 
-# How byte-level tokenizers split text into pieces, which merges never cross.
-PIECE_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split text into pieces, which merges never cross: L are letters, N digits and S white space.
+PIECE_PATTERN = " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The letters and digits that are new in Unicode 16, which the `tokenizers` library follows and Python 3.13 doesn't know.
+UNICODE_16 = {
+    "L": (
+        "1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B "
+        "1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 11BC0-11BE0 13460-143FA 16100-1611D "
+        "16D40-16D6C 18CFF-18CFF 1E5D0-1E5ED 1E5F0-1E5F0"
+    ),
+    "N": "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA",
+}
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 and up, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 CHUNK = 1 << 14
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 500_000
 REMEMBERED_LENGTH = 32
 
-_split = regex.compile(PIECE_PATTERN).findall
+_BEYOND_BASIC_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
+
+
+@cache
+def _piece_pattern(last_code_point: int) -> re.Pattern:
+    categories = "".join(unicodedata.category(chr(point))[0] for point in range(last_code_point + 1))
+    classes = {}
+    for kind, additions in UNICODE_16.items():
+        spans = [(run.start(), run.end() - 1) for run in re.finditer(f"{kind}+", categories)]
+        spans += [[int(end, 16) for end in span.split("-")] for span in additions.split()]
+        classes[kind] = "".join(f"{chr(first)}-{chr(last)}" for first, last in spans if last <= last_code_point)
+    return re.compile(PIECE_PATTERN.format(S=WHITE_SPACE, **classes))
 
 
 class Vocabulary:
@@ -53,6 +77,12 @@ class Vocabulary:
         contents = {n: bytes(map(byte_of.get, token)) for token, n in ids.items() if token not in self.special_ids}
         contents |= {n: token.encode() for token, n in self.special_ids.items()}
         self.contents = pa.array([contents.get(n, b"") for n in range(max(contents) + 1)], pa.large_binary())
+        self._basic_pattern, self._full_pattern = _piece_pattern(0xFFFF), _piece_pattern(sys.maxunicode)
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text. Classes within the basic plane are bitmaps, and much faster than the full ones."""
+        is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
+        return (self._basic_pattern if is_basic else self._full_pattern).findall(text)
 
     def merge(self, data: bytes) -> list[int]:
         """The tokens of some bytes: the pair with the lowest rank merges first, and of equals the leftmost."""
@@ -97,7 +127,7 @@ def sufficient_lookahead(merges: list[list[str]]) -> int:
 
 
 class PieceCache(dict):
-    """The packed ids of the pieces seen lately. Its size is bounded."""
+    """The packed ids of pieces. When it is full the newer half goes, as frequent pieces tend to be met early."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -105,7 +135,8 @@ class PieceCache(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self.vocabulary.merge(piece.encode())).tobytes()
         if len(self) >= REMEMBERED_PIECES:
-            self.clear()
+            for _ in range(REMEMBERED_PIECES // 2):
+                self.popitem()
         if len(piece) <= REMEMBERED_LENGTH:
             self[piece] = ids
         return ids
@@ -118,10 +149,10 @@ class Encoder:
     the bytes before them whose tokens aren't.
     """
 
-    def __init__(self, cache: PieceCache):
-        self._cache, self._vocabulary = cache, cache.vocabulary
+    def __init__(self, pieces: PieceCache):
+        self._cache, self._vocabulary = pieces, pieces.vocabulary
         specials = sorted(self._vocabulary.special_ids, key=len, reverse=True)
-        self._find_specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)").finditer
+        self._find_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").finditer
         self._doubtful = len(specials[0]) - 1 if specials else 0
         self.held_text, self.held_bytes = "", b""
 
@@ -132,11 +163,11 @@ class Encoder:
         for special in self._find_specials(text):
             if special.start() >= settled:
                 break
-            output.append(self._close(_split(text[done : special.start()])))
+            output.append(self._close(self._vocabulary.split(text[done : special.start()])))
             output.append(array("i", [self._vocabulary.special_ids[special[0]]]))
             done = special.end()
         settled = max(settled, done)
-        pieces = _split(text[done:settled])
+        pieces = self._vocabulary.split(text[done:settled])
         if final:
             held = ""
             output.append(self._close(pieces))
@@ -201,10 +232,10 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text. Null is empty. A special token's string becomes its id, and none is added."""
-        cache = self._cache
+        pieces = self._cache
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(cache.value)
+            encoder = Encoder(pieces.value)
             for texts in batches:
                 packed = pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.large_binary())
                 yield Ragged.of_bytes(packed, np.int32).to_lists()
