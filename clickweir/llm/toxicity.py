@@ -46,7 +46,7 @@ PATTERNS = {
 }
 # Induced words vote as strong or weak by their weight. Each class is dealt over several voters, whose agreement
 # the label model can then observe.
-INDUCED_WEIGHTS = {"strong": (2.5, np.inf), "weak": (0.5, 2.5)}
+INDUCED_WEIGHTS = {"strong": (0.8, np.inf), "weak": (0.3, 0.8)}
 VOTERS_PER_CLASS = 3
 
 

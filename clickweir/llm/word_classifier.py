@@ -1,7 +1,8 @@
 """A sparse logistic regression on which words a text contains.
 
-Weights are never negative, so padding a text with harmless words can't lower its score, and an L1 penalty lets a
-few telling words explain away those that merely occur beside them.
+Weights are never negative, so padding a text with harmless words can't lower its score. An L1 penalty lets telling
+words explain away those that merely occur beside them. An L2 penalty, which is the weaker the purer a word is (Wang and
+Manning, "Baselines and bigrams", 2012), makes telling words share the credit, so that each also works on its own.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,10 @@ from clickweir.llm.words import BY_SPACE_AND_PUNCTUATION, hash_words
 VOCABULARY_SIZE = 2_000
 # A word is considered if texts with it are positive more often than others by this many standard deviations.
 MIN_DEVIATIONS = 3.0
-L1_PENALTY = 0.3
+L1_PENALTY = 0.02
+L2_PENALTY = 3.0
+# Purity is a word's share of positive texts, as if it had this many more negative ones.
+PURITY_PRIOR = 2
 TOLERANCE = 1e-3
 _SIEVE_SIZE = 1 << 17
 
@@ -97,23 +101,26 @@ def _descend(
     """Coordinate descent with damped Newton steps, until a sweep gains less than the tolerance."""
     by_word = np.argsort(features.values, kind="stable")
     holders = list(Ragged.of_sizes(features.owners()[by_word], np.bincount(features.values, minlength=n_words)).rows())
-    precision = [positives[rows].sum() / (counts[rows].sum() + 2) for rows in holders]
+    purity = np.array([positives[rows].sum() / (counts[rows].sum() + PURITY_PRIOR) for rows in holders])
+    stiffness = L2_PENALTY * ((1 - purity) / purity) ** 2
     weights, bias = np.zeros(n_words), np.log(base_rate / (1 - base_rate))
     margins, best = np.full(len(counts), bias), np.inf
 
-    def step(rows: np.ndarray | slice, pull: float) -> float:
+    def step(rows: np.ndarray | slice, pull: float, curvature: float = 0) -> float:
         chances = _sigmoid(margins[rows])
         slope = (positives[rows] - counts[rows] * chances).sum() + pull
-        return float(np.clip(slope / ((counts[rows] * chances * (1 - chances)).sum() + 0.25), -1, 1))
+        return float(np.clip(slope / ((counts[rows] * chances * (1 - chances)).sum() + curvature + 0.25), -1, 1))
 
     while True:
-        for word in np.argsort(precision, kind="stable")[::-1]:
-            change = max(step(holders[word], -L1_PENALTY), -weights[word])
+        for word in np.argsort(purity, kind="stable")[::-1]:
+            pull = -L1_PENALTY - stiffness[word] * weights[word]
+            change = max(step(holders[word], pull, stiffness[word]), -weights[word])
             weights[word] += change
             margins[holders[word]] += change
         change = step(slice(None), base_rate - _sigmoid(bias))
         bias, margins = bias + change, margins + change
-        loss = (counts * np.logaddexp(0, margins) - positives * margins).sum() + L1_PENALTY * weights.sum()
+        penalty = (weights * (L1_PENALTY + stiffness * weights / 2)).sum()
+        loss = (counts * np.logaddexp(0, margins) - positives * margins).sum() + penalty
         if best - loss <= TOLERANCE * max(loss, 1):
             return weights, float(bias)
         best = loss
