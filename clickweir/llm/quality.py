@@ -9,6 +9,7 @@ Everything here is a built-in Spark expression. A document is never split over r
 bucket counts, a fixed number, are gathered. Weights are whole millionths, so no sum depends on its order.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.documents import text_or_empty
 from clickweir.llm.labels import MAX_LABELS, label_sample
-from clickweir.llm.tasks import long_array, saved
+from clickweir.llm.tasks import long_array
 
 MIN_WORDS = 20
+# A power of two, because windows are hashed by doubling.
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 OTHER_SPACE = "\t\n\v\f\r"
 
 BUCKETS = 1 << 15
+# Added to each bucket's trusted count and to the count that the raw corpus would lead one to expect. It keeps a
+# small trusted sample from condemning every n-gram that it happens to lack.
+PRIOR_COUNT = 10
 # The share of the raw multinomial that is mixed into the trusted one. It bounds what one n-gram can cost.
 BACKOFF = 0.05
 THRESHOLD = -0.1
@@ -68,32 +73,36 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def _doubled(hashes: Column, width: int) -> Column:
+    """From the hashes of all runs of `width` words, those of all runs that are twice as long."""
+    seconds = F.slice(hashes, width + 1, F.size(hashes))
+    return F.transform(seconds, lambda second, at: F.xxhash64(F.get(hashes, at), second))
+
+
 def _window_hashes(hashes: Column, width: int) -> Column:
-    """A hash of each `width` words in a row."""
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
-    return F.transform(starts, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, width)))
+    return hashes if width == REPEAT_WINDOW else _let(hashes, lambda runs: _window_hashes(_doubled(runs, width), 2 * width))
 
 
-def _ngrams(hashes: Column) -> Column:
-    seconds = F.slice(hashes, 2, F.size(hashes))
-    return F.concat(hashes, F.transform(seconds, lambda second, at: F.xxhash64(F.get(hashes, at), second)))
+def _with_ngrams(words: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the hashes of the words and those of their pairs."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return _let(hashes, lambda singles: _let(_doubled(singles, 1), lambda pairs: body(singles, pairs)))
 
 
 def _log_ratios(texts: DataFrame, trusted: DataFrame, buckets: int) -> list[int]:
-    ngrams = _let(F.transform(_words("text"), lambda word: F.xxhash64(word)), _ngrams)
+    ngrams = _with_ngrams(_words("text"), F.concat)
     found = texts.join(trusted, "doc_id", "left").select("label", F.explode_outer(ngrams).alias("ngram"))
     counts = found.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-    counts = saved(counts.agg(F.count("*").alias("raw"), F.count("label").alias("target"))).dropna()
-    raw_total, target_total = counts.agg(F.sum("raw"), F.sum("target")).first()
-    weights = [0] * buckets
-    if target_total:
-        # Each bucket gets as much prior mass as one trusted n-gram, dealt like the raw corpus.
-        raw_share = F.col("raw") / raw_total
-        target_share = (F.col("target") + buckets * raw_share) / (target_total + buckets)
-        weight = F.round(F.log(BACKOFF + (1 - BACKOFF) * target_share / raw_share) * MILLIONTHS)
-        for bucket, value in counts.select("bucket", weight.cast("bigint")).collect():
-            weights[bucket] = value
-    return weights
+    counts = counts.agg(F.count("ngram"), F.count("label")).collect()
+    counts = {bucket: (raw, target) for bucket, raw, target in counts if bucket is not None}
+    raw_total, target_total = (sum(pair[side] for pair in counts.values()) for side in (0, 1))
+    ratios = {
+        bucket: (target + PRIOR_COUNT) / (raw * target_total / raw_total + PRIOR_COUNT)
+        for bucket, (raw, target) in counts.items()
+    }
+    mass = math.fsum(ratio * counts[bucket][0] / raw_total for bucket, ratio in ratios.items()) or 1
+    mixed = (BACKOFF + (1 - BACKOFF) * ratios.get(bucket, mass) / mass for bucket in range(buckets))
+    return [round(math.log(ratio) * MILLIONTHS) for ratio in mixed]
 
 
 def _measures(weights: Column, buckets: int) -> Callable[[Column], Column]:
@@ -113,12 +122,12 @@ def _measures(weights: Column, buckets: int) -> Callable[[Column], Column]:
             "n_symbols": F.regexp_count("text", F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         }
-        return _let(
-            F.transform(words, lambda word: F.xxhash64(word)),
-            lambda hashes: F.struct(
+        return _with_ngrams(
+            words,
+            lambda singles, pairs: F.struct(
                 *(count.cast("bigint").alias(name) for name, count in counts.items()),
-                _let(_window_hashes(hashes, REPEAT_WINDOW), _repeated_words).cast("bigint").alias("n_repeat_words"),
-                _let(_ngrams(hashes), score).alias("score"),
+                _let(_window_hashes(pairs, 2), _repeated_words).cast("bigint").alias("n_repeat_words"),
+                _let(F.concat(singles, pairs), score).alias("score"),
             ),
         )
 
