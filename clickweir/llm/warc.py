@@ -65,7 +65,8 @@ def write_archives(
     those of the attempts that succeeded: read that, not the folder.
     """
     moment = F.coalesce(F.unix_seconds(time), F.lit(0)) if time else F.lit(0)
-    date = F.date_format(F.timestamp_add("SECOND", moment, F.expr("TIMESTAMP_NTZ'1970'")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    in_utc = F.timestamp_add("SECOND", moment, F.expr("TIMESTAMP_NTZ'1970'")).cast("string")
+    date = F.concat(F.translate(in_utc, " ", "T"), F.lit("Z"))
     url = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     capture = F.struct(F.col("page_id").cast("bigint").alias("page_id"), url.alias("url"), date.alias("date"))
     rows = pages.select(capture.alias("capture"), text_or_empty("html").cast("binary").alias("payload"))
