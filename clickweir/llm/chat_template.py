@@ -17,7 +17,6 @@ from clickweir.llm.tasks import map_rows
 
 SECTION_TURNS = 1_000
 PIECE_CHARS = 1 << 20
-LAST_SECTION = 2**63 - 1
 
 _ORDER = {"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64()}
 _FORMATTED = pa.schema({**_ORDER, "text": pa.string(), "loss_mask": SPANS})
@@ -79,13 +78,13 @@ def format_conversations(
     row unless it is huge: it continues in a new `section`, which another task can render, every 1,000 turn numbers,
     and in a new `piece` after `piece_chars`. A turn is never divided.
 
-    Null roles and texts are empty. Null turn numbers come last, ties go by role and text, and repeated rows are all
+    Null roles and texts are empty. Null turn numbers come first, ties go by role and text, and repeated rows are all
     kept. Rows with a null `conv_id` are one conversation. Other columns are ignored.
     """
-    section = F.coalesce(F.expr(f"bigint(turn) div {SECTION_TURNS}"), F.lit(LAST_SECTION)).alias("section")
+    section = F.greatest(F.expr(f"bigint(turn) div {SECTION_TURNS}"), F.lit(0)).alias("section")
     contents = [text_or_empty(name).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("bigint"), section, "turn", *contents).repartition("conv_id", "section")
-    rows = rows.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text").drop("turn")
+    rows = rows.sortWithinPartitions("conv_id", "section", "turn", "role", "text").drop("turn")
     return map_rows(rows, partial(_render, template=template, piece_chars=piece_chars), _FORMATTED)
 
 
