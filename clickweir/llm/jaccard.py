@@ -39,6 +39,7 @@ _PROFILE = pa.schema(
         "set_key": pa.binary(),
         "group_key": pa.binary(),
         "blanks": pa.int64(),
+        "rarity": pa.float64(),
         "prefix": pa.list_(pa.int64()),
         "parity": pa.list_(pa.int64()),
         "shared": pa.list_(pa.int64()),
@@ -136,16 +137,20 @@ class JaccardJoin:
         return saved(self._labelled.groupBy("label").agg(F.min(F.struct(*KEY)).alias("first")))
 
     def _likely_pairs(self) -> DataFrame:
-        """Each set with the head of its group, and each head with the least edited head that shares a shingle."""
-        heads = saved(_groups(self._sets, ["group_key"], F.min("set_key").alias("label")))
+        """Each set with the most typical set of its group, and with the most typical one around each prefix shingle.
+
+        In a family of near copies this is the original, whose shingles are the least rare.
+        """
+        head = F.min(F.struct("rarity", "set_key"))["set_key"].alias("label")
+        heads = saved(_groups(self._sets, ["group_key"], head, F.min("rarity").alias("rarity")))
         postings = _explode_prefixes(heads)
         hubs = postings.groupBy("shingle").agg(
-            F.min(F.struct("blanks", "label", "size", "position")).alias("b"), F.count("*").alias("groups")
+            F.min(F.struct("rarity", "label", "size", "position")).alias("b"), F.count("*").alias("groups")
         )
         spokes = postings.select("shingle", F.struct("*").alias("a")).join(saved(hubs.where("groups > 1")), "shingle")
-        to_hubs = spokes.where(self._may_reach_threshold()).select("a.label", "b.label")
-        to_heads = self._sets.select("group_key", "set_key").join(heads, "group_key").select("set_key", "label")
-        return _distinct_pairs(to_hubs.union(to_heads))
+        reached = spokes.where(self._may_reach_threshold()).select("a.group_key", "b.label")
+        partners = reached.union(heads.select("group_key", "label")).distinct()
+        return _distinct_pairs(self._sets.join(partners, "group_key").select("set_key", "label"))
 
     def _unconnected_groups(self, members: DataFrame) -> DataFrame:
         """The pairs of groups with different labels. The most common label of a shingle never meets itself."""
@@ -208,8 +213,8 @@ def _explode_prefixes(groups: DataFrame) -> DataFrame:
     """A row per `shingle` of each prefix, with its `position` in the whole set and the `previous` shingle."""
     before = F.slice(F.array_prepend("prefix", F.lit(None).cast("bigint")), 1, F.size("prefix"))
     entries = F.posexplode(F.arrays_zip(F.col("prefix").alias("shingle"), before.alias("previous")))
-    rows = groups.select("group_key", "label", "size", "blanks", entries)
-    return rows.select("group_key", "label", "size", "blanks", "col.*", F.expr("blanks + pos").alias("position"))
+    others = [name for name in groups.columns if name != "prefix"]
+    return groups.select(*others, entries).select(*others, "col.*", F.expr("blanks + pos").alias("position"))
 
 
 def _profiles(block: pa.Table, frequencies: Frequencies, threshold: Fraction, shingle_words: int) -> list:
@@ -226,13 +231,14 @@ def _profiles(block: pa.Table, frequencies: Frequencies, threshold: Fraction, sh
     for row, (shingles, frequency) in enumerate(zip(sets.rows(), counts.rows())):
         set_keys.append(_digest(shingles if len(shingles) else keys[row]))
         if prefix_sizes[row] <= 0:
-            details.append((None,) * 5)
+            details.append((None,) * 6)
             continue
         shared = shingles[np.argsort(frequency, kind="stable")[blanks[row] :]].view(np.int64)
         prefix = shared[: prefix_sizes[row]]
         parity = np.bincount(shared % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) % 2
         group_key = _digest(np.append(prefix, (sizes[row], blanks[row])))
-        details.append((group_key, blanks[row], prefix, np.packbits(parity).view(np.int64), shared))
+        rarity = (1 / frequency).sum()
+        details.append((group_key, blanks[row], rarity, prefix, np.packbits(parity).view(np.int64), shared))
     return [block["id"], block["version"], sizes, set_keys, *map(list, zip(*details))]
 
 

@@ -58,7 +58,7 @@ def test_every_output_equals_that_of_comparing_all_pairs(spark, small_blocks, pe
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(5, prose(1, 30))] * 3 + [(None, prose(1, 30)), (None, prose(2, 30)), (5, prose(3, 30)), (7, None), (7, None)]
+    rows = [(5, prose(1, 30))] * 3 + [(None, prose(1, 30)), (None, prose(2, 30)), (5, prose(3, 30))] + [(7, None)] * 2
     table = documents(spark, rows)
     join = JaccardJoin(table)
     expected = [(5, 26, 5)] * 4 + [(None, 26, 5), (None, 26, None)] + [(7, 0, 7)] * 2
@@ -68,13 +68,16 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 
 def test_a_large_family_of_near_copies_is_joined_without_pairing_its_members(spark, monkeypatch):
+    """The members, of which some have exact copies, are close to the original but mostly not to each other."""
+
     def count_then_verify(join, pairs):
         verified.append(pairs.count())
         return verify(join, pairs)
 
     verified, verify, base = [], JaccardJoin._verify, prose("family", 150)
     monkeypatch.setattr(JaccardJoin, "_verify", count_then_verify)
-    family = documents(spark, [(n, edited(base, n, n % 150)) for n in range(1500)])
+    members = [edited(base, n, n % 150, n * n % 149) for n in range(1400)]
+    family = documents(spark, enumerate([*members, *members[:99], base]))
     assert rows_of(JaccardJoin(family).components().select("component_id").distinct()) == [(0,)]
     assert sum(verified) < 3 * 1500
 
