@@ -1,4 +1,4 @@
-"""Toxicity by weak supervision: many rough voters, a label model that weighs them, and a classifier that learns from it.
+"""Toxicity by weak supervision: rough voters, a label model that weighs them and a classifier that learns from it.
 
 1. Voters are lexicons and patterns. Besides the English ones below, lexicons are induced from whatever labelled
    documents there are, which covers other languages and a corpus's own slang.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickweir.llm.documents import text_or_empty
 from clickweir.llm.label_model import LabelModel
 from clickweir.llm.labels import label_sample
-from clickweir.llm.tasks import Workspace, map_batches
+from clickweir.llm.tasks import map_batches
 from clickweir.llm.word_classifier import WordClassifier, known_words, words_of
 
 THRESHOLD = 0.3
@@ -52,7 +52,7 @@ VOTERS_PER_CLASS = 3
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons, as hashes of their words, and patterns, by name. Few enough for every pattern of votes to be tallied."""
+    """Lexicons, as hashes of their words, and patterns, by name. Few enough for all combinations to be tallied."""
 
     lexicons: dict[str, np.ndarray]
     patterns: dict[str, str]
@@ -95,7 +95,7 @@ class ToxicityModel:
         """Learn from `documents` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic`). Either may be empty.
 
         At most `max_labels` labels are used. The label model sees the votes on all documents, and the classifier
-        about `max_examples` of them, chosen by a hash of their text. Null text is empty; null ids and labels are
+        about `max_examples` distinct texts, chosen by their hash. Null text is empty; null ids and labels are
         unlabelled. Other columns are ignored.
         """
         texts = documents.select("doc_id", text_or_empty().alias("text"))
@@ -109,8 +109,7 @@ class ToxicityModel:
 
         sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(n_documents, 1))) < max_examples).select("text")
         examples = map_batches(sample, with_posterior, pa.schema({"text": pa.string(), "target": pa.float64()}))
-        with Workspace(documents.sparkSession) as work:
-            return cls(voters, label_model, WordClassifier.fit(work.save(examples)))
+        return cls(voters, label_model, WordClassifier.fit(examples))
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. Null and empty texts score like any harmless one."""

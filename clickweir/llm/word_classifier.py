@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import Ragged
-from clickweir.llm.tasks import map_batches
+from clickweir.llm.tasks import Workspace, map_batches
 from clickweir.llm.words import BY_SPACE_AND_PUNCTUATION, hash_words
 
 VOCABULARY_SIZE = 2_000
@@ -51,16 +51,19 @@ class WordClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
-        """Learn from a bounded number of rows with a `text` and a `target` between 0 and 1.
+        """Learn from a bounded number of distinct rows with a `text` and a `target` between 0 and 1. Copies count once.
 
         Spark picks the vocabulary and reduces each text to its few words of it. Only those lists are gathered.
         """
-        n_examples, positives = examples.agg(F.count("*"), F.sum("target")).first()
-        base_rate = ((positives or 0) + 0.1) / (n_examples + 1)
-        vocabulary = _telling_words(examples, base_rate)
-        schema = pa.schema({"places": pa.binary(), "target": pa.float64()})
-        cases = map_batches(examples, partial(_reduced, vocabulary=vocabulary), schema).groupBy("places")
-        cases = cases.agg(F.sum("target").alias("positives"), F.count("*").alias("count")).toArrow().sort_by("places")
+        with Workspace(examples.sparkSession) as work:
+            examples = work.save(examples.select("text", "target").distinct())
+            n_examples, positives = examples.agg(F.count("*"), F.sum("target")).first()
+            base_rate = ((positives or 0) + 0.1) / (n_examples + 1)
+            vocabulary = _telling_words(examples, base_rate)
+            schema = pa.schema({"places": pa.binary(), "target": pa.float64()})
+            cases = map_batches(examples, partial(_reduced, vocabulary=vocabulary), schema).groupBy("places")
+            cases = cases.agg(F.sum("target").alias("positives"), F.count("*").alias("count")).toArrow()
+        cases = cases.sort_by("places")
         features = Ragged.of_bytes(cases["places"], np.uint16)
         targets = (cases[name].to_numpy() for name in ("positives", "count"))
         return cls(vocabulary, *_descend(features, *targets, len(vocabulary), base_rate))
@@ -80,7 +83,8 @@ def _telling_words(examples: DataFrame, base_rate: float) -> np.ndarray:
     counts = counts.agg(F.round(F.sum("positives"), 6).alias("positives"), F.sum("texts").alias("texts"))
     excess = (F.col("positives") - base_rate * F.col("texts")) / F.sqrt(base_rate * (1 - base_rate) * F.col("texts"))
     telling = counts.where((F.col("positives") > 1) & (excess >= MIN_DEVIATIONS)).orderBy(excess.desc(), "word")
-    return np.sort(np.array([row["word"] for row in telling.limit(VOCABULARY_SIZE).collect()], np.int64).view(np.uint64))
+    words = [row["word"] for row in telling.limit(VOCABULARY_SIZE).collect()]
+    return np.sort(np.array(words, np.int64).view(np.uint64))
 
 
 def _count_words(batch: pa.RecordBatch) -> list:

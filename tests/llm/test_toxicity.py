@@ -1,6 +1,7 @@
 """The label model on simulated voters, and the classifier on held-out labels. The insults here are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,9 +33,9 @@ def test_accuracies_and_correlations_are_recovered_without_any_label():
 
 def test_held_out_documents_are_classified_well(spark, large_shop_data):
     scores = toxicity_scores(spark, large_shop_data).join(table(spark, large_shop_data, "labels"), "doc_id")
-    outcomes = {(toxic, said): n for toxic, said, n in scores.where("held_out").groupBy("toxic", "predicted").count().collect()}
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes.get((0, 1), 0)) > 0.9
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes.get((1, 0), 0)) > 0.85
+    outcomes = Counter(rows_of(scores.where("held_out").select("toxic", "predicted")))
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
 
 
 def test_held_out_labels_have_no_influence(spark, shop_data, tmp_path):
