@@ -2,13 +2,14 @@
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickweir.llm.chat_template import ChatTemplate, read_back
+from clickweir.llm.chat_template import FORMATTED, ChatTemplate, read_pieces
 from clickweir.llm.tasks import map_rows
 
 _DIGESTS = pa.schema(
@@ -27,18 +28,19 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Per conversation, as read back from `format_conversations`: counts and SHA-256 of its turns and its loss text.
 
     A turn adds its role and its text, each with a line break. SHA-256 can't be computed in parts, so the pieces of a
-    conversation stream through one task, one at a time.
+    huge conversation stream through one task, one at a time. Other conversations aren't shuffled.
     """
-    pieces = read_back(formatted, template).repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return map_rows(pieces, _digest, _DIGESTS)
+    rows, digest = formatted.select(*FORMATTED.names), partial(_digest, template=template)
+    pieces = rows.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
+    return map_rows(rows.where("is_whole"), digest, _DIGESTS).union(map_rows(pieces, digest, _DIGESTS))
 
 
-def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for conv_id, pieces in groupby(rows, itemgetter(0)):
+def _digest(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for conv_id, pieces in groupby(read_pieces(rows, template), itemgetter(0)):
         of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for *_, turns, loss_text, length in pieces:
-            of_turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
+            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
             of_loss.update(loss_text.encode())
             n_turns += len(turns)
             loss_chars += len(loss_text)

@@ -93,8 +93,10 @@ _TURN = pa.schema(
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, first_turn: str | None = None) -> DataFrame:
-    """The turns of rows with a `conv_id` and a JSON `record`: `conv_id`, `turn`, `role`, `text`, `layout`, `fingerprint`.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, first_turn: str | None = None
+) -> DataFrame:
+    """The turns in rows of `conv_id` and JSON `record`: `conv_id`, `turn`, `role`, `text`, `layout`, `fingerprint`.
 
     Turns count from 0, or from the column `first_turn` where a conversation is spread over several records. Null and
     missing roles and texts are empty. A record that is null, no JSON or of no known layout is not lost: it gives one
@@ -148,7 +150,7 @@ def _at(value, path: str):
 
 
 def _text(value) -> str:
-    """A string, or a list of strings and of parts with a `text`. Anything else stands as JSON. Lone surrogates are `?`."""
+    """A string, or a list of strings and parts with a `text`. Anything else is JSON. Lone surrogates become `?`."""
     if isinstance(value, list):
         return "".join(map(_text, value))
     if isinstance(value, dict) and "text" in value:

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.documents import text_or_empty
 from clickweir.llm.spans import SPANS
-from clickweir.llm.tasks import map_rows
+from clickweir.llm.tasks import map_rows, saved
 
 SECTION_TURNS = 1_000
 PIECE_CHARS = 1 << 20
 
-_ORDER = {"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64()}
-_FORMATTED = pa.schema({**_ORDER, "text": pa.string(), "loss_mask": SPANS})
-_READ = pa.schema(
-    {**_ORDER, "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), "loss_text": pa.string()}
-).append(pa.field("formatted_chars", pa.int64()))
+_PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64(), "is_whole": pa.bool_()}
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_READ = pa.schema({**_PLACE, "turns": _TURNS, "loss_text": pa.string(), "formatted_chars": pa.int64()})
+FORMATTED = pa.schema({**_PLACE, "text": pa.string(), "loss_mask": SPANS})
 
 
 @dataclass(frozen=True)
@@ -72,43 +71,46 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), piece_chars: int = PIECE_CHARS
 ) -> DataFrame:
-    """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `section`, `piece`, `text` and `loss_mask`.
+    """Render rows of `conv_id`, `turn`, `role` and `text` as each conversation's `text` and `loss_mask`.
 
     The mask lists the spans (`start`, `end`, in code points) of what the trained role says. A conversation is one
-    row unless it is huge: it continues in a new `section`, which another task can render, every 1,000 turn numbers,
-    and in a new `piece` after `piece_chars`. A turn is never divided.
+    row, which `is_whole`, unless it is huge: it continues in a new `section`, which another task can render, every
+    1,000 turn numbers, and in a new `piece` after `piece_chars`. A turn is never divided.
 
     Null roles and texts are empty. Null turn numbers come first, ties go by role and text, and repeated rows are all
     kept. Rows with a null `conv_id` are one conversation. Other columns are ignored.
     """
     section = F.greatest(F.expr(f"bigint(turn) div {SECTION_TURNS}"), F.lit(0)).alias("section")
     contents = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    rows = turns.select(F.col("conv_id").cast("bigint"), section, "turn", *contents).repartition("conv_id", "section")
-    rows = rows.sortWithinPartitions("conv_id", "section", "turn", "role", "text").drop("turn")
-    return map_rows(rows, partial(_render, template=template, piece_chars=piece_chars), _FORMATTED)
+    rows = turns.select(F.col("conv_id").cast("bigint"), section, "turn", *contents)
+    spread = saved(rows.where("section > 0").select("conv_id", F.lit(True)).distinct().toDF("spread_id", "is_spread"))
+    rows = rows.join(spread, F.col("conv_id").eqNullSafe(F.col("spread_id")), "left").repartition("conv_id", "section")
+    rows = rows.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    rows = rows.select("conv_id", "section", "is_spread", "role", "text")
+    return map_rows(rows, partial(_render, template=template, piece_chars=piece_chars), FORMATTED)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """For each row of `format_conversations`: its `turns`, the unescaped `loss_text` and its `formatted_chars`."""
+    return map_rows(formatted.select(*FORMATTED.names), partial(read_pieces, template=template), _READ)
 
-    def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *order, text, mask in rows:
-            loss_text = "".join(template.unescape(text[span["start"] : span["end"]]) for span in mask)
-            yield *order, list(template.parse(text)), loss_text, len(text)
 
-    return map_rows(formatted.select(*_FORMATTED.names), parse, _READ)
+def read_pieces(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for *place, text, mask in rows:
+        loss_text = "".join(template.unescape(text[span["start"] : span["end"]]) for span in mask)
+        yield *place, list(template.parse(text)), loss_text, len(text)
 
 
 def _render(rows: Iterator[tuple], template: ChatTemplate, piece_chars: int) -> Iterator[tuple]:
-    for section, turns in groupby(rows, itemgetter(0, 1)):
+    for (*section, is_spread), turns in groupby(rows, itemgetter(0, 1, 2)):
         piece, parts, mask, length = 0, [], [], 0
         for *_, role, text in turns:
             if length >= piece_chars:
-                yield *section, piece, "".join(parts), mask
+                yield *section, piece, False, "".join(parts), mask
                 piece, parts, mask, length = piece + 1, [], [], 0
             before, body, after = template.render(role, text)
             if role == template.trained_role:
                 mask.append((length + len(before), length + len(before) + len(body)))
             parts += (before, body, after)
             length += len(before) + len(body) + len(after)
-        yield *section, piece, "".join(parts), mask
+        yield *section, piece, not (is_spread or piece), "".join(parts), mask

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.chat_audit import conversation_digests
 from clickweir.llm.chat_layouts import LAYOUTS, Layout, Said, canonical_turns, field_paths, fingerprint
-from clickweir.llm.chat_template import ChatTemplate, format_conversations
+from clickweir.llm.chat_template import ChatTemplate, format_conversations, read_back
 from tests.compare import assert_same_rows, rows_of
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = {
-    "messages": {"messages": [{"role": "user", "content": [{"text": "Hi"}]}, {"role": "assistant", "content": "Hello"}]},
+    "messages": {"messages": [{"role": role, "content": text} for role, text in EXCHANGE]},
     "authored_messages": {"messages": [{"author": {"role": r}, "content": {"parts": [t]}} for r, t in EXCHANGE]},
     "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}], "id": 3},
     "contents": {"contents": [{"role": "user", "parts": ["H", "i"]}, {"role": "model", "parts": [{"text": "Hello"}]}]},
@@ -27,13 +27,15 @@ RECORDS = {
     "ticket": {"ticket": {"asked": "Hi", "reply": {"body": "Hello"}}},
 }
 TURNS = "conv_id long, turn long, role string, text string"
-tricky = st.lists(st.sampled_from(["###", "#", "</turn>", "</", "\\", "\\o", "c", ": ", "\n", " ", "\xe9"])).map("".join)
+FRAGMENTS = ["###", "#", "</turn>", "</", "\\", "\\o", "c", ": ", "\n", " ", "\xe9"]
+tricky = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def test_fingerprints_depend_on_the_paths_alone():
     paths = field_paths({"a": [{"b": 1}, {"c": {"d": None}}], "a.b": 2})
     assert paths == {"a", "a[].b", "a[].c", "a[].c.d", '"a.b"'}
-    assert fingerprint(field_paths({"x": 1, "y": [{"z": 2}]})) == fingerprint(field_paths({"y": [{"z": ""}] * 3, "x": []}))
+    alike = [{"x": 1, "y": [{"z": 2}]}, {"y": [{"z": ""}] * 3, "x": []}]
+    assert len({fingerprint(field_paths(record)) for record in alike}) == 1
     assert fingerprint(field_paths({"x": {"y": 1}})) != fingerprint(field_paths({"x": [{"y": 1}]}))
 
 
@@ -41,7 +43,8 @@ def test_all_layouts_give_the_same_turns_and_nothing_is_lost(spark):
     ticket = Layout("ticket", (Said("user", ("ticket.asked",)), Said("assistant", ("ticket.reply.body",))))
     unknown = [None, "", "[1]", '{"messages": "none"}', '{"cut', "[" * 100_000]
     fuller = json.dumps({"system": "Be brief", "instruction": "Add", "input": 12, "output": None})
-    rows = [(1, json.dumps(record)) for record in RECORDS.values()] + [(None, text) for text in unknown] + [(2, fuller)] * 2
+    rows = [(1, json.dumps(record)) for record in RECORDS.values()]
+    rows += [(None, text) for text in unknown] + [(2, fuller)] * 2
     records = spark.createDataFrame(rows, "conv_id long, record string").withColumn("start", F.lit("extra"))
 
     expected = [(1, n, *turn, name) for name in RECORDS for n, turn in enumerate(EXCHANGE)]
@@ -63,9 +66,11 @@ def test_no_text_can_forge_a_turn(turns):
 def test_the_mask_covers_what_the_assistant_says(spark):
     rows = [(1, 1, "assistant", "\U0001f6d2 ###"), (1, 0, "user", "Hi"), (1, None, None, None), (None, 0, "user", "")]
     text = "### : </turn>\n### user: Hi</turn>\n### assistant: \U0001f6d2 \\o</turn>\n"
-    formatted = rows_of(format_conversations(spark.createDataFrame(rows, TURNS)).select("conv_id", "text", "loss_mask"))
-    masks = [(conv_id, text, [tuple(span) for span in mask]) for conv_id, text, mask in formatted]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS))
+    masks = [(row.conv_id, row.text, [tuple(span) for span in row.loss_mask]) for row in formatted.collect()]
     assert_same_rows(masks, [(1, text, [(49, 53)]), (None, "### user: </turn>\n", [])])
+    assert_same_rows(read_back(formatted).select("is_whole", "loss_text"), [(True, rows[0][3]), (True, "")])
+    assert_same_rows(conversation_digests(formatted).select("n_turns", "loss_chars"), [(3, 5), (1, 0)])
 
 
 def test_a_huge_conversation_with_ties_and_repeats_reads_back_in_order(spark):
