@@ -14,12 +14,13 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from clickweir.llm.tasks import prepare_executors
 # How byte-level tokenizers split text into pieces, which merges never cross: L are letters, N digits and S white space.
 PIECE_PATTERN = " ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# The letters and digits that are new in Unicode 16, which the `tokenizers` library follows and Python 3.13 doesn't know.
+# The letters and digits that are new in Unicode 16, which the `tokenizers` library knows and Python 3.13 doesn't.
 UNICODE_16 = {
     "L": (
         "1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B "
@@ -235,28 +236,41 @@ class BytePairTokenizer:
         pieces = self._cache
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(pieces.value)
-            for texts in batches:
-                packed = pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.large_binary())
-                yield Ragged.of_bytes(packed, np.int32).to_lists()
+            yield from map(partial(_encode_all, Encoder(pieces.value)), batches)
 
         return F.arrow_udf(encode_batches, "array<int>")(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and of whether they decode to it again, as `is_lossless`."""
+        pieces = self._cache
+
+        def check_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, decoder = Encoder(pieces.value), Decoder(pieces.value.vocabulary.contents)
+            for texts in batches:
+                ids = _encode_all(encoder, texts)
+                is_lossless = pc.equal(_decode_all(decoder, ids), texts.fill_null(""))
+                yield pa.StructArray.from_arrays([ids, is_lossless], ["ids", "is_lossless"])
+
+        return F.arrow_udf(check_batches, "ids array<int>, is_lossless boolean")(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. A null array is empty, and null ids are skipped."""
         contents = self._contents
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = Decoder(contents.value)
-            for lists in batches:
-                yield pa.array(map(decoder.decode, _id_rows(lists)), pa.string())
+            yield from map(partial(_decode_all, Decoder(contents.value)), batches)
 
         return F.arrow_udf(decode_batches, "string")(ids)
 
 
-def _id_rows(lists: pa.ListArray) -> Iterable[np.ndarray]:
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return Ragged.of_sizes(lists.flatten().fill_null(-1).to_numpy(), sizes).rows()
+def _encode_all(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
+    packed = pa.array([encoder.encode(text or "") for text in texts.to_pylist()], pa.large_binary())
+    return Ragged.of_bytes(packed, np.int32).to_lists()
+
+
+def _decode_all(decoder: Decoder, lists: pa.ListArray) -> pa.Array:
+    ids = Ragged.of_sizes(lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
+    return pa.array(map(decoder.decode, ids.rows()), pa.string())
 
 
 def _require_plain_byte_level(description: dict) -> None:
