@@ -14,7 +14,7 @@ from clickweir.llm.documents import text_or_empty
 from clickweir.llm.jaccard import JaccardJoin
 from clickweir.llm.passages import remove_repeated_passages
 from clickweir.llm.queries import fit_toxicity, table
-from clickweir.llm.tasks import saved
+from clickweir.llm.tasks import Workspace, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and `token_ids` of each document."""
-    encoded = docs.select("doc_id", BytePairTokenizer(spark).encode(text_or_empty()).alias("token_ids"))
-    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    """Each document's `doc_id`, `n_tokens` and `token_ids`, and whether decoding them gives its text back."""
+    encoded = docs.select("doc_id", BytePairTokenizer(spark).encode_checked(text_or_empty()).alias("tokens"))
+    n_tokens = F.size("tokens.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, F.col("tokens.ids").alias("token_ids"), "tokens.is_lossless")
 
 
 STAGES = [
@@ -55,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again by the next."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with Workspace(spark) as work:
+        for _, stage in filters:
+            docs = work.save(stage(spark, docs, sf_dir))
+        return saved(last(spark, docs, sf_dir))
