@@ -45,7 +45,7 @@ def describe_with_frequencies(
     prepare_executors(documents.sparkSession)
     texts, total_bytes = _distinct_documents(documents)
     n_tallies = int(total_bytes / bytes_per_fingerprint) // TALLY_ENTRIES + 1
-    block = F.coalesce(F.pmod(F.xxhash64(*KEY), F.lit(total_bytes // BLOCK_BYTES + 1)), F.lit(0))
+    block = F.pmod(F.xxhash64(*KEY), F.lit(total_bytes // BLOCK_BYTES + 1))
     blocks = texts.withColumn("block", block).repartition("block")
 
     def ask(rows: pa.Table) -> pa.Table:

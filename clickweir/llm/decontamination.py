@@ -102,8 +102,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
 
         probes = map_batches(texts, lambda batch: _sign_windows(batch, bloom.value, hashes_by_step, rule), _PROBE)
         collisions = probes.join(items.select("item", F.explode("signature").alias("min_hash")), "min_hash")
-        candidates = collisions.select(*KEY, "item").distinct().join(items, "item")
-        candidates = work.save(candidates.groupBy(*KEY).agg(F.collect_list(F.struct("item", "shingles")).alias("items")))
+        candidates = collisions.select(*KEY, "item").distinct().join(items, "item").groupBy(*KEY)
+        candidates = work.save(candidates.agg(F.collect_list(F.struct("item", "shingles")).alias("items")))
         matches = map_batches(texts.join(candidates, KEY), partial(_containments, rule=rule), _MATCH)
         leaks = matches.where(F.col("containment") >= rule.containment).join(named.drop("text"), "item").groupBy(*KEY)
         item_ids = F.sort_array(F.collect_set("item_id"))

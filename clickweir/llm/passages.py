@@ -145,7 +145,8 @@ def _candidates(work: Workspace, stretches: DataFrame, rule: PassageRule) -> Dat
         F.least("end", F.col("source.end") - shift).alias("joint_end"),
     )
     matches = later.where(window != F.col("source")).select("id", "stretch", match.alias("match"))
-    matches = matches.repartition("id", "stretch").groupBy("id", "stretch").agg(F.collect_list("match").alias("matches"))
+    by_stretch = matches.repartition("id", "stretch").groupBy("id", "stretch")
+    matches = by_stretch.agg(F.collect_list("match").alias("matches"))
     return map_partitions(matches, partial(_join_intervals, rule=rule), _CANDIDATE)
 
 
@@ -254,8 +255,8 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> list:
     excerpts = Ragged.of_bytes(candidates.field("excerpt"), np.uint64)
     owners, places = flattened(candidates.field("places"))
     firsts, ends, shifts = (places.field(name).to_numpy() for name in ("first", "end", "shift"))
-    here, there, counts = tokens.offsets[rows[owners]] + firsts, excerpts.offsets[owners] + firsts + shifts, ends - firsts
-    has_source = excerpts.sizes[owners] > 0
+    here, there = tokens.offsets[rows[owners]] + firsts, excerpts.offsets[owners] + firsts + shifts
+    counts, has_source = ends - firsts, excerpts.sizes[owners] > 0
 
     is_repeat = np.zeros(len(tokens.values), bool)
     sourced = np.flatnonzero(has_source)

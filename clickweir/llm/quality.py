@@ -80,7 +80,9 @@ def _doubled(hashes: Column, width: int) -> Column:
 
 
 def _window_hashes(hashes: Column, width: int) -> Column:
-    return hashes if width == REPEAT_WINDOW else _let(hashes, lambda runs: _window_hashes(_doubled(runs, width), 2 * width))
+    if width == REPEAT_WINDOW:
+        return hashes
+    return _let(hashes, lambda runs: _window_hashes(_doubled(runs, width), 2 * width))
 
 
 def _with_ngrams(words: Column, body: Callable[[Column, Column], Column]) -> Column:

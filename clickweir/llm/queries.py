@@ -95,7 +95,8 @@ def _is_held_out() -> Column:
 
 def fit_toxicity(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model of `documents` that has seen three quarters of the folder's labels. The rest can evaluate it."""
-    return toxicity.ToxicityModel.fit(documents, table(documents.sparkSession, data_dir, "labels").where(~_is_held_out()))
+    labels = table(documents.sparkSession, data_dir, "labels")
+    return toxicity.ToxicityModel.fit(documents, labels.where(~_is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,11 @@ _RECORD = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES, time: str | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
+    time: str | None = None,
 ) -> DataFrame:
     """Write a record per row of `pages` (`page_id`, `url`, `html`). Returns each archive's `path`, `records`, `bytes`.
 

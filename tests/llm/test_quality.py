@@ -27,7 +27,8 @@ def test_measures_and_base_rules_on_odd_rows(spark):
     rng, twice = random.Random(0), prose("twice", 9)
     texts = [" ".join(prose(n, n)) for n in (7, 8, 19, 20, 60_000)]
     texts += [" ".join(twice + prose("filler", n) + twice) for n in (41, 42)]
-    texts += ["".join(rng.choices(["a ", "b\t", "a\n", "\r\n", "#", "\xa0"], [9, 3, 2, 1, 1, 1], k=n)) for n in range(90)]
+    fragments = ["a ", "b\t", "a\n", "\r\n", "#", "\xa0"]
+    texts += ["".join(rng.choices(fragments, [9, 3, 2, 1, 1, 1], k=n)) for n in range(90)]
     texts += [*ODD_TEXTS, "a\n \n \na\na\r\nA\n\n", "la " * 8, "la " * 9, "<a> & *b* | $5 % #\U0001f6d2\x85\u2028"]
     rows = [*enumerate(texts), (None, texts[3]), (3, texts[3])]
     given = documents(spark, rows)

@@ -84,6 +84,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
+    assert all(row.is_lossless and row.n_tokens == len(row.token_ids) for row in encoded)
     texts = {row.doc_id: library.decode(row.token_ids) for row in encoded}
     assert words_in(texts.pop(400)) == prose("second", 70)
     assert texts == {doc_id: text or "" for doc_id, text in clean}

@@ -35,7 +35,8 @@ def test_a_hot_source_and_a_hot_text_are_divided_and_small_groups_are_not(spark,
     monkeypatch.setattr(sharding, "RUN_ROWS", 50)
     rng = random.Random(0)
     texts = [f"{n} " + "x" * rng.randrange(200) for n in range(1000)] * 2 + ["hot" * 30] * 1000
-    given = documents(spark, enumerate(texts)).withColumn("source", F.expr("if(doc_id % 3 = 0, doc_id % 7, null) || ''"))
+    source = F.expr("string(if(doc_id % 3 = 0, doc_id % 7, null))")
+    given = documents(spark, enumerate(texts)).withColumn("source", source)
     placed = assign_shards(given, ["source"], 7)
     shards = by_shard(placed)
     sizes = [sum(row.size for row in rows) for rows in shards.values()]

@@ -39,7 +39,8 @@ def test_pages_come_back_whole_and_copies_refer_to_the_last(spark, tmp_path, min
         last = max(n for n, other in rows if n is not None and (other or "") == (html or ""))
         is_revisit = page_id != last and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, payload, len(payload), digest, *(("revisit", last) if is_revisit else ("response", None))))
+        kind = ("revisit", last) if is_revisit else ("response", None)
+        expected.append((page_id, payload, len(payload), digest, *kind))
     columns = ("page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert_same_rows(records.select(*columns), expected)
     assert {row.path for row in archives.collect()} == {str(path) for path in tmp_path.iterdir()}
@@ -86,7 +87,8 @@ def test_url_keys(url, key):
 
 def test_the_index_is_in_one_order_across_runs_and_ranges(spark):
     rng = random.Random(0)
-    urls = ["http://hot.example/"] * 10 + ["https://www.hot.example", None] + [f"http://{n}.example/a" for n in range(20)]
+    urls = ["http://hot.example/"] * 10 + ["https://www.hot.example", None]
+    urls += [f"http://{n}.example/a" for n in range(20)]
     dates = [None, *(f"2025-03-{day:02d}T10:00:00Z" for day in range(1, 9))]
     rows = [(rng.choice(urls), rng.choice(dates), f"file-{n % 3}", n * 7) for n in range(900)]
     rows += rows[:2]
