@@ -1,9 +1,11 @@
 """Clicks to and from JSON. No input, however broken, makes these expressions fail.
 
 `from_json` stops at the first closing brace and ignores whatever follows. A text is therefore read as the
-first element of an array, and counts as an object only if the second element is our own end mark.
+first element of an array, and counts as an object only if the second element is our own end mark. The names of
+both are drawn at random when the program starts, so no sender can imitate them.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +14,18 @@ from pyspark.sql import functions as F
 from clickweir.functions.columns import ColumnOrName, as_column, evaluated_once
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA
 
-READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-END_MARK = "clickweir_end_of_text"
+PARTS, END_MARK, LITERAL_MARK, MISFIT = (f"m{secrets.token_hex(8)}" for _ in range(4))
+READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MISFIT}
 MEMBER_TYPES = {field.name: field.dataType.simpleString() for field in CLICK_SCHEMA} | {END_MARK: "string"}
 
-# The JSON values that each non-text field accepts, by the names of their types as variants.
-ACCEPTED_TYPES = {"duration_seconds": "BIGINT", "is_bounce": "BOOLEAN", "conversion_value": "BIGINT|DECIMAL|DOUBLE"}
+# The tokens of JSON. All repetition is possessive, so matching takes linear time and no stack.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+NEXT_LITERAL = rf'\G((?:"{STRING_CONTENT}"|[^"\dtf-]++)*+)({NUMBER}|true|false)(?=\s*+[,\]}}])'
+# The literals that each non-text field accepts.
+ACCEPTED_LITERALS = {"duration_seconds": "-?[0-9]+", "is_bounce": "true|false", "conversion_value": "[-+.0-9eE]+"}
+# How a text field looks if Spark may have spelled a number in it anew.
+RESPELLED = r'\A(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)'
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -30,53 +38,48 @@ def encode_click() -> Column:
     return F.to_json(F.struct(*CLICK_FIELDS), {"ignoreNullFields": "false"})
 
 
-def json_objects(rows: DataFrame, text: Column) -> DataFrame:
-    """For each `text` that is a JSON object, its `members`: a map from top-level names to variants."""
-    readings = rows.select(_read(_wrap(text), "map<string, variant>").alias("reading"))
-    members = F.expr(f"CASE WHEN {_is_object('reading')} THEN reading.parts[0] END")
-    return readings.select(evaluated_once(members).alias("members")).where("members IS NOT NULL")
-
-
 def with_click_fields(rows: DataFrame, text: Column, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
     """Add the click `fields` found in the JSON `text`, and `is_object`.
 
-    A missing or mistyped field is null and the others stay. Text that isn't a JSON object gives nulls
+    A missing or mistyped field is null and the others stay. A non-string in a text field becomes its JSON text,
+    with numbers as they were written (but for a `timestamp`). Text that isn't a JSON object gives nulls
     throughout. Fields that aren't asked for are skipped without being decoded.
 
     Nearly every text fits the click's types. Only the others are read a second time, in the slower way that
-    takes values of any type and checks them afterwards.
+    first turns each number and boolean into a marked string and checks the types afterwards.
     """
     members = [*fields, END_MARK]
-    readings = rows.withColumn("_typed", _read(_wrap(text), _layout(members)))
-    cases = f"WHEN {_is_object('_typed')} THEN _typed.parts[0]"
-    if non_text := [field for field in fields if field in ACCEPTED_TYPES]:
-        readings = readings.withColumn("_loose", _read("_typed.misfit", _layout(members, as_variants=non_text)))
-        checked = ", ".join(f"{_checked(f'_loose.parts[0].{member}', member)} AS {member}" for member in members)
-        cases += f" WHEN {_is_object('_loose')} THEN struct({checked})"
+    doubts = [f"_typed.{MISFIT} IS NOT NULL"] if any(field in ACCEPTED_LITERALS for field in fields) else []
+    doubts += [
+        f"get(_typed.{PARTS}, 0).{field} RLIKE r'{RESPELLED}'"
+        for field in fields
+        if field != "timestamp" and field not in ACCEPTED_LITERALS
+    ]
+    readings = rows.withColumn("_typed", _read(text, {member: MEMBER_TYPES[member] for member in members}))
+    cases = f"WHEN {_is_object('_typed')} THEN _typed.{PARTS}[0]"
+    if doubts:
+        marked = F.regexp_replace(text, NEXT_LITERAL, f'$1"{LITERAL_MARK}$2"')
+        doubtful = F.when(F.expr(" OR ".join(doubts)), marked)
+        readings = readings.withColumn("_loose", _read(doubtful, dict.fromkeys(members, "string")))
+        checked = ", ".join(f"{_unmarked(f'_loose.{PARTS}[0].{member}', member)} AS {member}" for member in members)
+        cases = f"WHEN {_is_object('_loose')} THEN struct({checked}) {cases}"
     clicks = readings.withColumn("_click", evaluated_once(F.expr(f"CASE {cases} END")))
     return clicks.selectExpr(*rows.columns, *(f"_click.{field}" for field in fields), "_click IS NOT NULL AS is_object")
 
 
-def _wrap(text: Column) -> Column:
-    return F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
-
-
-def _read(wrapped: ColumnOrName, layout: str) -> Column:
-    """The `parts` of a wrapped text. If anything in it doesn't fit the layout, `misfit` holds the text."""
-    return F.from_json(wrapped, f"parts array<{layout}>, misfit string", READ_OPTIONS)
+def _read(text: Column, types: dict[str, str]) -> Column:
+    """The parts of a text wrapped in an array. If anything doesn't fit the types, the misfit is filled."""
+    wrapped = F.concat(F.lit(f'{{"{PARTS}":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    layout = ", ".join(f"{member}: {kind}" for member, kind in types.items())
+    return F.from_json(wrapped, f"{PARTS} array<struct<{layout}>>, {MISFIT} string", READ_OPTIONS)
 
 
 def _is_object(reading: str) -> str:
-    return f"{reading}.misfit IS NULL AND get({reading}.parts, 1)['{END_MARK}'] IS NOT NULL"
-
-
-def _layout(members: Sequence[str], as_variants: Sequence[str] = ()) -> str:
-    types = MEMBER_TYPES | dict.fromkeys(as_variants, "variant")
-    return f"struct<{', '.join(f'{member}: {types[member]}' for member in members)}>"
+    return f"{reading}.{MISFIT} IS NULL AND get({reading}.{PARTS}, 1).{END_MARK} IS NOT NULL"
 
 
-def _checked(value: str, member: str) -> str:
-    if member not in ACCEPTED_TYPES:
-        return value
-    is_accepted = f"schema_of_variant({value}) RLIKE '^({ACCEPTED_TYPES[member]})'"
-    return f"CASE WHEN {is_accepted} THEN try_cast({value} AS {MEMBER_TYPES[member]}) END"
+def _unmarked(value: str, member: str) -> str:
+    if member not in ACCEPTED_LITERALS:
+        return f"""regexp_replace({value}, '^{LITERAL_MARK}|"{LITERAL_MARK}([^"]*)"', '$1')"""
+    literal = f"regexp_extract({value}, '^{LITERAL_MARK}({ACCEPTED_LITERALS[member]})$')"
+    return f"try_cast(nullif({literal}, '') AS {MEMBER_TYPES[member]})"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.analytics import quality
 from clickweir.plans.sql import CLICKS, FIELD_LIST, HISTORY, TOPIC, as_text
 from clickweir.schema import CLICK_FIELDS
+from clickweir.sources import inferred
 from clickweir.sources.tables import click_events, history_lines, recorded_topic
 
 
@@ -34,7 +35,7 @@ CLICK_FIELD_PROFILE_SQL = f"WITH {CLICKS}" + " UNION ALL ".join(
 
 def infer_history_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the history files hold, and their types."""
-    return quality.infer_history_schema(history_lines(spark, data_dir))
+    return inferred.infer_history_schema(history_lines(spark, data_dir))
 
 
 INFER_HISTORY_SCHEMA_SQL = f"""

@@ -1,5 +1,6 @@
 """The click history: folders of JSON-lines files."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import utf8_text, with_click_fields
 from clickweir.schema import CLICK_FIELDS
-from clickweir.storage import appending
+from clickweir.storage import SharedPath
 
 # Spark's file source forgets files after a week by default, and would then skip a late one or take one twice.
 REMEMBER_FILES_FOR = "36500d"
+LINES_PER_FILE = 1_000_000
 
 
 def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,14 +26,18 @@ def stream_history_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(files.text(folder, recursiveFileLookup=True))
 
 
+def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines with more than spaces and tabs. The first test settles nearly all without decoding them."""
+    return lines.where(F.col("line_text").startswith("{") | F.col("line_text").rlike(r"[^ \t]"))
+
+
 def parse_history(lines: DataFrame, fields: Sequence[str] = CLICK_FIELDS) -> DataFrame:
     """One click for each line that isn't blank.
 
     A line that isn't a JSON object becomes a click of nulls and keeps its text in `corrupt_line`.
     """
     line = F.col("line_text")
-    # The first test settles nearly every line without decoding it.
-    clicks = with_click_fields(lines.where(line.startswith("{") | line.rlike(r"[^ \t]")), line, fields)
+    clicks = with_click_fields(non_blank(lines), line, fields)
     return clicks.select(*fields, F.when(~F.col("is_object"), utf8_text(line)).alias("corrupt_line"))
 
 
@@ -41,8 +47,22 @@ def read_history(spark: SparkSession, folder: str, fields: Sequence[str] = CLICK
 
 
 def restore_history(lines: DataFrame, folder: str) -> None:
-    """Add archived lines, unchanged, to a history folder."""
-    appending(lines.select("line_text")).text(folder)
+    """Put archived files (`file_name`, `line_no`, `line_text`) back into a history folder, with their lines unchanged.
+
+    A file's path is made from its name, with one part per million lines. What the folder holds already is left
+    alone, so restoring a file again adds nothing, and an interrupted restore can simply be repeated.
+    """
+    spark, staging, layout = lines.sparkSession, f"{folder}/_restoring-{uuid.uuid4().hex}", ["file_name", "part"]
+    parts = lines.withColumn("part", F.expr(f"line_no div {LINES_PER_FILE}")).repartition(*layout)
+    in_order = parts.sortWithinPartitions(*layout, "line_no").select(*layout, "line_text")
+    try:
+        in_order.write.partitionBy(layout).text(staging)
+        for staged in SharedPath(spark, f"{staging}/file_name=*/part=*/part-*").glob():
+            name, part = (step.partition("=")[2] for step in staged.split("/")[-3:-1])
+            if not (target := SharedPath(spark, f"{folder}/part-{part}-of-{name}.txt")).exists():
+                SharedPath(spark, staged).move_to(target)
+    finally:
+        SharedPath(spark, staging).remove()
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

@@ -26,10 +26,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def glob(self) -> list[str]:
         """The paths that match this one, read as a pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
@@ -45,6 +41,13 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"{self._path} could not be moved to {target._path}.")
+
+    def set_modified(self, epoch_seconds: int) -> None:
+        self._files.setTimes(self._path, 1000 * epoch_seconds, -1)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
