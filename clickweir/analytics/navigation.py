@@ -9,7 +9,7 @@ from clickweir.analytics.journeys import ordered_journeys
 from clickweir.functions.measures import is_conversion, sum_where
 from clickweir.functions.pages import HOME_PAGE, page_path
 from clickweir.operators.absorption import success_probabilities
-from clickweir.operators.communities import communities
+from clickweir.operators.communities import TOLERANCE, communities
 from clickweir.operators.edges import both_directions
 from clickweir.operators.ordering import Reach, Running, Shift
 from clickweir.operators.propagation import accumulate, hop_distances
@@ -81,7 +81,7 @@ def page_conversion_probability(clicks: DataFrame, tolerance: float = 1e-2) -> D
     return pages.join(chances, "node").select("page_url", "views", "probability")
 
 
-def page_communities(clicks: DataFrame) -> DataFrame:
+def page_communities(clicks: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Groups of pages that visitors tend to move between, as candidates for menus and cross-links.
 
     There is one row per path that has moves to or from another; queries and fragments are ignored.
@@ -92,7 +92,7 @@ def page_communities(clicks: DataFrame) -> DataFrame:
     moves = checkpointed(paths.where("src != dst"))
     # Hashes, unlike running numbers, make the same clicks give the same communities however they are stored.
     source, target = F.xxhash64("src"), F.xxhash64("dst")
-    labels = checkpointed(communities(moves.select(source, target, "count").toDF("src", "dst", "weight")))
+    labels = checkpointed(communities(moves.select(source, target, "count").toDF("src", "dst", "weight"), tolerance))
     pages = checkpointed(
         both_directions(moves)
         .join(labels.toDF("other_node", "other_label"), target == F.col("other_node"))

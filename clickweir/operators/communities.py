@@ -6,6 +6,8 @@ would explain, so hubs that link to everything don't pull the graph into one lum
 become the nodes of a smaller graph, and the moving starts again.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,21 @@ from clickweir.operators.edges import both_directions, relabel
 from clickweir.operators.propagation import Links
 from clickweir.storage import checkpointed, stored
 
+# A gain in modularity, which lies between -0.5 and 1, that is too small to be worth more sweeps.
+TOLERANCE = 1e-3
+
+
+def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each `node` of the edges (`src`, `dst`, `weight`) with the `label` of its community.
 
-def communities(edges: DataFrame, levels: int = 2, sweeps: int = 5) -> DataFrame:
-    """Each `node` of the edges (`src`, `dst`, `weight`) with the `label` of its community."""
+    Sweeps, and then levels, go on for as long as they raise the modularity by more than `tolerance`.
+    """
     ties = _merge_parallel(both_directions(edges))
-    moved = labels = _move_nodes(ties, sweeps)
-    for _ in range(levels - 1):
+    moved, gain = _move_nodes(ties, tolerance)
+    labels = moved
+    while gain > tolerance:
         ties = _merge_parallel(relabel(ties, moved, "src", "dst"))
-        moved = _move_nodes(ties, sweeps)
+        moved, gain = _move_nodes(ties, tolerance)
         labels = relabel(labels, moved, "label")
     return labels
 
@@ -29,8 +38,12 @@ def _merge_parallel(ties: DataFrame) -> DataFrame:
     return checkpointed(ties.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(ties: DataFrame, sweeps: int) -> DataFrame:
-    """Nodes that all move at once could swap places for ever, so each sweep lets a different half move."""
+def _move_nodes(ties: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The best labels that moving single nodes reaches, and how much modularity they gain.
+
+    Nodes that all move at once could swap places for ever, so each sweep lets one half move and the next the other.
+    Progress is therefore judged over two sweeps. A sweep also yields the modularity of the labels that it began with.
+    """
     degrees = ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = checkpointed(degrees.withColumn("label", F.col("node")))
     options = _options(total_degree=state.agg(F.sum("degree")).first()[0] or 1)
@@ -38,13 +51,21 @@ def _move_nodes(ties: DataFrame, sweeps: int) -> DataFrame:
     # A link of weight 0 from each node to itself puts its own community among its offers.
     links = ties.where("src != dst").union(state.select("node", "node", F.lit(0)))
     with Links(links.join(state.select(F.col("node").alias("dst"), "degree"), "dst")) as graph:
-        for sweep in range(sweeps):
+        tried: list[tuple[float, DataFrame]] = []
+        for sweep in count():
             members = _with_volumes(state, graph.lanes)
             offers = graph.leaving(members).groupBy("dst", "degree", "label", "volume").agg(*offer)
             nodes = offers.groupBy(F.col("dst").alias("node"), "degree").agg(*options)
-            label = F.coalesce("if_alone", F.when(F.xxhash64("node", F.lit(sweep)) > 0, F.col("best")), "own")
-            state = stored(nodes.select("node", "degree", label.alias("label")), ties.sparkSession)
-    return state.select("node", "label")
+            has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+            label = F.coalesce("if_alone", F.when(has_turn, F.col("best")), "own").alias("label")
+            moved = nodes.select("node", "degree", label, "share", F.expr("best != own AS restless"))
+            moved = stored(moved, ties.sparkSession)
+            modularity, is_restless = moved.agg(F.sum("share"), F.max("restless")).first()
+            tried.append((round(modularity or 0.0, 9), state))
+            values = [value for value, _ in tried]
+            if not is_restless or (sweep >= 2 and max(values[-2:]) - max(values[:-2]) <= tolerance):
+                return tried[values.index(max(values))][1].select("node", "label"), max(values) - values[0]
+            state = moved
 
 
 def _with_volumes(state: DataFrame, lanes: int) -> DataFrame:
@@ -56,14 +77,19 @@ def _with_volumes(state: DataFrame, lanes: int) -> DataFrame:
 
 
 def _options(total_degree: int) -> list[Column]:
-    """A node's `own` community and its `best` one. A node on its own may always join something larger."""
+    """A node's `own` community, its `share` of the modularity (but for a constant) and its `best` community.
+
+    A node on its own may always join something larger.
+    """
     is_own, degree = F.col("is_own"), F.col("degree")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    merit = F.struct(F.col("tie") - others / total_degree * degree, is_own, "label")
+    excess = F.col("tie") - others / total_degree * degree
+    merit = F.struct(excess, is_own, "label")
     is_larger = (others > degree) | ((others == degree) & (F.col("label") > F.col("dst")))
     best_larger = F.max(F.when(is_own | is_larger, merit))["label"]
     return [
         F.max_by("label", is_own).alias("own"),
+        (F.max_by(excess, is_own) / total_degree).alias("share"),
         F.max(merit)["label"].alias("best"),
         F.when(F.max(is_own & (others == 0)), best_larger).alias("if_alone"),
     ]

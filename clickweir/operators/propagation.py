@@ -4,18 +4,18 @@ Links are rows of `src` and `dst`. Nothing is gathered in one place: a step is a
 and the state is checkpointed after every block of steps.
 
 A value moves one link per step, and a crawler that pages through a long list leaves a corridor of as many
-links. So where values haven't settled after the usual number of steps, corridors are shortened and the
-steps begin again, this time without a limit.
+links. So where values haven't settled after the usual number of steps, the nodes with few ways in are
+bypassed and the steps begin again. That repeats, with more steps and wider nodes, until they do settle.
 """
 
-from collections.abc import Iterable
-from itertools import count
+from collections.abc import Callable
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.edges import shorten_corridors
+from clickweir.operators.elimination import SHORTEST, SUMMED, PathRule, bypass_narrow_nodes
 from clickweir.operators.skew import hot_keys, is_among, shuffle_partitions
 from clickweir.session import side_session
 from clickweir.storage import checkpointed, stored
@@ -24,16 +24,24 @@ from clickweir.storage import checkpointed, stored
 STEPS_PER_BLOCK = 6
 USUAL_BLOCKS_FOR_DISTANCES = 4
 USUAL_BLOCKS_FOR_TOTALS = 12
+NARROW_SOURCES = 4
+# Where all amounts come from, as a node. Real nodes aren't negative.
+SPRING = -1
 # With fewer links than this, a task spends more time on starting than on working.
 MIN_LINKS_PER_TASK = 100_000
-# Every step has the same plan over the same partitions. There is nothing to adapt, to broadcast or to infer, and
-# all steps can run the same compiled code.
-STEP_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
+# Every step has the same plan. There is nothing to infer, and all steps can run the same compiled code.
+SAME_CODE = {"spark.sql.constraintPropagation.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+# Where the partitions stay the same too, there is nothing to adapt or to broadcast either.
+STEP_SETTINGS = SAME_CODE | {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def stored_aside(links: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The links in a session of their own, with `settings` and no more partitions than they can keep busy."""
+    spark = side_session(links.sparkSession, settings)
+    links = stored(links, spark)
+    partitions = min(2 + links.count() // MIN_LINKS_PER_TASK, shuffle_partitions(spark))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return links
 
 
 class Links:
@@ -44,10 +52,8 @@ class Links:
     """
 
     def __init__(self, links: DataFrame):
-        spark = side_session(links.sparkSession, STEP_SETTINGS)
-        links = stored(links, spark)
-        self.lanes = min(2 + links.count() // MIN_LINKS_PER_TASK, shuffle_partitions(spark))
-        spark.conf.set("spark.sql.shuffle.partitions", self.lanes)
+        links = stored_aside(links, STEP_SETTINGS)
+        self.lanes = shuffle_partitions(links.sparkSession)
         self._hubs = hot_keys(links, "src")
         self._keys = ["src", "lane"] if self._hubs else ["src"]
         if self._hubs:
@@ -74,23 +80,30 @@ class Links:
 def hop_distances(links: DataFrame, nodes: DataFrame, is_origin: Column) -> DataFrame:
     """The fewest `hops` from an origin to each `node` of `nodes` that can be reached, however far."""
     origins = nodes.where(is_origin).select("node")
-    links = links.select("src", "dst", F.lit(1).cast("bigint").alias("length"))
-    distances = _distances(links, nodes, origins, range(USUAL_BLOCKS_FOR_DISTANCES))
-    if distances is None:
-        outbound = links.join(origins.toDF("dst"), "dst", "left_anti")
-        shortcuts = shorten_corridors(outbound, length=F.expr("length + before.length"))
-        distances = _distances(shortcuts, nodes, origins, count())
-    return stored(distances, nodes.sparkSession)
+    outbound = links.join(origins.toDF("dst"), "dst", "left_anti").select("src", "dst", F.expr("1L AS weight"))
+    solve = partial(_distances, nodes=nodes, origins=origins)
+    return stored(_settle(outbound, SHORTEST, solve, USUAL_BLOCKS_FOR_DISTANCES), nodes.sparkSession)
+
 
+def _settle(
+    links: DataFrame, rule: PathRule, solve: Callable[[DataFrame, int], DataFrame | None], blocks: int
+) -> DataFrame:
+    """The result of `solve`, which gives None if that many blocks of steps weren't enough."""
+    spark, max_sources = links.sparkSession, NARROW_SOURCES
+    while (result := solve(links, blocks)) is None:
+        links = stored(bypass_narrow_nodes(stored_aside(links, SAME_CODE), rule, max_sources), spark)
+        blocks, max_sources = 2 * blocks, NARROW_SOURCES * max_sources
+    return result
 
-def _distances(links: DataFrame, nodes: DataFrame, origins: DataFrame, blocks: Iterable[int]) -> DataFrame | None:
+
+def _distances(links: DataFrame, blocks: int, nodes: DataFrame, origins: DataFrame) -> DataFrame | None:
     # A link of length 0 from each node to itself carries its distance on, without a second join.
-    moves, stays = links.select("src", "dst", "length"), nodes.select("node", "node", F.lit(0))
+    moves, stays = links.selectExpr("src", "dst", "weight AS length"), nodes.select("node", "node", F.lit(0))
     state = origins.selectExpr("node", "0L AS hops", "true AS improved")
     fewest, so_far = F.expr("min(hops + length)"), F.expr("min(hops) FILTER (WHERE length = 0)")
     target, outcome = F.col("dst").alias("node"), [fewest.alias("hops"), (~fewest.eqNullSafe(so_far)).alias("improved")]
     with Links(moves.union(stays)) as graph:
-        for _ in blocks:
+        for _ in range(blocks):
             for _ in range(STEPS_PER_BLOCK):
                 state = graph.leaving(state).where("length = 0 OR improved").groupBy(target).agg(*outcome)
             state = checkpointed(state)
@@ -106,27 +119,23 @@ def accumulate(links: DataFrame, sources: DataFrame, tolerance: float) -> DataFr
     every node. Amounts and weights mustn't be negative, and must fade out along every cycle. Each total is
     within the relative `tolerance` of its limit, and exactly 0 where no amount can arrive.
     """
-    links, sources = links.select("src", "dst", "weight"), sources.select("node", "amount")
-    totals = _totals(links, sources, tolerance, range(1, USUAL_BLOCKS_FOR_TOTALS + 1))
-    if totals is None:
-        shortcuts = shorten_corridors(
-            links.join(sources.toDF("dst", "amount"), "dst"),
-            weight=F.expr("weight * before.weight"),
-            amount=F.expr("amount + weight * before.amount"),
-        )
-        amounts = sources.union(shortcuts.select("dst", "amount")).groupBy("node").agg(F.max("amount").alias("amount"))
-        totals = _totals(shortcuts, stored(amounts), tolerance, count(1))
-    return stored(totals, sources.sparkSession)
-
-
-def _totals(links: DataFrame, sources: DataFrame, tolerance: float, blocks: Iterable[int]) -> DataFrame | None:
+    inflow = sources.where("amount > 0").select(F.lit(SPRING), "node", "amount")
+    links = links.select("src", "dst", "weight").union(inflow)
+    solve = partial(_totals, nodes=sources, tolerance=tolerance)
+    return stored(_settle(links, SUMMED, solve, USUAL_BLOCKS_FOR_TOTALS), sources.sparkSession)
+
+
+def _totals(links: DataFrame, blocks: int, nodes: DataFrame, tolerance: float) -> DataFrame | None:
+    is_inflow = F.col("src") == SPRING
+    amounts = nodes.selectExpr("node", "0D AS amount").union(links.where(is_inflow).select("dst", "weight"))
+    sources = amounts.groupBy("node").agg(F.sum("amount").alias("amount"))
     # A link of weight 0 from each node to itself carries its total on, without a second join.
-    moves = links.select("src", "dst", "weight", F.lit(False).alias("stays"))
-    stays = sources.select("node", "node", F.lit(0.0), F.lit(True))
+    moves = links.where(~is_inflow).select("src", "dst", "weight", F.lit(False).alias("stays"))
+    stays = nodes.select("node", "node", F.lit(0.0), F.lit(True))
     state = sources.selectExpr("node", "amount", "amount AS total", "0D AS gain")
     target, arrivals = F.col("dst").alias("node"), _arrivals()
     with Links(moves.union(stays)) as graph:
-        for block in blocks:
+        for block in range(1, blocks + 1):
             state = state.withColumns({"last_gain": F.col("gain"), "gain": F.lit(0.0)})
             for _ in range(STEPS_PER_BLOCK):
                 state = graph.leaving(state).groupBy(target).agg(*arrivals)

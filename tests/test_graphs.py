@@ -10,8 +10,11 @@ import pytest
 from clickweir.analytics import attribution
 from clickweir.analytics.audience import linked_visitors
 from clickweir.analytics.navigation import click_depth, page_communities, page_conversion_probability, page_rank
+from clickweir.operators import elimination
 from clickweir.operators.absorption import removal_losses
+from clickweir.operators.communities import communities
 from clickweir.operators.components import connected_components
+from clickweir.operators.propagation import Links
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import UNREADABLE_TIMES, awkward_clicks, click, frame
 
@@ -135,6 +138,51 @@ def test_conversion_probability_reaches_back_through_a_very_long_corridor(spark)
     assert_same_rows(chances, zip(pages, [0.75] * 301 + [0.5] * 400 + [1.0] * 299), tolerance=1e-2)
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list:
+    """Gets an entry for every step along the links and for every pass that bypasses nodes."""
+
+    def counted(function):
+        return lambda *arguments: taken.append(function) or function(*arguments)
+
+    taken = []
+    monkeypatch.setattr(Links, "leaving", counted(Links.leaving))
+    monkeypatch.setattr(elimination, "_entrances_to_bypass", counted(elimination._entrances_to_bypass))
+    return taken
+
+
+def test_click_depth_takes_few_steps_when_a_crawler_pages_there_and_back(spark, steps):
+    pages = ["/"] + [f"/list?page={number}" for number in range(1, 3000)]
+    depths = click_depth(frame(spark, session("crawl", pages + pages[::-1])))
+    assert_same_rows(depths, [(page, number) for number, page in enumerate(pages)])
+    assert len(steps) < 60
+
+
+def test_conversion_probability_takes_few_steps_when_crawlers_circle(spark, steps):
+    rng, clicks = random.Random(0), []
+    for name, length in (("a", 3000), ("b", 1000)):
+        clicks += session(name, [f"/{name}/{rng.randrange(4)}" for _ in range(length)], converts=True)
+    clicks += session("leaves", ["/b/0"])
+    chances = page_conversion_probability(frame(spark, clicks)).select("page_url", "probability")
+    assert_same_rows(chances, [(f"/{name}/{n}", p) for name, p in (("a", 1.0), ("b", 0.5)) for n in range(4)], 1e-2)
+    assert len(steps) < 100
+
+
+def test_communities_have_settled_so_that_more_sweeps_gain_nothing(spark):
+    def modularity(labels: dict) -> float:
+        volumes = Counter(labels[node] for edge in edges for node in edge)
+        inside = sum(labels[src] == labels[dst] for src, dst in edges)
+        return inside / len(edges) - sum((volume / len(edges) / 2) ** 2 for volume in volumes.values())
+
+    rng = random.Random(0)
+    nodes = [*range(300)] * 4
+    edges = [(n, rng.randrange(300) if rng.random() < 0.1 else n // 30 * 30 + rng.randrange(30)) for n in nodes]
+    edges = [(src, dst) for src, dst in edges if src != dst]
+    graph = spark.createDataFrame([(*edge, 1) for edge in edges], "src long, dst long, weight long")
+    settled, exhausted = (modularity(dict(rows_of(labels))) for labels in (communities(graph), communities(graph, 0.0)))
+    assert settled >= max(exhausted, modularity({n: n // 30 for n in range(300)})) - 0.005
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(120), 120)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 900)), (1000, 1001), (1001, 1000), (7, 7), (-1, -1)]
