@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from clickweir.functions.measures import is_conversion
 from clickweir.functions.pages import page_section
 from clickweir.functions.times import EVENT_TIME, midnight, timed, timed_before
+from clickweir.models.convergence import MAX_ITERATIONS, report_if_unsettled
 from clickweir.storage import checkpointed
 
 # Amount, duration and the bounce flag are only known afterwards, so they are never features.
 LANDING_FIELDS = ("referrer", "device_type", "page_url", "user_agent")
-FEATURES = ("source", "device", "section", "browser")
+FEATURES = ("source", "device", "section", "agent_words")
 # Hashing needs no vocabulary, so values that were never seen still get a score.
 HASHED_FEATURES = 1 << 14
+HASHED_AGENT_WORDS = 1 << 10
+FIT_TOLERANCE = 1e-4
 # The penalty is worth a few sessions, which pulls rarely seen values towards the average.
 PRIOR_STRENGTH = 3.0
 
@@ -33,21 +36,23 @@ def outcome_time(target: str) -> Column:
 
 def landings(clicks: DataFrame, *figures: Column) -> DataFrame:
     """Each session's `first_time`, the features of its first click and any other `figures`; works on streams."""
-    browser = F.substring_index("user_agent", "/", 1).alias("browser")
-    click = F.struct(F.col(EVENT_TIME).alias("time"), "referrer", "device_type", "page_url", browser)
+    click = F.struct(F.col(EVENT_TIME).alias("time"), *LANDING_FIELDS)
     sessions = timed(clicks, "session_id").groupBy("session_id").agg(F.min(click).alias("first"), *figures)
+    agent = F.lower(F.coalesce("first.user_agent", F.lit("")))
     features = {
         "source": F.lower(F.trim("first.referrer")),
         "device": F.lower(F.trim("first.device_type")),
         "section": F.lower(page_section("first.page_url")),
-        "browser": F.col("first.browser"),
+        "agent_words": F.array_distinct(F.regexp_extract_all(agent, F.lit(r"\p{L}+"), 0)),
     }
     return sessions.withColumns({"first_time": F.col("first.time"), **features}).drop("first")
 
 
-def train(clicks: DataFrame, target: str, before: date) -> LogisticRegressionModel:
+def train(
+    clicks: DataFrame, target: str, before: date, max_iterations: int = MAX_ITERATIONS
+) -> LogisticRegressionModel:
     """Fit a logistic regression for the outcome `target` to the clicks before a date."""
-    return _fit(landings(timed_before(clicks, before), outcome_time(target)), before)
+    return _fit(landings(timed_before(clicks, before), outcome_time(target)), before, max_iterations)
 
 
 def score(sessions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -63,7 +68,7 @@ def backtest(clicks: DataFrame, target: str, cutoff: date) -> DataFrame:
     return scored.select("session_id", "probability", F.col("outcome_time").isNotNull().alias(target))
 
 
-def _fit(sessions: DataFrame, before: date) -> LogisticRegressionModel:
+def _fit(sessions: DataFrame, before: date, max_iterations: int = MAX_ITERATIONS) -> LogisticRegressionModel:
     """Learn from the sessions as they stood when a date began.
 
     Sessions that look alike become one weighted row, so the fit doesn't grow with the traffic. One blank
@@ -72,12 +77,20 @@ def _fit(sessions: DataFrame, before: date) -> LogisticRegressionModel:
     label = F.when(F.col("outcome_time") < midnight(before), 1.0).otherwise(0.0)
     known = sessions.where(F.col("first_time") < midnight(before)).select(*FEATURES, label.alias("label"))
     prior = sessions.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    prior = prior.withColumn("agent_words", F.array().cast("array<string>"))
     examples = checkpointed(known.unionByName(prior, allowMissingColumns=True).groupBy(*FEATURES, "label").count())
     penalty = PRIOR_STRENGTH / examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
-    return regression.fit(_hash_features(examples))
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, tol=FIT_TOLERANCE, maxIter=max_iterations
+    )
+    model = regression.fit(_hash_features(examples))
+    report_if_unsettled("logistic regression", model.summary.totalIterations, max_iterations)
+    return model
 
 
 def _hash_features(sessions: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(sessions)
+    *categories, words = FEATURES
+    of_categories = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=HASHED_FEATURES)
+    of_words = HashingTF(inputCol=words, outputCol="agent", numFeatures=HASHED_AGENT_WORDS, binary=True)
+    hashed = of_words.transform(of_categories.transform(sessions))
+    return VectorAssembler(inputCols=["categories", "agent"], outputCol="features").transform(hashed)

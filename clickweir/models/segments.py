@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.measures import bounces, conversions
+from clickweir.models.convergence import MAX_ITERATIONS, report_if_unsettled
 from clickweir.models.scaling import standardized
 from clickweir.storage import checkpointed
 
@@ -24,7 +25,9 @@ def visitor_profiles(clicks: DataFrame) -> DataFrame:
     )
 
 
-def segment_visitors(clicks: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_visitors(
+    clicks: DataFrame, segments: int = 5, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each user's profile with a k-means `segment`, numbered from 0 for the least active."""
     profiles = checkpointed(visitor_profiles(clicks))
     if profiles.isEmpty():
@@ -32,7 +35,8 @@ def segment_visitors(clicks: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     measures = [F.log1p("clicks"), F.log1p("sessions"), F.col("bounce_share"), F.col("conversion_share")]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized(profiles, measures))))
     # The block solver fails when there are fewer different points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-2, solver="row").fit(points)
+    report_if_unsettled("segmentation", model.summary.numIter, max_iterations)
 
     activity = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(activity).index(centre) for centre in activity])

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from clickweir.models import first_click, next_page
+from clickweir.models.convergence import ConvergenceWarning
 from clickweir.models.forecast import forecast_hourly_traffic
 from clickweir.models.outliers import unusual_sessions
 from clickweir.models.recommendations import recommend_item_pages
@@ -187,3 +188,16 @@ def test_planted_oddities_are_the_most_unusual_sessions(spark):
     reasons = {row.session_id: row.reason for row in unusual_sessions(frame(spark, clicks), 2).collect()}
     assert reasons.keys() == {"scraper", "refund"}
     assert reasons["refund"] == "low revenue" and reasons["scraper"] in ("high clicks", "high pace")
+
+
+def test_a_fit_that_is_ended_early_says_so(spark):
+    clicks = frame(spark, awkward_clicks())
+    with pytest.warns(ConvergenceWarning, match="regression"):
+        first_click.train(clicks, "converted", CUTOFF, max_iterations=1)
+    with pytest.warns(ConvergenceWarning, match="segmentation"):
+        segment_visitors(clicks, max_iterations=1)
+
+
+def test_every_word_of_a_user_agent_is_a_feature(spark):
+    sessions = first_click.landings(frame(spark, [click(user_agent="Mozilla/5.0 (Madeup; rv:1) Lynxish/2.0")]))
+    assert sessions.first().agent_words == ["mozilla", "madeup", "rv", "lynxish"]
