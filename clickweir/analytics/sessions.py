@@ -71,8 +71,18 @@ def sessionize_by_inactivity(clicks: DataFrame, gap_minutes: int = VISIT_GAP_MIN
     No such pause fits inside a period of that length, so clicks are first totalled per user and period.
     The window then sees at most one row per period, however many clicks a user has.
     """
-    gap = gap_minutes * MINUTE
-    periods = timed(clicks, "user_id").groupBy("user_id", period_start(gap)).agg(*visit_figures())
+    return join_visit_parts(visit_parts(clicks, gap_minutes), gap_minutes)
+
+
+def visit_parts(clicks: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """The visit figures per user and `period` of `gap_minutes`; works on streams."""
+    period = period_start(gap_minutes * MINUTE).alias("period")
+    return timed(clicks, "user_id").groupBy("user_id", period).agg(*visit_figures())
+
+
+def join_visit_parts(periods: DataFrame, gap_minutes: int | Column = VISIT_GAP_MINUTES) -> DataFrame:
+    """The numbered visits that rows of `visit_parts` make up."""
+    gap = F.lit(MINUTE).cast("bigint") * gap_minutes
     in_order = Window.partitionBy("user_id").orderBy("first_time")
     pause = micros_between(F.lag("last_time").over(in_order), "first_time")
     return (

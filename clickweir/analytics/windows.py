@@ -59,6 +59,10 @@ class WindowMetric:
     def key(self) -> list[str]:
         return ["window_start", self.item]
 
+    @property
+    def order(self) -> list[Column | str]:
+        return [F.desc(self.ranked_by), *self.key] if self.ranked_by else self.key
+
     def compute(self, clicks: DataFrame) -> DataFrame:
         """The metric over the timed clicks. Windows align with the epoch and exclude their end."""
         windows = timed(clicks).groupBy(F.window(EVENT_TIME, f"{self.minutes} minutes"), self.item)
@@ -66,16 +70,17 @@ class WindowMetric:
         return flatten_window(windows.agg(F.count("*").alias(self.count_name), *figures))
 
     def ranked(self, result: DataFrame) -> DataFrame:
-        return result.orderBy(F.desc(self.ranked_by), *self.key) if self.ranked_by else result
+        return result.orderBy(*self.order) if self.ranked_by else result
 
-    def in_common_layout(self, result: DataFrame) -> DataFrame:
-        """A result of `compute` with the columns of `all_window_metrics`."""
+    def in_common_layout(self, result: DataFrame, *others: str) -> DataFrame:
+        """A result of `compute` with the columns of `all_window_metrics`, and any `others` after the first."""
         figures = [
             F.col(name) if name in self.figures else F.lit(None).cast(kind).alias(name)
             for name, kind in FIGURE_TYPES.items()
         ]
         return result.select(
             F.lit(self.name).alias("metric"),
+            *others,
             *WINDOW_COLUMNS,
             F.col(self.item).alias("item"),
             F.col(self.count_name).alias("clicks"),

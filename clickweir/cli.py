@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.analytics.quality import peek_topic
 from clickweir.analytics.windows import BOUNCE_RATE, DEVICE_STATS, PAGE_VIEWS
 from clickweir.jobs.backfill import backfill_page_summaries, backfill_window_metrics
-from clickweir.jobs.batch_analysis import run_batch_analysis, show_reports, write_reports
+from clickweir.jobs.batch_analysis import deliver_reports, run_batch_analysis
+from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.models import first_click
 from clickweir.plans.catalog import PLANS
 from clickweir.session import session_defaults
-from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.history import read_history
 from clickweir.sources.tables import read_clicks, read_legacy_clicks
 from clickweir.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic, publish_clicks
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
-from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.consumer import CONSOLE_ROWS, DEFAULT_LANES, Consumer
 from clickweir.streaming.publisher import start_publishing
+from clickweir.streaming.results import read_result
 from clickweir.streaming.supervision import LiveOutput, run_until_stopped
 
 SHOWN_ROWS = 50
@@ -54,6 +55,7 @@ PATH_HELP = {
     "legacy": "Parquet table of 8-field clicks",
     "history": "folder of JSON-lines files",
     "store": "Parquet table of clicks laid out by event_date",
+    "recording": "Parquet table of topic messages",
     "model": "folder of the saved model",
     "output": "folder for the results",
 }
@@ -62,11 +64,16 @@ PATH_HELP = {
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Write and print the seven journey, conversion and time reports of a JSON-lines history."""
     if args.parquet:
-        show_reports(write_reports(spark.read.parquet(args.history), args.output, args.clicks_per_row))
+        deliver_reports(spark.read.parquet(args.history), args.output, args.clicks_per_row)
     else:
         run_batch_analysis(spark, args.history, args.output, args.clicks_per_row)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Write the clicks without repeats and with unified spellings, and quarantine those without a usable time."""
+    write_clean_clicks(read_clicks(spark, args.clicks), args.output)
+
+
 def page_totals(spark: SparkSession, args: Namespace) -> None:
     """Apply new history files to the table of daily page totals."""
     update_daily_page_totals(spark, args.history, args.output)
@@ -114,9 +121,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         publish_clicks(read_clicks(spark, args.clicks), _topic(args))
 
 
+def order(spark: SparkSession, args: Namespace) -> None:
+    """Copy a recording to a new topic folder that replays in broker order, as jobs with a tolerance need it."""
+    FolderTopic(args.recording).in_broker_order(spark, args.output)
+
+
 def peek(spark: SparkSession, args: Namespace) -> None:
     """Print the first messages of the topic."""
-    peek_topic(_topic(args).read_start(spark), args.count).show(args.count, truncate=False)
+    peek_topic(_topic(args).read_start(spark, args.count), args.count).show(args.count, truncate=False)
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:
@@ -142,8 +154,8 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Print the leading rows of a table that a live job keeps current."""
-    _show(VersionedTable.open(spark, args.table).read())
+    """Print the leading rows of a table that a live job keeps current, in its order and in full."""
+    read_result(spark, args.table).show(args.rows, truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -162,6 +174,7 @@ def build_parser() -> ArgumentParser:
     analyzing = command(analyze, "history", "output")
     analyzing.add_argument("--parquet", action="store_true", help="read a Parquet table of clicks instead")
     analyzing.add_argument("--clicks-per-row", type=int, help="continue longer page sequences in further rows")
+    command(clean, "clicks", "output")
     command(page_totals, "history", "output")
     backfilling = command(backfill, "clicks", "output")
     backfilling.add_argument("--table", choices=BACKFILLS, default="window-metrics")
@@ -175,6 +188,7 @@ def build_parser() -> ArgumentParser:
     querying.add_argument("--output", help="write a new Parquet table instead of printing the leading rows")
     publishing = command(publish, "clicks", options=[topic])
     publishing.add_argument("--follow", metavar="PROGRESS", help="keep publishing new files, saving progress here")
+    command(order, "recording", "output")
     command(peek, options=[topic]).add_argument("--count", type=int, default=5)
     tailing = command(tail, options=[stream])
     tailing.add_argument("--seconds", type=float, default=ingest.TAIL_SECONDS, help="default: %(default)s; may be inf")
@@ -182,7 +196,9 @@ def build_parser() -> ArgumentParser:
     command(live, options=[job]).add_argument("job", choices=LIVE_JOBS)
     command(alerts, "clicks", options=[job])
     command(score, "model", options=[job])
-    command(show).add_argument("table", help="the table's folder under the job's output")
+    showing = command(show)
+    showing.add_argument("table", help="the table's folder under the job's output")
+    showing.add_argument("--rows", type=int, default=CONSOLE_ROWS, help="default: %(default)s")
     return parser
 
 
@@ -202,6 +218,7 @@ def _topic_options() -> ArgumentParser:
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic's name (default: %(default)s)")
     topic.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     topic.add_argument("--max-bytes-per-batch", type=int, help="how much of a topic folder a stream takes at once")
+    topic.add_argument("--parse-tasks", type=int, help="deal each batch of a topic folder out over so many tasks")
     return topic
 
 
@@ -217,6 +234,7 @@ def _job_options() -> ArgumentParser:
     job.add_argument("--output", required=True, help="folder for the job's tables and its saved progress")
     job.add_argument("--refresh-seconds", type=int, help="overrides each output's own pace")
     job.add_argument("--tolerance-minutes", type=int, help="leave out clicks this far off the broker's clock")
+    job.add_argument("--lanes", type=int, default=DEFAULT_LANES, help="tasks per busy user in a join; fixed once set")
     job.add_argument("--rewrite", action="store_true", help="write whole tables instead of their changed rows")
     job.add_argument("--console", action="store_true", help="also print each maintained table after a refresh")
     return job
@@ -225,7 +243,7 @@ def _job_options() -> ArgumentParser:
 def _topic(args: Namespace) -> Topic:
     if args.brokers:
         return KafkaTopic(args.brokers, args.topic, dict(args.kafka_option))
-    return FolderTopic(args.topic_folder, args.topic, args.max_bytes_per_batch)
+    return FolderTopic(args.topic_folder, args.topic, args.max_bytes_per_batch, args.parse_tasks)
 
 
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
@@ -237,6 +255,7 @@ def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
         catch_up=args.catch_up,
         refresh_seconds=args.refresh_seconds,
         tolerance_minutes=args.tolerance_minutes,
+        lanes=args.lanes,
         rewrite=args.rewrite,
         console=args.console,
     )

@@ -1,6 +1,6 @@
 """The whole batch analysis: seven journey, conversion and time reports from one read of the clicks."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.analytics import conversion, journeys, traffic
-from clickweir.functions.times import with_event_time
+from clickweir.functions.times import EVENT_TIME, with_event_time
 from clickweir.schema import CORE_FIELDS
 from clickweir.sources.history import read_history
 from clickweir.storage import cached
 
+REPORTED_FIELDS = [field for field in CORE_FIELDS if field not in ("timestamp", "user_id")]
 OVERVIEW_TYPES = {
     "item": "string",
     "n": "bigint",
@@ -26,6 +27,15 @@ OVERVIEW_TYPES = {
 }
 
 
+class IncompleteAnalysisError(RuntimeError):
+    """Some reports failed. `reports` holds the others, which were written."""
+
+    def __init__(self, reports: Mapping[str, DataFrame], failed: Sequence[str]):
+        advice = " If a session is too long for one row, use --clicks-per-row." if "page_sequences" in failed else ""
+        super().__init__(f"These reports could not be written: {', '.join(failed)}.{advice}")
+        self.reports = reports
+
+
 class Layout(NamedTuple):
     """How many rows of a report are printed, and which of its columns fill those of the overview."""
 
@@ -53,7 +63,16 @@ def run_batch_analysis(
     spark: SparkSession, input_folder: str, output_folder: str, clicks_per_row: int | None = None
 ) -> dict[str, DataFrame]:
     """Analyse a folder of JSON-lines files, write the reports and print their leading rows."""
-    reports = write_reports(read_history(spark, input_folder, CORE_FIELDS), output_folder, clicks_per_row)
+    return deliver_reports(read_history(spark, input_folder, CORE_FIELDS), output_folder, clicks_per_row)
+
+
+def deliver_reports(clicks: DataFrame, output_folder: str, clicks_per_row: int | None = None) -> dict[str, DataFrame]:
+    """Write the reports and print their leading rows. If one fails, the others are printed before that is raised."""
+    try:
+        reports = write_reports(clicks, output_folder, clicks_per_row)
+    except IncompleteAnalysisError as error:
+        show_reports(error.reports)
+        raise
     show_reports(reports)
     return reports
 
@@ -75,7 +94,7 @@ def write_reports(clicks: DataFrame, output_folder: str, clicks_per_row: int | N
         return spark.read.schema(report.schema).parquet(f"{output_folder}/{name}")
 
     with (
-        cached(with_event_time(clicks.select(*CORE_FIELDS)).drop("timestamp", "user_id")) as parsed,
+        cached(with_event_time(clicks).select(EVENT_TIME, *REPORTED_FIELDS)) as parsed,
         cached(journeys.session_ends(parsed).drop("session_id")) as ends,
         ThreadPoolExecutor(len(LAYOUTS)) as pool,
     ):
@@ -89,7 +108,10 @@ def write_reports(clicks: DataFrame, output_folder: str, clicks_per_row: int | N
             "daily_traffic": traffic.daily_traffic(parsed),
         }
         runs = {name: pool.submit(inheritable_thread_target(spark)(write), name, reports[name]) for name in reports}
-        return {name: run.result() for name, run in runs.items()}
+    written = {name: run.result() for name, run in runs.items() if run.exception() is None}
+    if failed := [name for name in runs if name not in written]:
+        raise IncompleteAnalysisError(written, failed) from runs[failed[0]].exception()
+    return written
 
 
 def show_reports(reports: Mapping[str, DataFrame]) -> None:

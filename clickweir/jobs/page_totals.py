@@ -14,14 +14,12 @@ KEY = ("event_date", "page_url")
 FIELDS = ("timestamp", "page_url", "duration_seconds", "conversion_value")
 
 
-def update_daily_page_totals(
-    spark: SparkSession, history_folder: str, output_folder: str, state_on_disk: bool = True
-) -> DataFrame:
+def update_daily_page_totals(spark: SparkSession, history_folder: str, output_folder: str) -> DataFrame:
     """Apply the history files that no earlier run has taken, and return the whole table of totals.
 
     A click counts on its own date, whichever file brings it, and only the changed rows are written. Spark
-    saves the list of applied files together with the running sums, so a file that is offered again changes
-    nothing and an interrupted run can simply be repeated.
+    saves the list of applied files together with the running sums, so a file that is offered again under
+    the same path changes nothing and an interrupted run can simply be repeated.
     """
     clicks = timed(parse_history(stream_history_lines(spark, history_folder), FIELDS))
     totals = clicks.groupBy(utc_date().alias("event_date"), "page_url").agg(
@@ -37,5 +35,5 @@ def update_daily_page_totals(
         .foreachBatch(table.upsert)
         .trigger(availableNow=True)
     )
-    supervise([start_with_state(spark, writer, state_on_disk)])
+    supervise([start_with_state(spark, writer)])
     return table.read()

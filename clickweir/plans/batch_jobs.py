@@ -1,11 +1,14 @@
 """Plans that run a batch job from end to end and return what it wrote."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import utf8_text
 from clickweir.functions.times import EVENT_TIME, with_event_time
 from clickweir.jobs import backfill, batch_analysis
+from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.plans.conversion import CONVERSION_BY_DEVICE_SELECT, CONVERSION_BY_REFERRER_SELECT
@@ -14,8 +17,9 @@ from clickweir.plans.sql import CLICK_TIME, CLICKS, FIELD_LIST, HISTORY, TOPIC,
 from clickweir.plans.traffic import DAILY_TRAFFIC_SELECT, HOURLY_TRAFFIC_SELECT
 from clickweir.schema import CLICK_FIELDS
 from clickweir.sources.history import parse_history, read_history, restore_history
+from clickweir.sources.inferred import read_history_inferred
 from clickweir.sources.messages import parse_messages
-from clickweir.sources.tables import click_events, history_lines, is_large, legacy_clicks, recorded_topic
+from clickweir.sources.tables import click_events, history_lines, legacy_clicks, recorded_topic
 from clickweir.sources.topic import FolderTopic, publish_clicks
 from clickweir.storage import scratch_folder
 
@@ -48,6 +52,45 @@ FROM history
 """
 
 
+def load_history_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history line as loaded without a given schema: its typed `record` as JSON, and the `fields` it fills."""
+    folder = scratch_folder(spark, "history")
+    restore_history(history_lines(spark, data_dir), folder)
+    loaded = read_history_inferred(spark, folder)
+    # Senders' names may differ only in case or hold any character, so columns are addressed by position.
+    names = {f"field_{position}": name for position, name in enumerate(loaded.columns[:-1])}
+    record = F.to_json(F.struct(*(F.col(column).alias(name) for column, name in names.items())))
+    filled = F.array(*(F.when(F.col(column).isNotNull(), name) for column, name in names.items()))
+    is_object = F.col("corrupt_line").isNull()
+    return loaded.toDF(*names, "corrupt_line").select(
+        F.when(is_object, record).alias("record"),
+        F.when(is_object, F.array_compact(filled.cast("array<string>"))).alias("fields"),
+        "corrupt_line",
+    )
+
+
+def clean_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned click table: no repeats, epoch times recovered, spellings unified, untimed clicks quarantined."""
+    return write_clean_clicks(click_events(spark, data_dir), scratch_folder(spark, "cleaning"))
+
+
+def _tidy_sql(text: str, fold: str = "lower") -> str:
+    letters = f"'{string.ascii_letters}'"
+    return f"nullif(translate(trim({text}, ' '), {letters}, {fold}({letters})), '')"
+
+
+CLEAN_CLICKS_JOB_SQL = rf"""
+SELECT coalesce({CLICK_TIME}, CASE WHEN regexp_full_match(timestamp, '[0-9]{{10}}(\.[0-9]{{1,6}})?')
+        THEN make_timestamp((timestamp::DECIMAL(24, 6) * 1000000)::BIGINT) END) AS event_timestamp,
+    user_id, session_id,
+    regexp_replace({_tidy_sql("regexp_extract(page_url, '^[^?#]*')")}, '(?s)(.)/+$', '\1') AS page_url,
+    {_tidy_sql("referrer")} AS referrer, user_agent, ip_address, {_tidy_sql("country", "upper")} AS country,
+    nullif(nfc_normalize(trim(city, ' ')), '') AS city, {_tidy_sql("device_type")} AS device_type,
+    duration_seconds, is_bounce, conversion_value
+FROM (SELECT DISTINCT {FIELD_LIST} FROM click_events) WHERE event_timestamp IS NOT NULL
+"""
+
+
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven journey, conversion and time reports over the JSON-lines history."""
     folder = scratch_folder(spark, "batch-analysis")
@@ -71,15 +114,18 @@ WITH clicks AS (SELECT *, {CLICK_TIME} AS t FROM legacy_clicks) {REPORT_OVERVIEW
 
 
 def upsert_daily_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily page totals after two runs: one over the earlier history files, one when the newest arrives."""
+    """Daily page totals after two runs: one over the earlier history files, one when the newest arrives.
+
+    The oldest file is offered again together with it.
+    """
     folder = scratch_folder(spark, "page-totals")
     lines = history_lines(spark, data_dir)
-    is_newest = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
-    history, on_disk = f"{folder}/history", is_large(spark, data_dir, "history_lines")
-    restore_history(lines.where(~is_newest), history)
-    update_daily_page_totals(spark, history, folder, on_disk)
-    restore_history(lines.where(is_newest), history)
-    return update_daily_page_totals(spark, history, folder, on_disk)
+    oldest, newest = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    history = f"{folder}/history"
+    restore_history(lines.where(F.col("file_name") != newest), history)
+    update_daily_page_totals(spark, history, folder)
+    restore_history(lines.where(F.col("file_name").isin(oldest, newest)), history)
+    return update_daily_page_totals(spark, history, folder)
 
 
 UPSERT_DAILY_PAGE_TOTALS_SQL = f"""

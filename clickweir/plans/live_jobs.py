@@ -11,25 +11,35 @@ from clickweir.analytics.windows import BOUNCE_RATE, DEVICE_STATS, LIVE_METRICS,
 from clickweir.functions.measures import revenue
 from clickweir.functions.times import midnight
 from clickweir.models import first_click
+from clickweir.operators.ranking import top_overall
 from clickweir.plans import sql
 from clickweir.plans.sql import ACCEPTED, CLICKS, FIELD_LIST, TOPIC
-from clickweir.sources.tables import click_events, is_large, recorded_topic
+from clickweir.sources.tables import click_events, recorded_topic
 from clickweir.sources.topic import FolderTopic, Start, publish_clicks
 from clickweir.storage import scratch_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
-from clickweir.streaming.consumer import Consumer
+from clickweir.streaming.consumer import CONSOLE_ROWS, Consumer
+from clickweir.streaming.results import read_result
 from clickweir.streaming.supervision import final_results, running
 
 # Defaults that suit the shop's recording: its last day, and the sale on that evening.
 SALE_START = datetime(2025, 4, 7, 17, tzinfo=UTC)
 UPTIME_BEFORE_STOP = timedelta(hours=2)
 SCORING_START = date(2025, 4, 7)
+# A failure during a replay loses at most the work on this much of the recording.
+REPLAY_BATCH_BYTES = 16 << 30
 
 
 def _replay(spark: SparkSession, data_dir: str) -> Consumer:
     """A consumer that takes the recorded topic from its first message and ends after its last."""
-    folder, on_disk = scratch_folder(spark, "replay"), is_large(spark, data_dir, "topic_messages")
-    return Consumer(spark, recorded_topic(data_dir), folder, Start.EARLIEST, catch_up=True, state_on_disk=on_disk)
+    topic = replace(recorded_topic(data_dir), max_bytes_per_batch=REPLAY_BATCH_BYTES)
+    return Consumer(spark, topic, scratch_folder(spark, "replay"), Start.EARLIEST, catch_up=True)
+
+
+def _replay_in_order(spark: SparkSession, data_dir: str) -> Consumer:
+    """The same for a job that closes older times as it goes, and so needs messages in the order of the broker."""
+    consumer = _replay(spark, data_dir)
+    return replace(consumer, topic=consumer.topic.in_broker_order(spark, consumer.path("topic")))
 
 
 def stream_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +52,28 @@ def stream_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ANALYSIS_JOB_SQL = f"WITH {TOPIC} {sql.window_metrics('topic')}"
 
 
+def show_live_results(spark: SparkSession, data_dir: str, rows: int = CONSOLE_ROWS) -> DataFrame:
+    """The busiest pages and the highest bounce rates, as a reader of the live analysis's stored tables sees them."""
+    consumer = _replay(spark, data_dir)
+    final_results(metrics.start_live_analysis(consumer))
+    leaders = []
+    for metric in (BOUNCE_RATE, PAGE_VIEWS):
+        best = top_overall(read_result(spark, consumer.path(metric.name)), metric.order, rows)
+        leaders.append(metric.in_common_layout(best, "rank").drop(*DEVICE_STATS.figures))
+    return reduce(DataFrame.unionByName, leaders).orderBy("metric", "rank")
+
+
+SHOW_LIVE_RESULTS_SQL = f"""
+WITH {TOPIC}
+SELECT metric,
+    row_number() OVER (
+        PARTITION BY metric ORDER BY coalesce(bounce_rate, clicks) DESC, window_start, item NULLS FIRST
+    )::INTEGER AS rank,
+    window_start, window_end, item, clicks, bounces, bounce_rate
+FROM ({sql.window_metrics("topic")}) WHERE metric != 'device_stats' QUALIFY rank <= 20 ORDER BY metric, rank
+"""
+
+
 def stream_page_views_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live page views per page and minute."""
     return metrics.start_window_metric(_replay(spark, data_dir), PAGE_VIEWS).result()
@@ -84,7 +116,7 @@ WITH {TOPIC} SELECT page_url, count(*) AS count FROM topic WHERE user_id IS NOT
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bounce figures written once, when final, with untimely clicks set aside."""
-    closed, _ = final_results(metrics.start_closed_windows(_replay(spark, data_dir)))
+    closed, _ = final_results(metrics.start_closed_windows(_replay_in_order(spark, data_dir)))
     return closed
 
 
@@ -181,7 +213,7 @@ def stream_start_from_latest(spark: SparkSession, data_dir: str, joins_at: datet
     """What a job consumes that joins the topic at its end at `joins_at`, is stopped, and resumes later."""
     folder = scratch_folder(spark, "late-joiner")
     recording, topic = recorded_topic(data_dir).read(spark), FolderTopic(f"{folder}/topic")
-    consumer = Consumer(spark, topic, folder, Start.LATEST, state_on_disk=is_large(spark, data_dir, "topic_messages"))
+    consumer = Consumer(spark, topic, folder, Start.LATEST)
     received, stops_at = F.col("msg_timestamp"), joins_at + UPTIME_BEFORE_STOP
 
     topic.append(recording.where(received < joins_at))
@@ -203,8 +235,7 @@ def publish_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device statistics of a consumer that is already running when the stored clicks are published."""
     folder = scratch_folder(spark, "publish-consume")
     topic = FolderTopic(f"{folder}/topic").create(spark)
-    on_disk = is_large(spark, data_dir, "click_events")
-    consumer = Consumer(spark, topic, folder, Start.EARLIEST, refresh_seconds=0, state_on_disk=on_disk)
+    consumer = Consumer(spark, topic, folder, Start.EARLIEST, refresh_seconds=0)
     with running(metrics.start_window_metric(consumer, DEVICE_STATS)) as statistics:
         publish_clicks(click_events(spark, data_dir), topic)
     return statistics.read()
@@ -236,8 +267,9 @@ STREAM_USER_VISITS_SQL = f"WITH {TOPIC} SELECT * EXCLUDE (visit_number) FROM ({s
 
 
 def stream_closed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, made of timely clicks and written once, when no such click can extend them."""
-    return sessions.start_closed_visits(_replay(spark, data_dir)).result()
+    """Each user's visits, written once, when no timely click can extend them, with untimely clicks set aside."""
+    closed, _ = final_results(sessions.start_closed_visits(_replay_in_order(spark, data_dir)))
+    return closed
 
 
 STREAM_CLOSED_VISITS_SQL = f"""

@@ -6,18 +6,20 @@ nothing.
 """
 
 import re
-from collections.abc import Sequence
+import time
+from collections.abc import Collection, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.operators.ranking import top_per_group
 from clickweir.storage import SharedPath
 
-VERSION_FOLDER = r"/batches-(\d+)-(\d+)/[^/]+$"
+VERSION_FOLDER = r"/batches-(\d+)-(\d+)/(?:section=[^/]+/)?[^/]+$"
 KEY_MARK = {"is_key": True}
+LONGEST_READ_SECONDS = 3600
 
 
 class Version(NamedTuple):
@@ -32,15 +34,29 @@ class VersionedTable:
 
     Every `fold_every` versions are folded into one, every `fold_every` of those again, and so on. Both the
     folders that a read opens and the times that a row is rewritten grow only with the logarithm of the job's age.
+    A superseded version stays for `keep_seconds`, so a read that takes less than that never fails. With `section`,
+    a number derived from the key, each version is laid out by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType, fold_every: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType,
+        fold_every: int = 8,
+        keep_seconds: float = LONGEST_READ_SECONDS,
+        section: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
         self.fold_every = fold_every
-        self._written: set[Version] = set()
+        self.keep_seconds = keep_seconds
+        self.section = section
+        # When each version that this writer made was last part of the table.
+        self._last_current: dict[Version, float] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -55,7 +71,12 @@ class VersionedTable:
         """The current rows."""
         if versions := self._versions():
             return self._rows(versions)
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._files([])
+
+    def read_sections(self, sections: Collection[int]) -> DataFrame:
+        """The rows of some sections, opening no other files. A key may come once from each unfolded version."""
+        folders = (f"{self._folder(version)}/section={n}" for version in self._versions() for n in sections)
+        return self._files([folder for folder in folders if SharedPath(self.spark, folder).exists()])
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table."""
@@ -84,11 +105,20 @@ class VersionedTable:
             return
         for column in self.key:
             rows = rows.withMetadata(column, KEY_MARK)
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        # Only folders that this writer made are removed, and those of the previous state stay for its readers.
-        for superseded in self._written.difference(earlier):
-            SharedPath(self.spark, self._folder(superseded)).remove()
-        self._written = self._written.intersection(earlier) | {version}
+        if self.section is None:
+            rows.write.parquet(self._folder(version), "overwrite")
+        else:
+            sections = rows.withColumn("section", self.section).hint("rebalance", "section")
+            sections.write.parquet(self._folder(version), "overwrite", "section")
+        self._retire(version, earlier)
+
+    def _retire(self, written: Version, earlier: list[Version]) -> None:
+        """Remove the folders that this writer made and that no reader can still be using."""
+        now = time.monotonic()
+        self._last_current |= dict.fromkeys({written, *(self._last_current.keys() & earlier)}, now)
+        for version in [version for version, last in self._last_current.items() if now - last > self.keep_seconds]:
+            SharedPath(self.spark, self._folder(version)).remove()
+            del self._last_current[version]
 
     def _versions(self) -> list[Version]:
         """The complete versions that no later one covers, oldest first."""
@@ -116,7 +146,12 @@ class VersionedTable:
         return top_per_group(rows, self.key, [F.desc("_batch")], 1, "_age").drop("_batch", "_age")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self._files([self._folder(version) for version in versions])
+
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _folder(self, version: Version) -> str:
         return f"{self.path}/batches-{version.first:010d}-{version.last:010d}"

@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.schema import CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA
 from clickweir.sources.topic import FolderTopic
-from clickweir.storage import SharedPath
-
-# Some 400,000 clicks, of which any live job can keep its state on the heap.
-SMALL_TABLE_BYTES = 16 << 20
 
 
 def read_clicks(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +31,3 @@ def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def recorded_topic(data_dir: str) -> FolderTopic:
     """The recording of the click topic, which can be read or streamed like the topic itself."""
     return FolderTopic(f"{data_dir}/topic_messages.parquet")
-
-
-def is_large(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return SharedPath(spark, f"{data_dir}/{table}.parquet").size() > SMALL_TABLE_BYTES

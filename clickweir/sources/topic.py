@@ -1,24 +1,28 @@
 """The click topic, on a Kafka cluster or in a folder. Both give rows of `MESSAGE_SCHEMA`."""
 
+import json
 import posixpath
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from functools import reduce
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import encode_click
-from clickweir.schema import MESSAGE_SCHEMA
-from clickweir.storage import SharedPath, appending, scratch_folder
+from clickweir.operators.skew import shuffle_partitions
+from clickweir.schema import MESSAGE_ID, MESSAGE_SCHEMA
+from clickweir.sources.history import REMEMBER_FILES_FOR
+from clickweir.storage import SharedPath, appending, stored
 
 DEFAULT_TOPIC = "clickstream"
 BROKER_TIMESTAMP = 1
-OFFSETS_PER_PEEK = 100_000
 # Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
 ROW_GROUP_BYTES = 4 << 20
-MIN_BYTES_PER_TASK = 512 << 10
+MESSAGES_PER_FILE = 1_000_000
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the lowest 33 bits.
 ROW_POSITION_MASK = (1 << 33) - 1
@@ -35,8 +39,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def read_start(self, spark: SparkSession) -> DataFrame:
-        """At least the earliest messages of each partition."""
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+        """At least the `count` earliest messages of each partition."""
 
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         """The messages as a stream, for the consumer that saves its progress in `progress_folder`."""
@@ -57,22 +61,17 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, partition: int | None = None) -> DataFrame:
         options = self.consumer_options(spark, Start.EARLIEST) | {"endingOffsets": "latest"}
+        if partition is not None:
+            options["assign"] = json.dumps({options.pop("subscribe"): [partition]})
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
-    def read_start(self, spark: SparkSession) -> DataFrame:
-        """Takes one micro-batch, which the connector shares out over all partitions, however large the topic is."""
-        folder = scratch_folder(spark, "peek")
-        limited = replace(self, options={**self.options, "maxOffsetsPerTrigger": str(OFFSETS_PER_PEEK)})
-        writer = limited.stream(spark, folder, Start.EARLIEST).writeStream.trigger(availableNow=True)
-        query = writer.start(f"{folder}/messages", "parquet", checkpointLocation=f"{folder}/progress")
-        try:
-            while query.lastProgress is None and not query.awaitTermination(1):
-                pass
-        finally:
-            query.stop()
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/messages")
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
+        """One task reads each partition in offset order and stops once it has enough, however large the topic is."""
+        undivided = replace(self, options={**self.options, "minPartitions": "1"})
+        partitions = range(undivided.read(spark).rdd.getNumPartitions())
+        return stored(reduce(DataFrame.unionByName, (undivided.read(spark, n).limit(count) for n in partitions)))
 
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
         options = self.consumer_options(spark, start)
@@ -99,12 +98,14 @@ class FolderTopic:
     """Messages in Parquet files, for replaying a recording or running without a broker.
 
     One publisher at a time may add files; any number of consumers may read them.
-    `max_bytes_per_batch` keeps the micro-batches of a long replay to a steady size.
+    `max_bytes_per_batch` keeps the micro-batches of a long replay to a steady size. `parse_tasks` deals each batch out
+    over that many tasks, at the price of a shuffle, for a recording whose row groups are too few to keep them busy.
     """
 
     path: str
     name: str = DEFAULT_TOPIC
     max_bytes_per_batch: int | None = None
+    parse_tasks: int | None = None
 
     def create(self, spark: SparkSession) -> Self:
         """Make the folder, so that consumers can start before anything is published."""
@@ -114,17 +115,33 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def read_start(self, spark: SparkSession) -> DataFrame:
+    def read_start(self, spark: SparkSession, count: int) -> DataFrame:
         """Files keep no order, so the first messages could be in any of them."""
         return self.read(spark)
 
     def stream(self, spark: SparkSession, progress_folder: str, start: Start = Start.LATEST) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", REMEMBER_FILES_FOR)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         messages = reader.parquet(self._stream_path(spark))
-        backlog = self._backlog(spark, progress_folder, Start(start))
-        return self._spread(messages.where(~F.col("_metadata.file_name").isin(backlog)) if backlog else messages)
+        if (backlog := self._backlog(spark, progress_folder, Start(start))) is not None:
+            named = messages.withColumn("file_name", F.col("_metadata.file_name"))
+            messages = named.join(backlog, "file_name", "left_anti").drop("file_name")
+        return messages.repartition(self.parse_tasks, *MESSAGE_ID) if self.parse_tasks else messages
+
+    def in_broker_order(self, spark: SparkSession, path: str) -> Self:
+        """A copy in the new folder `path` that streams in the order of `msg_timestamp`, in batches of any size.
+
+        Each file covers one span of time. Spark takes files by their modification times, so those are set to match.
+        """
+        messages = self.read(spark)
+        files = max(messages.count() // MESSAGES_PER_FILE, shuffle_partitions(spark))
+        spans = messages.repartitionByRange(files, "msg_timestamp", *MESSAGE_ID)
+        spans.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        earliest = int(time.time()) - files
+        for file in SharedPath(spark, f"{path}/part-*").glob():
+            SharedPath(spark, file).set_modified(earliest + int(posixpath.basename(file).split("-")[1]))
+        return replace(self, path=path)
 
     def publish(self, values: DataFrame) -> None:
         """Each task writes one topic partition, so offsets need no shuffle."""
@@ -155,15 +172,8 @@ class FolderTopic:
         folder, name = posixpath.split(self.path)
         return posixpath.join(folder, f"{{{name}}}")
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """A recording in one small file would be parsed by a task or two, so it is dealt out over more."""
-        recording = SharedPath(messages.sparkSession, self.path)
-        size = recording.size() if recording.is_file() else 0
-        tasks = min(size // MIN_BYTES_PER_TASK, messages.sparkSession.sparkContext.defaultParallelism)
-        return messages.repartition(tasks, "msg_offset") if tasks > 2 * (1 + size // ROW_GROUP_BYTES) else messages
-
-    def _backlog(self, spark: SparkSession, progress_folder: str, start: Start) -> list[str]:
-        """The files that this consumer skips. Its first start decides that once and for all."""
+    def _backlog(self, spark: SparkSession, progress_folder: str, start: Start) -> DataFrame | None:
+        """The `file_name`s, if any, that this consumer skips. Its first start decides that once and for all."""
         record = f"{progress_folder}/backlog"
         joined = SharedPath(spark, f"{progress_folder}/joined")
         if not joined.exists():
@@ -171,9 +181,7 @@ class FolderTopic:
                 files = spark.read.format("binaryFile").load(self.path).select("_metadata.file_name")
                 files.write.mode("append").text(record)
             joined.make_folder()
-        if not SharedPath(spark, record).exists():
-            return []
-        return [row.value for row in spark.read.text(record).collect()]
+        return spark.read.text(record).toDF("file_name") if SharedPath(spark, record).exists() else None
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -9,14 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickweir.functions.times import EVENT_TIME
+from clickweir.schema import CLICK_FIELDS, MESSAGE_ID
 from clickweir.sinks.versioned import VersionedTable
-from clickweir.sources.messages import is_timely, timed_clicks
+from clickweir.sources.messages import is_timely, parse_messages, timed_clicks
 from clickweir.sources.topic import Start, Topic
+from clickweir.storage import SharedPath
 from clickweir.streaming.state import start_with_state
 from clickweir.streaming.supervision import LiveOutput
 
 CONSOLE_ROWS = 20
 DEFAULT_TOLERANCE_MINUTES = 5
+DEFAULT_LANES = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
@@ -35,7 +38,7 @@ class Consumer:
         refresh_seconds: Overrides how often each output is refreshed; 0 means as fast as possible.
         tolerance_minutes: Leave out clicks whose time is further than this from the broker's. That lets a job
             forget what it has kept about older times. By default every click counts, however late.
-        state_on_disk: Keep state in RocksDB. Only state that is known to stay small belongs on the heap.
+        lanes: Over how many tasks a join spreads one user's clicks of a few minutes. The first start fixes it.
         rewrite: Write each maintained table anew at every refresh, instead of only its changed rows.
         console: Also print the leading rows of each maintained table after every refresh.
     """
@@ -47,7 +50,7 @@ class Consumer:
     catch_up: bool = False
     refresh_seconds: int | None = None
     tolerance_minutes: int | None = None
-    state_on_disk: bool = True
+    lanes: int = DEFAULT_LANES
     rewrite: bool = False
     console: bool = False
 
@@ -64,6 +67,7 @@ class Consumer:
 
         With a tolerance, a fast clock can't move the watermark. As long as messages are consumed in broker
         order, no accepted click is more than twice the tolerance behind another, so none is lost to it.
+        If one is, because they were not, supervision ends the job with an error.
         """
         clicks = timed_clicks(self.messages(), fields, required)
         if self.tolerance_minutes is None:
@@ -71,6 +75,22 @@ class Consumer:
         accepted = clicks.where(is_timely(self.tolerance_minutes))
         return accepted.withWatermark(EVENT_TIME, f"{2 * self.tolerance_minutes} minutes")
 
+    def set_aside_untimely(self, name: str, required: Sequence[str] = ()) -> LiveOutput:
+        """Append in full the clicks that `clicks` leaves out because of the tolerance. Only those are fully parsed."""
+        untimely = timed_clicks(self.messages(), required=required).where(~is_timely(self.tolerance_minutes))
+        clicks = parse_messages(untimely.drop("timestamp", *required))
+        return self.append(name, clicks.select(*MESSAGE_ID, "msg_timestamp", *CLICK_FIELDS, EVENT_TIME))
+
+    def saved_lanes(self, name: str) -> int:
+        """The `lanes` of the output's first start. Its state is filed by lane, so later starts must use as many."""
+        marker = self.path(f"_progress/{name}-lanes-")
+        if saved := SharedPath(self.spark, f"{marker}*").glob():
+            return int(saved[0].rpartition("-")[2])
+        if self.lanes < 1:
+            raise ValueError("A join needs at least one lane.")
+        SharedPath(self.spark, f"{marker}{self.lanes}").make_folder()
+        return self.lanes
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -125,4 +145,4 @@ class Consumer:
         return writer.trigger(processingTime=f"{seconds} seconds")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return start_with_state(self.spark, writer, self.state_on_disk)
+        return start_with_state(self.spark, writer)

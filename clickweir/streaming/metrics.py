@@ -10,8 +10,8 @@ from clickweir.functions.measures import bounces, percent
 from clickweir.functions.sketches import set_sketch
 from clickweir.functions.times import EVENT_TIME
 from clickweir.operators.ranking import top_per_group
-from clickweir.schema import CLICK_FIELDS, CORE_FIELDS, MESSAGE_ID
-from clickweir.sources.messages import is_timely, parse_messages, timed_clicks
+from clickweir.schema import CORE_FIELDS
+from clickweir.sources.messages import parse_messages
 from clickweir.storage import cached, stored
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import LiveOutput, start_together
@@ -43,13 +43,10 @@ def start_closed_windows(consumer: Consumer, metric: WindowMetric = BOUNCE_RATE)
     Only timely clicks count. The second output gets the other timed clicks.
     """
     consumer = consumer.bounded()
-    # Only the few untimely messages are parsed in full.
-    untimely = timed_clicks(consumer.messages()).where(~is_timely(consumer.tolerance_minutes)).drop("timestamp")
-    set_aside = parse_messages(untimely).select(*MESSAGE_ID, "msg_timestamp", *CLICK_FIELDS, EVENT_TIME)
     return start_together(
         [
             partial(consumer.append, f"closed_{metric.name}", metric.compute(consumer.clicks(metric.fields))),
-            partial(consumer.append, "untimely_clicks", set_aside),
+            partial(consumer.set_aside_untimely, "untimely_clicks"),
         ]
     )
 

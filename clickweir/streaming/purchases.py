@@ -6,46 +6,37 @@ from pyspark.sql.types import StructType
 
 from clickweir.functions.measures import is_conversion
 from clickweir.functions.pages import BASKET_PAGE, is_item_page
-from clickweir.functions.times import (
-    EVENT_DATE,
-    EVENT_TIME,
-    MINUTE,
-    micros_between,
-    on_dates_of,
-    period_start,
-    seconds_between,
-    shift_time,
-    utc_date,
-)
+from clickweir.functions.times import EVENT_TIME, MINUTE, micros_between, period_start, seconds_between, shift_time
 from clickweir.operators.ordering import OrderedGroups, Reach, Running
 from clickweir.operators.skew import hot_keys
-from clickweir.sinks.dated import append_by_date
-from clickweir.storage import cached, checkpointed
+from clickweir.sinks.versioned import VersionedTable
+from clickweir.storage import cached
 from clickweir.streaming.consumer import Consumer
 from clickweir.streaming.supervision import LiveOutput
 
 BASKET_SCHEMA = "session_id string, basket_time timestamp, conversion_time timestamp"
 CLOCK_SCHEMA = "latest_time timestamp"
+PERIODS_PER_LOOKBACK = 3
 
 
-def start_assisted_conversions(consumer: Consumer, lookback_minutes: int = 30, lanes: int = 4) -> LiveOutput:
+def start_assisted_conversions(consumer: Consumer, lookback_minutes: int = 30) -> LiveOutput:
     """Append each pair of a conversion and an item page that its user viewed shortly before.
 
     Either may arrive first, at any distance. The join is keyed by user, period and lane, so a conversion
-    meets only views that are near in time, and a busy user's views spread over many tasks. Neither setting
-    can be changed for a job that has already run.
+    meets only views that are near in time, and a busy user's views spread over many tasks. Neither the lookback
+    nor the consumer's `lanes` can be changed for a job that has already run.
     """
-    lookback = lookback_minutes * MINUTE
+    period, lanes = lookback_minutes * MINUTE // PERIODS_PER_LOOKBACK, consumer.saved_lanes("assisted_conversions")
     clicks = consumer.clicks(["page_url", "conversion_value"], required=["user_id"])
     views = clicks.where(is_item_page()).select(
         *_identified_as("view"),
         "page_url",
-        period_start(lookback).alias("period"),
+        period_start(period).alias("period"),
         F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(lanes)).alias("lane"),
     )
     conversions = (
         clicks.where(is_conversion())
-        .select(*_identified_as("conversion"), "conversion_value", _own_and_previous_period(lookback))
+        .select(*_identified_as("conversion"), "conversion_value", _periods_back(period, PERIODS_PER_LOOKBACK))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     # Bounds in this form tell Spark when it may forget a row, if the consumer has a tolerance.
@@ -76,31 +67,31 @@ def start_abandoned_baskets(consumer: Consumer, patience_minutes: int = 30) -> L
         EVENT_TIME,
         F.col("page_url").eqNullSafe(BASKET_PAGE).alias("is_basket"),
         is_conversion().alias("converts"),
-        utc_date().alias(EVENT_DATE),
     )
-    watch = _BasketWatch(consumer, patience_minutes * MINUTE)
+    watch = _BasketWatch(consumer, patience_minutes * MINUTE, signals.schema)
     return consumer.handle("baskets", signals, "append", watch.update, watch.read)
 
 
 class _BasketWatch:
     """Clicks may come late without limit, so what they are matched against is a table, not stream state.
 
+    That log is laid out by period and folded as it grows, so a batch opens a few files for each period it touches.
     The status is derived from the stream's clock on reading, so passing time rewrites no rows.
     """
 
-    def __init__(self, consumer: Consumer, patience: int):
-        self.spark = consumer.spark
+    def __init__(self, consumer: Consumer, patience: int, signals: StructType):
         self.patience = patience
-        self.log_path = consumer.path("basket_signals")
+        self.period_number = F.call_function("div", F.unix_micros(period_start(patience)), F.lit(patience))
+        layout = {"fold_every": 4, "section": self.period_number}
+        self.log = VersionedTable(consumer.spark, consumer.path("basket_log"), signals.names, signals, **layout)
         self.baskets = consumer.table("baskets", ["session_id", "basket_time"], StructType.fromDDL(BASKET_SCHEMA))
         self.clock = consumer.table("basket_clock", [], StructType.fromDDL(CLOCK_SCHEMA))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            fresh = checkpointed(batch.where("is_basket or converts").distinct())
-            # Repeated signals change no basket, so a batch that is logged twice does no harm.
-            append_by_date(fresh, self.log_path)
+        with cached(batch), cached(batch.where("is_basket or converts").distinct()) as fresh:
+            # Repeated signals change no basket, so it does no harm if a batch that comes again is logged already.
             self.baskets.upsert(self._baskets_near(fresh), batch_id)
+            self.log.upsert(fresh, batch_id)
             times = self.clock.read().union(batch.select(EVENT_TIME))
             self.clock.replace(times.agg(F.max("latest_time").alias("latest_time")), batch_id)
 
@@ -112,10 +103,9 @@ class _BasketWatch:
     def _baskets_near(self, fresh: DataFrame) -> DataFrame:
         """Match again the baskets of every session and period that the fresh signals can affect."""
         touched = self._in_periods(fresh).select("session_id", "period").distinct()
-        reach = F.sequence(utc_date("period"), utc_date(shift_time("period", 2 * self.patience)))
-        days = touched.select(F.explode(reach).alias(EVENT_DATE))
-        log = self.spark.read.schema(fresh.schema).parquet(self.log_path).where(on_dates_of(days))
-        nearby = self._in_periods(log).join(touched, touched.columns, "left_semi")
+        around = fresh.select(F.explode(F.sequence(self.period_number - 1, self.period_number + 1))).distinct()
+        log = self.log.read_sections([number for (number,) in around.collect()])
+        nearby = self._in_periods(log.union(fresh)).join(touched, touched.columns, "left_semi")
 
         periods = OrderedGroups.of(nearby, touched.columns, [EVENT_TIME, "converts"], hot_keys(fresh, "session_id"))
         upcoming = Running(F.min, F.when(F.col("converts"), F.col(EVENT_TIME)), Reach.ONWARDS)
@@ -130,7 +120,7 @@ class _BasketWatch:
 
     def _in_periods(self, signals: DataFrame) -> DataFrame:
         """A conversion also concerns the baskets of the period before its own."""
-        placed = signals.select("*", _own_and_previous_period(self.patience))
+        placed = signals.select("*", _periods_back(self.patience, 1))
         return placed.where(F.col("converts") | (F.col("period") == period_start(self.patience)))
 
 
@@ -143,6 +133,7 @@ def _identified_as(role: str) -> list[Column]:
     ]
 
 
-def _own_and_previous_period(length: int) -> Column:
-    own = period_start(length)
-    return F.explode(F.array(own, shift_time(own, -length))).alias("period")
+def _periods_back(length: int, count: int) -> Column:
+    """A row for the click's own `period` and each of the `count` before it."""
+    starts = [shift_time(period_start(length), -back * length) for back in range(count + 1)]
+    return F.explode(F.array(*starts)).alias("period")

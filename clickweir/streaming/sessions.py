@@ -1,17 +1,17 @@
 """Live tables with one row per session or visit. A late click corrects the row that it belongs to."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.analytics.journeys import JOURNEY_ORDER
-from clickweir.analytics.sessions import VISIT_GAP_MINUTES, visit_figures
+from clickweir.analytics.sessions import VISIT_GAP_MINUTES, join_visit_parts, visit_figures, visit_parts
 from clickweir.functions.times import EVENT_TIME
 from clickweir.models import first_click
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.supervision import LiveOutput
+from clickweir.streaming.supervision import LiveOutput, start_together
 
 
 def start_session_table(consumer: Consumer) -> LiveOutput:
@@ -32,22 +32,33 @@ def start_session_table(consumer: Consumer) -> LiveOutput:
 def start_user_visits(consumer: Consumer, gap_minutes: int = VISIT_GAP_MINUTES) -> LiveOutput:
     """Keep each user's visits, open ones too. A pause of more than `gap_minutes` ends a visit.
 
-    A late click can join two visits into one, so every refresh writes the table anew. Where that grows too
-    large, use `start_closed_visits`.
+    What is stored are the parts of visits, one per user and period, so a click changes only one row. Readers join
+    them with `stored_visits`, which is how a late click can make two visits into one.
     """
-    visits = _visits(consumer, gap_minutes)
-    return replace(consumer, rewrite=True).maintain("user_visits", visits, ["user_id", "first_time"])
+    parts = visit_parts(consumer.clicks(["conversion_value"], required=["user_id"]), gap_minutes)
+    parts = parts.withColumn("gap_minutes", F.lit(gap_minutes))
+    return consumer.maintain("visit_parts", parts, ["user_id", "period"], view=stored_visits)
 
 
-def start_closed_visits(consumer: Consumer, gap_minutes: int = VISIT_GAP_MINUTES) -> LiveOutput:
-    """Append each visit once no timely click can extend it, and forget it, so that the job can run for ever."""
-    return consumer.append("closed_visits", _visits(consumer.bounded(), gap_minutes))
+def stored_visits(parts: DataFrame) -> DataFrame:
+    """The visits in the table of `start_user_visits`."""
+    return join_visit_parts(parts, F.col("gap_minutes")).drop("visit_number")
 
 
-def _visits(consumer: Consumer, gap_minutes: int) -> DataFrame:
+def start_closed_visits(consumer: Consumer, gap_minutes: int = VISIT_GAP_MINUTES) -> list[LiveOutput]:
+    """Append each visit once no timely click can extend it, and forget it, so that the job can run for ever.
+
+    The second output gets the other timed clicks of users.
+    """
+    consumer = consumer.bounded()
     clicks = consumer.clicks(["conversion_value"], required=["user_id"])
-    visits = clicks.groupBy("user_id", F.session_window(EVENT_TIME, f"{gap_minutes} minutes"))
-    return visits.agg(*visit_figures()).drop("session_window")
+    visits = clicks.groupBy("user_id", F.session_window(EVENT_TIME, f"{gap_minutes} minutes")).agg(*visit_figures())
+    return start_together(
+        [
+            partial(consumer.append, "closed_visits", visits.drop("session_window")),
+            partial(consumer.set_aside_untimely, "clicks_outside_visits", required=["user_id"]),
+        ]
+    )
 
 
 def start_conversion_scores(consumer: Consumer, model_path: str) -> LiveOutput:

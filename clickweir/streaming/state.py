@@ -16,9 +16,9 @@ ON_DISK = {
 MERGE_VISITS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def start_with_state(spark: SparkSession, writer: DataStreamWriter, on_disk: bool) -> StreamingQuery:
+def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query with the library's state settings, except those that the session has chosen itself."""
-    defaults = MERGE_VISITS_EARLY | (ON_DISK if on_disk else {})
+    defaults = MERGE_VISITS_EARLY | ON_DISK
     if is_single_machine(spark):
         # Every part is saved in every micro-batch, so Spark's default of 200 would swamp a few cores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -13,6 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 POLL_SECONDS = 0.02
 # A batch that takes longer than this after a stop request is abandoned, and done again at the next start.
 GRACE_SECONDS = 20
+# Spark remembers the progress of the last hundred batches, which take longer than this.
+AUDIT_SECONDS = 5
+
+
+class OutOfOrderError(RuntimeError):
+    """A job with a tolerance got messages so far out of broker order that it had closed their time already."""
 
 
 @dataclass(frozen=True)
@@ -41,11 +47,12 @@ def start_together(starts: Iterable[Callable[[], LiveOutput]]) -> list[LiveOutpu
 def supervise(queries: Sequence[StreamingQuery], seconds: float | None = None, stop: Event | None = None) -> None:
     """Wait until all queries have ended, `seconds` have passed or `stop` is set.
 
-    The failure of any query is raised at once. However the wait ends, also by an interrupt, every query is
-    stopped.
+    The failure of any query is raised at once, and so is the loss of a row to a watermark. However the wait
+    ends, also by an interrupt, every query is stopped.
     """
     stop = stop or Event()
     deadline = time.monotonic() + (float("inf") if seconds is None else seconds)
+    next_audit = time.monotonic() + AUDIT_SECONDS
     with ExitStack() as at_end:
         for query in queries:
             at_end.callback(query.stop)
@@ -55,8 +62,22 @@ def supervise(queries: Sequence[StreamingQuery], seconds: float | None = None, s
                 query.awaitTermination()
             if len(ended) == len(queries) or stop.is_set() or time.monotonic() >= deadline:
                 break
+            if time.monotonic() >= next_audit:
+                _require_nothing_dropped(queries)
+                next_audit = time.monotonic() + AUDIT_SECONDS
             time.sleep(POLL_SECONDS)
         _stop_between_batches(queries)
+    _require_nothing_dropped(queries)
+
+
+def _require_nothing_dropped(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        for progress in query.recentProgress:
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                raise OutOfOrderError(
+                    f"Batch {progress.batchId} of {query.name} lost clicks that came out of broker order. Start anew "
+                    "with a larger tolerance or without a rate limit, or sort a recording with `clickweir order`."
+                )
 
 
 def _stop_between_batches(queries: Sequence[StreamingQuery]) -> None:
@@ -93,5 +114,6 @@ def running(output: LiveOutput) -> Iterator[LiveOutput]:
     try:
         yield output
         output.query.processAllAvailable()
+        _require_nothing_dropped([output.query])
     finally:
         output.query.stop()

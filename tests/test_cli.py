@@ -36,6 +36,16 @@ def test_published_clicks_can_be_peeked_at_tailed_and_counted(spark, run, tmp_pa
     assert "/b" in run("show ~/job/page_counts")
 
 
+def test_a_stored_result_is_shown_in_its_order_and_in_full(run, tmp_path):
+    long_page = "/z" + "-long" * 30
+    write_table(tmp_path / "more", [click(5, long_page)] * 3, CLICK_SCHEMA, 1)
+    run("publish ~/more --topic-folder ~/topic")
+    run("order ~/topic ~/ordered")
+    run("live page-views --topic-folder ~/ordered --parse-tasks 2 --output ~/job --start earliest --catch-up")
+    shown = run("show ~/job/page_views --rows 2")
+    assert shown.index(long_page) < shown.index("/a") and "/b" not in shown
+
+
 def test_an_interrupt_stops_the_live_analysis_cleanly(run, monkeypatch):
     def supervise_until_interrupted(queries, *limits):
         watched.extend(queries)
@@ -54,6 +64,8 @@ def test_batch_commands_write_their_tables(spark, run, tmp_path):
     (tmp_path / "history" / "a.json").write_text('{"timestamp": "2025-03-01T10:00:00", "page_url": "/old"}\n')
     write_table(tmp_path / "legacy", [click(0, "/a")], LEGACY_CLICK_SCHEMA)
     assert "/a" in run("analyze ~/legacy ~/out --parquet")
+    run("clean ~/click_events.parquet ~/out")
+    assert "/a" in run("analyze ~/out/clean_clicks ~/out --parquet")
     assert "/old" in run("analyze ~/history ~/out")
     run("page-totals ~/history ~/out")
     run("backfill ~/click_events.parquet ~/out --table page-summaries --dates 2025-03-08")

@@ -6,12 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickweir.analytics import journeys
 from clickweir.jobs.backfill import backfill_window_metrics
-from clickweir.jobs.batch_analysis import LAYOUTS, run_batch_analysis, write_reports
+from clickweir.jobs.batch_analysis import LAYOUTS, IncompleteAnalysisError, run_batch_analysis, write_reports
+from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.page_totals import update_daily_page_totals
-from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
+from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
+from clickweir.sources import history
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import CUT_OFF_TEXT, START, at, click, frame, message, write_table
 
@@ -60,6 +63,36 @@ def test_the_analysis_prints_each_report_in_order_and_a_rerun_replaces_it(spark,
     assert [spark.read.parquet(str(tmp_path / "reports" / name)).count() for name in LAYOUTS] == [1] * 7
 
 
+def test_a_failed_sequence_report_leaves_the_other_six_shown(spark, tmp_path, deliver, capsys, monkeypatch):
+    monkeypatch.setattr(journeys, "page_sequences", lambda rows: rows.selectExpr("int(raise_error('too long')) AS n"))
+    with pytest.raises(IncompleteAnalysisError, match="page_sequences.*--clicks-per-row"):
+        run_batch_analysis(spark, deliver("a.json", [click()]), str(tmp_path / "reports"))
+    assert first_cells(capsys.readouterr().out).keys() == LAYOUTS.keys() - {"page_sequences"}
+
+
+def test_cleaning_unifies_spellings_and_quarantines_what_has_no_time(spark, tmp_path):
+    untidy = click(0, " /Item/\xc9// ?a#b", referrer=" A.Example", country="xa ", city=" Cafe\u0301", device_type=" ")
+    epoch = click(page_url="//", timestamp="1741392000.000001", referrer=None)
+    untimed = [click(timestamp="174139200"), click(timestamp="1741392000."), click(None)]
+    write_clean_clicks(frame(spark, [click(5)]), str(tmp_path))
+    clicks = [untidy, untidy, untidy | {"country": "XA"}, epoch, *untimed, *untimed]
+    clean = write_clean_clicks(frame(spark, clicks), str(tmp_path))
+    expected = [(at(0), "/item/\xc9", "a.example", "XA", "Caf\xe9", None)] * 2
+    expected += [(at(0.000001), "/", None, "XA", "Northtown", "desktop")]
+    tidied = clean.select("event_timestamp", "page_url", "referrer", "country", "city", "device_type")
+    assert_same_rows(tidied, expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/untimed_clicks"), [tuple(row.values()) for row in untimed])
+
+
+def test_an_archived_file_that_is_restored_again_is_not_counted_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "LINES_PER_FILE", 2)
+    names = ["day-1.json", "_odd/name 100%*.gz", "day-2.json"]
+    lines = [{"line_no": n, "file_name": name, "line_text": json.dumps(click())} for name in names for n in (1, 2, 3)]
+    for offered, views in ((lines[:6], 6), (lines, 9), (lines[3:], 9)):
+        history.restore_history(frame(spark, offered, HISTORY_LINE_SCHEMA), f"{tmp_path}/history")
+        assert update_daily_page_totals(spark, f"{tmp_path}/history", str(tmp_path)).first().views == views
+
+
 def test_long_sequences_continue_in_further_rows(spark, tmp_path):
     clicks = [click(second, page) for second, page in enumerate("abcde")] + [click(session_id="short")]
     sequences = write_reports(frame(spark, clicks), str(tmp_path), clicks_per_row=2)["page_sequences"]

@@ -1,5 +1,6 @@
 """Starting, pacing, failing and stopping live jobs."""
 
+import os
 import time
 from dataclasses import replace
 from threading import Event, Timer
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickweir.plans.live_jobs import stream_start_from_latest
+from clickweir.plans.live_jobs import stream_page_counts, stream_start_from_latest
 from clickweir.schema import MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.topic import FolderTopic, Start
@@ -44,6 +45,16 @@ def test_the_start_position_applies_only_to_the_first_start(consumer, send, star
     assert_same_rows(counts, [*backlog, ("/while-running", 1), ("/while-stopped", 1)])
 
 
+def test_a_file_dated_a_month_back_is_consumed_once(consumer, send, tmp_path):
+    consumer = replace(consumer, catch_up=True)
+    send("/new")
+    metrics.start_page_counts(consumer).result()
+    send("/old")
+    os.utime(max((tmp_path / "topic").iterdir()), (time.time() - 30 * 86400,) * 2)
+    for _ in range(2):
+        assert_same_rows(metrics.start_page_counts(consumer).result(), [("/new", 1), ("/old", 1)])
+
+
 def test_a_late_joiner_accounts_for_everything_after_its_start(spark, tmp_path):
     arrivals = [(-1, click()), (0, click()), (60, CUT_OFF_TEXT), (7200, click()), (9000, click())]
     messages = [message(offset, value, received) for offset, (received, value) in enumerate(arrivals)]
@@ -134,12 +145,15 @@ def test_a_long_replay_is_cut_into_batches(consumer, send):
     assert counts.query.lastProgress["batchId"] == 2
 
 
-@pytest.mark.parametrize("on_disk", [True, False])
-def test_state_is_placed_without_changing_the_session(spark, consumer, send, on_disk):
-    send("/")
-    counts = metrics.start_page_counts(replace(consumer, catch_up=True, state_on_disk=on_disk))
-    counts.result()
-    assert consumer.state_on_disk and ("rocksdb" in counts.query.lastProgress.json) == on_disk
+def test_even_the_smallest_replay_keeps_its_state_on_disk(spark, tmp_path, monkeypatch):
+    def note_query(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", note_query)
+    stream_page_counts(spark, write_data_folder(tmp_path, messages=[message(0, click())]))
+    assert "rocksdb" in started[0].lastProgress.json
     assert [spark.conf.get(key, None) for key in ON_DISK] == [None] * len(ON_DISK)
 
 

@@ -1,8 +1,10 @@
 """Live jobs end in the same result however their messages are batched, and across restarts."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,12 +14,15 @@ from clickweir.models import first_click
 from clickweir.plans.catalog import statement_of
 from clickweir.plans.sql import FIELD_LIST, TOPIC
 from clickweir.schema import MESSAGE_SCHEMA
+from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources.messages import parse_messages
 from clickweir.sources.tables import click_events
 from clickweir.sources.topic import FolderTopic, Start
+from clickweir.storage import shared_folder
 from clickweir.streaming import ingest, metrics, purchases, sessions
 from clickweir.streaming.consumer import Consumer
-from clickweir.streaming.supervision import LiveOutput, final_results
+from clickweir.streaming.results import read_result
+from clickweir.streaming.supervision import LiveOutput, OutOfOrderError, final_results
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.samples import START, at, awkward_messages, click, message, write_data_folder, write_table
 
@@ -31,7 +36,6 @@ JOBS = {
     "stream_deduplicate_clicks": ingest.start_deduplicating,
     "stream_session_upsert": sessions.start_session_table,
     "stream_user_visits": sessions.start_user_visits,
-    "stream_closed_visits": sessions.start_closed_visits,
     "stream_assisted_conversions": purchases.start_assisted_conversions,
     "stream_abandoned_baskets": purchases.start_abandoned_baskets,
 }
@@ -88,6 +92,58 @@ def test_closed_windows_are_written_once_and_forgotten(run, awkward_data):
     assert_same_rows(set_aside.read(), sql_rows(awkward_data, untimely))
 
 
+def test_closed_visits_account_for_every_click_of_a_user(run, awkward_data):
+    closed, _ = run(sessions.start_closed_visits)
+    assert_matches_sql(closed.read(), awkward_data, statement_of("stream_closed_visits"))
+    much_later = 99 * 86400
+    closed, set_aside = run(sessions.start_closed_visits, [[message(0, click(much_later), much_later, partition=9)]])
+    [(clicks,)] = sql_rows(awkward_data, f"WITH {TOPIC} SELECT count(*) FROM topic WHERE t NOTNULL AND user_id NOTNULL")
+    assert 0 < set_aside.read().count() == clicks - sum(visit.clicks for visit in closed.read().collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "start"),
+    [("stream_closed_windows", metrics.start_closed_windows), ("stream_closed_visits", sessions.start_closed_visits)],
+)
+def test_a_shuffled_recording_is_refused_until_it_is_put_in_order(spark, consumer, awkward_data, tmp_path, name, start):
+    messages = awkward_messages()
+    write_table(tmp_path / "topic", random.Random(0).sample(messages, len(messages)), MESSAGE_SCHEMA, files=4)
+    topic = replace(consumer.topic, max_bytes_per_batch=1)
+    with pytest.raises(OutOfOrderError):
+        final_results(start(replace(consumer, topic=topic)))
+
+    ordered = topic.in_broker_order(spark, str(tmp_path / "ordered"))
+    outputs = start(replace(consumer, topic=ordered, folder=str(tmp_path / "second job")))
+    assert_matches_sql(final_results(outputs)[0], awkward_data, statement_of(name))
+    assert outputs[0].query.lastProgress.batchId >= 4
+
+
+def test_a_busy_users_half_hour_spreads_over_the_lanes_of_the_first_start(run, tmp_path):
+    views = [message(second, click(second, "/item/1")) for second in range(0, 1800, 6)]
+    run(purchases.start_assisted_conversions, [views], lanes=16)
+    [pairs] = run(purchases.start_assisted_conversions, [[message(1800, click(1800, conversion_value=1.0))]], lanes=1)
+    assert pairs.read().count() == len(views)
+    assert pairs.read().select("_metadata.file_name").distinct().count() > 4
+
+
+def test_the_work_for_a_batch_of_baskets_does_not_grow_with_the_jobs_age(spark, consumer, tmp_path, monkeypatch):
+    def count_files(table, sections):
+        rows = read_sections(table, sections)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    def checkpoints() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+
+    opened, read_sections, earlier = [], VersionedTable.read_sections, checkpoints()
+    monkeypatch.setattr(VersionedTable, "read_sections", count_files)
+    views = [message(n, click(600 * n, "/basket", conversion_value=float(n % 10 == 9))) for n in range(50)]
+    write_table(tmp_path / "topic", views, MESSAGE_SCHEMA, files=len(views))
+    baskets = purchases.start_abandoned_baskets(replace(consumer, topic=replace(consumer.topic, max_bytes_per_batch=1)))
+    assert_same_rows(baskets.result().groupBy("status").count(), [("converted", 20), ("abandoned", 30)])
+    assert len(opened) == 50 and max(opened) <= 6 and checkpoints() <= earlier
+
+
 def test_every_message_is_parsed_once(run, awkward_data):
     [parsed] = run(ingest.start_parsing)
     expected = f"WITH {TOPIC} SELECT msg_partition, msg_offset, {FIELD_LIST}, t AS event_timestamp FROM topic"
@@ -119,10 +175,13 @@ def test_an_alert_needs_enough_visits_and_more_than_twice_the_usual_rate(spark,
     assert_same_rows(alerts.read().select("referrer", "alert"), [(source, source in ("high", None)) for source in live])
 
 
-def test_a_late_click_joins_two_visits(run):
-    apart, between = [message(0, click(0)), message(1, click(3600))], [message(2, click(1800))]
-    [visits] = run(sessions.start_user_visits, [apart, between])
-    assert rows_of(visits.read()) == [("ann", at(0), at(3600), 3, 0.0)]
+def test_a_late_click_joins_two_visits_by_writing_one_row(spark, run, tmp_path):
+    apart = [message(0, click(0)), message(1, click(3600)), message(2, click(0, user_id="bo"))]
+    [visits] = run(sessions.start_user_visits, [apart, [message(3, click(1800))]])
+    expected, table = [("ann", at(0), at(3600), 3, 0.0), ("bo", at(0), at(0), 1, 0.0)], tmp_path / "job" / "visit_parts"
+    assert_same_rows(visits.read(), expected)
+    assert rows_of(read_result(spark, str(table))) == expected
+    assert spark.read.parquet(str(max(table.iterdir()))).count() == 1
 
 
 def test_a_basket_is_open_then_abandoned_and_still_converts_late(run):

@@ -8,14 +8,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from clickweir.analytics.quality import infer_history_schema, rejected_messages
+from clickweir.analytics.quality import rejected_messages
 from clickweir.functions.times import parse_time, utc_date, utc_hour, utc_weekday, with_event_time
+from clickweir.plans.batch_jobs import load_history_inferred
 from clickweir.schema import CLICK_FIELDS, CORE_FIELDS, MESSAGE_SCHEMA
 from clickweir.session import side_session
 from clickweir.sources.history import read_history
+from clickweir.sources.inferred import infer_history_schema, infer_schema
 from clickweir.sources.messages import parse_messages, raw_messages
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import BROKEN_TEXTS, click, frame, message
+from tests.samples import BROKEN_TEXTS, click, frame, message, write_data_folder
 
 WHOLE = json.dumps(click(1.5, '/a"b\\cé', extra={"nested": [1, {"page_url": "/inner"}]}, conversion_value=1.25))
 VALUES = ["12", "-0", "12.0", "1e1", "2147483647", "2147483648", "1" * 30, '"12"', '"NaN"', '""', "true", '"true"']
@@ -45,6 +47,12 @@ TEXTS = [
     '{"USER_ID": "ann", "user_id ": "bo", "misfit": "x", "parts": 1}',
     '{"user_id": "ann", "user_id": "bo", "page_url": "/", "page_url": null}',
     '{"duration_seconds": 5, "duration_seconds": "long", "is_bounce": "no", "is_bounce": true}',
+    '{"user_id":"a","duration_seconds":{"x":1,"x":2}}',
+    '],"parts":[{"user_id":"a"}',
+    '{"user_id":"a"},{"clickweir_end_of_text":""}',
+    '{"user_id":12345678.0,"is_bounce":1,2:3}',
+    '{"user_id":12345678.0,"page_url":"[1.0]","is_bounce":true,"duration_seconds":7,"conversion_value":1e2}',
+    json.dumps({"user_id": 1.5, "padding": ['\\" 1, ' * 20_000, *range(20_000)], "is_bounce": False}),
 ]
 
 
@@ -93,6 +101,12 @@ def test_randomly_damaged_texts_agree_with_a_plain_json_parser(spark):
     assert_same_rows(actual, [(text, *read_plainly(text, fields)) for text in texts], tolerance=0)
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["12345678.0", "0.1234567890123456789012345", "1.50", "1e3", "-0", "1e999", '[1.50,{"a":2E0},true,"1"]']
+    parsed = parse_messages(as_messages(spark, [f'{{"user_id": {value} }}' for value in values]))
+    assert_same_rows(parsed.select("msg_offset", "user_id"), enumerate(values))
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     cities = [b"Caf\xe9", b"\xff\xfe", b"\xe2\x82", b"\xf0\x9f\x9b x", b"\xc0\xaf"]
     values = [b'{"city": "%s"}' % city for city in cities]
@@ -148,7 +162,7 @@ def test_a_fields_type_is_the_narrowest_that_fits_all_its_values(spark):
     texts = [
         '{"count": 1, "size": 1, "mixed": 1, "void": null, "flag": true, "Flag": "true", "twice": "a", "twice": 2}',
         '{"count": -9223372036854775808, "size": 2.5, "mixed": [1], "huge": 9223372036854775808}',
-        '{"list": [], "map": {}, "gone": 1, "gone": null}',
+        '{"list": [], "map": {"x": 1, "x": 2}, "gone": 1, "gone": null}',
         '[{"inside": 1}]',
         '{"cut": 1',
     ]
@@ -161,3 +175,32 @@ def test_a_fields_type_is_the_narrowest_that_fits_all_its_values(spark):
         + [(*pair, 1) for pair in once.items()]
         + [("void", "string", 0), ("gone", "string", 0)],
     )
+
+
+def test_history_loads_with_every_field_typed_by_its_values(spark, tmp_path):
+    loaded = {
+        '{"n": 1, "N": {"a.b": [1, null], "c": null}, "mixed": 1, "twice": {}, "twice": 2}': {
+            "N": {"a.b": [1.0, None]},
+            "mixed": "1",
+            "n": 1,
+            "twice": 2,
+        },
+        ' {"N": {"a.b": [2.5], "c": [{"d": true}]}, "mixed": {"x": "y"}, "corrupt_line": "{", "": {}}': {
+            "": {},
+            "N": {"a.b": [2.5], "c": [{"d": True}]},
+            "corrupt_line": "{",
+            "mixed": '{"x":"y"}',
+        },
+        '{"n": null}': {},
+        '[{"n": "x"}]': None,
+        '{"n": "x"} and more': None,
+    }
+    lines = [{"line_no": n, "file_name": "a", "line_text": text} for n, text in enumerate([*loaded, " "])]
+    rows = rows_of(load_history_inferred(spark, write_data_folder(tmp_path, lines=lines)))
+    expected = [(None, None, text) if row is None else (row, list(row), None) for text, row in loaded.items()]
+    assert_same_rows([(record and json.loads(record), *others) for record, *others in rows], expected)
+
+    texts = spark.range(1).select(F.explode(F.lit(list(loaded))).alias("line_text"))
+    assert infer_schema(texts)["N"].dataType.simpleString() == "struct<a.b:array<double>,c:array<struct<d:boolean>>>"
+    with pytest.raises(ValueError, match="more than 3 different fields"):
+        infer_schema(texts, max_fields=3)

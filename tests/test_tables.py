@@ -25,7 +25,7 @@ def table_at(spark, folder: Path, **settings) -> VersionedTable:
 
 
 def test_upserts_read_like_a_dictionary_while_versions_are_folded(spark, tmp_path):
-    rng, expected, table = random.Random(0), {}, table_at(spark, tmp_path, fold_every=2)
+    rng, expected, table = random.Random(0), {}, table_at(spark, tmp_path, fold_every=2, keep_seconds=0)
     assert table.read().isEmpty()
     with pytest.raises(FileNotFoundError):
         VersionedTable.open(spark, str(tmp_path))
@@ -60,12 +60,21 @@ def test_half_a_batch_is_never_read_and_is_written_again(spark, tmp_path):
 
 def test_a_writer_removes_only_versions_that_it_wrote(spark, tmp_path):
     table_at(spark, tmp_path).replace(counts(spark, {"a": 0}), 0)
-    table = table_at(spark, tmp_path)
+    table = table_at(spark, tmp_path, keep_seconds=0)
     for batch_id in range(1, 5):
         table.replace(counts(spark, {"a": batch_id}), batch_id)
     assert sorted(int(folder.name.split("-")[-1]) for folder in tmp_path.iterdir()) == [0, 3, 4]
 
 
+def test_a_reader_outlives_ten_refreshes(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.replace(counts(spark, {"a": 0}), 0)
+    reader = VersionedTable.open(spark, str(tmp_path)).read()
+    for batch_id in range(1, 11):
+        table.replace(counts(spark, {"a": batch_id}), batch_id)
+    assert_same_rows(reader, [("a", 0)])
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))

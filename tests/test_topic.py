@@ -5,6 +5,7 @@ from datetime import UTC
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweir.analytics.quality import peek_topic
 from clickweir.plans.batch_jobs import publish_click_messages
@@ -13,7 +14,7 @@ from clickweir.sources.messages import parse_messages
 from clickweir.sources.topic import FolderTopic, KafkaTopic, Start, publish_clicks
 from clickweir.streaming.publisher import start_publishing
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.samples import START, awkward_clicks, click, frame, message, write_data_folder, write_table
+from tests.samples import START, awkward_clicks, click, frame, write_data_folder, write_table
 
 # A made-up broker; nothing connects to it.
 KAFKA = KafkaTopic("broker.example:9092", options={"kafka.security.protocol": "SSL"})
@@ -77,17 +78,20 @@ def test_kafka_is_asked_for_the_topic_and_its_records_become_messages(spark, rea
     connector.return_value.options.assert_called_once_with(**expected, **offsets, **KAFKA.options)
 
 
-@pytest.mark.parametrize(("length", "offsets"), [(0, []), (300, [0])])
-def test_a_peek_at_kafka_ends_without_reading_the_whole_topic(spark, tmp_path, monkeypatch, length, offsets):
-    def stream_from_folder(topic, *position):
-        assert "maxOffsetsPerTrigger" in topic.options
-        return FolderTopic(str(tmp_path), max_bytes_per_batch=1).stream(*position)
-
-    write_table(tmp_path, [message(offset, click()) for offset in range(length)], MESSAGE_SCHEMA, files=length)
-    monkeypatch.setattr(KafkaTopic, "stream", stream_from_folder)
-    start = KAFKA.read_start(spark)
-    assert start.count() < 150
-    assert [row.msg_offset for row in peek_topic(start, 1).collect()] == offsets
+def test_a_peek_at_kafka_takes_the_start_of_every_partition_however_uneven(spark):
+    def connect(**options):
+        """A task per partition, as the connector gives them. The second one could never be read to its end."""
+        assert options["minPartitions"] == "1" and ("assign" in options) != ("subscribe" in options)
+        offsets = [(7, 8), (100, 10**15), (0, 0), (50, 5_000, 4_000)]
+        [n] = json.loads(options["assign"])["clickstream"] if "assign" in options else [None]
+        rows = spark.range(4, numPartitions=4) if n is None else spark.range(*offsets[n], numPartitions=1)
+        constants = "binary(null) key", "binary('{}') value", "'t' topic", "now() timestamp", "1 timestampType"
+        records = rows.selectExpr("id AS offset", *constants).withColumn("partition", F.lit(n))
+        return MagicMock(**{"load.return_value": records})
+
+    session = MagicMock(**{"read.format.return_value.options.side_effect": connect})
+    peeked = peek_topic(KAFKA.read_start(session, 5)).select(*MESSAGE_ID)
+    assert rows_of(peeked) == [(0, 7), (1, 100), (3, 50), (1, 101), (3, 4_050)]
 
 
 def test_kafka_is_sent_the_values_alone():
