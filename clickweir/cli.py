@@ -4,6 +4,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from clickweir.jobs.backfill import backfill_page_summaries, backfill_window_met
 from clickweir.jobs.batch_analysis import deliver_reports, run_batch_analysis
 from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
+from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.models import first_click
 from clickweir.plans.catalog import PLANS
@@ -56,6 +58,7 @@ PATH_HELP = {
     "history": "folder of JSON-lines files",
     "store": "Parquet table of clicks laid out by event_date",
     "recording": "Parquet table of topic messages",
+    "requests": "Parquet table with a column user_id",
     "model": "folder of the saved model",
     "output": "folder for the results",
 }
@@ -74,6 +77,14 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     write_clean_clicks(read_clicks(spark, args.clicks), args.output)
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write copies of click and history tables without the rows of some users, and account for those rows."""
+    tables = {PurePosixPath(path).stem: spark.read.parquet(path) for path in args.tables}
+    if len(tables) < len(args.tables):
+        raise SystemExit("The tables must have different names.")
+    _show(erase_users(spark.read.parquet(args.requests), tables, args.output).orderBy("source", "event_date"))
+
+
 def page_totals(spark: SparkSession, args: Namespace) -> None:
     """Apply new history files to the table of daily page totals."""
     update_daily_page_totals(spark, args.history, args.output)
@@ -175,6 +186,7 @@ def build_parser() -> ArgumentParser:
     analyzing.add_argument("--parquet", action="store_true", help="read a Parquet table of clicks instead")
     analyzing.add_argument("--clicks-per-row", type=int, help="continue longer page sequences in further rows")
     command(clean, "clicks", "output")
+    command(erase, "requests", "output").add_argument("tables", nargs="+", help="Parquet tables of clicks or lines")
     command(page_totals, "history", "output")
     backfilling = command(backfill, "clicks", "output")
     backfilling.add_argument("--table", choices=BACKFILLS, default="window-metrics")

@@ -10,10 +10,11 @@ from clickweir.functions.times import EVENT_TIME, with_event_time
 from clickweir.jobs import backfill, batch_analysis
 from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
+from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.plans.conversion import CONVERSION_BY_DEVICE_SELECT, CONVERSION_BY_REFERRER_SELECT
 from clickweir.plans.journeys import ENTRY_PAGES_SELECT, EXIT_PAGES_SELECT, PAGE_SEQUENCES_SELECT
-from clickweir.plans.sql import CLICK_TIME, CLICKS, FIELD_LIST, HISTORY, TOPIC, window_metrics
+from clickweir.plans.sql import CLICK_TIME, CLICKS, FIELD_LIST, HISTORY, LINES, TOPIC, window_metrics
 from clickweir.plans.traffic import DAILY_TRAFFIC_SELECT, HOURLY_TRAFFIC_SELECT
 from clickweir.schema import CLICK_FIELDS
 from clickweir.sources.history import parse_history, read_history, restore_history
@@ -23,6 +24,8 @@ from clickweir.sources.tables import click_events, history_lines, legacy_clicks,
 from clickweir.sources.topic import FolderTopic, publish_clicks
 from clickweir.storage import scratch_folder
 
+REQUEST_PAGE = "/account"
+
 REPORT_OVERVIEW_SELECT = f"""
 SELECT 'page_sequences' AS report, session_id AS item, page_count AS n, total_duration::DOUBLE AS total,
     NULL::DOUBLE AS average, NULL::BIGINT AS conversions, NULL::DOUBLE AS rate, page_sequence AS pages
@@ -91,6 +94,34 @@ FROM (SELECT DISTINCT {FIELD_LIST} FROM click_events) WHERE event_timestamp IS N
 """
 
 
+def erase_users_job(spark: SparkSession, data_dir: str, request_page: str = REQUEST_PAGE) -> DataFrame:
+    """What goes from the three stored tables, per date, if the users who visit `request_page` on the topic ask."""
+    visitors = parse_messages(recorded_topic(data_dir).read(spark), ["user_id", "page_url"])
+    tables = {read.__name__: read(spark, data_dir) for read in (click_events, legacy_clicks, history_lines)}
+    return erase_users(visitors.where(F.col("page_url") == request_page), tables, scratch_folder(spark, "erasure"))
+
+
+ERASE_USERS_JOB_SQL = f"""
+WITH {TOPIC}, {LINES},
+requests AS (SELECT user_id FROM topic WHERE page_url = '{REQUEST_PAGE}' AND user_id != ''),
+held(source, t, user_id, session_id, conversion_value, broken) AS (
+    SELECT 'click_events', {CLICK_TIME}, user_id, session_id, conversion_value, NULL FROM click_events
+    UNION ALL SELECT 'legacy_clicks', {CLICK_TIME}, user_id, session_id, conversion_value, NULL FROM legacy_clicks
+    UNION ALL SELECT 'history_lines', t, user_id, session_id, conversion_value, if(doc IS NULL, line_text, NULL)
+    FROM lines),
+sessions AS (SELECT session_id FROM held WHERE session_id != '' AND user_id IN (FROM requests)),
+judged AS (
+    SELECT *, CASE WHEN user_id IN (FROM requests) THEN 'user'
+        WHEN coalesce(user_id, '') = '' AND session_id IN (FROM sessions) THEN 'session'
+        WHEN list_has_any(string_split(broken, '"'), (SELECT list(user_id) FROM requests)) THEN 'text' END AS reason
+    FROM held)
+SELECT source, t::DATE AS event_date, count(*) AS rows_before, count(*) FILTER (reason = 'user') AS by_user,
+    count(*) FILTER (reason = 'session') AS by_session, count(*) FILTER (reason = 'text') AS by_text,
+    count(*) - count(reason) AS rows_after, coalesce(sum(conversion_value) FILTER (reason IS NULL), 0) AS revenue_after
+FROM judged GROUP BY ALL
+"""
+
+
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven journey, conversion and time reports over the JSON-lines history."""
     folder = scratch_folder(spark, "batch-analysis")

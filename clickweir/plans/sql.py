@@ -110,3 +110,4 @@ STEPS = f"""{CLICKS}, steps AS MATERIALIZED (
         lead(t) OVER journey AS next_t
     FROM clicks WHERE t IS NOT NULL AND session_id IS NOT NULL AND page_url IS NOT NULL
     WINDOW journey AS (PARTITION BY session_id ORDER BY t, page_url, conversion_value NULLS FIRST))"""
+LINES = f"lines AS ({_parsed('history_lines', 'line_text')})"

@@ -20,6 +20,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -66,6 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="clickweir-")
+        SharedPath(spark, folder).remove_at_exit()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

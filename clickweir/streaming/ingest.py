@@ -17,6 +17,8 @@ from clickweir.streaming.supervision import LiveOutput, run_until_stopped, start
 
 VALUE_VIEW_REFRESH_SECONDS = 10
 TAIL_SECONDS = 30
+# Every refresh leaves a file per task and date, and the archive's readers are batch jobs that can wait.
+ARCHIVE_REFRESH_SECONDS = 300
 
 
 def start_tail(consumer: Consumer, values_only: bool = False) -> LiveOutput:
@@ -56,8 +58,8 @@ def start_archiving(consumer: Consumer) -> list[LiveOutput]:
     unusable = validate_messages(messages).where(~is_usable).select(*MESSAGE_SCHEMA.fieldNames(), "reason")
     return start_together(
         [
-            partial(consumer.append, "click_archive", clicks, partition_by=[EVENT_DATE]),
-            partial(consumer.append, "quarantine", unusable),
+            partial(consumer.append, "click_archive", clicks, ARCHIVE_REFRESH_SECONDS, partition_by=[EVENT_DATE]),
+            partial(consumer.append, "quarantine", unusable, ARCHIVE_REFRESH_SECONDS),
         ]
     )
 

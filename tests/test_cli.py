@@ -67,6 +67,7 @@ def test_batch_commands_write_their_tables(spark, run, tmp_path):
     run("clean ~/click_events.parquet ~/out")
     assert "/a" in run("analyze ~/out/clean_clicks ~/out --parquet")
     assert "/old" in run("analyze ~/history ~/out")
+    assert "by_user" in run("erase ~/legacy ~/out ~/click_events.parquet")
     run("page-totals ~/history ~/out")
     run("backfill ~/click_events.parquet ~/out --table page-summaries --dates 2025-03-08")
     run("merge ~/out/store --topic-folder ~/topic")

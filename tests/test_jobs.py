@@ -11,6 +11,7 @@ from clickweir.jobs.backfill import backfill_window_metrics
 from clickweir.jobs.batch_analysis import LAYOUTS, IncompleteAnalysisError, run_batch_analysis, write_reports
 from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
+from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
@@ -93,6 +94,24 @@ def test_an_archived_file_that_is_restored_again_is_not_counted_again(spark, tmp
         assert update_daily_page_totals(spark, f"{tmp_path}/history", str(tmp_path)).first().views == views
 
 
+def test_erasure_follows_a_user_into_sessions_and_broken_lines_and_then_finds_nothing(spark, tmp_path):
+    staying = [click(user_id="bo", conversion_value=3.0), click(user_id=None, session_id=""), click(user_id="Ann")]
+    going = [click(), click(session_id=""), click(user_id=None), click(user_id="", session_id="from history")]
+    texts = ["", '{"user_id": "anna', json.dumps(click(session_id="from history")), '{"user_id": "ann", "cut']
+    lines = [{"line_no": n, "file_name": "a", "line_text": text} for n, text in enumerate(texts)]
+    tables = {"clicks": frame(spark, staying + going), "history": frame(spark, lines, HISTORY_LINE_SCHEMA)}
+    requests = frame(spark, [click(user_id=user) for user in ("ann", "ann", "", None)])
+
+    expected = [("clicks", DATES[0], 7, 2, 2, 0, 3, 3.0), ("history", DATES[0], 1, 1, 0, 0, 0, 0.0)]
+    assert_same_rows(erase_users(requests, tables, str(tmp_path)), [*expected, ("history", None, 3, 0, 0, 1, 2, 0.0)])
+    copies = {name: spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in tables}
+    assert_same_rows(copies["clicks"], frame(spark, staying))
+    assert_same_rows(copies["history"], frame(spark, lines[:2], HISTORY_LINE_SCHEMA))
+    assert erase_users(requests, copies, f"{tmp_path}/again").where("rows_after != rows_before").isEmpty()
+    with pytest.raises(ValueError, match="is being read"):
+        erase_users(requests, copies, str(tmp_path))
+
+
 def test_long_sequences_continue_in_further_rows(spark, tmp_path):
     clicks = [click(second, page) for second, page in enumerate("abcde")] + [click(session_id="short")]
     sequences = write_reports(frame(spark, clicks), str(tmp_path), clicks_per_row=2)["page_sequences"]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir.analytics.windows import PAGE_VIEWS, all_window_metrics
+from clickweir.functions.times import CLICK_TIME_LAYOUT
 from clickweir.plans.catalog import PLANS
 from clickweir.sources.messages import timed_clicks
 from clickweir.sources.tables import click_events, recorded_topic
@@ -56,7 +57,8 @@ def test_filters_reach_the_scan_and_top_lists_are_cut_before_the_shuffle(spark,
 def test_json_and_time_are_parsed_once_however_they_are_filtered(spark, shop_data, plan_of):
     clicks = timed_clicks(recorded_topic(shop_data).read(spark), ["page_url"], required=["user_id"])
     plan = plan_of(PAGE_VIEWS.compute(clicks.where(F.col("page_url") != "/")))
-    assert plan.count("from_json") == 1 and plan.count("RLIKE") == 1
+    only_doubtful_texts = len(re.findall(r"from_json\(.*?:\[, CASE WHEN", plan))
+    assert (plan.count("from_json"), only_doubtful_texts, plan.count(CLICK_TIME_LAYOUT)) == (2, 1, 1)
 
 
 def test_the_three_window_metrics_share_a_scan_and_a_shuffle(spark, shop_data, plan_of):
