@@ -40,6 +40,8 @@ from clickweir.llm.spans import SPANS, cut_out, flattened, merged_spans, span_li
 from clickweir.llm.tasks import Workspace, map_batches, map_partitions, saved
 from clickweir.llm.words import SHINGLE_WORDS, fold, hash_shingles, word_bounds
 
+# Periodic text has a window at every word, so a long stretch's windows are joined in segments of this many starts.
+SEGMENT_STARTS = 1 << 13
 VERIFIED_TOKENS = 1 << 17
 
 
@@ -144,9 +146,10 @@ def _candidates(work: Workspace, stretches: DataFrame, rule: PassageRule) -> Dat
         F.greatest("first", F.col("source.first") - shift).alias("joint_first"),
         F.least("end", F.col("source.end") - shift).alias("joint_end"),
     )
-    matches = later.where(window != F.col("source")).select("id", "stretch", match.alias("match"))
-    by_stretch = matches.repartition("id", "stretch").groupBy("id", "stretch")
-    matches = by_stretch.agg(F.collect_list("match").alias("matches"))
+    segment = F.expr(f"explode(sequence(first div {SEGMENT_STARTS}, (end - 1) div {SEGMENT_STARTS})) AS segment")
+    matches = later.where(window != F.col("source")).select("id", "stretch", segment, match.alias("match"))
+    by_segment = matches.repartition("id", "stretch", "segment").groupBy("id", "stretch", "segment")
+    matches = by_segment.agg(F.collect_list("match").alias("matches"))
     return map_partitions(matches, partial(_join_intervals, rule=rule), _CANDIDATE)
 
 

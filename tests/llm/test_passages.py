@@ -69,10 +69,11 @@ def test_verification_computes_the_jaccard_similarity_of_sets():
         assert verdicts[n] == (5 * len(own & other) >= 3 * len(own | other) and {tokens[n], tokens[n + 9]} <= other)
 
 
-def test_later_copies_of_a_passage_are_cut_and_everything_else_stays(spark, small_blocks):
+def test_later_copies_of_a_passage_are_cut_and_everything_else_stays(spark, small_blocks, monkeypatch):
     def around(n: int, passage: list[str]) -> list[str]:
         return prose(f"before {n}", 20) + passage + prose(f"after {n}", 30)
 
+    monkeypatch.setattr("clickweir.llm.passages.SEGMENT_STARTS", 32)
     long = prose("long", 200)
     passages = [long, long, edited(long, 0, 100), long[:100] + ["inserted"] + long[100:], long[70:130]]
     passages += [prose("fifty", 50)] * 2 + [prose("short", 49)] * 2 + [prose("own", 60) * 2]
