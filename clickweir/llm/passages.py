@@ -132,7 +132,7 @@ def _with_cuts(documents: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _candidates(work: Workspace, stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    windows = work.save(map_partitions(stretches, partial(_windows, rule=rule), _WINDOW))
+    windows = map_partitions(stretches, partial(_windows, rule=rule), _WINDOW)
     window = F.struct("id", "stretch", "centre", "first", "end")
     earliest = windows.groupBy("signature").agg(F.min(window).alias("source"), F.count("*").alias("windows"))
     later = windows.join(work.save(earliest.where("windows > 1").drop("windows")), "signature")
