@@ -133,7 +133,8 @@ def test_the_work_for_a_batch_of_baskets_does_not_grow_with_the_jobs_age(spark,
         return rows
 
     def checkpoints() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+        shared_folder(spark)
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
 
     opened, read_sections, earlier = [], VersionedTable.read_sections, checkpoints()
     monkeypatch.setattr(VersionedTable, "read_sections", count_files)
