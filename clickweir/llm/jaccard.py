@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import Ragged
 from clickweir.llm.census import Frequencies, describe_with_frequencies
-from clickweir.llm.components import component_labels
 from clickweir.llm.documents import KEY, as_doc_id, key_columns, keyed_rows
 from clickweir.llm.tasks import saved
 from clickweir.llm.words import SHINGLE_WORDS, hash_shingles
+from clickweir.operators.components import connected_components
 from clickweir.operators.edges import both_directions, relabel
 
 PARITY_WORDS = 8
@@ -124,13 +124,13 @@ class JaccardJoin:
         The join proper then skips every pair that is already connected, and only those.
         """
         likely = saved(self._verify(self._likely_pairs()).select("src", "dst"))
-        families = component_labels(likely)
+        families = connected_components(likely)
         members = saved(relabel(self._sets.drop("shared").withColumn("label", F.col("set_key")), families, "label"))
         bridges = self._verify(self._expand(self._unconnected_groups(members), members)).select("src", "dst")
         bridges = saved(relabel(bridges, families, "src", "dst"))
 
         labelled = relabel(self._profiles.select(*KEY, "size", F.col("set_key").alias("label")), families, "label")
-        return saved(labelled if bridges.isEmpty() else relabel(labelled, component_labels(bridges), "label"))
+        return saved(labelled if bridges.isEmpty() else relabel(labelled, connected_components(bridges), "label"))
 
     @cached_property
     def _firsts(self) -> DataFrame:

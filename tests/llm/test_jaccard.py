@@ -6,8 +6,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from clickweir.llm import components
 from clickweir.llm.jaccard import JaccardJoin
+from clickweir.operators.components import connected_components
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_in
 
@@ -82,12 +82,11 @@ def test_a_large_family_of_near_copies_is_joined_without_pairing_its_members(spa
     assert sum(verified) < 3 * 1500
 
 
-def test_contraction_alone_finds_the_same_components(spark, monkeypatch):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", 0)
+def test_a_component_is_labelled_by_one_of_its_own_nodes(spark):
     chain = random.Random(0).sample(range(60), 60)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 700)), (1000, 1001), (1001, 1000)]
     members = defaultdict(set)
-    for node, label in components.component_labels(spark.createDataFrame(edges, "src long, dst long")).collect():
+    for node, label in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect():
         members[label].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(range(500, 700)), {1000, 1001}]
     assert all(label in nodes for label, nodes in members.items())
