@@ -5,9 +5,14 @@ shuffle many times the corpus. Here documents are dealt into blocks instead. Eac
 and sends them, packed at four bytes each, to the tallies that own their hash ranges. A tally answers only about the
 repeated ones. A fingerprint that every document holds thus costs one entry per block, like any other.
 
-Blocks and tallies depend only on content, so a task that is run again sends exactly what it sent before.
+With more tallies than `MAX_FAN_OUT`, a block's parcels would dwindle to single entries, and a tally would hear from
+every block. So parcels then travel through relays, as in a butterfly network: a relay sums what some blocks send to a
+range of tallies, asks on their behalf and passes the answers back. One layer of relays is enough for 100 TB.
+
+Blocks, relays and tallies depend only on content, so a task that is run again sends exactly what it sent before.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -23,9 +28,11 @@ from clickweir.llm.tasks import prepare_executors
 
 BLOCK_BYTES = 4 << 20
 TALLY_ENTRIES = 1 << 20
+MAX_FAN_OUT = 1 << 13
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
+# `block` is the sender, and `tally` the first of the range of tallies that the parcel is for.
 _PARCEL = pa.schema({"block": pa.int64(), "tally": pa.int64(), "residues": pa.binary(), "counts": pa.binary()})
 
 
@@ -47,27 +54,17 @@ def describe_with_frequencies(
     n_tallies = int(total_bytes / bytes_per_fingerprint) // TALLY_ENTRIES + 1
     block = F.pmod(F.xxhash64(*KEY), F.lit(total_bytes // BLOCK_BYTES + 1))
     blocks = texts.withColumn("block", block).repartition("block")
+    fan_out, span = _routing(n_tallies)
 
     def ask(rows: pa.Table) -> pa.Table:
         counters, counts = np.unique(_counters(fingerprints(rows), n_tallies), return_counts=True)
-        tallies = (counters >> 32).astype(np.int64)
-        firsts = np.flatnonzero(changes(tallies))
-        offsets = np.append(firsts, len(counters))
-        packed = [Ragged(values.astype(np.uint32), offsets).to_binary() for values in (counters, counts)]
-        return pa.table([pa.repeat(rows["block"][0], len(firsts)), tallies[firsts], *packed], schema=_PARCEL)
+        return _parcels(rows["block"][0], counters, counts, span)
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        residues = Ragged.of_bytes(answers["residues"], np.uint32)
-        repeated = np.repeat(answers["tally"].to_numpy().astype(np.uint64), residues.sizes) << 32 | residues.values
-        counts = np.append(Ragged.of_bytes(answers["counts"], np.uint32).values, np.uint32(1))
-
-        def frequencies(values: np.ndarray) -> np.ndarray:
-            return counts[pc.index_in(_counters(values, n_tallies), pa.array(repeated)).fill_null(-1).to_numpy()]
-
-        return pa.table(describe(rows, frequencies), schema=schema)
+        totals_of = _lookup(answers, span)
+        return pa.table(describe(rows, lambda values: totals_of(_counters(values, n_tallies))), schema=schema)
 
-    parcel = from_arrow_schema(_PARCEL)
-    answers = blocks.groupBy("block").applyInArrow(ask, parcel).groupBy("tally").applyInArrow(_answer, parcel)
+    answers = _answers(blocks.groupBy("block").applyInArrow(ask, from_arrow_schema(_PARCEL)), span, fan_out)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, from_arrow_schema(schema))
 
 
@@ -86,13 +83,79 @@ def _counters(fingerprints: np.ndarray, n_tallies: int) -> np.ndarray:
     return (fingerprints >> 32) * np.uint64(n_tallies) >> 32 << 32 | fingerprints & LOW_HALF
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    residues = Ragged.of_bytes(parcels["residues"], np.uint32)
-    counts = Ragged.of_bytes(parcels["counts"], np.uint32).values
-    entries = np.sort(residues.values.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
+def _routing(n_tallies: int) -> tuple[int, int]:
+    """To how many receivers a sender writes, and how many tallies each parcel of a block spans."""
+    hops = 1
+    while MAX_FAN_OUT**hops < n_tallies:
+        hops += 1
+    fan_out = min(math.ceil(n_tallies ** (1 / hops)), MAX_FAN_OUT)
+    return fan_out, fan_out ** (hops - 1)
+
+
+def _answers(parcels: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """Parcels for `span` tallies each, reduced to their repeated counters and with the counts of the whole corpus."""
+    if span == 1:
+        return parcels.groupBy("tally").applyInArrow(_tally, parcels.schema)
+    next_span = span // fan_out
+
+    def forward(rows: pa.Table) -> pa.Table:
+        counters, places = np.unique(_counters_in(rows, span), return_inverse=True)
+        return _parcels(rows["relay"][0], counters, np.bincount(places, _counts_in(rows)), next_span)
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(rows, _lookup(answers, next_span)(_counters_in(rows, span)), span)
+
+    relays = parcels.withColumn("relay", F.expr(f"block div {fan_out}")).repartition("relay", "tally")
+    answers = _answers(relays.groupBy("relay", "tally").applyInArrow(forward, parcels.schema), next_span, fan_out)
+    by_relay = answers.withColumn("first_tally", F.expr(f"tally - tally % {span}")).groupBy("block", "first_tally")
+    return relays.groupBy("relay", "tally").cogroup(by_relay).applyInArrow(pass_back, parcels.schema)
+
+
+def _tally(parcels: pa.Table) -> pa.Table:
+    counts = _counts_in(parcels)
+    entries = np.sort(_residues_in(parcels, 1).values.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
     order, counter = (entries & LOW_HALF).view(np.int64), np.cumsum(changes(entries >> 32)) - 1
     totals = np.empty(len(counts), np.uint32)
     totals[order] = np.minimum(np.bincount(counter, counts[order]), LOW_HALF)[counter]
+    return _replies(parcels, totals, 1)
+
+
+def _parcels(sender: pa.Scalar, counters: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Sorted, distinct `counters` and their `counts`, packed into one row per range of tallies."""
+    tallies = (counters >> 32) // span * span
+    firsts = np.flatnonzero(changes(tallies))
+    offsets = np.append(firsts, len(counters))
+    contents = (counters - (tallies << 32)).astype(_residue_type(span)), np.minimum(counts, 2**32 - 1).astype(np.uint32)
+    packed = [Ragged(values, offsets).to_binary() for values in contents]
+    return pa.table([pa.repeat(sender, len(firsts)), tallies[firsts].view(np.int64), *packed], schema=_PARCEL)
+
+
+def _replies(parcels: pa.Table, totals: np.ndarray, span: int) -> pa.Table:
+    residues = _residues_in(parcels, span)
     packed = [Ragged(values, residues.offsets).where(totals > 1).to_binary() for values in (residues.values, totals)]
-    answers = pa.table([parcels["block"], parcels["tally"], *packed], schema=_PARCEL)
-    return answers.filter(pc.greater(pc.binary_length(answers["residues"]), 0))
+    replies = pa.table([parcels["block"], parcels["tally"], *packed], schema=_PARCEL)
+    return replies.filter(pc.greater(pc.binary_length(replies["residues"]), 0))
+
+
+def _lookup(answers: pa.Table, span: int) -> Frequencies:
+    """From counters to their totals. One that the answers don't mention occurs once."""
+    repeated, totals = pa.array(_counters_in(answers, span)), np.append(_counts_in(answers), np.uint32(1))
+    return lambda counters: totals[pc.index_in(counters, repeated).fill_null(-1).to_numpy()]
+
+
+def _residue_type(span: int) -> type:
+    """A residue is a counter's distance from the first counter of its parcel's range."""
+    return np.uint32 if span == 1 else np.uint64
+
+
+def _residues_in(parcels: pa.Table, span: int) -> Ragged:
+    return Ragged.of_bytes(parcels["residues"], _residue_type(span))
+
+
+def _counters_in(parcels: pa.Table, span: int) -> np.ndarray:
+    residues = _residues_in(parcels, span)
+    return np.repeat(parcels["tally"].to_numpy().astype(np.uint64) << 32, residues.sizes) + residues.values
+
+
+def _counts_in(parcels: pa.Table) -> np.ndarray:
+    return Ragged.of_bytes(parcels["counts"], np.uint32).values
