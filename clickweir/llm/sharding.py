@@ -68,6 +68,26 @@ def assign_shards(
         return saved(_with_slots(work, points, math.ceil(n_rows / shards / RUN_ROWS) or 1))
 
 
+def write_shards(documents: DataFrame, placed: DataFrame, folder: str) -> DataFrame:
+    """Write `documents` as `assign_shards` has `placed` them: one Parquet file per shard, in the order of its slots.
+
+    `folder` must be new, and gets a subfolder `shard=N` for each shard with rows. All columns are kept, except one
+    named `shard`. Repeated rows lie side by side. Returns each `shard` with its `documents` and `bytes`.
+    """
+    text = text_or_empty()
+    size = (F.octet_length(text).cast("bigint") + ROW_OVERHEAD).alias("size")
+    name = F.struct("doc_id", size, F.crc32(text).alias("text_crc32"))
+    rows = documents.drop("shard").select(name.alias("name"), F.struct("*").alias("row"))
+    copies = placed.groupBy(F.struct("doc_id", "size", "text_crc32").alias("name"))
+    places = saved(copies.agg(F.min(F.struct("shard", "slot")).alias("place")).select("name", "place.*"))
+    contents = saved(placed.groupBy("shard").agg(F.count("*").alias("documents"), F.sum("size").alias("bytes")))
+
+    last_shard = contents.agg(F.max("shard")).first()[0] or 0
+    dealt = rows.join(places, "name").repartitionById(last_shard + 1, "shard").sortWithinPartitions("shard", "slot")
+    dealt.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
+    return contents
+
+
 def _measured(documents: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     def position(name: str) -> Column:
         if not isinstance(documents.schema[name].dataType, NumericType):

@@ -4,12 +4,13 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickweir.llm import sharding
 from clickweir.llm.queries import document_shards
-from clickweir.llm.sharding import assign_shards
+from clickweir.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -58,6 +59,21 @@ def test_odd_rows_get_one_slot_each(spark):
         assign_shards(placed, ["size"])
 
 
+def test_each_shard_is_written_as_one_file_in_the_order_of_its_slots(spark, tmp_path):
+    rows = [(n, "x" * 300 + str(n)) for n in range(200)] + [*enumerate(ODD_TEXTS[:-1], 200), (None, "no id")] * 2
+    given = documents(spark, rows)
+    placed = assign_shards(given, ["doc_id"], 2)
+    contents = write_shards(given, placed, f"{tmp_path}/shards")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").drop("shard"), given.drop("shard"))
+    shards = by_shard(placed)
+    assert_same_rows(contents, [(shard, len(held), sum(row.size for row in held)) for shard, held in shards.items()])
+    for shard, held in shards.items():
+        [file] = tmp_path.glob(f"shards/shard={shard}/*.parquet")
+        in_slot_order = [row.doc_id for row in sorted(held, key=lambda row: row.slot)]
+        assert pq.ParquetFile(file).read()["doc_id"].to_pylist() == sorted(in_slot_order, key=in_slot_order.index)
+    assert write_shards(given.limit(0), placed.limit(0), f"{tmp_path}/none").isEmpty()
+
+
 def test_the_query_on_a_data_folder(spark, large_shop_data):
     shards = by_shard(document_shards(spark, large_shop_data))
     sizes = [sum(row.size for row in shards[shard]) for shard in range(40)]
