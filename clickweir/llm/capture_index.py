@@ -14,7 +14,7 @@ from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm.tasks import long_array, map_rows, saved
@@ -27,6 +27,7 @@ DEFAULT_PORTS = {"http": 80, "https": 443}
 
 _SLICE = pa.schema({"range": pa.int32(), "lines": pa.string()})
 _ENTRY = pa.schema({"range": pa.int32(), "place": pa.int64(), "line": pa.string()})
+_INDEX = "url_key string, timestamp string, path string, offset bigint, range int"
 
 
 def url_key(url: str | None) -> str:
@@ -80,21 +81,38 @@ def capture_histories(records: DataFrame, run_rows: int = RUN_ROWS, range_rows:
     of the `capture` among the `captures` of its URL. Both count from 0. Ties go by path and offset. A null url has
     the key `-`, a null date the timestamp `-`, and repeated rows get a position each. `records` is read three times.
     """
-    captures = records.select("url", "date", "path", "offset")
-    splitters = _splitters(captures, range_rows)
-    slices = map_rows(captures, partial(_sorted_slices, splitters=splitters, run_rows=run_rows), _SLICE)
-    entries = saved(map_rows(slices.repartition("range").sortWithinPartitions("range"), _merge_ranges, _ENTRY))
-
+    entries = saved(_merged(records, run_rows, range_rows))
     sizes = dict(entries.groupBy("range").count().collect())
-    starts = long_array(accumulate((sizes.get(n, 0) for n in range(len(splitters))), initial=0))
+    starts = long_array(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    index = entries.withColumn("position", starts[F.col("range")] + F.col("place")).drop("range", "place")
+    histories = saved(index.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("captures")))
+    return index.join(histories, "url_key").select(*index.columns, F.expr("position - first AS capture"), "captures")
+
+
+def write_index(records: DataFrame, folder: str, run_rows: int = RUN_ROWS, range_rows: int = RANGE_ROWS) -> None:
+    """Write the captures of `capture_histories` to a new Parquet table, with one sorted file per `range` of keys."""
+    entries = _merged(records, run_rows, range_rows).sortWithinPartitions("range", "place")
+    entries.drop("place").write.partitionBy("range").parquet(folder)
+
+
+def find_captures(spark: SparkSession, folder: str, url: str | None) -> DataFrame:
+    """The history of one URL, however it is spelled, in a written index. Only the ranges around its key are read."""
+    index = spark.read.schema(_INDEX).parquet(folder).drop("range")
+    return index.where(F.col("url_key") == url_key(url)).orderBy("timestamp", "path", "offset")
+
+
+def _merged(records: DataFrame, run_rows: int, range_rows: int) -> DataFrame:
+    """Each capture's fields, with its `range` and its `place` in that."""
+    captures = records.select("url", "date", "path", "offset")
+    sort_runs = partial(_sorted_slices, splitters=_splitters(captures, range_rows), run_rows=run_rows)
+    slices = map_rows(captures, sort_runs, _SLICE).repartition("range").sortWithinPartitions("range")
     fields = F.split("line", "\t")
-    index = entries.select(
+    return map_rows(slices, _merge_ranges, _ENTRY).select(
         *(fields[n].alias(name) for n, name in enumerate(("url_key", "timestamp", "path"))),
         fields[3].cast("bigint").alias("offset"),
-        (starts[F.col("range")] + F.col("place")).alias("position"),
+        "range",
+        "place",
     )
-    histories = saved(index.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("captures")))
-    return index.join(histories, "url_key").select(*index.columns, F.expr("position - first AS capture"), "captures")
 
 
 def _line(url: str | None, date: str | None, path: str, offset: int) -> str:

@@ -12,7 +12,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -93,6 +94,15 @@ def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     return map_rows(paths, partial(_read_partition, with_payloads=with_payloads), _RECORD)
 
 
+def read_captures(places: DataFrame) -> DataFrame:
+    """The rows of `read_archives` at each distinct `path` and `offset` of an index, without scanning the archives.
+
+    A place with a null or with another kind of record gives no row, and one within a record raises an error.
+    """
+    wanted = places.select("path", "offset").dropna().distinct()
+    return map_rows(wanted.sortWithinPartitions("path", "offset"), _read_places, _RECORD)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the `payload` and `payload_bytes` of its response, and as `refers_to` its `page_id`."""
     wanted = saved(records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct())
@@ -175,9 +185,9 @@ def _write_partition(rows: Iterator[tuple], folder: str, limit: int) -> Iterator
         yield f"{folder}/{name}", records, size
 
 
-def _members(archive: BinaryIO, path: str) -> Iterator[tuple[bytes, int, int]]:
-    """The content, offset and length of each gzip member."""
-    offset, data = 0, b""
+def _members(archive: BinaryIO, path: str, offset: int = 0) -> Iterator[tuple[bytes, int, int]]:
+    """The content, offset and length of each gzip member of an archive that stands at `offset`."""
+    data = b""
     while data := data or archive.read(READ_BYTES):
         inflater, parts, length = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
         while not inflater.eof:
@@ -193,9 +203,22 @@ def _read_partition(paths: Iterator[tuple], with_payloads: bool) -> Iterator[tup
     for (path,) in paths:
         files, name = _file_system(path)
         with files.open_input_stream(name, compression=None, buffer_size=1 << 20) as archive:
-            for content, offset, length in _members(archive, path):
-                if record := _parse(content, with_payloads, f"byte {offset} of {path}"):
-                    yield *record, path, offset, length
+            yield from _records(_members(archive, path), path, with_payloads)
+
+
+def _read_places(places: Iterator[tuple]) -> Iterator[tuple]:
+    for path, wanted in groupby(places, itemgetter(0)):
+        files, name = _file_system(path)
+        with files.open_input_file(name) as archive:
+            for _, offset in wanted:
+                archive.seek(offset)
+                yield from _records(islice(_members(archive, path, offset), 1), path, with_payloads=True)
+
+
+def _records(members: Iterator[tuple[bytes, int, int]], path: str, with_payloads: bool) -> Iterator[tuple]:
+    for content, offset, length in members:
+        if record := _parse(content, with_payloads, f"byte {offset} of {path}"):
+            yield *record, path, offset, length
 
 
 def _parse(content: bytes, with_payload: bool, place: str) -> tuple | None:

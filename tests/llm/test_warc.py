@@ -7,13 +7,14 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from clickweir.llm.capture_index import capture_histories, merge_runs, url_key
+from clickweir.llm.capture_index import capture_histories, find_captures, merge_runs, url_key, write_index
 from clickweir.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -85,7 +86,7 @@ def test_url_keys(url, key):
     assert url_key(url) == key
 
 
-def test_the_index_is_in_one_order_across_runs_and_ranges(spark):
+def test_the_index_is_in_one_order_across_runs_and_ranges(spark, tmp_path):
     rng = random.Random(0)
     urls = ["http://hot.example/"] * 10 + ["https://www.hot.example", None]
     urls += [f"http://{n}.example/a" for n in range(20)]
@@ -99,3 +100,11 @@ def test_the_index_is_in_one_order_across_runs_and_ranges(spark):
     ordered = sorted((url_key(url), stamps[date] or "-", *place) for url, date, *place in rows)
     keys = [row[0] for row in ordered]
     assert index == [(*row, n, n - keys.index(row[0]), Counter(keys)[row[0]]) for n, row in enumerate(ordered)]
+
+    write_index(records, f"{tmp_path}/index", run_rows=40, range_rows=50)
+    files = sorted(tmp_path.glob("index/*/*.parquet"), key=lambda file: int(file.parent.name.removeprefix("range=")))
+    assert [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()] == ordered
+    history = find_captures(spark, f"{tmp_path}/index", "HTTP://hot.example#top")
+    assert rows_of(history) == [row for row in ordered if row[0] == "example,hot)/"]
+    write_index(records.limit(0), f"{tmp_path}/none")
+    assert find_captures(spark, f"{tmp_path}/none", None).isEmpty()
