@@ -4,6 +4,7 @@ These analyses look at a session as a list of pages. Each keeps that list short
 in a way that provably leaves the result unchanged.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import PrefixSpan
@@ -16,6 +17,7 @@ from clickweir.functions.measures import is_conversion
 from clickweir.functions.times import EVENT_TIME
 from clickweir.operators.ordering import OrderedGroups, Running
 from clickweir.operators.ranking import top_overall
+from clickweir.operators.skew import hot_keys, salted_join
 from clickweir.storage import checkpointed, stored
 
 # Sessions up to this many clicks are listed as they are.
@@ -68,20 +70,21 @@ def common_page_sequences(
     contenders = stored(long_sessions.join(promising, "outline", "left_semi"))
     if contenders.isEmpty():
         return leaders
-    long_journeys = _count_journeys(rows.join(contenders, "session_id", "left_semi"))
+    long_rows = stored(rows.join(contenders, "session_id", "left_semi"))
+    long_journeys = _count_journeys(long_rows, hot_keys(long_rows, "session_id"))
     return top_overall(leaders.drop("rank").unionByName(long_journeys), order, count)
 
 
-def _count_journeys(rows: DataFrame) -> DataFrame:
+def _count_journeys(rows: DataFrame, hot: Sequence = ()) -> DataFrame:
     return (
-        _list_pages(rows, converted=Running(F.max, "converts"))
+        _list_pages(rows, hot, converted=Running(F.max, "converts"))
         .groupBy("page_sequence")
         .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converting_sessions"))
     )
 
 
-def _list_pages(rows: DataFrame, **totals: Running) -> DataFrame:
-    sessions = OrderedGroups.of(rows, ["session_id"], JOURNEY_ORDER, hot=[])
+def _list_pages(rows: DataFrame, hot: Sequence = (), **totals: Running) -> DataFrame:
+    sessions = OrderedGroups.of(rows, ["session_id"], JOURNEY_ORDER, hot)
     return sessions.listed("page_url", "page_sequence", **totals).where(F.size("page_sequence") > 1)
 
 
@@ -123,16 +126,16 @@ def _thin_sessions(rows: DataFrame) -> DataFrame:
     its third page that page's last view in one. So two views per page and stretch are enough, and a
     session's length depends only on how many different pages it has.
     """
-    rows = checkpointed(rows)
+    rows = checkpointed(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     time = F.col(EVENT_TIME)
     spans = rows.groupBy("session_id", "page_url").agg(F.array(F.min(time), F.max(time)).alias("span"))
-    cuts = stored(spans.groupBy("session_id").agg(F.flatten(F.collect_list("span")).alias("cuts")))
+    cuts = spans.groupBy("session_id").agg(F.flatten(F.collect_list("span")).alias("cuts"))
     # Counting both ways makes each cutting instant a stretch of its own.
     stretch = F.size(F.filter("cuts", lambda cut: cut < time)) + F.size(F.filter("cuts", lambda cut: cut <= time))
-    same_instant = F.array_repeat(F.min(time), F.least(F.count("*"), F.lit(MAX_PATTERN_PAGES)).cast("int"))
+    same_instant = F.array_repeat(F.min(time), F.least(F.sum("copies"), F.lit(MAX_PATTERN_PAGES)).cast("int"))
     kept = F.when(F.min(time) == F.max(time), same_instant).otherwise(F.array(F.min(time), F.max(time)))
     return (
-        rows.join(cuts, "session_id")
+        salted_join(rows, cuts, "session_id")
         .groupBy("session_id", "page_url", stretch.alias("stretch"))
         .agg(kept.alias("kept"))
         .select("session_id", "page_url", F.explode("kept").alias(EVENT_TIME))

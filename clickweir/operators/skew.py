@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.storage import stored
+
 # A key with fewer rows than this is cheap for one task, whatever its share.
 MIN_HOT_ROWS = 5_000
 PROBE_FRACTION = 0.01
@@ -44,6 +46,14 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the distinct `rows` of a hot key are dealt over many tasks, each with its `lookup`."""
+    lanes = F.when(is_among(key, hot_keys(rows, key)), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(stored(copied), [key, "_lane"]).drop("_lane")
+
+
 def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     """Repeat each row with `name` running from 1 to its column `last`.
 

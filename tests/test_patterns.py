@@ -5,8 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweir.analytics.patterns import common_page_sequences, frequent_journey_patterns
+from clickweir.operators.skew import salted_join
+from clickweir.session import session_defaults
 from tests.compare import assert_same_rows
 from tests.samples import click, frame
 
@@ -32,3 +35,19 @@ def test_long_journeys_reach_the_list_only_by_their_exact_order(spark, count):
         common_page_sequences(clicks, count, long_session_clicks=5),
         [(rank, list(journey), sessions, 0) for rank, (journey, sessions) in enumerate(ranked[:count], 1)],
     )
+
+
+def test_a_hot_session_is_divided_without_changing_any_result(spark, small_keys_are_hot):
+    crawl = list(enumerate(random.Random(0).choices("aaaaaaab", k=200))) + [(200, "c")] * 3
+    clicks = clicks_of(spark, [crawl, crawl, list(enumerate("abc"))])
+    for analysis in (common_page_sequences, frequent_journey_patterns):
+        assert_same_rows(analysis(clicks, long_session_clicks=5), analysis(clicks))
+
+
+def test_a_salted_join_spreads_a_hot_key_even_without_a_broadcast(spark, small_keys_are_hot):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key")
+    lookup = spark.range(2950).selectExpr("id AS key", "-id AS value")
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(rows, lookup, "key")
+        assert_same_rows(joined, rows.join(lookup, "key"))
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1500
