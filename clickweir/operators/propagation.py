@@ -97,18 +97,24 @@ def _settle(
 
 
 def _distances(links: DataFrame, blocks: int, nodes: DataFrame, origins: DataFrame) -> DataFrame | None:
-    # A link of length 0 from each node to itself carries its distance on, without a second join.
+    """Steps move only the nodes that the current block has improved. The `known` ones stay in their partitions."""
+    # A link of length 0 from each node to itself carries its distance on to the end of the block.
     moves, stays = links.selectExpr("src", "dst", "weight AS length"), nodes.select("node", "node", F.lit(0))
-    state = origins.selectExpr("node", "0L AS hops", "true AS improved")
+    known = origins.selectExpr("node", "0L AS hops")
+    state = known.withColumn("improved", F.lit(True))
+    is_no_better = F.expr("node = known_node AND hops >= known_hops")
     fewest, so_far = F.expr("min(hops + length)"), F.expr("min(hops) FILTER (WHERE length = 0)")
     target, outcome = F.col("dst").alias("node"), [fewest.alias("hops"), (~fewest.eqNullSafe(so_far)).alias("improved")]
     with Links(moves.union(stays)) as graph:
         for _ in range(blocks):
             for _ in range(STEPS_PER_BLOCK):
                 state = graph.leaving(state).where("length = 0 OR improved").groupBy(target).agg(*outcome)
+                state = state.join(known.toDF("known_node", "known_hops"), is_no_better, "left_anti")
             state = checkpointed(state)
+            known = state.drop("improved").union(known).groupBy("node").agg(F.min("hops").alias("hops"))
             if state.where("improved").isEmpty():
-                return state.select("node", F.col("hops").cast("int"))
+                return known.select("node", F.col("hops").cast("int"))
+            state, known = state.where("improved"), checkpointed(known)
     return None
 
 
