@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from clickweir.functions.measures import is_conversion
 from clickweir.functions.pages import BASKET_PAGE, is_item_page
 from clickweir.functions.times import EVENT_TIME, MINUTE, micros_between, period_start, seconds_between, shift_time
-from clickweir.operators.ordering import OrderedGroups, Reach, Running
-from clickweir.operators.skew import hot_keys
+from clickweir.operators.ordering import Reach, Running
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.storage import cached
 from clickweir.streaming.consumer import Consumer
@@ -17,6 +16,8 @@ from clickweir.streaming.supervision import LiveOutput
 BASKET_SCHEMA = "session_id string, basket_time timestamp, conversion_time timestamp"
 CLOCK_SCHEMA = "latest_time timestamp"
 PERIODS_PER_LOOKBACK = 3
+# A session's signals are sorted in slices of time, so a busy one's period spreads over up to this many tasks.
+SLICES_PER_PERIOD = 600
 
 
 def start_assisted_conversions(consumer: Consumer, lookback_minutes: int = 30) -> LiveOutput:
@@ -107,17 +108,24 @@ class _BasketWatch:
         log = self.log.read_sections([number for (number,) in around.collect()])
         nearby = self._in_periods(log.union(fresh)).join(touched, touched.columns, "left_semi")
 
-        periods = OrderedGroups.of(nearby, touched.columns, [EVENT_TIME, "converts"], hot_keys(fresh, "session_id"))
-        upcoming = Running(F.min, F.when(F.col("converts"), F.col(EVENT_TIME)), Reach.ONWARDS)
         in_time = F.when(micros_between(EVENT_TIME, "upcoming") <= self.patience, F.col("upcoming"))
         return (
-            periods.running(upcoming=upcoming)
-            .to_frame()
+            self._with_upcoming(nearby)
             .where(F.col("is_basket") & (F.col("period") == period_start(self.patience)))
             .groupBy("session_id", F.col(EVENT_TIME).alias("basket_time"))
             .agg(F.min(in_time).alias("conversion_time"))
         )
 
+    def _with_upcoming(self, signals: DataFrame) -> DataFrame:
+        """Add the time of the next conversion: that in the signal's own slice, or else the first in a later one."""
+        *period, _ = piece = ["session_id", "period", "slice"]
+        sliced = signals.withColumn("slice", period_start(self.patience // SLICES_PER_PERIOD))
+        conversion = F.when(F.col("converts"), F.col(EVENT_TIME))
+        firsts = sliced.groupBy(*piece).agg(F.min(conversion).alias("first"))
+        later = firsts.select(*piece, Running(F.min, "first", Reach.AFTER).over(period, ["slice"]).alias("later"))
+        within = Running(F.min, conversion, Reach.ONWARDS).over(piece, [EVENT_TIME, "converts"])
+        return sliced.join(later, piece).withColumn("upcoming", F.coalesce(within, "later"))
+
     def _in_periods(self, signals: DataFrame) -> DataFrame:
         """A conversion also concerns the baskets of the period before its own."""
         placed = signals.select("*", _periods_back(self.patience, 1))
