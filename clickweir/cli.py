@@ -1,5 +1,6 @@
 """Analysis of web clicks on Apache Spark, in batch and live."""
 
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -96,8 +97,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Add the topic's clicks that a store laid out by date doesn't hold yet."""
-    _show(ClickStore(spark, args.store).merge_topic(_topic(args).read(spark)).orderBy("event_date", ascending=False))
+    """Add the topic's clicks that a store laid out by date doesn't hold yet. A rerun reads only new messages."""
+    source = uuid.uuid5(uuid.NAMESPACE_URL, f"{args.brokers or args.topic_folder}/{args.topic}")
+    change = ClickStore(spark, args.store).catch_up(_topic(args), f"{args.store}/_progress/{source}")
+    _show(change.orderBy("event_date", ascending=False))
 
 
 def unify(spark: SparkSession, args: Namespace) -> None:

@@ -12,7 +12,9 @@ from clickweir.functions.times import EVENT_DATE, EVENT_TIME, on_dates_of, timed
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, CORE_FIELDS
 from clickweir.sinks.dated import append_by_date
 from clickweir.sources.messages import timed_clicks
+from clickweir.sources.topic import Start, Topic
 from clickweir.storage import SharedPath, stored
+from clickweir.streaming.supervision import supervise
 
 STORE_SCHEMA = StructType([*CLICK_SCHEMA, StructField(EVENT_DATE, DateType())])
 
@@ -43,13 +45,29 @@ class ClickStore:
         added is found by the next one, so running it again always ends in the same table.
         """
         before = self.read()
-        offered = stored(_dated(timed_clicks(messages, CLICK_FIELDS, required=["user_id"])))
-        held = before.where(on_dates_of(offered))
+        self._insert_missing(messages)
+        return self._change_since(before)
+
+    def catch_up(self, topic: Topic, progress_folder: str) -> DataFrame:
+        """Like `merge_topic`, for only those messages that no run with the same `progress_folder` has merged.
+
+        The position is saved after each batch. One that was interrupted comes again, which inserts nothing twice.
+        """
+        before = self.read()
+        writer = topic.stream(self.spark, progress_folder, Start.EARLIEST).writeStream
+        writer = writer.option("checkpointLocation", f"{progress_folder}/merge").trigger(availableNow=True)
+        supervise([writer.foreachBatch(lambda messages, _: self._insert_missing(messages)).start()])
+        return self._change_since(before)
+
+    def _insert_missing(self, messages: DataFrame) -> None:
+        offered = stored(_dated(timed_clicks(messages, CLICK_FIELDS, required=["user_id"])), self.spark)
+        held = self.read().where(on_dates_of(offered))
         # Grouping, unlike an anti join, collapses copies of a click before they are shuffled.
         both = offered.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
         distinct = both.groupBy(*offered.columns).agg(F.max("held").alias("held"))
         append_by_date(distinct.where(~F.col("held")).drop("held"), self.path)
 
+    def _change_since(self, before: DataFrame) -> DataFrame:
         old = before.select(EVENT_DATE, F.lit(True).alias("is_old"))
         old_and_new = old.unionByName(self.read().withColumn("is_old", F.lit(False)), allowMissingColumns=True)
         rows_before, rows_after = F.count_if("is_old"), F.count_if(~F.col("is_old"))

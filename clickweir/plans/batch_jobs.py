@@ -180,7 +180,7 @@ def merge_topic_into_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the topic changes, per date, in a copy of the stored clicks."""
     store = ClickStore(spark, scratch_folder(spark, "click-store"))
     store.add(click_events(spark, data_dir))
-    return store.merge_topic(recorded_topic(data_dir).read(spark))
+    return store.catch_up(recorded_topic(data_dir), f"{store.path}/_progress")
 
 
 MERGE_TOPIC_INTO_CLICKS_SQL = f"""

@@ -16,6 +16,7 @@ from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources import history
+from clickweir.sources.topic import FolderTopic
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import CUT_OFF_TEXT, START, at, click, frame, message, write_table
 
@@ -158,6 +159,26 @@ def test_a_repeated_or_interrupted_merge_ends_in_the_same_table(spark, tmp_path)
     assert_same_rows(second, [(None, 1, 0, 1, 0.0), (DATES[0], 3, 0, 3, 0.0), (DATES[1], 1, 0, 1, 4.0)])
 
 
+def test_catching_up_reads_only_new_messages_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+    def insert_and_crash_once(store, messages):
+        offered.append(messages.count())
+        insert(store, messages)
+        if len(offered) == 2:
+            raise OSError("power cut")
+
+    offered, insert = [], ClickStore._insert_missing
+    monkeypatch.setattr(ClickStore, "_insert_missing", insert_and_crash_once)
+    store, source = ClickStore(spark, f"{tmp_path}/store"), (FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/progress")
+    write_table(tmp_path / "topic", [message(n, click(n)) for n in range(5)], MESSAGE_SCHEMA)
+    assert rows_of(store.catch_up(*source)) == [(DATES[0], 0, 5, 5, 0.0)]
+    write_table(tmp_path / "topic", [message(5, click(0)), message(6, click(6))], MESSAGE_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        store.catch_up(*source)
+    for _ in range(2):
+        assert rows_of(store.catch_up(*source)) == [(DATES[0], 6, 0, 6, 0.0)]
+    assert offered == [5, 2, 2]
+
+
 def test_unified_clicks_keep_their_first_source_and_long_durations(spark, tmp_path):
     respelled, long_stay = click(timestamp=f"{at(0).isoformat()}.000"), click(1, duration_seconds=2**40)
     sources = {"new": frame(spark, [click(0)] * 2), "old": frame(spark, [respelled, long_stay], LEGACY_CLICK_SCHEMA)}
