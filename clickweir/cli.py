@@ -15,6 +15,7 @@ from clickweir.jobs.backfill import backfill_page_summaries, backfill_window_met
 from clickweir.jobs.batch_analysis import deliver_reports, run_batch_analysis
 from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
+from clickweir.jobs.compaction import TARGET_BYTES, ClickArchive
 from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.models import first_click
@@ -103,6 +104,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     _show(change.orderBy("event_date", ascending=False))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a click archive laid out by date. The replaced files stay until you delete them."""
+    archive = ClickArchive(spark, args.store)
+    _show(archive.compact(args.target_bytes).orderBy("event_date", ascending=False))
+    if args.list_replaced:
+        archive.replaced_files().write.text(args.list_replaced)
+
+
 def unify(spark: SparkSession, args: Namespace) -> None:
     """Build one table that holds each click of the store, the history and the older records once."""
     sources = {
@@ -195,6 +204,9 @@ def build_parser() -> ArgumentParser:
     backfilling.add_argument("--table", choices=BACKFILLS, default="window-metrics")
     backfilling.add_argument("--dates", type=date.fromisoformat, nargs="+", default=(), help="default: all")
     command(merge, "store", options=[topic])
+    compacting = command(compact, "store")
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="default: %(default)s")
+    compacting.add_argument("--list-replaced", metavar="FOLDER", help="write the names of all replaced files here")
     command(unify, "clicks", "history", "legacy", "output")
     command(train, "clicks", "model").add_argument("--before", type=date.fromisoformat, required=True)
     querying = command(query)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.click_json import utf8_text
-from clickweir.functions.times import EVENT_TIME, with_event_time
+from clickweir.functions.times import EVENT_DATE, EVENT_TIME, utc_date, utc_hour, with_event_time
 from clickweir.jobs import backfill, batch_analysis
 from clickweir.jobs.cleaning import write_clean_clicks
 from clickweir.jobs.click_store import ClickStore, unify_clicks
+from clickweir.jobs.compaction import ClickArchive, side_by_side
 from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
+from clickweir.operators.skew import shuffle_partitions
 from clickweir.plans.conversion import CONVERSION_BY_DEVICE_SELECT, CONVERSION_BY_REFERRER_SELECT
 from clickweir.plans.journeys import ENTRY_PAGES_SELECT, EXIT_PAGES_SELECT, PAGE_SEQUENCES_SELECT
 from clickweir.plans.sql import CLICK_TIME, CLICKS, FIELD_LIST, HISTORY, LINES, TOPIC, window_metrics
@@ -122,6 +124,25 @@ FROM judged GROUP BY ALL
 """
 
 
+def compact_click_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, what an archive of the stored clicks in hourly files holds after compaction, and in how many files."""
+    folder, lanes = f"{scratch_folder(spark, 'compaction')}/archive", max(shuffle_partitions(spark) // 24, 1)
+    writer = F.coalesce(utc_hour(), F.lit(0)) * lanes + F.pmod(F.hash(*CLICK_FIELDS), F.lit(lanes))
+    hourly = with_event_time(click_events(spark, data_dir)).repartitionById(24 * lanes, writer)
+    hourly.select(*CLICK_FIELDS, utc_date().alias(EVENT_DATE)).write.parquet(folder, partitionBy=EVENT_DATE)
+
+    archive = ClickArchive(spark, folder)
+    files = archive.compact()
+    return side_by_side(archive.contents(), files)
+
+
+ARCHIVE_CONTENTS_SQL = f"""
+SELECT ({CLICK_TIME})::DATE AS event_date, sum(copies)::BIGINT AS clicks, count(*) AS distinct_clicks,
+    sum(coalesce(conversion_value, 0) * copies) AS revenue
+FROM (SELECT {FIELD_LIST}, count(*) AS copies FROM click_events GROUP BY ALL) GROUP BY ALL
+"""
+
+
 def batch_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven journey, conversion and time reports over the JSON-lines history."""
     folder = scratch_folder(spark, "batch-analysis")
