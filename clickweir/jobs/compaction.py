@@ -59,7 +59,9 @@ class ClickArchive:
         is_new = ~F.col("name").startswith(COMPACTED)
         small = before.where(F.col("size") < F.when(is_new, target_bytes).otherwise(target_bytes // 2))
         days = small.groupBy(_day("name").alias("day")).agg(
-            F.count("*").alias("files"), F.ceil(F.sum("size") / target_bytes).alias("merged"), F.max(is_new).alias("new")
+            F.count("*").alias("files"),
+            F.ceil(F.sum("size") / target_bytes).alias("merged"),
+            F.max(is_new).alias("new"),
         )
         for turn in _in_turns(sorted(days.where("new AND merged < files").collect())):
             self._merge(small.where(_day("name").isin([row.day for row in turn])), turn)
