@@ -11,13 +11,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm.tasks import long_array, map_rows, saved
+from clickweir.llm.warc import URI_MARKS, read_captures, resolve_revisits
 from clickweir.operators.skew import shuffle_partitions
 
 RUN_ROWS = 100_000
@@ -27,6 +28,7 @@ DEFAULT_PORTS = {"http": 80, "https": 443}
 
 _SLICE = pa.schema({"range": pa.int32(), "lines": pa.string()})
 _ENTRY = pa.schema({"range": pa.int32(), "place": pa.int64(), "line": pa.string()})
+_CAPTURE = pa.schema({"url_key": pa.string(), "timestamp": pa.string()})
 _INDEX = "url_key string, timestamp string, path string, offset bigint, range int"
 
 
@@ -97,8 +99,20 @@ def write_index(records: DataFrame, folder: str, run_rows: int = RUN_ROWS, range
 
 def find_captures(spark: SparkSession, folder: str, url: str | None) -> DataFrame:
     """The history of one URL, however it is spelled, in a written index. Only the ranges around its key are read."""
-    index = spark.read.schema(_INDEX).parquet(folder).drop("range")
-    return index.where(F.col("url_key") == url_key(url)).orderBy("timestamp", "path", "offset")
+    keys = [url_key(url), url_key(quote(url or "", URI_MARKS))]
+    return _read_index(spark, folder).where(F.col("url_key").isin(keys)).orderBy("timestamp", "path", "offset")
+
+
+def fetch_history(spark: SparkSession, folder: str, url: str | None) -> DataFrame:
+    """The records of `find_captures`, each with its payload, even if a revisit's is stored under another URL."""
+    records = saved(read_captures(find_captures(spark, folder, url)))
+    referred = records.select("refers_to_url", "refers_to_date").dropna().distinct()
+    keys = saved(map_rows(referred, lambda rows: ((url_key(at), _timestamp(date)) for at, date in rows), _CAPTURE))
+    return resolve_revisits(records, read_captures(_read_index(spark, folder).join(keys, keys.columns, "left_semi")))
+
+
+def _read_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_INDEX).parquet(folder).drop("range")
 
 
 def _merged(records: DataFrame, run_rows: int, range_rows: int) -> DataFrame:
@@ -115,9 +129,13 @@ def _merged(records: DataFrame, run_rows: int, range_rows: int) -> DataFrame:
     )
 
 
+def _timestamp(date: str | None) -> str:
+    return re.sub("[^0-9]", "", date or "")[:14] or "-"
+
+
 def _line(url: str | None, date: str | None, path: str, offset: int) -> str:
     """Tabs rank below all characters of the fields, so lines sort like their fields."""
-    return f"{url_key(url)}\t{re.sub('[^0-9]', '', date or '')[:14] or '-'}\t{path}\t{offset:019d}"
+    return f"{url_key(url)}\t{_timestamp(date)}\t{path}\t{offset:019d}"
 
 
 def _splitters(captures: DataFrame, range_rows: int) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.llm import quality, toxicity
 from clickweir.llm.bpe import BytePairTokenizer
-from clickweir.llm.capture_index import find_captures, write_index
+from clickweir.llm.capture_index import fetch_history, write_index
 from clickweir.llm.chat_layouts import canonical_turns
 from clickweir.llm.chat_template import format_conversations
 from clickweir.llm.decontamination import LeakRule, remove_leaks
@@ -16,7 +16,7 @@ from clickweir.llm.jaccard import JaccardJoin
 from clickweir.llm.passages import PassageRule, remove_repeated_passages
 from clickweir.llm.sharding import assign_shards, write_shards
 from clickweir.llm.tasks import saved
-from clickweir.llm.warc import read_archives, read_captures, write_archives
+from clickweir.llm.warc import read_archives, write_archives
 
 TABLE_COLUMNS = {
     "documents": "doc_id, text and any others",
@@ -84,8 +84,8 @@ def archive(spark: SparkSession, args: Namespace, pages: DataFrame) -> None:
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
-    """Write the archived records of one URL."""
-    read_captures(find_captures(spark, args.index, args.url)).write.parquet(args.output)
+    """Write the archived records of one URL, each with its payload."""
+    fetch_history(spark, args.index, args.url).write.parquet(args.output)
 
 
 def build_parser() -> ArgumentParser:

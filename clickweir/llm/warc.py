@@ -42,6 +42,8 @@ _RECORD = pa.schema(
         "refers_to_record": pa.string(),
         "url": pa.string(),
         "date": pa.string(),
+        "refers_to_url": pa.string(),
+        "refers_to_date": pa.string(),
         "payload_digest": pa.string(),
         "payload_bytes": pa.int64(),
         "payload": pa.binary(),
@@ -87,7 +89,8 @@ def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     A row has the record's `page_id`, `record_type`, `record_id`, `refers_to_record`, `url` and `date`, its
     `payload_digest` (base32 SHA-1), `payload_bytes` and `payload`, and its `path`, `offset` and `length`. A revisit
-    stores no payload, so size and content are null. A cut-off file or a wrong digest raises an error.
+    stores no payload, so size and content are null; its `refers_to_url` and `refers_to_date` tell where to look.
+    A cut-off file or a wrong digest raises an error.
     """
     paths = archives.select("path")
     paths = paths.repartitionByRange(max(paths.count(), 1), "path")
@@ -103,10 +106,14 @@ def read_captures(places: DataFrame) -> DataFrame:
     return map_rows(wanted.sortWithinPartitions("path", "offset"), _read_places, _RECORD)
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the `payload` and `payload_bytes` of its response, and as `refers_to` its `page_id`."""
+def resolve_revisits(records: DataFrame, responses: DataFrame | None = None) -> DataFrame:
+    """Give each revisit the `payload` and `payload_bytes` of its response, and as `refers_to` its `page_id`.
+
+    That is looked up in `responses`, by default in `records` themselves. Where it is missing, all three are null.
+    """
+    responses = records if responses is None else responses
     wanted = saved(records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct())
-    responses = records.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
+    responses = responses.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
     response = F.struct("page_id", "payload_bytes", "payload").alias("response")
     responses = saved(responses.select(F.col("record_id").alias("refers_to_record"), response))
     revisits = records.where("record_type = 'revisit'").join(responses, "refers_to_record", "left")
@@ -239,4 +246,5 @@ def _parse(content: bytes, with_payload: bool, place: str) -> tuple | None:
     page_id = fields.get("warc-page-id", "")
     page_id = int(page_id) if page_id.removeprefix("-").isdecimal() else None
     named = map(fields.get, ("warc-record-id", "warc-refers-to", "warc-target-uri", "warc-date"))
-    return page_id, kind, *named, digest, size, payload if with_payload else None
+    referred = map(fields.get, ("warc-refers-to-target-uri", "warc-refers-to-date"))
+    return page_id, kind, *named, *referred, digest, size, payload if with_payload else None

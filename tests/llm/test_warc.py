@@ -14,7 +14,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from clickweir.llm.capture_index import capture_histories, find_captures, merge_runs, url_key, write_index
+from clickweir.llm.capture_index import (
+    capture_histories,
+    fetch_history,
+    find_captures,
+    merge_runs,
+    url_key,
+    write_index,
+)
 from clickweir.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -59,6 +66,17 @@ def test_a_record_can_be_read_alone_from_its_offset(spark, tmp_path):
     assert f"Content-Length: {len(http) + 4 + len(body)}" in lines and (body.decode(), rest) == ("<p>\xe9</p>", b"")
 
 
+def test_a_history_has_the_payloads_that_are_stored_under_other_urls(spark, tmp_path):
+    menu, mirror = "http://a.example/caf\xe9 menu", "http://b.example/"
+    rows = [(1, menu, "old", 10), (2, menu, "new", 20), (3, mirror, "old", 30), (4, mirror, "other", 30)]
+    crawl = spark.createDataFrame(rows, "page_id long, url string, html string, second long")
+    archives = write_archives(crawl.withColumn("at", F.timestamp_seconds("second")), f"{tmp_path}/warc", time="at")
+    write_index(read_archives(archives, with_payloads=False), f"{tmp_path}/index")
+
+    history = fetch_history(spark, f"{tmp_path}/index", menu).select("page_id", "record_type", "payload", "refers_to")
+    assert_same_rows(history, [(1, "revisit", b"old", 3), (2, "response", b"new", None)])
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     archives = write_archives(pages(spark, [(1, "text")]), str(tmp_path))
     archive = Path(archives.first().path)
