@@ -76,10 +76,10 @@ def test_a_stream_goes_on_archiving_after_a_compaction(spark, tmp_path):
     stream(range(3))
     # Made up for the test: what a task leaves behind when it is killed.
     (folder / f"event_date={FIRST}" / "part-unfinished.parquet").write_bytes(b"PAR1")
-    main(["compact", str(folder)])
+    main(["compact", str(folder), "--list-replaced", f"{tmp_path}/replaced"])
     expected = stream(range(3, 4))
 
-    for (name,) in rows_of(archive.replaced_files()):
+    for (name,) in rows_of(spark.read.text(f"{tmp_path}/replaced")):
         (folder / name).unlink()
     assert len(expected) == 4 and archive.files().count() == 2
     assert_same_rows(archive.read(), expected)
