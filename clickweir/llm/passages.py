@@ -2,12 +2,11 @@
 
 1. A census of shingles leaves the stretches of text in which enough shingles occur in other documents too.
 2. For each of several hash functions, `compact_windows` groups a stretch's subsequences by their min-hash.
-3. Each window meets the earliest window with its signature, so work is linear in the number of copies.
+3. Each window first meets the earliest window with its signature, which settles most copies in linear work.
 4. An interval join finds where windows of enough hash functions agree on the same earlier stretch.
 5. Those places are verified by their exact Jaccard similarity.
-
-A passage pieced together from older fragments may see its signatures point to many different documents. Such
-places are grouped by their whole content instead, so that no verbatim repeat is ever missed.
+6. The earliest holder of a signature may be a variant, an excerpt or a fragment that isn't similar enough. So each
+   place that is still in doubt is searched for among all the earlier distinct holders of its signatures.
 """
 
 import math
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from clickweir.llm.arrays import (
+    GOLDEN,
     Ragged,
     changes,
     mix,
@@ -36,13 +36,15 @@ from clickweir.llm.arrays import (
 from clickweir.llm.census import Frequencies, describe_with_frequencies
 from clickweir.llm.compact_windows import compact_windows, similar_windows
 from clickweir.llm.documents import KEY, keyed_rows
+from clickweir.llm.place_search import VERIFIED_TOKENS, PlaceSearch
 from clickweir.llm.spans import SPANS, cut_out, flattened, merged_spans, span_lists, with_spans
 from clickweir.llm.tasks import Workspace, map_batches, map_partitions, saved
 from clickweir.llm.words import SHINGLE_WORDS, fold, hash_shingles, word_bounds
 
 # Periodic text has a window at every word, so a long stretch's windows are joined in segments of this many starts.
 SEGMENT_STARTS = 1 << 13
-VERIFIED_TOKENS = 1 << 17
+# A signature's doubtful windows and its holders are dealt into parts of about this size. Each pair of parts is a cell.
+CELL_WINDOWS = 1 << 12
 
 
 def _longs(*names: str) -> dict:
@@ -57,7 +59,10 @@ _CANDIDATE = pa.schema(
         "places": pa.list_(pa.struct(_longs("first", "end", "shift"))),
     }
 )
-_FINDING = pa.schema(_longs("id", "version", "start", "end", "content"))
+_SPAN = pa.schema(_longs("id", "version", "start", "end"))
+_FINDING = _SPAN.append(pa.field("tokens", pa.binary()))
+_HOLDER = pa.schema(_longs("signature", "content", "id", "stretch", "first", "size"))
+_EXCERPT = pa.schema({**_longs("signature", "id", "version", "start"), "tokens": pa.binary()})
 _CUT = pa.struct({"text": pa.string(), "passages": SPANS})
 
 
@@ -121,10 +126,8 @@ def _with_cuts(documents: DataFrame, rule: PassageRule) -> DataFrame:
             )
         )
         findings = work.save(_verified(work.save(_candidates(work, stretches, rule)), stretches, rule))
-        pieced = findings.where(F.col("content").isNotNull())
-        earliest = work.save(pieced.groupBy("content").agg(F.min("id").alias("source_id")))
-        verbatim = pieced.join(earliest, "content").where("id > source_id").select(*findings.columns)
-        spans = findings.where(F.col("content").isNull()).union(verbatim)
+        searched = _searched(work, findings.where(F.col("tokens").isNotNull()), stretches, rule)
+        spans = findings.where(F.col("tokens").isNull()).drop("tokens").union(searched)
         spans = saved(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     # Spark would run a deterministic function once more for a filter on its result.
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT)).asNondeterministic()
@@ -162,6 +165,31 @@ def _verified(candidates: DataFrame, stretches: DataFrame, rule: PassageRule) ->
     return map_batches(cases, partial(_verify, rule=rule), _FINDING)
 
 
+def _searched(work: Workspace, doubts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans of `doubts` that repeat any earlier holder of their signatures. Of equal holders the first suffices."""
+    parts = F.ceil(F.count("*") / CELL_WINDOWS)
+    probes = map_partitions(doubts, partial(_probes, rule=rule), _EXCERPT)
+    wanted = work.save(probes.groupBy("signature").agg(F.max("id").alias("last_id"), parts.alias("probe_parts")))
+    holders = map_partitions(stretches, partial(_holders, rule=rule), _HOLDER).join(wanted, "signature")
+    first = F.min(F.struct("id", "stretch", "first", "size")).alias("holder")
+    holders = holders.where("id < last_id").groupBy("signature", "content").agg(first)
+    holders = work.save(holders.select("signature", "holder.*"))
+    grids = work.save(holders.groupBy("signature").agg(parts.alias("source_parts")).join(wanted, "signature"))
+    windows = F.collect_list(F.struct("signature", "first", "size")).alias("windows")
+    held = stretches.join(holders.groupBy("id", "stretch").agg(windows), ["id", "stretch"])
+
+    def dealt(excerpts: DataFrame, own: str, other: str) -> DataFrame:
+        placed = excerpts.join(grids, "signature").withColumn(own, F.pmod(F.xxhash64(*KEY, "start"), f"{own}_parts"))
+        placed = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
+        excerpt = F.struct(*KEY, "start", "tokens", F.lit(own == "source").alias("is_source"))
+        return placed.select("signature", "probe", "source", excerpt.alias("excerpt"))
+
+    cell = ["signature", "probe", "source"]
+    excerpts = dealt(probes, "probe", "source").union(dealt(map_batches(held, _sources, _EXCERPT), "source", "probe"))
+    cells = excerpts.repartition(*cell).groupBy(*cell).agg(F.collect_list("excerpt").alias("excerpts"))
+    return map_batches(cells, partial(_search, rule=rule), _SPAN)
+
+
 def _stretches(block: pa.Table, frequencies: Frequencies, rule: PassageRule) -> list:
     """The parts of texts that could be or have a repeat. The last bit of a token says if others hold it too."""
     shingles = hash_shingles(block["text"], rule.shingle_words)
@@ -237,8 +265,9 @@ def _agreed_places(matches: np.recarray, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _places_led_by_others(matches: np.recarray, rule: PassageRule) -> pa.RecordBatch:
-    """The starts that are the earliest for too few of their signatures to draw a copy's votes. They have no excerpt."""
-    rows, firsts, ends = overlaps_by(matches.row, matches.first, matches.end, rule.hashes - rule.votes + 1)
+    """The starts with enough signatures that earlier documents hold, whichever those are. They have no excerpt."""
+    matches = matches[matches.source_id < matches.id]
+    rows, firsts, ends = overlaps_by(matches.row, matches.first, matches.end, rule.votes)
     heads = np.flatnonzero(changes(rows))
     names = [matches[name][np.searchsorted(matches.row, rows[heads])] for name in ("id", "stretch")]
     nothing = np.zeros(len(heads), np.int64)
@@ -252,7 +281,7 @@ def _place_lists(heads: np.ndarray, *columns: np.ndarray) -> pa.ListArray:
 
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> list:
-    """The verified spans, and with a hash of their `content` the places that only a verbatim copy could still match."""
+    """The verified spans, and with their `tokens` the runs of places that another source could add to them."""
     tokens = Ragged.of_bytes(batch["tokens"], np.uint64)
     rows, candidates = flattened(batch["candidates"])
     excerpts = Ragged.of_bytes(candidates.field("excerpt"), np.uint64)
@@ -272,13 +301,75 @@ def _verify(batch: pa.RecordBatch, rule: PassageRule) -> list:
 
     repeats = np.flatnonzero(is_repeat)
     _, starts, ends = overlaps_by(tokens.owners_at(repeats), repeats, repeats + rule.min_words)
-    pieced = ranges(here[~has_source], counts[~has_source])
-    pieced = pieced[~is_repeat[pieced] & (sliding_sum(tokens.values & 1, pieced, rule.width) == rule.width)]
-    contents = [None] * len(starts) + sliding_sum(tokens.values, pieced, rule.width).view(np.int64).tolist()
-    starts, ends = np.append(starts, pieced), np.append(ends, pieced + rule.min_words)
+    doubts = np.unique(ranges(here[~has_source], counts[~has_source]))
+    doubts = doubts[np.append(0, ends)[np.searchsorted(starts, doubts, side="right")] < doubts + rule.min_words]
+    doubts = doubts[tokens.values[doubts] & tokens.values[doubts + rule.width - 1] & 1 == 1]
+    run_starts, run_ends = overlaps(doubts, doubts + 1)
+    runs = tokens.cut(run_starts, run_ends - run_starts + rule.width - 1).to_binary()
+    spans = _spans(batch, tokens, np.append(starts, run_starts), np.append(ends, run_ends + rule.min_words - 1))
+    return [*spans, pa.concat_arrays([pa.nulls(len(starts), pa.binary()), runs])]
+
+
+def _spans(batch: pa.RecordBatch, tokens: Ragged, starts: np.ndarray, ends: np.ndarray) -> list:
+    """From positions among the batch's `tokens` to the keys of documents and the numbers of their words."""
     rows = tokens.owners_at(starts)
     origins = batch["start"].to_numpy()[rows] - tokens.offsets[rows]
-    return [*(batch[name].take(rows) for name in KEY), starts + origins, ends + origins, contents]
+    return [*(batch[name].take(rows) for name in KEY), starts + origins, ends + origins]
+
+
+def _searched_windows(tokens: Ragged, rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The signatures, starts and sizes of windows, for so many hash functions that any `votes` include one."""
+    for multiplier in odd_multipliers(rule.hashes - rule.votes + 1):
+        hashes = tokens.values * multiplier
+        found = compact_windows(Ragged(hashes, tokens.offsets), rule.width)
+        lefts, centres, rights = (column[tokens.values[found[1]] & 1 == 1] for column in found)
+        starts, ends = np.maximum(lefts, centres - rule.width + 1), np.minimum(rights + 1, centres + rule.width)
+        yield hashes[centres].view(np.int64), starts, ends - starts
+
+
+def _probes(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = Ragged.of_bytes(batch["tokens"], np.uint64)
+        for signatures, starts, sizes in _searched_windows(tokens, rule):
+            yield pa.record_batch([signatures, *_excerpts(batch, tokens, starts, sizes)], schema=_EXCERPT)
+
+
+def _holders(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Each batch's earliest window with each `content`, which is a polynomial hash of its tokens."""
+    for batch in batches:
+        tokens = Ragged.of_bytes(batch["tokens"], np.uint64)
+        bases = GOLDEN, pow(int(GOLDEN), -1, 1 << 64)
+        powers, inverses = (np.cumprod(np.full(len(tokens.values), base, np.uint64)) for base in bases)
+        totals = np.insert(np.cumsum(tokens.values * powers), 0, 0)
+        for signatures, starts, sizes in _searched_windows(tokens, rule):
+            contents = ((totals[starts + sizes] - totals[starts]) * inverses[starts]).view(np.int64)
+            rows = tokens.owners_at(starts)
+            ids, names = (batch[name].to_numpy()[rows] for name in ("id", "stretch"))
+            order = np.lexsort((ids, contents))
+            columns = [signatures, contents, ids, names, starts - tokens.offsets[rows], sizes]
+            yield pa.record_batch(columns, schema=_HOLDER).take(order[changes(contents[order])])
+
+
+def _sources(batch: pa.RecordBatch) -> list:
+    tokens = Ragged.of_bytes(batch["tokens"], np.uint64)
+    rows, windows = flattened(batch["windows"])
+    starts = tokens.offsets[rows] + windows.field("first").to_numpy()
+    return [windows.field("signature"), *_excerpts(batch, tokens, starts, windows.field("size").to_numpy())]
+
+
+def _excerpts(batch: pa.RecordBatch, tokens: Ragged, starts: np.ndarray, sizes: np.ndarray) -> list:
+    *origin, _ = _spans(batch, tokens, starts, starts + sizes)
+    return [*origin, tokens.cut(starts, sizes).to_binary()]
+
+
+def _search(batch: pa.RecordBatch, rule: PassageRule) -> list:
+    cells, excerpts = flattened(batch["excerpts"])
+    excerpts = pa.RecordBatch.from_struct_array(excerpts.take(np.lexsort((excerpts.field("id").to_numpy(), cells))))
+    tokens = Ragged.of_bytes(excerpts["tokens"], np.uint64)
+    ids, is_source = (excerpts[name].to_numpy(zero_copy_only=False) for name in ("id", "is_source"))
+    repeats = PlaceSearch(tokens, cells, ids, is_source, rule.width, rule.similarity).repeats()
+    _, starts, ends = overlaps_by(tokens.owners_at(repeats), repeats, repeats + rule.min_words)
+    return _spans(excerpts, tokens, starts, ends)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickweir.llm.arrays import Ragged
 from clickweir.llm.compact_windows import compact_windows, similar_windows
 from clickweir.llm.passages import find_repeated_passages, remove_repeated_passages
+from clickweir.llm.place_search import PlaceSearch
 from clickweir.llm.queries import table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_in, words_in
@@ -69,6 +70,24 @@ def test_verification_computes_the_jaccard_similarity_of_sets():
         assert verdicts[n] == (5 * len(own & other) >= 3 * len(own | other) and {tokens[n], tokens[n + 9]} <= other)
 
 
+def test_the_search_among_excerpts_misses_no_place_however_often_tokens_repeat():
+    rng, width = np.random.default_rng(0), 10
+    for alphabet, percent in [(3, 100), (8, 80), (14, 60), (25, 50), (1000, 80)]:
+        sizes = rng.integers(width, 2 * width, 60)
+        excerpts = Ragged.of_sizes(rng.integers(alphabet, size=sizes.sum(), dtype=np.uint64), sizes)
+        groups, ids, is_source = np.arange(60) // 20, np.arange(60) % 20 // 2, rng.random(60) < 0.6
+        places = [(n, excerpts.owners_at(n), excerpts.values[n : n + width]) for n in excerpts.window_starts(width)]
+        sources = [(row, set(tokens)) for _, row, tokens in places if is_source[row]]
+        expected = {
+            n
+            for n, row, own in places
+            for source, other in sources
+            if not is_source[row] and groups[source] == groups[row] and ids[source] < ids[row]
+            if {own[0], own[-1]} <= other and 100 * len(other & set(own)) >= percent * len(other | set(own))
+        }
+        assert set(PlaceSearch(excerpts, groups, ids, is_source, width, percent / 100).repeats()) == expected
+
+
 def test_later_copies_of_a_passage_are_cut_and_everything_else_stays(spark, small_blocks, monkeypatch):
     def around(n: int, passage: list[str]) -> list[str]:
         return prose(f"before {n}", 20) + passage + prose(f"after {n}", 30)
@@ -113,3 +132,32 @@ def test_odd_rows_keep_their_columns(spark):
     assert remaining.dtypes == given.dtypes
     expected = [(*row, -1) for row in [*rows[:14], rows[-2]]] + [(None, " tail", 5), (71, " end", 4)]
     assert_same_rows(remaining.where("cut = 'extra'").select("doc_id", "text", "n_chars"), expected)
+
+
+def test_a_repeat_is_cut_although_the_first_holder_of_its_shingles_is_unlike_it(spark):
+    """An earlier variant or excerpt holds most shingles of a passage, but only the original is similar enough."""
+    texts = []
+    for n in range(6):
+        passage = prose(f"varied {n}", 60)
+        texts += [edited(passage, (n, 0), 20), passage, edited(passage, (n, 1), 35)]
+        passage = prose(f"excerpted {n}", 60)
+        texts += [passage[5:50] + prose(f"rest {n}", 20), passage, edited(passage, (n, 2), 30)]
+    rows = list(enumerate(texts))
+    _, near = by_trying_all_places(rows)
+    assert all(near[doc_id] == set(range(60)) for doc_id, _ in rows[2::3])
+    assert removed_words(find_repeated_passages(documents(spark, rows))) == {n: near[n] for n, _ in rows}
+
+
+def test_families_of_variants_are_cut_as_by_trying_all_places(spark, monkeypatch):
+    """Their signatures have so many holders that they are split. One passage has a refrain."""
+    monkeypatch.setattr("clickweir.llm.passages.CELL_WINDOWS", 8)
+    rng, texts = random.Random(2), []
+    for passage in (prose("family", 70), prose("verse", 25) + prose("refrain", 7) * 3 + prose("coda", 25)):
+        for _ in range(50):
+            words = edited(passage, rng.randrange(3), *rng.sample(range(0, 70, 3), rng.randint(1, 3)))
+            at = rng.randrange(70)
+            words[at : at + rng.randrange(2)] = prose("inserted", rng.randrange(2))
+            texts.append(prose(rng.randrange(4), 3) + words[rng.randrange(4) :])
+    rows = list(enumerate(texts + texts[::9]))
+    _, near = by_trying_all_places(rows)
+    assert removed_words(find_repeated_passages(documents(spark, rows))) == {n: near[n] for n, _ in rows}
