@@ -48,9 +48,9 @@ _MATCH = pa.schema({"id": pa.int64(), "version": pa.int64(), "item": pa.int64(),
 class LeakRule:
     """A document leaks an item if it has at least `containment` of the item's shingles.
 
-    Case of A-Z and ASCII punctuation don't matter. An item that stands in one place is missed with a chance of at
-    most `miss_rate`. An item shorter than a shingle is leaked only by a document that consists of it, and a null or
-    wordless one by none.
+    Case, in any script, and ASCII punctuation don't matter. An item that stands in one place is missed with a chance
+    of at most `miss_rate`. An item shorter than a shingle is leaked only by a document that consists of it, and a null
+    or wordless one by none.
     """
 
     containment: float = 0.8
@@ -62,7 +62,9 @@ class LeakRule:
             raise ValueError(f"Inconsistent rule: {self}")
 
     def shingles(self, texts: pa.Array) -> Ragged:
-        return hash_shingles(texts, self.shingle_words, BY_SPACE_AND_PUNCTUATION)
+        """Lower-casing alone wouldn't undo upper-casing, which turns a sharp s into SS and a dotless i into I."""
+        caseless = pa.array([text and text.upper().casefold() for text in texts.to_pylist()], pa.large_string())
+        return hash_shingles(caseless, self.shingle_words, BY_SPACE_AND_PUNCTUATION)
 
     def hashes_for(self, item_size: int, window_size: int) -> int:
         overlap = self.containment * item_size

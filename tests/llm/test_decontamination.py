@@ -47,3 +47,18 @@ def test_odd_documents_and_items(spark):
     assert remaining.dtypes == given.dtypes
     assert_same_rows(remaining.select("doc_id", "text"), clean)
     assert remove_leaks(given, items.limit(0)).count() == given.count()
+
+
+def test_case_does_not_matter_beyond_a_to_z(spark):
+    """The questions are made up for the test."""
+    questions = [
+        "Quelle rivière a été détournée près du château où l'élève étudiait?",
+        "Wie groß ist die Straße, über die zwölf Bären nach Süden müssen?",
+        "¿Qué montaña está más allá del río según el niño?",
+        "Ποιος ποταμός είναι ο πιο μακρύς της χώρας;",
+        "Hangi ırmak kışın daha hızlı akar?",
+    ]
+    items = [*enumerate(questions), *((n + 10, question.upper()) for n, question in enumerate(questions))]
+    given = documents(spark, [(n, f"Before {text} after") for n, text in items] + [(20, "É" * 9), (21, None)])
+    expected = [(n, True, [n % 10, n % 10 + 10], 1.0) for n, _ in items] + [(n, False, [], 0.0) for n in (20, 21)]
+    assert_same_rows(find_leaks(given, benchmark(spark, items)), expected)
