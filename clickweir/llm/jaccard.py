@@ -66,12 +66,16 @@ class JaccardJoin:
         )
         self._sets = saved(self._profiles.where(F.col("group_key").isNotNull()).drop(*KEY).dropDuplicates(["set_key"]))
 
-    def components(self) -> DataFrame:
-        """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` that its links reach."""
+    def components(self, with_link_counts: bool = False) -> DataFrame:
+        """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` that its links reach.
+
+        `with_link_counts` adds the `n_links` of `link_counts`, for which every link is enumerated.
+        """
         rows = self._documents.select("doc_id", *key_columns()).join(self._labelled, KEY)
-        return rows.join(self._firsts, "label").select(
-            "doc_id", F.col("size").alias("n_shingles"), as_doc_id("first.id").alias("component_id")
-        )
+        columns = ["doc_id", F.col("size").alias("n_shingles"), as_doc_id("first.id").alias("component_id")]
+        if with_link_counts:
+            rows, columns = rows.join(self._link_counts, KEY), [*columns, "n_links"]
+        return rows.join(self._firsts, "label").select(*columns)
 
     def representatives(self) -> DataFrame:
         """One input row of each component, with all its columns: that with the smallest `doc_id`."""
@@ -87,7 +91,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between two classes of `membership`: `left_id`, `right_id` and `similarity`.
 
-        A family of near copies has quadratically many. `components` doesn't enumerate them.
+        A family of near copies has quadratically many. `components` doesn't need to enumerate them.
         """
         links = self._all_links
         for end in ("src", "dst"):
@@ -97,12 +101,16 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """Per document: `doc_id` and `n_links`, the number of other documents that it links with."""
+        return self._link_counts.select(as_doc_id("id").alias("doc_id"), "n_links")
+
+    @cached_property
+    def _link_counts(self) -> DataFrame:
         sizes = self._classes.select("set_key", "members")
         neighbours = both_directions(self._all_links).join(sizes.toDF("dst", "members"), "dst")
         reached = neighbours.groupBy(F.col("src").alias("set_key")).agg(F.sum("members").alias("others"))
         counted = self._profiles.join(sizes, "set_key").join(saved(reached), "set_key", "left")
         n_links = F.col("members") - 1 + F.coalesce("others", F.lit(0))
-        return counted.select(as_doc_id("id").alias("doc_id"), n_links.alias("n_links"))
+        return counted.select(*KEY, n_links.alias("n_links"))
 
     @cached_property
     def _classes(self) -> DataFrame:

@@ -126,8 +126,8 @@ def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component under links of a Jaccard similarity of 0.8 or more on 5-word shingles."""
-    return JaccardJoin(table(spark, data_dir, "documents")).components()
+    """Each document's component and number of links, at a Jaccard similarity of 0.8 or more on 5-word shingles."""
+    return JaccardJoin(table(spark, data_dir, "documents")).components(with_link_counts=True)
 
 
 _LOWER_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -151,9 +151,10 @@ links AS (
 reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
 ),
-components AS (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
-FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id)
+components AS (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links GROUP BY one)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(degree, 0) AS n_links
+FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id) LEFT JOIN degrees USING (doc_id)
 """
 
 

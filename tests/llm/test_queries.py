@@ -58,6 +58,15 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_near_duplicates_come_with_their_numbers_of_links(spark, tmp_path):
+    """Neighbours in the chain link, but its ends don't. A copy counts as a link, and a repeated row doesn't."""
+    chain = [(n, prose("chain", 120)[10 * n : 10 * n + 100]) for n in range(3)]
+    rows = [*chain, chain[0], (3, chain[2][1]), (1, prose("alone", 30)), (None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    linked = [(0, 96, 0, 1), (0, 96, 0, 1), (1, 96, 0, 3), (2, 96, 0, 2), (3, 96, 0, 2)]
+    assert_same_rows(queries.near_duplicates(spark, str(tmp_path)), [*linked, (1, 26, 1, 0), (None, 0, None, 0)])
+
+
 def test_no_chat_records_give_no_conversations(spark):
     turns = canonical_turns(spark.createDataFrame([], "conv_id long, record string"))
     assert conversation_digests(format_conversations(turns)).collect() == []
