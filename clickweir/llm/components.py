@@ -1,48 +1,16 @@
 """Connected components of a graph of duplicates, which consists mostly of stars and short chains."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickweir.llm.tasks import prepare_executors, saved
-from clickweir.operators.edges import both_directions, relabel
-
-# What is left of the graph after contraction is finished by one task once it has at most this many edges.
-REMAINDER_EDGES = 200_000
+from clickweir.llm.tasks import RELEASE_SHUFFLES
+from clickweir.operators.components import connected_components
+from clickweir.session import session_defaults
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges `src`-`dst`, with a `label` that is one of the nodes of its component.
+    """Each `node` that the edges `src`-`dst` join to another, with a `label` that is a node of its component.
 
-    In every pass each node merges into whichever of itself and its neighbours ranks first. In every other pass
-    only neighbours count, so all leaves of a hub merge at once.
+    The graph is contracted until no edge is left, and each pass frees its shuffle files.
     """
-    prepare_executors(edges.sparkSession)
-    merges: list[DataFrame] = []
-    while not merges or edges.count() > REMAINDER_EDGES:
-        seed = F.lit(len(merges))
-        own, other = (F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in ("src", "dst"))
-        choice = F.min(F.least(own, other) if len(merges) % 2 else other)["node"]
-        merges.append(saved(both_directions(edges).groupBy(F.col("src").alias("node")).agg(choice.alias("label"))))
-        contracted = relabel(edges, merges[-1], "src", "dst").where("src != dst")
-        edges = saved(contracted.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct())
-
-    schema = edges.toDF("node", "label").schema
-    labels = edges.coalesce(1).groupBy(F.lit(True)).applyInArrow(_finish, schema)
-    while merges:
-        labels = relabel(merges.pop(), saved(labels), "label")
-    return saved(labels)
-
-
-def _finish(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks])
-    nodes, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-    sources, targets = np.split(numbers, 2)
-    roots = np.arange(len(nodes))
-    while (roots[sources] != roots[targets]).any():
-        left, right = roots[sources], roots[targets]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return pa.table({"node": pa.array(nodes, ends.type), "label": pa.array(nodes[roots], ends.type)})
+    with session_defaults(edges.sparkSession, RELEASE_SHUFFLES):
+        return connected_components(edges)

@@ -83,7 +83,8 @@ def test_a_large_family_of_near_copies_is_joined_without_pairing_its_members(spa
 
 
 def test_contraction_alone_finds_the_same_components(spark, monkeypatch):
-    monkeypatch.setattr(components, "REMAINDER_EDGES", 0)
+    """However small a graph is, it isn't gathered in one task."""
+    monkeypatch.setattr(type(spark.range(0)), "coalesce", lambda *_: pytest.fail("The graph was gathered."))
     chain = random.Random(0).sample(range(60), 60)
     edges = [*pairwise(chain), *((500, leaf) for leaf in range(501, 700)), (1000, 1001), (1001, 1000)]
     members = defaultdict(set)
