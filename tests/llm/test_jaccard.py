@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
-from clickweir.llm import components
+from clickweir.llm import components, link_counts, tasks
 from clickweir.llm.jaccard import JaccardJoin
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_in
@@ -82,6 +83,38 @@ def test_a_large_family_of_near_copies_is_joined_without_pairing_its_members(spa
     assert sum(verified) < 3 * 1500
 
 
+def test_links_of_a_family_are_counted_without_a_table_of_its_pairs(spark, monkeypatch):
+    def store_and_count(rows):
+        table = store(rows)
+        sizes.append(table.count())
+        return table
+
+    sizes, store, base = [], tasks.stored, prose("family", 150)
+    monkeypatch.setattr(tasks, "stored", store_and_count)
+    rows = list(enumerate([base, base, *(edited(base, n, n % 150, n % 150 + n % 4) for n in range(400))]))
+    degrees = Counter(doc_id for pair in all_links(rows, 80) for doc_id in pair)
+    assert_same_rows(JaccardJoin(documents(spark, rows)).link_counts(), degrees.items())
+    assert max(sizes) < 30 * len(rows) < degrees.total() / 10
+
+
+def test_link_counts_do_not_depend_on_how_components_are_divided(spark, monkeypatch):
+    """The last texts differ only in words of their own, and link with their original but not with each other."""
+    monkeypatch.setattr(link_counts, "BLOCK_ROOM", 600)
+    base = prose("form", 100)
+    rows = tangled_corpus() + list(enumerate([base, *(base + prose(f"own {n}", 15) for n in range(5))], 1000))
+    degrees = Counter(doc_id for pair in all_links(rows, 80) for doc_id in pair)
+    assert [degrees[doc_id] for doc_id in range(1000, 1006)] == [5, 1, 1, 1, 1, 1]
+    assert_same_rows(JaccardJoin(documents(spark, rows)).link_counts(), [(n, degrees[n]) for n, _ in rows])
+
+
+def test_overlaps_count_common_and_rare_values_alike():
+    rng = random.Random(0)
+    sets = [rng.sample(range(-150, 0), rng.randrange(150)) + rng.sample(range(3000), 40) for _ in range(170)] + [[]]
+    for left, right in [(sets[:70], sets[70:]), (sets, sets), (sets[:1], sets[1:2])]:
+        expected = [[len(set(one) & set(other)) for other in right] for one in left]
+        assert link_counts.overlaps(pa.array(left), pa.array(right)).tolist() == expected
+
+
 def test_contraction_alone_finds_the_same_components(spark, monkeypatch):
     """However small a graph is, it isn't gathered in one task."""
     monkeypatch.setattr(type(spark.range(0)), "coalesce", lambda *_: pytest.fail("The graph was gathered."))
