@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickweir.functions.columns import ColumnOrName, as_column
-from clickweir.operators.skew import is_among, shuffle_partitions
+from clickweir.operators.skew import HotKeys, is_among, shuffle_partitions
 from clickweir.storage import checkpointed
 
 SLICE = "_slice"
@@ -69,13 +69,20 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Sequence) -> Self:
-        """Slice only the groups whose first key is in `hot`, as found by `hot_keys`."""
-        if not hot:
-            return cls(keys, order, ordinary=rows)
+        """Slice only the groups whose first key is in `hot`, as found by `hot_keys`.
+
+        Its estimate also makes the number of tasks follow the number of rows. Left to itself, Spark never exceeds
+        the session's partitions, and merges them by their compressed size, of which a sort needs many times as much.
+        """
+        needed = hot.tasks if isinstance(hot, HotKeys) else 1
+        tasks = max(needed, shuffle_partitions(rows.sparkSession))
         is_hot = is_among(keys[0], hot)
+        ordinary = rows.where(~is_hot) if hot else rows
+        if needed > 1:
+            ordinary = ordinary.repartition(tasks, *keys)
         # Copies of one click compress so well that Spark, going by bytes, would cut far too few slices.
-        groups = cls.all_hot(rows.where(is_hot), keys, order, shuffle_partitions(rows.sparkSession))
-        return replace(groups, ordinary=rows.where(~is_hot))
+        groups = cls.all_hot(rows.where(is_hot), keys, order, tasks) if hot else cls(keys, order)
+        return replace(groups, ordinary=ordinary)
 
     @classmethod
     def all_hot(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> Self:

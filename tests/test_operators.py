@@ -87,6 +87,19 @@ def test_hot_keys_are_large_both_in_share_and_in_rows(spark):
     assert hot_keys(spark.range(0).select(key), "key") == []
 
 
+@pytest.mark.parametrize("size", [10_000, 20_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, size):
+    """One key holds a tenth of the rows, which is less than a shuffle partition's share but too much for one sort."""
+    for name, value in {"SORT_ROWS": 500, "MIN_HOT_ROWS": 20, "PROBE_FRACTION": 1.0}.items():
+        monkeypatch.setattr(skew, name, value)
+    rows = spark.range(size).selectExpr("if(id % 10 = 0, -1, id DIV 10) AS key", "id AS step")
+    groups = OrderedGroups.of(rows, ["key"], ["step"], hot_keys(rows, "key"))
+    placed = groups.running(place=Running(F.sum, F.lit(1))).to_frame()
+    found = placed.select("step", "place", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(step, step % 10 or step // 10 + 1) for step in range(size)]
+    assert max(Counter(row.task for row in found).values()) <= 1000
+
+
 @pytest.mark.parametrize("min_hot_rows", [1, 10**9])
 def test_medians_are_exact(rows, monkeypatch, min_hot_rows):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
