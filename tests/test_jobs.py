@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweir.analytics import journeys
+from clickweir.jobs import erasure
 from clickweir.jobs.backfill import backfill_window_metrics
 from clickweir.jobs.batch_analysis import LAYOUTS, IncompleteAnalysisError, run_batch_analysis, write_reports
 from clickweir.jobs.cleaning import write_clean_clicks
@@ -14,6 +15,7 @@ from clickweir.jobs.click_store import ClickStore, unify_clicks
 from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
+from clickweir.session import session_defaults
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources import history
 from clickweir.sources.topic import FolderTopic
@@ -113,6 +115,36 @@ def test_erasure_follows_a_user_into_sessions_and_broken_lines_and_then_finds_no
         erase_users(requests, copies, str(tmp_path))
 
 
+def test_erasure_reads_clicks_from_their_files_and_finds_sessions_in_two_columns(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_store(rows):
+        rows.explain("formatted")
+        return store(rows)
+
+    store = erasure.stored
+    monkeypatch.setattr(erasure, "stored", explain_and_store)
+    write_table(tmp_path / "clicks", [click(), click(user_id=None), click(user_id="bo")], CLICK_SCHEMA)
+    tables = {"clicks": spark.read.parquet(str(tmp_path / "clicks"))}
+    account = erase_users(frame(spark, [click()]), tables, str(tmp_path / "erased"))
+    assert rows_of(account) == [("clicks", DATES[0], 3, 1, 1, 0, 1, 0.0)]
+
+    plans = capsys.readouterr().out
+    assert "InMemoryTableScan" not in plans
+    assert "ReadSchema: struct<user_id:string,session_id:string>" in plans
+    assert "user_agent" not in plans
+
+
+def test_erasure_shuffles_a_large_table_in_more_partitions_than_the_session_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "SORT_ROWS", 50)
+    clicks = frame(spark, [click(user_id=f"user {n}") for n in range(1500)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}
+    with session_defaults(spark, settings | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        erase_users(frame(spark, [click(user_id="user 7")]), {"clicks": clicks}, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/clicks.parquet").groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in rows_of(written)]
+    assert sum(sizes) == 1499 and max(sizes) <= 100
+    assert spark.conf.get(erasure.INITIAL_PARTITIONS, None) is None
+
+
 def test_long_sequences_continue_in_further_rows(spark, tmp_path):
     clicks = [click(second, page) for second, page in enumerate("abcde")] + [click(session_id="short")]
     sequences = write_reports(frame(spark, clicks), str(tmp_path), clicks_per_row=2)["page_sequences"]
