@@ -84,6 +84,15 @@ def test_text_with_few_letters_and_crowded_buckets(spark, small_blocks, length,
     assert_removes_repeats(spark, rows, length, bucket_limit=bucket_limit)
 
 
+def test_a_string_in_crowded_buckets_is_not_its_own_repeat(spark):
+    """Made-up strings whose first and last 399 bytes are both common. Only half of them occur twice in full."""
+    middles = ["".join(random.Random(n).choices("abcdefgh", k=398)) for n in range(12)]
+    texts = [f"<{middle}{last}" for middle in middles for last in ">123"]
+    texts += [f"{first}{middle}>" for middle in middles for first in "123"]
+    texts += [f"(<{middle}>)" for middle in middles[::2]]
+    assert_removes_repeats(spark, list(enumerate(texts)), 400, bucket_limit=2)
+
+
 def test_the_query_on_a_data_folder(spark, shop_data):
     rows = rows_of(table(spark, shop_data, "documents").select("doc_id", "text"))
     expected = [
