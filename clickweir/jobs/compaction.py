compact_click_archive: merge files without a shuffle

Symptom: Compacting an archive sent every click through a shuffle, only to bring together rows whose files already lie in one date's folder.
Evidence: On 2 million clicks (45 MB) the query wrote and read 745 MB of shuffle: 228 to build the hourly archive, 260 to merge its files and 256 to count distinct clicks.
Fix: Each new file is written by one task that reads its old files directly. A date that needs several files is cut into shares of equally many rows, so tasks grow in number and not in size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 1076 s, shuffle 8.33 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4096 -> 3922 s, shuffle 50.95 -> 32.86 GB, spill 0.66 -> 0.33 GB, read 16.66 -> 16.62 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1126 -> 954 s, shuffle 8.09 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -6,11 +6,16 @@ Nothing is deleted: plain Parquet readers skip `_compacted` and keep finding the
 """
 
 import uuid
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, islice, pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweir.functions.times import EVENT_DATE
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA
@@ -23,6 +28,10 @@ FILES_PER_TURN = 100_000
 COMPACTED = "_compacted"
 FILE_NAME = rf"(?:{COMPACTED}/[^/]+/clicks/)?{EVENT_DATE}=([^/]+)/[^/]+$"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Every task receives its job's whole plan, so a job writes this many files, or one per core on a larger cluster.
+NEW_FILES_PER_JOB = 64
+# Spark would otherwise run a union of single partitions as one task, and compile the same code anew for each of them.
+SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 class ClickArchive:
@@ -79,22 +88,46 @@ class ClickArchive:
         )
 
     def _merge(self, files: DataFrame, days: Sequence[Row]) -> None:
-        """One task writes each new file. A row's place in its old file picks that, so copies of a click spread too."""
-        *firsts, n_files = accumulate((row.merged for row in days), initial=0)
-        shares = [(row.day, first, row.merged) for row, first in zip(days, firsts)]
-        shares = F.broadcast(self.spark.createDataFrame(shares, "day string, first int, merged int"))
-        rows = self._scan(files).select(
-            F.struct("*").alias("click"),
-            _day("_metadata.file_path").alias("day"),
-            F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("lot"),
-        )
-        dealt = rows.join(shares, "day").repartitionById(n_files, F.expr("int(first + pmod(lot, merged))"))
-        ordered = dealt.sortWithinPartitions("day", "click.timestamp").select("click.*", F.col("day").alias(EVENT_DATE))
-
+        """One task writes each new file, straight from the old files that go into it, so no click is shuffled."""
         turn = f"{self.path}/{COMPACTED}/{uuid.uuid4().hex}"
-        ordered.write.parquet(f"{turn}/clicks", partitionBy=EVENT_DATE)
+        new_files = self._new_files(files, days)
+        with session_defaults(self.spark, SEPARATE_TASKS):
+            while job := list(islice(new_files, max(NEW_FILES_PER_JOB, self.spark.sparkContext.defaultParallelism))):
+                ordered = reduce(DataFrame.union, job).sortWithinPartitions(EVENT_DATE, "timestamp")
+                ordered.write.parquet(f"{turn}/clicks", "append", EVENT_DATE)
         self._commit(files, turn)
 
+    def _new_files(self, files: DataFrame, days: Sequence[Row]) -> Iterator[DataFrame]:
+        """The rows of each new file, as one partition."""
+        schema, names = self._scan(files).schema, defaultdict(list)
+        for day, name in files.select(_day("name"), "name").collect():
+            names[day].append(name)
+        for row in days:
+            clicks = self._open(names[row.day], schema)
+            for share in self._equal_shares(clicks, row.merged) if row.merged > 1 else [clicks]:
+                yield share.withColumn(EVENT_DATE, F.lit(row.day)).coalesce(1)
+
+    def _equal_shares(self, clicks: DataFrame, count: int) -> list[DataFrame]:
+        """Lay the files of `clicks` end to end and cut them into `count` shares. Each opens only its own files.
+
+        Shares are equal in rows, not bytes: copies of a click take next to no room in a file, but do in a task.
+        """
+        files = clicks.groupBy("_metadata.file_path").count()
+        files = sorted(files.select(F.regexp_extract("file_path", FILE_NAME, 0), "count").collect())
+        if not files:
+            return [clicks]
+        names = [unquote(name) for name, _ in files]
+        *starts, total = accumulate((rows for _, rows in files), initial=0)
+        shares = []
+        for start, end in pairwise(sorted({total * cut // count for cut in range(count + 1)})):
+            first, last = bisect(starts, start) - 1, bisect(starts, end - 1) - 1
+            parts = [self._open(inner, clicks.schema)] if (inner := names[first + 1 : last]) else []
+            for edge in {first, last}:
+                position = starts[edge] + F.col("_metadata.row_index")
+                parts.append(self._open([names[edge]], clicks.schema).where(position.between(start, end - 1)))
+            shares.append(reduce(DataFrame.union, parts))
+        return shares
+
     def _commit(self, files: DataFrame, turn: str) -> None:
         files.select("name").write.parquet(f"{turn}/replaced")
 
@@ -116,10 +149,13 @@ class ClickArchive:
 
     def _scan(self, files: DataFrame) -> DataFrame:
         """The rows of `files` with every column that any of them has. Spark plans a scan from the list of its files."""
-        paths = [f"{self.path}/{name}" for (name,) in files.select("name").collect()]
-        reader = self.spark.read.option("mergeSchema", True) if paths else self.spark.read.schema(CLICK_SCHEMA)
+        names = [name for (name,) in files.select("name").collect()]
+        return self._open(names, None if names else CLICK_SCHEMA)
+
+    def _open(self, names: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         with session_defaults(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*paths)
+            return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from clickweir.operators import skew
 from clickweir.session import session_defaults
@@ -67,3 +67,16 @@ def small_keys_are_hot(spark, monkeypatch) -> Iterator[None]:
 @pytest.fixture
 def awkward_data(awkward_folder, small_keys_are_hot) -> str:
     return awkward_folder
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, DataFrame]]:
+    """The path and the rows of each Parquet write, as they happen."""
+
+    def note_and_write(writer, path, *args, **options):
+        noted.append((path, writer._df))
+        write(writer, path, *args, **options)
+
+    noted, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return noted

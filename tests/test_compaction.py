@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from clickweir.cli import main
 from clickweir.jobs import compaction
@@ -23,6 +25,11 @@ def append(folder, day, files: int) -> None:
     write_table(folder / f"event_date={day or '__HIVE_DEFAULT_PARTITION__'}", clicks, CLICK_SCHEMA, files)
 
 
+def merged_times(folder, day) -> list[list[str]]:
+    files = folder.glob(f"_compacted/*/clicks/event_date={day}/*.parquet")
+    return [pq.ParquetFile(file).read()["timestamp"].to_pylist() for file in files]
+
+
 def test_each_date_ends_as_one_file_with_all_its_clicks(spark, awkward_folder):
     report = compact_click_archive(spark, awkward_folder)
     contents = report.select("event_date", "clicks", "distinct_clicks", "revenue")
@@ -45,6 +52,53 @@ def test_files_follow_the_target_and_compact_dates_stay_untouched(spark, tmp_pat
     assert_same_rows(archive.read(), spark.read.parquet(str(tmp_path)))
 
 
+@pytest.mark.parametrize("dates", [1, 3])
+def test_each_new_file_is_written_in_order_by_its_own_task_without_a_shuffle(spark, tmp_path, writes, capsys, dates):
+    for days in range(dates):
+        append(tmp_path, FIRST + timedelta(days), 3)
+    ClickArchive(spark, str(tmp_path)).compact()
+
+    [merged] = [rows for path, rows in writes if path.endswith("/clicks")]
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("_compacted/*/clicks/*/part-*")}) == dates
+    [times] = merged_times(tmp_path, FIRST)
+    assert len(times) == 60 and times == sorted(times)
+
+
+def test_a_large_date_is_cut_into_equal_files_whatever_its_old_files_hold(spark, tmp_path):
+    folder = tmp_path / f"event_date={FIRST}"
+    write_table(folder, [click(n) for n in range(95)], CLICK_SCHEMA, files=9)
+    write_table(folder, [click()] * 900, CLICK_SCHEMA, files=1)
+    write_table(folder, [dict.fromkeys(click()), click(timestamp="", user_id="")] * 2, CLICK_SCHEMA, files=1)
+    write_table(folder, [], CLICK_SCHEMA, files=1)
+    write_table(folder, [click(campaign="spring")], StructType([*CLICK_SCHEMA]).add("campaign", "string"), files=1)
+    (folder / "part-009.parquet").rename(folder / "part-004 100%+\xe9.parquet")
+    archive = ClickArchive(spark, str(tmp_path))
+
+    archive.compact(sum(file.stat().st_size for file in folder.iterdir()) // 4 + 1)
+    assert [len(times) for times in merged_times(tmp_path, FIRST)] == [250] * 4
+    assert_same_rows(archive.read(), spark.read.parquet(str(tmp_path), mergeSchema=True))
+
+
+def test_files_without_clicks_are_replaced_by_none(spark, tmp_path):
+    write_table(tmp_path / f"event_date={FIRST}", [], CLICK_SCHEMA, files=4)
+    archive = ClickArchive(spark, str(tmp_path))
+    assert archive.compact(2 * archive.files().first().size).isEmpty()
+    assert archive.files().isEmpty() and archive.replaced_files().count() == 4
+
+
+def test_more_new_files_than_one_job_takes_are_committed_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "NEW_FILES_PER_JOB", 1)
+    dates = [FIRST + timedelta(days) for days in range(spark.sparkContext.defaultParallelism + 1)]
+    for day in dates:
+        append(tmp_path, day, 2)
+    archive = ClickArchive(spark, str(tmp_path))
+    assert_same_rows(archive.compact().drop("bytes_before"), [(day, 2, 1) for day in dates])
+    assert len(list(tmp_path.glob("_compacted/*"))) == 1
+    assert_same_rows(archive.read(), spark.read.parquet(str(tmp_path)))
+
+
 def test_neither_an_interruption_nor_an_append_loses_or_repeats_a_click(spark, tmp_path, monkeypatch):
     def commit_only_once(archive, files, turn):
         if list(tmp_path.glob("_compacted/*/replaced")):
