@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickweir.analytics import journeys
-from clickweir.jobs import erasure
+from clickweir.jobs import click_store, erasure
 from clickweir.jobs.backfill import backfill_window_metrics
 from clickweir.jobs.batch_analysis import LAYOUTS, IncompleteAnalysisError, run_batch_analysis, write_reports
 from clickweir.jobs.cleaning import write_clean_clicks
@@ -16,6 +16,7 @@ from clickweir.jobs.erasure import erase_users
 from clickweir.jobs.page_totals import update_daily_page_totals
 from clickweir.schema import CLICK_FIELDS, CLICK_SCHEMA, HISTORY_LINE_SCHEMA, LEGACY_CLICK_SCHEMA, MESSAGE_SCHEMA
 from clickweir.session import session_defaults
+from clickweir.sinks import dated
 from clickweir.sinks.versioned import VersionedTable
 from clickweir.sources import history
 from clickweir.sources.topic import FolderTopic
@@ -191,6 +192,57 @@ def test_a_repeated_or_interrupted_merge_ends_in_the_same_table(spark, tmp_path)
     assert_same_rows(second, [(None, 1, 0, 1, 0.0), (DATES[0], 3, 0, 3, 0.0), (DATES[1], 1, 0, 1, 4.0)])
 
 
+def as_messages(spark, values):
+    return frame(spark, (message(*pair) for pair in enumerate(values)), MESSAGE_SCHEMA)
+
+
+def test_a_merge_shuffles_busy_dates_once_and_gathers_quiet_ones(spark, tmp_path, writes, capsys, monkeypatch):
+    monkeypatch.setattr(click_store, "SORT_ROWS", 100)
+    clicks = [click(day * DAY + n) for day in range(3) for n in range(400)]
+    store = ClickStore(spark, str(tmp_path))
+    store.add(frame(spark, clicks[20:400]))
+    earlier = set(tmp_path.glob("*/*.parquet"))
+    writes.clear()
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false",
+    }
+    with session_defaults(spark, small_tasks):
+        change = store.merge_topic(as_messages(spark, clicks))
+    assert_same_rows(change.select("event_date", "inserted"), zip(DATES, [20, 400, 400]))
+
+    busy = next(rows for path, rows in writes if path == store.path)
+    busy.explain()
+    assert (capsys.readouterr().out.count("Exchange"), busy.count()) == (1, 800)
+    assert [len(set(tmp_path.glob(f"event_date={day}/*.parquet")) - earlier) for day in DATES] == [1, 15, 15]
+
+
+@pytest.mark.parametrize("day", ["2025-03-09", "0001-01-01", "1582-10-10", "9999-12-31"])
+def test_a_busy_date_takes_each_missing_click_once_however_odd(spark, tmp_path, day):
+    usual = click(timestamp=f"{day}T12:00:00")
+    bare = dict.fromkeys(usual) | {"timestamp": usual["timestamp"], "user_id": ""}
+    held = [usual, usual, bare, dict.fromkeys(usual)]
+    new = [bare | {"city": ""}, click(), *(usual | {"duration_seconds": -n} for n in range(20))]
+    skipped = [*held, usual | {"conversion_value": -0.0}, usual | {"user_id": None}, "", None]
+    store = ClickStore(spark, str(tmp_path))
+    store.add(frame(spark, held))
+    for _ in range(2):
+        store.merge_topic(as_messages(spark, new * 2 + skipped))
+        assert_same_rows(store.read().select(*CLICK_FIELDS), frame(spark, held + new))
+
+
+def test_a_merge_that_stops_after_its_busy_dates_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def crash(rows):
+        raise OSError("power cut")
+
+    store, messages = ClickStore(spark, str(tmp_path)), as_messages(spark, map(click, [*range(20), DAY]))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(dated, "_by_date", crash)
+        store.merge_topic(messages)
+    assert_same_rows(store.merge_topic(messages), [(DATES[0], 20, 0, 20, 0.0), (DATES[1], 0, 1, 1, 0.0)])
+
+
 def test_catching_up_reads_only_new_messages_and_survives_an_interruption(spark, tmp_path, monkeypatch):
     def insert_and_crash_once(store, messages):
         offered.append(messages.count())
